@@ -30,7 +30,7 @@ def covariances(members: DataFrame, returns: Returns, tile_size: int = TILE_SIZE
     placed = (
         banded.withColumn("other", F.explode(F.sequence(F.lit(0), "last_band")))
         .selectExpr("basket_id", "symbol", "band", "least(band, other) row_band", "greatest(band, other) column_band")
-        .repartition(task_count(members.sparkSession), *tile)
+        .repartition(task_count(members), *tile)
     )
 
     def multiply(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tablescope.finance.panel import DAYS_PER_YEAR, NEGLIGIBLE, Returns
 from tablescope.finance.weights import compound_return
 from tablescope.functions.names import constant
-from tablescope.functions.numeric import divide_above
+from tablescope.functions.numeric import array_deviation, array_mean, divide_above
 from tablescope.operators.row_order import RowOrder
 from tablescope.operators.series import cumulative
 from tablescope.operators.skew import lookup
+from tablescope.runtime.sizing import task_count
 
 MEASURES = ("total_return", "annual_return", "volatility", "sharpe", "sortino", "max_drawdown", "calmar")
 
@@ -49,15 +50,17 @@ def portfolio_returns(weights: DataFrame, returns: Returns) -> Returns:
     held = lookup(weights.where(F.col("weight") != 0), returns.table, "symbol", "inner")
     total = F.first("returns")
     if returns.dates:
-        weighted = array_to_vector(F.transform("returns", lambda daily: daily * F.col("weight")))
-        total = vector_to_array(Summarizer.sum(weighted))
+        signed = F.expr("if(weight < 0, transform(returns, daily -> -daily), returns)")
+        total = vector_to_array(Summarizer.sum(array_to_vector(signed), F.abs("weight")))
     return Returns(held.groupBy(keys).agg(total.alias("returns")), returns.dates)
 
 
 def growth_curves(portfolios: Returns) -> DataFrame:
     """Each day's `growth`, `peak` and `drawdown`. The peak starts after day one, whose loss is no drawdown."""
     order = RowOrder("day", portfolios.keys, small_groups=True)
-    days = portfolios.daily().withColumn("factor", 1 + F.col("daily_return"))
+    # Partitioning while each series is still one row spares the window a shuffle of all the days.
+    packed = portfolios.table.repartition(task_count(portfolios.table), *portfolios.keys)
+    days = Returns(packed, portfolios.dates).daily().withColumn("factor", 1 + F.col("daily_return"))
     grown = cumulative(cumulative(days, order, products={"growth": "factor"}), order, peaks={"peak": "growth"})
     return grown.withColumn("drawdown", F.try_divide("growth", "peak") - 1).drop("factor")
 
@@ -67,30 +70,39 @@ def performance(portfolios: Returns, rates: np.ndarray) -> DataFrame:
 
     Deviations are sample ones, and a ratio whose divisor is negligible is null.
     """
-    n_days = len(portfolios.dates)
-    if n_days == 0:
-        nothing = (F.lit(0.0 if name == "total_return" else None).cast("double").alias(name) for name in MEASURES)
-        return portfolios.table.select(*portfolios.keys, F.lit(0).alias("n_days"), *nothing)
-    excess = F.col("daily_return") - constant(rates.tolist(), "array<double>")[F.col("day")]
-    growth, drawdown = F.max_by("growth", "day"), F.min("drawdown")
-    annual_return = F.pow(growth, DAYS_PER_YEAR / n_days) - 1
-    reward = F.avg(excess) * math.sqrt(DAYS_PER_YEAR)
-    return (
-        growth_curves(portfolios)
-        .groupBy(portfolios.keys)
-        .agg(
-            F.lit(n_days).alias("n_days"),
-            (growth - 1).alias("total_return"),
-            annual_return.alias("annual_return"),
-            (F.stddev_samp("daily_return") * math.sqrt(DAYS_PER_YEAR)).alias("volatility"),
-            divide_above(reward, F.stddev_samp(excess), NEGLIGIBLE).alias("sharpe"),
-            divide_above(reward, F.stddev_samp(F.when(excess < 0, excess)), NEGLIGIBLE).alias("sortino"),
-            drawdown.alias("max_drawdown"),
-            divide_above(annual_return, F.abs(drawdown), NEGLIGIBLE).alias("calmar"),
-        )
+    n_days, yearly = len(portfolios.dates), math.sqrt(DAYS_PER_YEAR)
+    days = portfolios.table.withColumn("drawdown", max_drawdown(F.col("returns"))).select(
+        *portfolios.keys, "drawdown", F.posexplode_outer("returns").alias("day", "daily")
+    )
+    excess = F.col("daily") - F.get(constant(rates.tolist(), "array<double>"), F.col("day"))
+    growth, drawdown = F.product(1 + F.col("daily")), F.min("drawdown")
+    annual_return = F.pow(growth, DAYS_PER_YEAR / max(n_days, 1)) - 1
+    reward = F.avg(excess) * yearly
+    return days.groupBy(portfolios.keys).agg(
+        F.lit(n_days).alias("n_days"),
+        F.coalesce(growth - 1, F.lit(0.0)).alias("total_return"),
+        annual_return.alias("annual_return"),
+        (F.stddev_samp("daily") * yearly).alias("volatility"),
+        divide_above(reward, F.stddev_samp(excess), NEGLIGIBLE).alias("sharpe"),
+        divide_above(reward, F.stddev_samp(F.when(excess < 0, excess)), NEGLIGIBLE).alias("sortino"),
+        drawdown.alias("max_drawdown"),
+        divide_above(annual_return, F.abs(drawdown), NEGLIGIBLE).alias("calmar"),
     )
 
 
+def max_drawdown(returns: Column) -> Column:
+    """The lowest `drawdown` that `growth_curves` would show for an array of daily returns."""
+
+    def step(so_far: Column, daily: Column) -> Column:
+        growth = so_far["growth"] * (1 + daily)
+        peak = F.greatest(so_far["peak"], growth)
+        worst = F.least(so_far["worst"], F.try_divide(growth, peak) - 1)
+        return F.struct(growth.alias("growth"), peak.alias("peak"), worst.alias("worst"))
+
+    start = F.expr("struct(1D AS growth, double(NULL) AS peak, double(NULL) AS worst)")
+    return F.aggregate(returns, start, step)["worst"]
+
+
 def stress_results(portfolios: Returns, scenarios: Mapping[str, Scenario] = SCENARIOS) -> DataFrame:
     """The `total_return` of each portfolio under each named `scenario`, computed within its own row."""
     outcomes = (

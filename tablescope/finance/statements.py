@@ -96,7 +96,7 @@ def compare_statements(peers: DataFrame, sized: DataFrame) -> DataFrame:
     """
     companies = materialize(comparison_dates(peers, sized), "comparison-dates")
     # Each company stands for a whole statement from here on, so the few rows are spread by count, not by size.
-    companies = companies.repartition(task_count(peers.sparkSession), *COMPARISON, "symbol")
+    companies = companies.repartition(task_count(peers), *COMPARISON, "symbol")
     cells = lookup(companies, sized, STATEMENT, "inner")
     items = cells.groupBy(*COMPARISON, "line_item").agg(F.min("line_no").alias("line_no"))
     place = [*COMPARISON, "symbol", "line_item"]

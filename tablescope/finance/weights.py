@@ -35,7 +35,7 @@ def basket_members(baskets: DataFrame, panel: ReturnPanel) -> DataFrame:
     They are partitioned by basket while the rows are still narrow, and later steps per basket reuse that.
     """
     usable = lookup(basket_symbols(baskets), panel.symbols, "symbol", "semi")
-    return usable.repartition(task_count(baskets.sparkSession), "basket_id")
+    return usable.repartition(task_count(baskets), "basket_id")
 
 
 def equal_weights(members: DataFrame) -> DataFrame:

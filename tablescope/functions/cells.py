@@ -16,7 +16,7 @@ FALSE_TOKENS = ("0", "f", "F", "false", "False", "FALSE")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_NON_FINITE = r"\A(?i:[+-]?inf(?:inity)?|nan)\z"
+_ANY_NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?|nan))\z"
 _FIELD = rf'{SPACE}*+("(?:[^"]++|"")*+"|[^",]*+),'
 
 
@@ -55,9 +55,9 @@ def parse_bool(cell: ColumnOrName) -> Column:
     return F.when(column(cell).isin(*TRUE_TOKENS), True).when(column(cell).isin(*FALSE_TOKENS), False)
 
 
-def is_non_finite(cell: ColumnOrName) -> Column:
-    """Whether the cell spells an infinity or NaN, as exports of floating-point columns do."""
-    return column(cell).rlike(_NON_FINITE)
+def is_number(cell: ColumnOrName) -> Column:
+    """Whether the cell is a decimal number, or spells an infinity or NaN as exports of floating-point columns do."""
+    return column(cell).rlike(_ANY_NUMBER)
 
 
 def cell_kind(cell: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
-"""Choosing a value per row."""
+"""Choosing a value per row, and counting what a row lacks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,3 +21,8 @@ def band(value: ColumnOrName, above: Mapping[str, float], otherwise: str) -> Col
     for name in sorted(above, key=above.get):
         label = choose(column(value) > above[name], name, label)
     return label
+
+
+def count_nulls(values: Iterable[ColumnOrName]) -> Column:
+    """How many of a row's values are null."""
+    return sum((column(value).isNull().cast("int") for value in values), F.lit(0))

@@ -40,3 +40,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal, sent to the JVM in one call however many entries it has."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, for `withColumn`, as the output of a one-row generator.
+
+    Spark copies an expression into every filter that it pushes below it. That repeats costly work such as
+    parsing, and along a chain of projections the copies multiply. Nothing is pushed below a generator's output.
+    """
+    return F.explode(F.array(value))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.names import ColumnOrName, column
 
-# Any character with the Unicode White_Space property, in a Java regular expression.
+# The characters with the Unicode White_Space property, and any one of them in a Java regular expression.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
 SPACE = r"\p{IsWhite_Space}"
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` leaves tabs and no-break spaces."""
-    return F.regexp_replace(column(text), rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(column(text), F.lit(WHITE_SPACE))
 
 
 def or_empty(text: ColumnOrName) -> Column:

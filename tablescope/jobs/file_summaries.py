@@ -8,7 +8,7 @@ from tablescope.functions.names import as_names
 from tablescope.operators.aggregates import group_aggregate, rank_groups
 from tablescope.operators.cell_types import find_numeric_text, to_numbers
 from tablescope.operators.columns import select_columns
-from tablescope.operators.filters import filter_text
+from tablescope.operators.filters import filter_rows, sql_condition
 from tablescope.operators.quantiles import describe
 from tablescope.runtime.storage import materialize
 from tablescope.sources.csv_files import read_csv, read_csv_lines
@@ -30,7 +30,8 @@ def summarize_file(
     Malformed lines are written to `set_aside_folder`. Without one the read is strict and they are an error.
     """
     lines = read_csv_lines(spark, folder, fields, strict=set_aside_folder is None)
-    summary = group_aggregate(filter_text(lines.rows, condition), keys, values, aggregates, count="count")
+    kept = filter_rows(lines.rows, sql_condition(condition))
+    summary = group_aggregate(kept, keys, values, aggregates, count="count")
     if set_aside_folder:
         write_table(lines.set_aside, set_aside_folder)
     return rank_groups(summary, [f"{as_names(values)[0]}_{aggregates[0]}", *as_names(keys)])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablescope.functions.names import column, columns, require_columns
+from tablescope.functions.names import column, columns, evaluated_once, require_columns
 from tablescope.operators.row_order import RowOrder, comes_after_sql, sort_columns
 from tablescope.runtime.sizing import task_count
 
@@ -36,12 +36,15 @@ class Blocks:
 
     A bounded sample places the boundaries, as in Spark's own range partitioning. It only affects balance,
     never results. The boundaries are then constants of the plan, so a retried task finds the same blocks.
+    Blocks hold at least `wanted_rows` where the sample allows, and `fineness` multiplies their number.
     """
 
-    def __init__(self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 1):
+    def __init__(
+        self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 1, fineness: int = 1
+    ):
         self._order = order
         keys = df.select(columns(dict.fromkeys(key.name for key in order.keys)))
-        blocks = min(_BLOCKS_PER_TASK * task_count(df.sparkSession), _MAX_BLOCKS)
+        blocks = min(fineness * _BLOCKS_PER_TASK * task_count(df), _MAX_BLOCKS)
         sample_size = min(blocks * max(_SAMPLES_PER_BLOCK, wanted_rows), _MAX_SAMPLES)
         n_rows = keys.count() if n_rows is None else n_rows
         sample = (
@@ -128,8 +131,8 @@ def running(
     return blocks.window(rows, summaries, blocks.count, compute).drop(*inputs.values())
 
 
-def trailing(df: DataFrame, order: RowOrder, look_back: int, compute: WindowColumns) -> DataFrame:
-    """Add window columns that look at no more than the `look_back` rows before each row in its group."""
+def trailing(df: DataFrame, order: RowOrder, name: str, look_back: int, compute: WindowColumns) -> DataFrame:
+    """Add window columns that read the column `name` in no more than `look_back` earlier rows of the group."""
     require_columns(df, [key.name for key in order.keys])
     if order.small_groups:
         return df.withColumns(dict(compute(plain_window(order))))
@@ -140,19 +143,10 @@ def trailing(df: DataFrame, order: RowOrder, look_back: int, compute: WindowColu
         _open_groups(rows, blocks)
         .withColumn("_from_end", F.row_number().over(from_end))
         .where(F.col("_from_end") <= look_back)
-        .drop("_from_end")
+        .select(columns(dict.fromkeys([BLOCK, name, *(key.name for key in order.keys)])))
     )
     return blocks.window(rows, last_rows, max(math.ceil(look_back / blocks.least_rows), 1), compute)
 
 
-def keep_assigned(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter rows on their block number.
-
-    A plain filter would be pushed below the search steps with each step copied into the next, which doubles
-    the expression per step. A generator that yields one row or none stays where it is.
-    """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
-
-
 def _open_groups(rows: DataFrame, blocks: Blocks) -> DataFrame:
-    return keep_assigned(rows, blocks.in_last_group_of(F.col(BLOCK)))
+    return rows.withColumn(BLOCK, evaluated_once(F.col(BLOCK))).where(blocks.in_last_group_of(F.col(BLOCK)))

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.conditions import count_nulls
 from tablescope.functions.names import as_names, columns, require_columns
-from tablescope.operators.cleaning import count_nulls
 from tablescope.operators.sets import concat_labelled
 from tablescope.runtime.sizing import collect_bounded
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.skew import balanced_join
-from tablescope.runtime.sizing import spread
+from tablescope.runtime.sizing import fits_broadcast, spread
 from tablescope.runtime.storage import materialize
 
 # A segment shared by more targets than this is cut out, and what is left of them is segmented again.
 CROWDED_SEGMENT = 512
 
-_MAX_CUTS = 3
+_MAX_CUTS = 6
 # Longer texts are allowed two edits even at a similarity of 100, so they always reach the segment search.
 _LONGEST_ONE_EDIT_TEXT = 400
 
@@ -85,21 +85,31 @@ def segment_candidates(
     )
 
     found = []
-    for cut in range(_MAX_CUTS + 1):
-        listed, probes = _cut_segments(listed), _cut_substrings(probes)
-        entries = materialize(listed.select("key", "target_id", "target_bits"), "segments")
-        questions = probes.select("key", "source_id", "source_bits", "may_lose", "may_gain")
-        if cut == _MAX_CUTS:
-            found.append(balanced_join(questions, entries, "key"))
-            break
-        crowds = entries.groupBy("key").count().where(F.col("count") > crowded).select("key")
+    for cut in range(1, _MAX_CUTS + 1):
+        listed, probes = materialize(_cut_segments(listed), "segments"), _cut_substrings(probes)
+        entries = listed.select("key", "target_id", "target_bits")
+        crowds = listed.groupBy("key").count().where(F.col("count") > crowded).select("key")
         if crowds.isEmpty():
-            found.append(questions.join(entries, "key"))
+            found.append(probes.join(_as_hash_table(entries), "key").where(_FINGERPRINTS_AGREE))
+            break
+        if cut == _MAX_CUTS:
+            found.append(balanced_join(probes, entries, "key").where(_FINGERPRINTS_AGREE))
             break
+        # One entry without a target stands for each crowd, so a single join also finds the probes that go on.
         crowds = materialize(crowds, "crowded-segments")
-        found.append(questions.join(entries.join(crowds, "key", "anti"), "key"))
-        listed, probes = listed.join(crowds, "key", "semi"), probes.join(crowds, "key", "semi")
-    return reduce(DataFrame.unionByName, found).where(_FINGERPRINTS_AGREE).select("source_id", "target_id")
+        index = entries.join(crowds, "key", "anti").unionByName(crowds, allowMissingColumns=True)
+        goes_on = F.col("target_id").isNull()
+        met = probes.join(_as_hash_table(index), "key").where(goes_on | F.expr(_FINGERPRINTS_AGREE))
+        probe = F.when(goes_on, F.struct(*probes.columns)).alias("probe")
+        met = materialize(met.select("source_id", "target_id", probe), "segment-matches")
+        found.append(met.where(~goes_on))
+        listed, probes = listed.join(crowds, "key", "semi"), met.where(goes_on).select("probe.*")
+    return reduce(DataFrame.union, (pairs.select("source_id", "target_id") for pairs in found))
+
+
+def _as_hash_table(index: DataFrame) -> DataFrame:
+    """No key of an index is crowded, so it can be hashed whole or per task and the many probes need no sorting."""
+    return F.broadcast(index) if fits_broadcast(index) else index.hint("shuffle_hash")
 
 
 def _forms(names: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """Row filters. A comparison with null never passes, and faulty input is an error rather than an empty result."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.conditions import count_nulls
 from tablescope.functions.dates import DateRange
 from tablescope.functions.names import column, require_columns
 from tablescope.functions.text import like_ignoring_case
 
+# A filter checks itself against a table and gives the condition that the table's rows must meet.
+RowFilter = Callable[[DataFrame], Column]
+
 COMPARISONS = {
     "==": operator.eq,
     "!=": operator.ne,
@@ -23,46 +27,74 @@ COMPARISONS = {
 }
 
 
-class Condition(NamedTuple):
-    """A comparison of one column with a value, such as `("revenue", "<", 500000)`."""
+def filter_rows(df: DataFrame, row_filter: RowFilter) -> DataFrame:
+    """Keep the rows that pass a filter."""
+    return df.where(row_filter(df))
+
+
+def tag_rows(df: DataFrame, label: str, filters: Mapping[str, RowFilter]) -> DataFrame:
+    """One row per named filter and row that passes it, with the name in `label`. The table is scanned once."""
+    conditions = {name: row_filter(df) for name, row_filter in filters.items()}
+    names = F.explode(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    return df.select(names.alias(label), "*").where(column(label).isNotNull())
+
+
+def all_of(conditions: Iterable[tuple[str, str, Any]]) -> RowFilter:
+    """Passes rows that meet every condition of column, comparison and value, such as `("price", "<", 30)`."""
+    conditions = list(conditions)
+    unknown = [comparison for _, comparison, _ in conditions if comparison not in COMPARISONS]
+    if unknown:
+        raise ValueError(f"Unknown comparisons {unknown}; use any of {list(COMPARISONS)}")
+    tests = (COMPARISONS[comparison](column(name), F.lit(value)) for name, comparison, value in conditions)
+    return _on_columns([name for name, _, _ in conditions], reduce(operator.and_, tests, F.lit(True)))
+
+
+def sql_condition(text: str) -> RowFilter:
+    """Passes rows that meet a condition written in Spark SQL, such as `price > 30 AND state == 'RI'`."""
+
+    def checked(df: DataFrame) -> Column:
+        try:
+            df.where(text)
+        except AnalysisException as error:
+            raise ValueError(f"Faulty condition {text!r}: {error.getMessage()}") from error
+        return F.expr(text)
+
+    return checked
+
+
+def text_like(name: str, pattern: str) -> RowFilter:
+    """Passes rows whose text matches a `LIKE` pattern in any case."""
+    return _on_columns([name], like_ignoring_case(name, pattern))
 
-    name: str
-    comparison: str
-    value: Any
 
+def lacking(name: str) -> RowFilter:
+    """Passes rows whose value is null."""
+    return _on_columns([name], column(name).isNull())
 
-def filter_conditions(df: DataFrame, conditions: Iterable[Condition | tuple]) -> DataFrame:
-    """Keep the rows that meet all the conditions."""
-    tests = []
-    for name, comparison, value in conditions:
-        require_columns(df, [name])
-        if comparison not in COMPARISONS:
-            raise ValueError(f"Unknown comparison {comparison!r}; use one of {list(COMPARISONS)}")
-        tests.append(COMPARISONS[comparison](column(name), F.lit(value)))
-    return df.where(reduce(operator.and_, tests, F.lit(True)))
 
+def dated_within(name: str, period: DateRange) -> RowFilter:
+    """Passes rows whose date or timestamp falls in `period`."""
+    return _on_columns([name], period.covers(name))
 
-def filter_text(df: DataFrame, condition: str) -> DataFrame:
-    """Keep the rows that meet a condition written in Spark SQL, such as `price > 30 AND state == 'RI'`."""
-    try:
-        return df.where(condition)
-    except AnalysisException as error:
-        raise ValueError(f"Faulty condition {condition!r}: {error.getMessage()}") from error
 
+def not_lacking(how: str = "any", subset: Sequence[str] | None = None) -> RowFilter:
+    """Passes rows that do not lack `any`, or do not lack `all`, of the columns; by default every column counts."""
+    if how not in ("any", "all"):
+        raise ValueError(f"Unknown rule {how!r}; use 'any' or 'all'")
 
-def filter_like(df: DataFrame, name: str, pattern: str) -> DataFrame:
-    """Keep the rows whose text matches a `LIKE` pattern in any case."""
-    require_columns(df, [name])
-    return df.where(like_ignoring_case(name, pattern))
+    def checked(df: DataFrame) -> Column:
+        names = list(subset or df.columns)
+        require_columns(df, names)
+        if how == "all":
+            return count_nulls(names) < len(names)
+        return reduce(operator.and_, (column(name).isNotNull() for name in names))
 
+    return checked
 
-def filter_missing(df: DataFrame, name: str) -> DataFrame:
-    """Keep the rows that lack a value."""
-    require_columns(df, [name])
-    return df.where(column(name).isNull())
 
+def _on_columns(names: list[str], condition: Column) -> RowFilter:
+    def checked(df: DataFrame) -> Column:
+        require_columns(df, names)
+        return condition
 
-def filter_dates(df: DataFrame, name: str, period: DateRange) -> DataFrame:
-    """Keep the rows whose date or timestamp falls in `period`."""
-    require_columns(df, [name])
-    return df.where(period.covers(name))
+    return checked

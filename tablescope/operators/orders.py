@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import ColumnOrName, column
+from tablescope.functions.names import ColumnOrName, column, evaluated_once
 
 # Why an order is rejected, in the order of the checks, and why a user has no figures.
 MALFORMED = "Malformed payload"
@@ -54,9 +54,8 @@ def validate_orders(messages: DataFrame, payload: str = "payload") -> DataFrame:
         .when(F.col("n_items") == 0, NO_ITEMS)
         .when((F.col("total") <= 0) | F.isnan("total"), NOT_POSITIVE)
     )
-    # Generating the fields keeps later filters from being pushed down with their own copies of the parser.
-    orders = messages.withColumn("_order", parsed).select("*", F.inline(F.array(F.when(well_formed, fields))))
-    return orders.drop("_order").withColumn("error", error)
+    orders = messages.withColumn("_order", parsed).withColumn("_order", evaluated_once(F.when(well_formed, fields)))
+    return orders.select("*", "_order.*").drop("_order").withColumn("error", error)
 
 
 def spending_per_user(orders: DataFrame, *extra: Column) -> DataFrame:

@@ -42,18 +42,13 @@ def sort_columns(keys: SortKeys) -> list[Column]:
 def comes_after_sql(keys: Sequence[SortKey], row: str, other: str) -> str:
     """SQL that tells whether one row sorts strictly after another.
 
-    `row` and `other` are prefixes for the key names, such as `a.` for the fields of a struct. Spark compares
-    structs field by field with null first, so a descending key only has to change sides.
+    `row` and `other` are prefixes for the key names, such as `a.` for the fields of a struct.
     """
-
-    def side(when_ascending: str, when_descending: str) -> str:
-        fields = (
-            f"{when_ascending if key.ascending else when_descending}{quoted(key.name)} AS k{number}"
-            for number, key in enumerate(keys)
-        )
-        return f"struct({', '.join(fields)})"
-
-    return f"{side(row, other)} > {side(other, row)}"
+    after = "false"
+    for key in reversed(keys):
+        high, low = (prefix + quoted(key.name) for prefix in ((row, other) if key.ascending else (other, row)))
+        after = f"(coalesce({high} > {low}, {high} IS NOT NULL) OR {high} <=> {low} AND {after})"
+    return after
 
 
 class RowOrder:

@@ -18,7 +18,7 @@ def percent_change(df: DataFrame, name: str, order: RowOrder, output: str, zero_
     require_numeric(df, [name])
     value = column(name).cast("double")
     return trailing(
-        df, order, 1, lambda window: {output: relative_change(value, F.lag(value).over(window), zero_within)}
+        df, order, name, 1, lambda window: {output: relative_change(value, F.lag(value).over(window), zero_within)}
     )
 
 
@@ -36,7 +36,7 @@ def moving_average(df: DataFrame, name: str, length: int, order: RowOrder, outpu
         complete = value.isNotNull() & (F.row_number().over(window) >= length)
         return {output: F.when(complete, F.sum(value).over(window.rowsBetween(1 - length, 0)) / length)}
 
-    return trailing(df, order, length - 1, average)
+    return trailing(df, order, name, length - 1, average)
 
 
 def cumulative(

@@ -16,13 +16,15 @@ _BUCKETS_PER_TASK = 16
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to `other`, which has few rows per key.
 
-    `how` is `left`, `inner`, `semi` or `anti`. If `other` is within the session's broadcast limit, Spark
-    broadcasts it and nothing is shuffled. Beyond that, hot keys of `rows` are salted over several tasks.
+    `how` is `left`, `inner`, `semi` or `anti`. If `other` is within the session's broadcast limit, it is
+    broadcast and nothing is shuffled. Beyond that, hot keys of `rows` are salted over several tasks.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"Unknown lookup type {how!r}")
     keys = as_names(on)
-    salts = None if fits_broadcast(other) else _salt_counts(rows, keys)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys, how)
+    salts = _salt_counts(rows, keys)
     if salts is None:
         return rows.join(other, keys, how)
     joined = _scatter(rows, salts, "_salt").join(_replicate(other, salts, "_salt"), [*keys, "_salt"], how)
@@ -36,7 +38,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     """
     keys = as_names(on)
     if fits_broadcast(right):
-        return left.join(right, keys)
+        return left.join(F.broadcast(right), keys)
     left_salts, right_salts = _salt_counts(left, keys), _salt_counts(right, keys)
     axes = []
     if left_salts is not None:
@@ -54,9 +56,9 @@ def _salt_counts(df: DataFrame, keys: list[str]) -> Column | None:
     Rows are counted per hash bucket of their key, so the census has a fixed size however many keys there
     are. Keys are hashed in this side's types, so the other side agrees even if its types differ.
     """
-    tasks = task_count(df.sparkSession)
+    tasks = task_count(df)
     buckets = tasks * _BUCKETS_PER_TASK
-    types = {field.name: field.dataType for field in df.schema}
+    types = {field.name: field.dataType for field in df.schema.toNullable()}
     typed = [value.try_cast(types[name]) for name, value in zip(keys, columns(keys), strict=True)]
     bucket = F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
     sizes = dict(collect_bounded(df.groupBy(bucket).count(), buckets, "key buckets"))

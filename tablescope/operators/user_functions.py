@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 
 from tablescope.functions.names import ColumnOrName, column, columns, require_columns
 from tablescope.operators.columns import text_columns
+from tablescope.runtime.batches import to_python
 
 
 def cell_function(function: Callable[[Any], Any], value: ColumnOrName, result_type: str) -> Column:
@@ -20,7 +21,7 @@ def cell_function(function: Callable[[Any], Any], value: ColumnOrName, result_ty
 
     @F.arrow_udf(data_type)
     def call(values: pa.Array) -> pa.Array:
-        return pa.array([None if cell is None else function(cell) for cell in values.to_pylist()], arrow_type)
+        return pa.array([None if cell is None else function(cell) for cell in to_python(values)], arrow_type)
 
     return call(column(value))
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.finance.baskets import basket_entries
-from tablescope.functions.conditions import band, choose
+from tablescope.functions.conditions import band, choose, count_nulls
 from tablescope.functions.dates import DateRange, dated_label
 from tablescope.functions.numeric import clip_lower, round_half_even, safe_divide
 from tablescope.functions.text import equals_ignoring_case, normalize
 from tablescope.operators import columns
-from tablescope.operators.cleaning import count_nulls, drop_nulls, fill_nulls, keep_first
-from tablescope.operators.filters import filter_conditions, filter_dates, filter_like, filter_missing, filter_text
+from tablescope.operators.cleaning import fill_nulls, keep_first
+from tablescope.operators.filters import all_of, dated_within, lacking, not_lacking, sql_condition, tag_rows, text_like
 from tablescope.operators.sets import concat_labelled
 from tablescope.operators.skew import lookup
 from tablescope.operators.user_functions import apply_to_rows, apply_to_text
@@ -44,16 +44,13 @@ FROM specimens"""
 
 def filter_deals(spark: SparkSession, folder: str) -> DataFrame:
     """The deals that pass each of four standing filters, one of each kind."""
-    deals = load_deals(spark, folder)
-    passed = {
-        "conditions": filter_conditions(
-            deals, [("office", "==", "Kestrava"), ("cancelled", "!=", "Yes"), ("revenue", "<", 500_000)]
-        ),
-        "expression": filter_text(deals, "(type_code == 2 AND revenue >= 500000) OR revenue <= 0"),
-        "date_range": filter_dates(deals, "deal_ts", DateRange.of("2022-01-01", "2022-12-31")),
-        "no_revenue": filter_missing(deals, "revenue"),
+    filters = {
+        "conditions": all_of([("office", "==", "Kestrava"), ("cancelled", "!=", "Yes"), ("revenue", "<", 500_000)]),
+        "expression": sql_condition("(type_code == 2 AND revenue >= 500000) OR revenue <= 0"),
+        "date_range": dated_within("deal_ts", DateRange.of("2022-01-01", "2022-12-31")),
+        "no_revenue": lacking("revenue"),
     }
-    return concat_labelled("filter_name", passed).select("filter_name", "row_no", "revenue")
+    return tag_rows(load_deals(spark, folder), "filter_name", filters).select("filter_name", "row_no", "revenue")
 
 
 FILTER_DEALS_SQL = f"""
@@ -82,13 +79,13 @@ FROM {CLEAN_DEALS}"""
 
 def staff_text_search(spark: SparkSession, folder: str) -> DataFrame:
     """The scientists, the entry-level staff and all kinds of president, however the fields are capitalised."""
-    staff = load_table(spark, folder, "personnel")
-    found = {
-        "scientists": filter_like(staff, "scientist_bool", "True"),
-        "entry": filter_like(staff, "seniority_level", "Entry"),
-        "presidents": filter_like(staff, "seniority_level", "%PRESIDENT%"),
+    searches = {
+        "scientists": text_like("scientist_bool", "True"),
+        "entry": text_like("seniority_level", "Entry"),
+        "presidents": text_like("seniority_level", "%PRESIDENT%"),
     }
-    return concat_labelled("search_name", found).select("search_name", "person_id", "person_name", "seniority_level")
+    found = tag_rows(load_table(spark, folder, "personnel"), "search_name", searches)
+    return found.select("search_name", "person_id", "person_name", "seniority_level")
 
 
 STAFF_TEXT_SEARCH_SQL = """
@@ -102,7 +99,7 @@ def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The deals that lack no value, and those that do not lack all, with their count of missing values."""
     deals = load_deals(spark, folder)
     values = deals.drop("row_no").columns
-    survivors = concat_labelled("drop_rule", {how: drop_nulls(deals, how, values) for how in ("any", "all")})
+    survivors = tag_rows(deals, "drop_rule", {how: not_lacking(how, values) for how in ("any", "all")})
     return survivors.select("drop_rule", "row_no", count_nulls(values).alias("n_nulls"))
 
 

@@ -1,6 +1,6 @@
 """Reports that turn specimens, reviews and embeddings into features."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.features.decomposition import fit_pca, fit_svd
@@ -40,8 +40,8 @@ ranked AS (SELECT *, dense_rank() OVER (ORDER BY column_no, level NULLS FIRST) -
 slots AS (SELECT specimen_id, column_name, level, slot, max(slot) OVER () + 1 AS n_slots FROM ranked)"""
 
 
-def _review_text() -> Column:
-    return join_texts(["product", "review"])
+def _review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return load_distinct_reviews(spark, folder).select("review_id", join_texts(["product", "review"]).alias("text"))
 
 
 def scale_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,8 @@ FROM scaled JOIN switched USING (specimen_id)"""
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How distinctive each frequent word and word pair is for each review that holds it."""
-    reviews = load_distinct_reviews(spark, folder)
-    return Tfidf.fit(reviews, _review_text()).weights(reviews, "review_id", _review_text())
+    reviews = _review_texts(spark, folder)
+    return Tfidf.fit(reviews, "text").weights(reviews, "text").select("review_id", "term", "weight")
 
 
 TFIDF_WEIGHTS_SQL = r"""
@@ -108,15 +108,15 @@ FROM counts JOIN vocabulary USING (term)"""
 
 def embed_review_text(spark: SparkSession, folder: str) -> DataFrame:
     """A unit-length vector for each review, from an encoder that needs no pretrained model."""
-    rows, vectors = embed_text(load_distinct_reviews(spark, folder), _review_text(), character_histogram)
+    rows, vectors = embed_text(_review_texts(spark, folder), "text", character_histogram)
     return rows.select("review_id", vectors.name)
 
 
 def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's term weights reduced to the 50 coordinates that keep the most of them."""
-    reviews = load_distinct_reviews(spark, folder)
-    rows, terms = Tfidf.fit(reviews, _review_text()).vectors(reviews, "review_id", _review_text(), "coordinates")
-    rows = materialize(rows, "term-weights")
+    reviews = _review_texts(spark, folder)
+    rows, terms = Tfidf.fit(reviews, "text").transform(reviews, "text", "coordinates")
+    rows = materialize(rows.drop("text"), "term-weights")
     return fit_svd(rows, terms, 50).transform(rows, terms)[0]
 
 

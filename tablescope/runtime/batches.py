@@ -1,5 +1,6 @@
 """Moving between Arrow batches and numpy, and summing per-batch statistics over a cached table."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -8,9 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARTIAL_SCHEMA = "task bigint, total binary"
-_MERGE_BYTES = 256 * 1024 * 1024
-_MAX_FAN_IN = 256
+_PARTIAL_SCHEMA = "slice bigint, task bigint, total binary"
+_SLICE_LENGTH = 1 << 17
+_FAN_IN = 128
+_MAX_COLLECTED_NUMBERS = 1 << 20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -27,6 +29,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_python(values: pa.Array) -> list:
+    """The same as `to_pylist`, but many times faster for text and for structs of text."""
+    if pa.types.is_string(values.type):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_struct(values.type) and not values.null_count:
+        names = values.type.names
+        return [dict(zip(names, row, strict=True)) for row in zip(*map(to_python, values.flatten()), strict=True)]
+    return values.to_pylist()
+
+
 def columns_of(batch: pa.RecordBatch) -> list[np.ndarray]:
     """The columns of a batch of plain numbers."""
     return [column.to_numpy(zero_copy_only=False) for column in batch.columns]
@@ -58,32 +70,36 @@ class CachedRows:
     def total(self, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Sum `statistic` over all batches in one pass.
 
-        Each task returns one array. These are added in task order, in a tree when there are many, so the
-        result is repeatable and no process ever holds more than a fixed number of them.
+        Each task returns one array. Large or numerous ones are added up on the executors, slice by slice and
+        in a tree. They are always added in task order, so the result is repeatable.
         """
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
-            for batch in batches:
-                if batch.num_rows:
+            with np.errstate(all="ignore"):
+                for batch in filter(len, batches):
                     total += statistic(batch)
-            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
+            task = TaskContext.get().partitionId()
+            for start in range(0, total.size, _SLICE_LENGTH):
+                part = total.ravel()[start : start + _SLICE_LENGTH]
+                yield pa.record_batch({"slice": [start], "task": [task], "total": [part.tobytes()]})
 
-        def merge(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-            return pa.table({"task": [key[0].as_py()], "total": [_add_partials(group, shape).tobytes()]})
+        def merge(key: tuple[pa.Scalar, pa.Scalar], group: pa.Table) -> pa.Table:
+            return pa.table({"slice": [key[0]], "task": [key[1]], "total": [_add_slices(group).tobytes()]})
 
         partials = self._scan.mapInArrow(per_task, _PARTIAL_SCHEMA)
-        fan_in = int(np.clip(_MERGE_BYTES // max(8 * np.prod(shape), 1), 2, _MAX_FAN_IN))
         remaining = self._tasks
-        while remaining > fan_in:
-            groups = partials.withColumn("group", F.floor(F.col("task") / fan_in)).groupBy("group")
-            partials = groups.applyInArrow(merge, _PARTIAL_SCHEMA)
-            remaining = -(-remaining // fan_in)
-        return _add_partials(partials.toArrow(), shape)
-
-
-def _add_partials(partials: pa.Table, shape: tuple[int, ...]) -> np.ndarray:
-    total = np.zeros(shape)
-    for row in np.argsort(partials["task"].to_numpy()):
-        total += np.frombuffer(partials["total"][row].as_buffer()).reshape(shape)
-    return total
+        while remaining > 1 and remaining * np.prod(shape) > _MAX_COLLECTED_NUMBERS:
+            groups = partials.withColumn("group", F.floor(F.col("task") / _FAN_IN)).groupBy("slice", "group")
+            partials, remaining = groups.applyInArrow(merge, _PARTIAL_SCHEMA), math.ceil(remaining / _FAN_IN)
+        collected = partials.toArrow()
+        return _add_slices(collected).reshape(shape) if len(collected) else np.zeros(shape)
+
+
+def _add_slices(partials: pa.Table) -> np.ndarray:
+    """Add the tasks' versions of each slice, and put the slices end to end."""
+    totals = {}
+    with np.errstate(all="ignore"):
+        for row in partials.sort_by([("slice", "ascending"), ("task", "ascending")]).to_pylist():
+            totals[row["slice"]] = totals.get(row["slice"], 0) + np.frombuffer(row["total"])
+    return np.concatenate(list(totals.values()))

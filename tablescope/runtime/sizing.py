@@ -8,16 +8,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BYTES_PER_SCAN_TASK = 64 * 1024 * 1024
+_BYTES_PER_SHUFFLE_TASK = 4 * 1024 * 1024
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have on this cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(df: DataFrame) -> int:
+    """How many tasks should share `df`: at least one per core, and up to the session's shuffle width as it grows."""
+    spark = df.sparkSession
+    by_size = min(input_bytes(df) // _BYTES_PER_SHUFFLE_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size for `df`: file sizes for a scan, and a generous guess above joins."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _plan_bytes(df._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the tables that `df` is computed from."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_plan_bytes(scans.apply(number)) for number in range(scans.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -32,7 +41,7 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs and streams are returned as they are, so this never adds a big shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * _BYTES_PER_SCAN_TASK:
+    if df.isStreaming or input_bytes(df) >= cores * _BYTES_PER_SCAN_TASK:
         return df
     return df.repartition(cores)
 
@@ -50,3 +59,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _plan_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -43,6 +43,7 @@ def read_csv(
         header=True,
         escape='"',
         mode="FAILFAST",
+        columnPruning=False,
         multiLine=line_breaks_in_cells,
         # A non-character, so that Spark itself turns no text into null and `""` stays an empty text.
         nullValue=chr(0xFFFF),

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import column, require_columns
+from tablescope.functions.names import column, evaluated_once, require_columns
+from tablescope.functions.text import WHITE_SPACE
 from tablescope.runtime.sizing import spread
 
 # Words and class names by which sites commonly mark their reviews, in order of preference.
@@ -72,7 +73,8 @@ def read_pages(pages: DataFrame, site_rules: Sequence[Rule] = (), url: str = "ur
         fields = {"rule_no": pa.int32(), "reviews": pa.list_(pa.string()), "problem": pa.string()}
         return pa.array(found, pa.struct(fields))
 
-    return spread(pages).withColumn("_page", read(column(url), column(html))).select("*", "_page.*").drop("_page", html)
+    parsed = spread(pages).withColumn("_page", evaluated_once(read(column(url), column(html))))
+    return parsed.select("*", "_page.*").drop("_page", html)
 
 
 def page_reviews(read: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ class _Page(HTMLParser):
         self.close()
 
     def text_of(self, element: _Element) -> str:
-        return "".join(self._chunks[element.first_chunk : element.end_chunk]).strip()
+        return "".join(self._chunks[element.first_chunk : element.end_chunk]).strip(WHITE_SPACE)
 
     def handle_starttag(self, tag, attrs):
         element = _Element(tag, dict(attrs), len(self._chunks))
