@@ -1,10 +1,53 @@
 """Helpers for comparing tables, and for asking DuckDB the same question."""
 
 import math
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+NAN, INF = math.nan, math.inf
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change some SQL settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def records(folder: str, name: str) -> list[dict]:
+    """A standard table's rows, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def exported(folder: Path) -> pd.DataFrame:
+    """A CSV export as text, read without Spark."""
+    parts = [pd.read_csv(path, dtype=str, keep_default_na=False) for path in sorted(folder.glob("*.csv"))]
+    return pd.concat(parts, ignore_index=True)
+
+
+def grouped(rows: list[tuple]) -> dict:
+    """The rest of each row, listed under its first value."""
+    groups = defaultdict(list)
+    for key, *rest in rows:
+        groups[key].append(tuple(rest))
+    return dict(groups)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
