@@ -5,6 +5,7 @@ position are compared. Results are pairs of `source_id` and `target_id`, which m
 be verified. No pair within the distance is ever left out.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,9 @@ from tablescope.operators.skew import balanced_join
 from tablescope.runtime.sizing import fits_broadcast, spread
 from tablescope.runtime.storage import materialize
 
-# A segment shared by more targets than this is cut out, and what is left of them is segmented again.
-CROWDED_SEGMENT = 512
-
-_MAX_CUTS = 6
+_MAX_CUTS = 3
+# Cutting again must leave at most this share of a segment's pairs, or it would only multiply the rows.
+_PAIRS_LEFT_BY_A_CUT = 0.25
 # Longer texts are allowed two edits even at a similarity of 100, so they always reach the segment search.
 _LONGEST_ONE_EDIT_TEXT = 400
 
@@ -25,8 +25,24 @@ _LONGEST_ONE_EDIT_TEXT = 400
 _FINGERPRINT = """aggregate(
     transform(chars, (c, i) -> shiftleft(1L, hash(c, c <=> get(chars, i - 1), c <=> get(chars, i - 2)))),
     0L, (bits, bit) -> bits | bit)"""
-_FINGERPRINTS_AGREE = """bit_count(source_bits & ~target_bits) <= may_lose
-    AND bit_count(target_bits & ~source_bits) <= may_gain"""
+_FINGERPRINTS_AGREE = """bit_count(source_bits & ~target_bits) <= edits - greatest(-surplus, 0)
+    AND bit_count(target_bits & ~source_bits) <= edits - greatest(surplus, 0)"""
+
+
+@dataclass(frozen=True)
+class SearchLimits:
+    """`max_edits` gives up on pairs that are further apart. The other two limits affect only speed.
+
+    A segment is `common` if more targets than that share it, and `crowded` above the second limit.
+    """
+
+    max_edits: int | None = None
+    common: int = 256
+    crowded: int = 4_096
+
+    def capped(self, edits: str) -> str:
+        """SQL for a number of edits, kept within `max_edits`."""
+        return edits if self.max_edits is None else f"least({edits}, {self.max_edits})"
 
 
 def edits_allowed_sql(longer_length: str, score: str) -> str:
@@ -52,63 +68,102 @@ def one_edit_candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return variants(sources, "source_id").join(variants(targets, "target_id").hint("shuffle_hash"), "key").drop("key")
 
 
-def segment_candidates(
-    sources: DataFrame, targets: DataFrame, threshold: int, max_edits: int | None = None, crowded: int = CROWDED_SEGMENT
-) -> DataFrame:
-    """All pairs whose similarity may reach the source's `to_reach` column, which is at least `threshold`.
+class SegmentSearch:
+    """Finds the pairs whose similarity may reach the source's `to_reach` column, which is at least `threshold`.
 
     A target within k edits, cut into more than k segments, has one segment that the source holds unchanged
-    at nearly the same place (Li et al. 2011). So targets are listed by segment and sources look up their
-    few substrings that could be such a segment. The same holds for what remains of two texts once their
-    shared segment is cut out, which is how a crowded segment, such as ` inc`, is split without loss.
+    at nearly the same place (Li et al. 2011). So targets are listed by segment, and sources probe with their
+    few substrings that could be such a segment. Rare segments give `pairs` at once.
+
+    The same holds for what remains of two texts once their shared segment is cut out, which is how a crowded
+    segment such as ` inc` is split without loss. Probes of other common segments wait for `remaining_pairs`,
+    by when most sources have a match to beat and few targets pass.
     """
-    limit = (lambda edits: edits) if max_edits is None else (lambda edits: f"least({edits}, {max_edits})")
-    pieces = f"{limit(most_edits_sql('size', str(threshold)))} + 1 AS pieces"
-    listed = _fingerprinted(targets).withColumn("size", F.length("text"))
-    listed = listed.selectExpr("id AS target_id", "bits AS target_bits", "text", pieces, "xxhash64(form, size) AS key")
-    shorter, longer = (limit(sql("length(text)", "to_reach")) for sql in (edits_allowed_sql, most_edits_sql))
-    probes = (
+
+    def __init__(self, sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits):
+        pieces = f"{limits.capped(most_edits_sql('size', str(threshold)))} + 1 AS pieces"
+        listed, probes = _whole_targets(targets, pieces), _whole_probes(sources, pieces, limits)
+        found, self._waiting = [], []
+        for cut in range(1, _MAX_CUTS + 1):
+            listed, probes = materialize(_cut_segments(listed), "segments"), _cut_substrings(probes)
+            entries = listed.select("key", "target_id", "target_bits")
+            common = listed.groupBy("key").count().where(F.col("count") > limits.common)
+            if common.isEmpty():
+                found.append(probes.join(_as_hash_table(entries), "key").where(_FINGERPRINTS_AGREE))
+                break
+            # One entry without a target stands for each common segment, so a single join sorts all the probes.
+            common = materialize(_mark_cuts(listed, common, limits.crowded, cut < _MAX_CUTS), "common-segments")
+            index = entries.join(common, "key", "anti").unionByName(common, allowMissingColumns=True)
+            met = probes.join(_as_hash_table(index), "key").where(f"target_id IS NULL OR {_FINGERPRINTS_AGREE}")
+            probe = F.when(F.col("target_id").isNull(), F.struct(*probes.columns)).alias("probe")
+            met = materialize(met.select("source_id", "target_id", "cut_again", probe), "segment-matches")
+            found.append(met.where("target_id IS NOT NULL"))
+            uncut = entries.join(common.where("NOT cut_again"), "key", "semi")
+            self._waiting.append((met.where("NOT cut_again").select("probe.*"), uncut))
+            if common.where("cut_again").isEmpty():
+                break
+            listed = listed.join(common.where("cut_again"), "key", "semi")
+            probes = met.where("cut_again").select("probe.*")
+        self.pairs = _all_pairs(found)
+
+    @property
+    def has_remaining_pairs(self) -> bool:
+        """Whether any probes are waiting."""
+        return bool(self._waiting)
+
+    def remaining_pairs(self, best: DataFrame) -> DataFrame:
+        """The pairs from common segments that could equal the `similarity` that `best` has for their `source_id`."""
+        to_beat = best.select("source_id", "similarity")
+        tightened = F.least("edits", F.expr(edits_allowed_sql("longer", "similarity")))
+        found = []
+        for probes, entries in self._waiting:
+            narrowed = probes.join(to_beat, "source_id", "left").withColumn("edits", tightened)
+            hopeful = narrowed.where("edits >= abs(surplus)").drop("text")
+            found.append(balanced_join(spread(hopeful), entries, "key").where(_FINGERPRINTS_AGREE))
+        return _all_pairs(found)
+
+
+def _all_pairs(found: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (pairs.select("source_id", "target_id") for pairs in found))
+
+
+def _whole_targets(targets: DataFrame, pieces: str) -> DataFrame:
+    sized = _fingerprinted(targets).withColumn("size", F.length("text"))
+    return sized.selectExpr("id target_id", "bits target_bits", "text", "size", pieces, "xxhash64(form, size) key")
+
+
+def _whole_probes(sources: DataFrame, pieces: str, limits: SearchLimits) -> DataFrame:
+    """One probe per source form and `size` that a target within reach could have."""
+    less, more = (limits.capped(sql("length(text)", "to_reach")) for sql in (edits_allowed_sql, most_edits_sql))
+    return (
         _fingerprinted(sources)
-        .selectExpr("*", f"explode(sequence(greatest(length(text) - {shorter}, 1), length(text) + {longer})) AS size")
-        .withColumn("edits", F.expr(limit(edits_allowed_sql("greatest(length(text), size)", "to_reach"))))
+        .withColumn("size", F.expr(f"explode(sequence(greatest(length(text) - {less}, 1), length(text) + {more}))"))
+        .withColumn("longer", F.greatest(F.length("text"), "size"))
         .selectExpr(
             "id AS source_id",
             "bits AS source_bits",
-            "edits - greatest(size - length(text), 0) AS may_lose",
-            "edits - greatest(length(text) - size, 0) AS may_gain",
             "text",
             "size",
-            "edits",
+            "longer",
+            "length(text) - size AS surplus",
+            f"{limits.capped(edits_allowed_sql('longer', 'to_reach'))} AS edits",
             pieces,
             "xxhash64(form, size) AS key",
         )
     )
 
-    found = []
-    for cut in range(1, _MAX_CUTS + 1):
-        listed, probes = materialize(_cut_segments(listed), "segments"), _cut_substrings(probes)
-        entries = listed.select("key", "target_id", "target_bits")
-        crowds = listed.groupBy("key").count().where(F.col("count") > crowded).select("key")
-        if crowds.isEmpty():
-            found.append(probes.join(_as_hash_table(entries), "key").where(_FINGERPRINTS_AGREE))
-            break
-        if cut == _MAX_CUTS:
-            found.append(balanced_join(probes, entries, "key").where(_FINGERPRINTS_AGREE))
-            break
-        # One entry without a target stands for each crowd, so a single join also finds the probes that go on.
-        crowds = materialize(crowds, "crowded-segments")
-        index = entries.join(crowds, "key", "anti").unionByName(crowds, allowMissingColumns=True)
-        goes_on = F.col("target_id").isNull()
-        met = probes.join(_as_hash_table(index), "key").where(goes_on | F.expr(_FINGERPRINTS_AGREE))
-        probe = F.when(goes_on, F.struct(*probes.columns)).alias("probe")
-        met = materialize(met.select("source_id", "target_id", probe), "segment-matches")
-        found.append(met.where(~goes_on))
-        listed, probes = listed.join(crowds, "key", "semi"), met.where(goes_on).select("probe.*")
-    return reduce(DataFrame.union, (pairs.select("source_id", "target_id") for pairs in found))
+
+def _mark_cuts(listed: DataFrame, common: DataFrame, crowded: int, may_cut: bool) -> DataFrame:
+    """Say of each common segment whether to `cut_again`: whether it is crowded, and its targets differ elsewhere."""
+    crowds = listed.join(common.where(F.lit(may_cut) & (F.col("count") > crowded)), "key", "semi")
+    parts = _cut_segments(crowds.withColumn("crowd", F.col("key"))).groupBy("crowd", "key").count()
+    pairs_left = parts.groupBy(F.col("crowd").alias("key")).agg(F.expr("sum(pow(count, 2)) AS pairs_left"))
+    pays = f"coalesce(pairs_left <= {_PAIRS_LEFT_BY_A_CUT} * pow(count, 2), false) AS cut_again"
+    return common.join(pairs_left, "key", "left").selectExpr("key", pays)
 
 
 def _as_hash_table(index: DataFrame) -> DataFrame:
-    """No key of an index is crowded, so it can be hashed whole or per task and the many probes need no sorting."""
+    """No key of an index is common, so it can be hashed whole or per task and the many probes need no sorting."""
     return F.broadcast(index) if fits_broadcast(index) else index.hint("shuffle_hash")
 
 
@@ -145,16 +200,16 @@ def _cut_out(rows: DataFrame) -> DataFrame:
 
 
 def _cut_segments(listed: DataFrame) -> DataFrame:
-    return _cut_out(_with_segment(listed.withColumn("size", F.length("text")), "pieces - 1"))
+    return _cut_out(_with_segment(listed, "pieces - 1"))
 
 
 def _cut_substrings(probes: DataFrame) -> DataFrame:
     """Some unchanged segment has exactly `piece` edits before it, which bounds how far it can have moved."""
-    windows = _with_segment(probes.withColumn("surplus", F.expr("length(text) - size")), "edits").withColumns(
+    windows = _with_segment(probes, "edits").withColumns(
         {
             "first": F.expr("greatest(start - piece, start + surplus - (edits - piece), 0)"),
             "last": F.expr("least(start + piece, start + surplus + (edits - piece), size + surplus - width)"),
         }
     )
     starts = windows.withColumn("start", F.expr("explode(if(first <= last, sequence(first, last), NULL))"))
-    return _cut_out(starts).drop("first", "last", "surplus")
+    return _cut_out(starts).drop("first", "last")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tablescope.jobs.reconciliation import NameFile, reconcile_files
+from tablescope.operators.edit_candidates import SearchLimits
 from tablescope.operators.matching import NamedRows, match_names
 from tablescope.plans import matching
 from tests import brute_force
@@ -25,20 +26,21 @@ def mistyped_names(seed: int) -> tuple[list, list]:
         return " ".join(reversed(name.split(" "))) if draw.random() < 0.2 else name
 
     names = [f"{word()} {word()}{draw.choice(['', ' holdings inc'])}" for _ in range(120)] + ["a", "b" * 450]
+    names += ["".join(draw.choices("klmnopqrstuvwxyz", k=11)) + " inc" for _ in range(60)]
     targets = [*names, names[0].upper(), None, " "]
     return [*(mistype(name) for name in names * 3), None, "\xa0"], targets
 
 
-@pytest.mark.parametrize("threshold, crowded", [(80, 512), (80, 4), (100, 512), (55, 512), (0, 512)])
-def test_no_match_is_missed(table, threshold, crowded):
-    sources, targets = mistyped_names(threshold + crowded)
+@pytest.mark.parametrize("threshold, common", [(80, 256), (80, 2), (100, 256), (55, 256), (0, 256)])
+def test_no_match_is_missed(table, threshold, common):
+    sources, targets = mistyped_names(threshold + common)
     if threshold < 60:
         sources, targets = ([name for name in names if len(name or "") < 40] for names in (sources, targets))
     source, target = (
         NamedRows(table("n int, name string", list(enumerate(names))), "name", "n") for names in (sources, targets)
     )
     expected = brute_force.best_matches(sources, list(enumerate(targets)), threshold)
-    found = match_names(source, target, threshold, crowded=crowded)
+    found = match_names(source, target, threshold, SearchLimits(common=common, crowded=2 * common))
     assert_rows(found, [(name, *match) for name, match in expected.items()])
 
 
