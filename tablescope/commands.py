@@ -191,7 +191,8 @@ def flashcards(
     mask_rate: float = 0.1,
 ) -> DataFrame:
     """Make a deck of cards for each document in a file with columns doc_id, page_no and text."""
-    return make_decks(read_file(spark, pages), output, deck_name, PageRange(first_page, last_page), separator, mask_rate)
+    page_range = PageRange(first_page, last_page)
+    return make_decks(read_file(spark, pages), output, deck_name, page_range, separator, mask_rate)
 
 
 def cluster(
@@ -263,7 +264,8 @@ def fit_neuron(
 ) -> DataFrame:
     """Train a regression that never predicts below zero, and judge it on held-out rows."""
     table = read_file(spark, rows)
-    return regression.fit_relu_with_holdout(table, features, target, key, output, learning_rate, iterations).test_metrics
+    fitted = regression.fit_relu_with_holdout(table, features, target, key, output, learning_rate, iterations)
+    return fitted.test_metrics
 
 
 def stream_orders(spark: SparkSession, feed: str, folder: str, *, every: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.names import constant
 from tablescope.functions.numeric import finite, positive
-from tablescope.operators.ordering import number_rows
 from tablescope.operators.row_order import RowOrder
 from tablescope.operators.series import cumulative, percent_change
 from tablescope.runtime.sizing import collect_bounded
@@ -19,6 +18,7 @@ from tablescope.sources.keyed_tables import SectionedTable, newest_per_key
 from tablescope.sources.tables import SCHEMAS
 
 DAY = ["symbol", "trade_date"]
+QUARTER = "year(trade_date) * 10 + quarter(trade_date)"
 BY_SYMBOL = RowOrder("trade_date", "symbol", small_groups=True)
 
 
@@ -26,12 +26,14 @@ class PriceStore:
     """A stored table with the latest download of each symbol and day, kept in quarters."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        quarter = "year(trade_date) * 10 + quarter(trade_date)"
-        self._table = SectionedTable(spark, folder, SCHEMAS["daily_closes"], DAY, "fetched_at", quarter)
+        self._table = SectionedTable(spark, folder, SCHEMAS["daily_closes"], DAY, "fetched_at", QUARTER)
 
-    def merge(self, downloads: DataFrame) -> None:
-        """Insert new days and replace corrected ones. Batches may be applied twice or in any order."""
-        self._table.merge(downloads.withColumn("close_price", finite("close_price")))
+    def merge(self, downloads: DataFrame) -> DataFrame:
+        """Insert new days, replace corrected ones, and return the quarters concerned as they now stand.
+
+        Batches may be applied twice or in any order.
+        """
+        return self._table.merge(downloads.withColumn("close_price", finite("close_price")))
 
     def read(self) -> DataFrame:
         """The prices as of the last finished merge."""
@@ -98,24 +100,3 @@ def growth_index(downloads: DataFrame) -> DataFrame:
     changes = percent_change(closes, "close_price", BY_SYMBOL, "daily_change")
     factors = changes.withColumn("factor", 1 + F.col("daily_change"))
     return cumulative(factors, BY_SYMBOL, products={"growth": "factor"}).select(*DAY, "daily_change", "growth")
-
-
-def price_summary(closes: DataFrame) -> DataFrame:
-    """Each symbol's last close, total return and worst drawdown over its days with a positive close.
-
-    `closes` has one row per symbol and day. The peak starts on the second day, so a first-day loss is no drawdown.
-    """
-    days = number_rows(closes.where(positive("close_price").isNotNull()), BY_SYMBOL, "day")
-    days = days.withColumn("counted", F.when(F.col("day") > 1, F.col("close_price")))
-    first_close, last_close = F.min_by("close_price", "day"), F.max_by("close_price", "day")
-    return (
-        cumulative(days, BY_SYMBOL, peaks={"peak": "counted"})
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.max("trade_date").alias("last_date"),
-            last_close.alias("last_close"),
-            (last_close / first_close - 1).alias("total_return"),
-            F.min(F.col("counted") / F.col("peak") - 1).alias("max_drawdown"),
-        )
-    )

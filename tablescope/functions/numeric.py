@@ -76,18 +76,6 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(column(values), F.lit(0.0), lambda total, value: total + value)
 
 
-def array_mean(values: ColumnOrName) -> Column:
-    """The mean of an array; null if it is empty."""
-    return F.try_divide(array_sum(values), F.size(column(values)))
-
-
-def array_deviation(values: ColumnOrName) -> Column:
-    """The sample standard deviation of an array; null if it has fewer than two entries."""
-    size = F.size(column(values))
-    squares = F.zip_with(column(values), F.array_repeat(array_mean(values), size), lambda a, b: (a - b) * (a - b))
-    return F.when(size > 1, F.sqrt(F.try_divide(array_sum(squares), size - 1)))
-
-
 def unit_length(vector: ColumnOrName) -> Column:
     """An array of numbers divided by its Euclidean length; a zero vector stays zero."""
     values = column(vector).cast("array<double>")

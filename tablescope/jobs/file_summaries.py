@@ -11,7 +11,7 @@ from tablescope.operators.columns import select_columns
 from tablescope.operators.filters import filter_rows, sql_condition
 from tablescope.operators.quantiles import describe
 from tablescope.runtime.storage import materialize
-from tablescope.sources.csv_files import read_csv, read_csv_lines
+from tablescope.sources.csv_files import CsvLayout, read_csv, read_csv_lines
 from tablescope.sources.outputs import write_table
 
 
@@ -37,9 +37,9 @@ def summarize_file(
     return rank_groups(summary, [f"{as_names(values)[0]}_{aggregates[0]}", *as_names(keys)])
 
 
-def describe_file(spark: SparkSession, folder: str) -> DataFrame:
+def describe_file(spark: SparkSession, folder: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Descriptive statistics of every column that turns out to hold only numbers."""
-    cells = read_csv(spark, folder)
+    cells = read_csv(spark, folder, layout=layout)
     numeric = find_numeric_text(cells)
     if not numeric:
         raise ValueError(f"No column of {folder} holds only numbers")

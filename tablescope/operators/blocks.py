@@ -25,6 +25,7 @@ _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 16_000
 _SAMPLES_PER_BLOCK = 16
 _MAX_SAMPLES = _MAX_BLOCKS * _SAMPLES_PER_BLOCK
+_COPIES_PER_TASK = 1_000_000
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -81,8 +82,10 @@ class Blocks:
 
     def window(self, rows: DataFrame, carried: DataFrame, reach: int, compute: WindowColumns) -> DataFrame:
         """Run a window in each block, with the `carried` rows of up to `reach` earlier blocks put in front."""
-        block = F.col(BLOCK)
+        block, reach = F.col(BLOCK), min(reach, self.count)
         later_blocks = F.sequence(block + 1, F.least(block + reach, F.lit(self.count - 1)))
+        if self.count * reach > _COPIES_PER_TASK:
+            carried = carried.repartition(math.ceil(self.count * reach / _COPIES_PER_TASK))
         carried = (
             carried.withColumn("_origin", block)
             .withColumn(BLOCK, F.explode(later_blocks))

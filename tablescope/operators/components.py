@@ -40,9 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     components = layers.pop()
     for layer in reversed(layers):
         merged = lookup(layer, components.toDF("component", "merged"), "component")
-        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-        if layer is not layers[0]:
-            components = materialize(components, "components")
+        components = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"), "components")
     return components
 
 

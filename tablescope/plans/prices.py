@@ -5,15 +5,9 @@ from datetime import MAXYEAR
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.finance.drawdowns import combine_stretches, summarize_stretches
 from tablescope.finance.panel import Phases, ReturnPanel, risk_free_rates
-from tablescope.finance.prices import (
-    PriceStore,
-    complete_prices,
-    growth_index,
-    latest_closes,
-    price_summary,
-    trading_calendar,
-)
+from tablescope.finance.prices import PriceStore, complete_prices, growth_index, latest_closes, trading_calendar
 from tablescope.runtime.sizing import collect_bounded
 from tablescope.runtime.storage import scratch_path
 from tablescope.sources.tables import load_table
@@ -103,7 +97,7 @@ FROM grid"""
 
 def symbol_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's latest close, total return and worst drawdown over its whole history."""
-    return price_summary(latest_closes(load_table(spark, folder, "daily_closes")))
+    return combine_stretches(summarize_stretches(latest_closes(load_table(spark, folder, "daily_closes"))))
 
 
 SYMBOL_DRAWDOWNS_SQL = f"""

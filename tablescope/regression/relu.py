@@ -6,13 +6,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column
 from tablescope.functions.protected import relu
 from tablescope.regression.scoring import training_rows
 from tablescope.runtime.batches import CachedRows, columns_of
+from tablescope.sources.versions import Versions
 
 # A pass measures at most this many numbers, which bounds what a task returns.
 _NUMBERS_PER_PASS = 1 << 21
@@ -59,6 +60,15 @@ class ReluModel:
         bias, *weights = descent.weights.tolist()
         return cls(dict(zip(features, weights, strict=True)), bias)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ReluModel":
+        """The model last saved in a folder."""
+        return cls(**Versions(spark, folder).require())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the fit for later runs."""
+        Versions(spark, folder).publish(vars(self))
+
     def prediction(self) -> Column:
         """The model's value for a row, which is never negative."""
         return relu(sum((column(name) * weight for name, weight in self.weights.items()), F.lit(self.bias)))
@@ -85,9 +95,9 @@ class _Descent:
         for step in range(self.steps, iterations):
             bearing = self._bearing(weights)
             active, angle = self._nearest(bearing)
-            if waypoints and np.linalg.norm(bearing - last_bearing) > self._tolerance / 2 or (
-                not waypoints and angle > self._tolerance
-            ):
+            # Past the first step without cover the path is only a forecast, so its waypoints are set more densely.
+            drift = 2 * np.linalg.norm(bearing - last_bearing) if waypoints else angle
+            if drift > self._tolerance:
                 waypoints.append(weights)
                 last_bearing = bearing
             weights = weights + self._rate * (self._pull - active @ weights)

@@ -19,6 +19,16 @@ UNNAMED = "Unnamed"
 _ROWS_PER_FILE = 1_000_000
 
 
+class CsvLayout(NamedTuple):
+    """Cells in `null_tokens` are null, as are empty unquoted ones.
+
+    Spark can split a large file among tasks only if there are no `line_breaks_in_cells`.
+    """
+
+    null_tokens: Sequence[str] = NULL_TOKENS
+    line_breaks_in_cells: bool = True
+
+
 class CheckedLines(NamedTuple):
     """The typed rows of some files, and the lines that were set aside as malformed."""
 
@@ -27,16 +37,11 @@ class CheckedLines(NamedTuple):
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | StructType | None = None,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    line_breaks_in_cells: bool = True,
+    spark: SparkSession, path: str, schema: str | StructType | None = None, layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """Read CSV files; a record that does not parse, or a cell that does not fit `schema`, fails the read.
+    """Read CSV files; without a schema every column is text.
 
-    Without a schema every column is text. Cells in `null_tokens` are null, as are empty unquoted ones.
-    Passing `line_breaks_in_cells=False` lets Spark split a large file among tasks.
+    The read fails on a record that does not parse, a cell that does not fit `schema`, or a header that differs.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(
@@ -44,20 +49,16 @@ def read_csv(
         escape='"',
         mode="FAILFAST",
         columnPruning=False,
-        multiLine=line_breaks_in_cells,
+        multiLine=layout.line_breaks_in_cells,
         # A non-character, so that Spark itself turns no text into null and `""` stays an empty text.
         nullValue=chr(0xFFFF),
     )
-    if declared:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in declared.names]))
-        reader = reader.option("enforceSchema", False)
-    cells = reader.csv(path)
-    texts = cells.select(
-        [
-            null_if_missing(name, null_tokens).alias(f"{UNNAMED}: {number}" if name == f"_c{number}" else name)
-            for number, name in enumerate(cells.columns)
-        ]
-    )
+    header = declared.names if declared else reader.csv(path).columns
+    names = [f"{UNNAMED}: {number}" if name == f"_c{number}" else name for number, name in enumerate(header)]
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    # Spark can compare headers only if all their cells are filled in.
+    cells = reader.schema(as_text).option("enforceSchema", names != header).csv(path)
+    texts = cells.select([null_if_missing(name, layout.null_tokens).alias(name) for name in names])
     return texts.select([_convert(field) for field in declared]) if declared else texts
 
 

@@ -5,7 +5,6 @@ that last step leaves the earlier table as it was. Each table takes one writer a
 deleted: folders that the newest list does not name may be removed by whoever looks after the storage.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
 
@@ -14,33 +13,11 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, columns
 from tablescope.runtime.sizing import collect_bounded, small_table
-from tablescope.runtime.storage import list_names, read_text, write_text
+from tablescope.sources.versions import Versions
 
 _MAX_SECTIONS = 100_000
 
 
-class Versions:
-    """Numbered JSON documents in a folder, of which the highest is in force."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def current(self) -> dict | None:
-        """The newest document, or None if none has been published."""
-        names = self._names()
-        return json.loads(read_text(self._spark, f"{self._folder}/{names[-1]}")) if names else None
-
-    def publish(self, document: dict) -> None:
-        """Put a new document in force, in one step."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        write_text(self._spark, f"{self._folder}/{number:010d}.json", json.dumps(document))
-
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self._spark, self._folder) if name.endswith(".json")]
-
-
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest `version` for each key. Rows that tie in both must be copies of each other."""
     others = (F.max_by(column(name), column(version)).alias(name) for name in rows.columns if name not in keys)
@@ -64,18 +41,20 @@ class SectionedTable:
         """The table as of its last finished merge."""
         return _scan(self._spark, self._folder, self._schema, list((self._versions.current() or {}).values()))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert rows with new keys and replace those that `changes` has a higher version of."""
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Insert rows with new keys and replace those of a lower version; returns the sections that changed."""
         in_force = self._versions.current() or {}
         section = F.expr(self._section).cast("string")
         touched = [row[0] for row in collect_bounded(changes.select(section).distinct(), _MAX_SECTIONS, "sections")]
         if not touched:
-            return
+            return changes
         stored = _scan(self._spark, self._folder, self._schema, [in_force[s] for s in touched if s in in_force])
         merged = newest_per_key(stored.unionByName(changes), self._keys, self._version)
         written = _new_data_folder()
         merged.withColumn("section", section).write.partitionBy("section").parquet(f"{self._folder}/{written}")
-        self._versions.publish({**in_force, **{name: f"{written}/section={name}" for name in touched}})
+        rewritten = {name: f"{written}/section={name}" for name in touched}
+        self._versions.publish(in_force | rewritten)
+        return _scan(self._spark, self._folder, self._schema, list(rewritten.values()))
 
 
 class UpdatedTable:

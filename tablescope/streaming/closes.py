@@ -4,39 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.finance.prices import PriceStore, price_summary
+from tablescope.finance.drawdowns import FIGURES_SCHEMA, STRETCH_SCHEMA, combine_stretches, summarize_stretches
+from tablescope.finance.prices import QUARTER, PriceStore
 from tablescope.sources.keyed_tables import UpdatedTable
 from tablescope.sources.tables import SCHEMAS
 from tablescope.streaming.feeds import Feed
 
-SYMBOL_SCHEMA = """symbol string, n_days bigint, last_date date, last_close double, total_return double,
-    max_drawdown double"""
+_STRETCH = ["symbol", "quarter"]
 
 
 class DrawdownStream:
-    """Merges each batch into a price table and recomputes the symbols that it touched.
+    """Merges each batch into a price table, and revises the figures of the symbols that it touched.
 
-    A correction can change any past day, so a symbol's whole history is needed. It is kept in a table rather
-    than in streaming state, where it can be queried, and repeats are merged before they are shuffled.
+    A correction can change any past day, so no fixed state per symbol would do. Each quarter of a symbol has a
+    stored summary instead: a batch rereads only the quarters that it changed, and never a whole history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.prices = PriceStore(spark, f"{folder}/prices")
-        self._symbols = UpdatedTable(spark, f"{folder}/symbols", SYMBOL_SCHEMA, ["symbol"])
+        quarter_schema = f"symbol string, quarter int, {STRETCH_SCHEMA}"
+        self._quarters = UpdatedTable(spark, f"{folder}/quarters", quarter_schema, _STRETCH)
+        self._symbols = UpdatedTable(spark, f"{folder}/symbols", f"symbol string, {FIGURES_SCHEMA}", ["symbol"])
 
     def start(self, feed: Feed) -> list[StreamingQuery]:
-        """Start merging. Both steps give the same result when a batch is replayed."""
+        """Start merging. Every step gives the same result when a batch is replayed."""
         closes = feed.read(self._spark, SCHEMAS["daily_closes"])
-        return [feed.start(closes.writeStream.foreachBatch(self._apply), f"{self._folder}/progress")]
+        return [feed.start(self._spark, closes.writeStream.foreachBatch(self._apply), f"{self._folder}/progress")]
 
     def symbols(self) -> DataFrame:
         """The stored figures of every symbol that has a day with a usable close."""
         return self._symbols.read().where(F.col("n_days") > 0)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.prices.merge(batch)
         touched = batch.select("symbol").distinct()
-        figures = price_summary(self.prices.read().join(touched, "symbol", "semi"))
+        rewritten = self.prices.merge(batch).join(touched, "symbol", "semi").withColumn("quarter", F.expr(QUARTER))
+        self._quarters.update(summarize_stretches(rewritten, _STRETCH), batch_id)
+        figures = combine_stretches(self._quarters.read().join(touched, "symbol", "semi"))
         # A symbol whose closes have all been withdrawn gets an empty row, which supersedes its earlier figures.
         self._symbols.update(touched.join(figures, "symbol", "left"), batch_id)

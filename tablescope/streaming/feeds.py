@@ -6,18 +6,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablescope.runtime.session import session_settings
+
+# The streams remember every id that they have seen, which would outgrow a state store on the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which files arrive, and how they are taken.
 
     With an `interval`, such as `1 minute`, queries run until they are stopped. Without one they work off the
-    files that are there, at most `files_per_batch` at a time, and end.
+    files that are there, at most `files_per_batch` at a time, and end. `state_partitions` defaults to the
+    session's shuffle width, and is fixed for good by a job's first start.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files' rows as a stream with a declared schema."""
@@ -26,10 +38,14 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
-    def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
         """Start a query at this feed's pace, with its offsets and state in `progress_folder`."""
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return paced.option("checkpointLocation", progress_folder).start()
+        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_STORE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
+            return paced.option("checkpointLocation", progress_folder).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -26,13 +26,11 @@ class OrderMetricsStream:
         valid = orders.where(F.col("error").isNull()).select("message_id", "sent_at", "user_id", "total", "error")
         users = spending_per_user(valid.dropDuplicates(["message_id"]), F.max("sent_at").alias("last_order_at"))
         rejected = orders.where(F.col("error").isNotNull()).select("message_id", "sent_at", "payload", "error")
-        quarantine = rejected.dropDuplicates(["message_id"]).writeStream.format("parquet")
+        to_users = users.writeStream.outputMode("update").foreachBatch(self._users.update)
+        to_quarantine = rejected.dropDuplicates(["message_id"]).writeStream.option("path", f"{self._folder}/quarantine")
         return [
-            feed.start(
-                users.writeStream.outputMode("update").foreachBatch(self._users.update),
-                f"{self._folder}/progress/users",
-            ),
-            feed.start(quarantine.option("path", f"{self._folder}/quarantine"), f"{self._folder}/progress/quarantine"),
+            feed.start(self._spark, to_users, f"{self._folder}/progress/users"),
+            feed.start(self._spark, to_quarantine.format("parquet"), f"{self._folder}/progress/quarantine"),
         ]
 
     def users(self) -> DataFrame:

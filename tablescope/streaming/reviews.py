@@ -29,7 +29,7 @@ class ReviewSentimentStream:
         )
         scored = score_sentiment(reviews.dropDuplicates(["review_id"]), "review", self._stored_model(model).load)
         writer = scored.drop("review").writeStream.format("parquet").option("path", f"{self._folder}/scored")
-        return [feed.start(writer, f"{self._folder}/progress")]
+        return [feed.start(self._spark, writer, f"{self._folder}/progress")]
 
     def scored(self) -> DataFrame:
         """The reviews scored so far."""
@@ -57,7 +57,7 @@ class ReviewWordsStream:
         words = F.filter(words_of("review"), lambda word: is_meaningful(word))
         counts = occurrences(reviews.dropDuplicates(["review_id"]), words, "word", ["stars"])
         writer = counts.withColumnRenamed("n_texts", "n_reviews").writeStream.outputMode("update")
-        return [feed.start(writer.foreachBatch(self._counts.update), f"{self._folder}/progress")]
+        return [feed.start(self._spark, writer.foreachBatch(self._counts.update), f"{self._folder}/progress")]
 
     def counts(self) -> DataFrame:
         """Per rating and word, all its occurrences and the number of reviews that hold it."""

@@ -30,7 +30,7 @@ class WordModel:
 
     @classmethod
     def fit(cls, df: DataFrame, text: str, rating: str, max_terms: int = 50_000) -> "WordModel":
-        """Learn from the rows rated 1 to 5, in one pass. Only whole counts are kept, so a refit is identical."""
+        """Learn from the rows rated 1 to 5. Only whole counts are kept, so a refit is identical."""
         require_columns(df, [text, rating])
         rated = df.where(column(rating).isin(*SENTIMENTS)).select(column(rating).alias("score"), model_input(text))
         found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){_TERM}"), 0)
@@ -53,7 +53,7 @@ class WordModel:
             .orderBy(is_total.desc(), F.desc("evidence"), "term")
             .limit(max_terms + 1)
         )
-        term_counts = dict(kept.select("term", "counts").collect())
+        term_counts = {row["term"]: row["counts"] for row in kept.select("term", "counts").toArrow().to_pylist()}
         return cls(term_counts.pop(_EVERY_TEXT, [0] * len(SENTIMENTS)), term_counts)
 
     @classmethod

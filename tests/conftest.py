@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tablescope.runtime.session import build_session
+from tablescope.runtime.session import build_session, session_settings
 from tablescope.runtime.sizing import small_table
 from tests.odd_rows import write_with_odd_rows
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pytest
 
 from tablescope import cli
 from tablescope.commands import COMMANDS
-from tests.support import session_settings
+from tablescope.runtime.session import session_settings
 
 # Each line, and a text that its output shows. {data} holds the standard tables, {csv} is a small file.
 LINES = {

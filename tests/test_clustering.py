@@ -112,7 +112,8 @@ def test_dbscan_links_crowded_spots_only_within_the_radius(table, no_broadcast):
 def test_dbscan_in_other_dimensions(table, size, radius):
     points = np.random.default_rng(size).normal(size=(300, size))
     rows, vectors = points_table(table, points)
-    assert_rows(dbscan(rows, vectors, "id", radius, 4).drop("v"), brute_force.dbscan(list(range(300)), points, radius, 4))
+    expected = brute_force.dbscan(list(range(300)), points, radius, 4)
+    assert_rows(dbscan(rows, vectors, "id", radius, 4).drop("v"), expected)
 
 
 def test_hdbscan_of_the_specimens(spark, folder, scaled):

@@ -42,6 +42,22 @@ def test_a_vocabulary_weights_new_texts(table):
     assert_rows(weights, [("aa", 2 / 5**0.5), ("bb", 1 / 5**0.5)])
 
 
+def test_fitted_steps_encode_alike_after_saving_and_loading(spark, table, tmp_path):
+    rows = table("a double, t string, v array<double>", [(1.0, "red cup", [1.0, 0.0]), (4.0, "blue cup", [1.0, 2.0])])
+    steps = [
+        (Scaler.fit(rows, ["a"]), []),
+        (OneHotEncoder.fit(rows, ["t"]), []),
+        (Tfidf.fit(rows, "t"), ["t"]),
+        (fit_svd(rows, Vectors("v", 2), 2), [Vectors("v", 2)]),
+    ]
+    for number, (step, arguments) in enumerate(steps):
+        step.save(spark, f"{tmp_path}/{number}")
+        loaded = type(step).load(spark, f"{tmp_path}/{number}")
+        assert_rows(loaded.transform(rows, *arguments)[0], rows_of(step.transform(rows, *arguments)[0]))
+    with pytest.raises(FileNotFoundError):
+        Scaler.load(spark, f"{tmp_path}/nothing")
+
+
 def test_texts_without_any_terms_still_get_coordinates(table):
     blank = table("t string", ["", "x"])
     rows, terms = Tfidf.fit(blank, "t").transform(blank, "t")

@@ -32,7 +32,8 @@ class Market:
     def __init__(self, folder: str):
         panel = sorted(ask_duckdb(folder, prices.RETURN_PANEL_SQL)[1])
         self.series = grouped([((symbol, phase), value) for symbol, _, phase, value in panel])
-        days = grouped([(row[1], row[0], row[2]) for row in sorted(ask_duckdb(folder, prices.ALIGNED_RISK_FREE_RATE_SQL)[1])])
+        rates = sorted(ask_duckdb(folder, prices.ALIGNED_RISK_FREE_RATE_SQL)[1])
+        days = grouped([(phase, day, rate) for day, phase, rate, _ in rates])
         self.dates = [day for day, _ in days["backtest"]]
         self.rates = {phase: np.array([rate for _, rate in rows]) for phase, rows in days.items()}
         weights = ask_duckdb(folder, portfolios.RULE_BASED_WEIGHTS_SQL)[1]
@@ -183,7 +184,7 @@ def test_short_positions_and_a_first_day_loss(table):
     series = table("symbol string, returns array<double>", [("A", [-0.1, 0.1, 0.0]), ("B", [0.1, 0.0, 0.0])])
     weights = table("id int, symbol string, weight double", [(1, "A", 2.0), (1, "B", -1.0)])
     measures = performance(portfolio_returns(weights, Returns(series, DAYS)), np.zeros(3))
-    assert_rows(measures.select("total_return", "max_drawdown", "calmar", "sortino"), [(0.7 * 1.2 - 1, 0.0, None, None)])
+    assert_rows(measures.select("total_return", "max_drawdown", "calmar", "sortino"), [(-0.16, 0.0, None, None)])
 
 
 def test_too_few_days_give_nulls_and_equal_weights(table):

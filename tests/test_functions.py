@@ -31,7 +31,11 @@ CASES = {
         {"12.0": 12, "2.5e4": 25000, "-0.0": 0, "1.5": None, "1e19": None, "1." + "0" * 40 + "1": None, "10e-1": 1},
     ),
     "cell_kind": (cells.cell_kind, "string", {"1": "int", "1.0": "float", "T": "bool", "yes": "string", None: "null"}),
-    "is_record": (lambda v: cells.is_record(v, 2), "string", {'"a,b",c': True, 'a"b,c': False, "a": False, None: False}),
+    "is_record": (
+        lambda v: cells.is_record(v, 2),
+        "string",
+        {'"a,b",c': True, 'a"b,c': False, "a": False, None: False},
+    ),
     "split_record": (cells.split_record, "string", {' "a""b",NA, c ': ['a"b', None, "c "]}),
     "parse_local_time": (
         dates.parse_local_time,

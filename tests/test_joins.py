@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablescope.operators.joins import attach_columns, join_tables, merge, without_partner
 from tablescope.operators.skew import balanced_join, lookup
-from tests.support import assert_rows, plan_of, session_settings
+from tablescope.runtime.session import session_settings
+from tests.support import assert_rows, plan_of
 
 MATCHED = [(1, "a", "x"), (1, "b", "x"), (2, "c", "y")]
 NULLS_MATCHED = [(None, "d", "z")]

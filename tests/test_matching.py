@@ -47,7 +47,8 @@ def test_no_match_is_missed(table, threshold, common):
 @pytest.fixture(scope="module")
 def best(folder):
     buyers = [deal["company_name"] for deal in records(folder, "deals")]
-    return brute_force.best_matches(buyers, [(r["listing_no"], r["long_name"]) for r in records(folder, "listings")], 80)
+    companies = [(row["listing_no"], row["long_name"]) for row in records(folder, "listings")]
+    return brute_force.best_matches(buyers, companies, 80)
 
 
 def named_deals(folder) -> list[tuple[dict, str]]:
@@ -64,7 +65,8 @@ def test_every_deal_is_reconciled(spark, folder, best):
 
 
 def test_unmatched_buyers_are_listed_with_what_depends_on_them(spark, folder, best):
-    deals = [(deal["company_name"], deal["revenue"]) for deal, name in named_deals(folder) if name and not best[name][1]]
+    unmatched = [deal for deal, name in named_deals(folder) if name and not best[name][1]]
+    deals = [(deal["company_name"], deal["revenue"]) for deal in unmatched]
     expected = [(typed, len(rows), finite_sum(row[0] for row in rows)) for typed, rows in grouped(deals).items()]
     assert_rows(matching.unmatched_buyers(spark, folder), expected)
 

@@ -13,11 +13,12 @@ from tablescope.operators.constraints import ConstraintError
 from tablescope.runtime import storage
 from tablescope.runtime.batches import CachedRows
 from tablescope.sources.catalog import Database, TableSpec
-from tablescope.sources.csv_files import read_csv, write_csv
+from tablescope.sources.csv_files import CsvLayout, read_csv, write_csv
 from tablescope.sources.files import read_file
 from tablescope.sources.json_files import read_json_arrays
-from tablescope.sources.keyed_tables import UpdatedTable, Versions
+from tablescope.sources.keyed_tables import UpdatedTable
 from tablescope.sources.tables import SCHEMAS
+from tablescope.sources.versions import Versions
 from tablescope.sources.views import run_sql
 from tests.support import assert_rows, exported, rows_of
 
@@ -41,7 +42,7 @@ def test_null_tokens_are_a_choice(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',a,b,c\r\n1,,"",NA\r\n')
     assert read_csv(spark, str(tmp_path)).columns == ["Unnamed: 0", "a", "b", "c"]
     assert rows_of(read_csv(spark, str(tmp_path))) == [("1", None, None, None)]
-    assert rows_of(read_csv(spark, str(tmp_path), null_tokens=())) == [("1", None, "", "NA")]
+    assert rows_of(read_csv(spark, str(tmp_path), layout=CsvLayout(null_tokens=()))) == [("1", None, "", "NA")]
 
 
 # Deliberately broken files, made up for the test.

@@ -11,7 +11,7 @@ from tablescope.streaming.feeds import Feed, await_all
 from tablescope.streaming.orders import OrderMetricsStream
 from tablescope.streaming.reviews import ReviewSentimentStream, ReviewWordsStream
 from tablescope.text.word_model import WordModel
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
 EARLY, LATE = datetime(2021, 1, 1), datetime(2023, 1, 1)
 
@@ -28,12 +28,11 @@ def deliver(spark, table, tmp_path):
             for record in [commits / last, *commits.glob(f".{last}.crc")]:
                 record.unlink()
         stream = stream_type(spark, f"{tmp_path}/job")
-        await_all(stream.start(Feed(f"{tmp_path}/feed"), *arguments))
-        await_all(stream.start(Feed(f"{tmp_path}/feed"), *arguments))
+        await_all(stream.start(Feed(f"{tmp_path}/feed", state_partitions=2), *arguments))
+        await_all(stream.start(Feed(f"{tmp_path}/feed", state_partitions=2), *arguments))
         return stream
 
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield run
+    return run
 
 
 def test_a_redelivered_order_counts_once_however_late(deliver):

@@ -12,7 +12,8 @@ from tests.support import assert_rows, rows_of
 
 @pytest.fixture
 def purchases(table):
-    return table("id int, `buyer.name` string, amount bigint", [(1, "Ann", 100), (2, None, 225), (3, "Cy", None), (4, "Ann", 300)])
+    rows = [(1, "Ann", 100), (2, None, 225), (3, "Cy", None), (4, "Ann", 300)]
+    return table("id int, `buyer.name` string, amount bigint", rows)
 
 
 @pytest.mark.parametrize(
@@ -102,7 +103,8 @@ def test_an_empty_table_is_still_profiled_field_by_field(table):
 
 
 def test_a_cast_is_all_or_nothing(table):
-    assert rows_of(cell_types.cast_column(table("v double", [2.0, 3e10, None]), "v", "int")) == [(2,), (3 * 10**10,), (None,)]
+    whole = cell_types.cast_column(table("v double", [2.0, 3e10, None]), "v", "int")
+    assert rows_of(whole) == [(2,), (3 * 10**10,), (None,)]
     with pytest.raises(ValueError, match=r"'1\.5'"):
         cell_types.cast_column(table("v double", [2.0, 1.5]), "v", "int")
 

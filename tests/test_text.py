@@ -22,7 +22,7 @@ PAGES = {
     "blank site element": ('<div data-role="opinion"> </div><p class="comment">B</p>', 1, ["B"]),
     "blank common element still decides": ('<p class="comment">&nbsp;</p><div class="review">B</div>', 1, []),
     "case": ("<P CLASS=Comment>A</P><DIV CLASS=my-review>B</DIV>", 5, ["B"]),
-    "nested and repeated": ('<div class="review">A<div class="review">B</div></div><div class="review">B', 5, ["AB", "B"]),
+    "nested and repeated": ("<div class=review>A<div class=review>B</div></div><div class=review>B", 5, ["AB", "B"]),
     "unclosed": ('<ul><p class="feedback">A<p class="feedback">B<br>C</ul>D', 7, ["ABC", "BC"]),
     "stray end tag": ('<b id="testimonial-1">A</i> &amp; <img id=x>B</b>C', 12, ["A & B"]),
     "code": ('<!-- <p class="comment">A</p> --><i id="review">B<script>"<p class=comment>"</script></i>', 6, ["B"]),
@@ -39,7 +39,8 @@ def by_last_digit():
 def test_words_end_at_any_letter_number_or_underscore(table):
     reviews = table("t string", ["Café x2_pro well-made, the WELL is ok", None])
     assert rows_of(top_words(reviews, "t")) == [("well", 2, 1), ("made", 1, 2)]
-    assert [row[0] for row in rows_of(top_words(reviews, "t", 3, min_length=2, stop_words=["well"]))] == ["is", "made", "ok"]
+    by_own_rules = top_words(reviews, "t", 3, min_length=2, stop_words=["well"])
+    assert [row[0] for row in rows_of(by_own_rules)] == ["is", "made", "ok"]
 
 
 def test_the_first_rule_that_selects_anything_decides(table):
@@ -110,8 +111,8 @@ def test_class_probabilities_are_those_of_each_text_alone(spark, folder, model):
 def test_every_review_on_the_stored_pages_is_scored(spark, folder, model):
     pages, predict, expected = {row["fetch_id"]: row for row in records(folder, "review_pages")}, model.load(), []
     for fetch_id, review, _ in rows_of(text.extract_page_reviews(spark, folder)):
-        score = int(predict([review[-512:]]).argmax()) + 1
-        expected.append((fetch_id, review, pages[fetch_id]["url"], pages[fetch_id]["page_no"], score, SENTIMENTS[score]))
+        page, score = pages[fetch_id], int(predict([review[-512:]]).argmax()) + 1
+        expected.append((fetch_id, review, page["url"], page["page_no"], score, SENTIMENTS[score]))
     assert len(expected) == len(set(expected)) > len(pages)
     assert_rows(text.review_page_sentiment(spark, folder), expected)
 
