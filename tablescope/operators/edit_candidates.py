@@ -2,7 +2,7 @@
 
 Both inputs have a unique `id` and an array `forms` with the ways a name is written; only forms at the same
 position are compared. Results are pairs of `source_id` and `target_id`, which may repeat and still have to
-be verified. No pair within the distance is ever left out.
+be verified.
 """
 
 from dataclasses import dataclass
@@ -11,10 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.operators.skew import balanced_join
+from tablescope.operators.ordering import head_per_group
+from tablescope.operators.skew import balanced_join, lookup
 from tablescope.runtime.sizing import fits_broadcast, spread
 from tablescope.runtime.storage import materialize
 
+_PIECE_LENGTH = 5
+_PIECES_PER_SOURCE = 5
 _MAX_CUTS = 3
 # Cutting again must leave at most this share of a segment's pairs, or it would only multiply the rows.
 _PAIRS_LEFT_BY_A_CUT = 0.25
@@ -31,19 +34,11 @@ _FINGERPRINTS_AGREE = """bit_count(source_bits & ~target_bits) <= edits - greate
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """`max_edits` gives up on pairs that are further apart. The other two limits affect only speed.
+    """A piece of text is `common` if more targets than that share it, and `crowded` above the second limit."""
 
-    A segment is `common` if more targets than that share it, and `crowded` above the second limit.
-    """
-
-    max_edits: int | None = None
     common: int = 256
     crowded: int = 4_096
 
-    def capped(self, edits: str) -> str:
-        """SQL for a number of edits, kept within `max_edits`."""
-        return edits if self.max_edits is None else f"least({edits}, {self.max_edits})"
-
 
 def edits_allowed_sql(longer_length: str, score: str) -> str:
     """SQL for the most edits at which two texts still have a rounded similarity of `score`."""
@@ -68,8 +63,37 @@ def one_edit_candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return variants(sources, "source_id").join(variants(targets, "target_id").hint("shuffle_hash"), "key").drop("key")
 
 
+def rare_piece_candidates(sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits) -> DataFrame:
+    """Nearly all best pairs, at a fraction of the cost: a source meets the targets that hold its rarest pieces.
+
+    What tells a name from others is rare, and a few typos seldom spoil all of it. A common piece is used only by
+    a source that has no other.
+    """
+
+    def pieces(names: DataFrame, side: str) -> DataFrame:
+        padded = _fingerprinted(names).where("form = 0").withColumn("padded", F.expr("' ' || text || ' '"))
+        return padded.selectExpr(
+            f"id AS {side}_id",
+            f"bits AS {side}_bits",
+            f"length(text) AS {side}_length",
+            f"""explode(array_distinct(transform(sequence(1, greatest(length(padded) - {_PIECE_LENGTH - 1}, 1)),
+                start -> xxhash64(substr(padded, start, {_PIECE_LENGTH}))))) AS key""",
+        )
+
+    listed = materialize(pieces(targets, "target"), "name-pieces")
+    counts = materialize(listed.groupBy("key").count(), "piece-counts")
+    known = lookup(pieces(sources, "source"), counts, "key", "inner")
+    rarest = head_per_group(known, _PIECES_PER_SOURCE, "source_id", ["count", "key"])
+    probes = materialize(rarest.where(f"position = 1 OR count <= {limits.common}"), "rare-pieces")
+    room = {
+        "surplus": F.expr("source_length - target_length"),
+        "edits": F.expr(edits_allowed_sql("greatest(source_length, target_length)", str(threshold))),
+    }
+    return _all_pairs([balanced_join(probes, listed, "key").withColumns(room).where(_FINGERPRINTS_AGREE)])
+
+
 class SegmentSearch:
-    """Finds the pairs whose similarity may reach the source's `to_reach` column, which is at least `threshold`.
+    """Finds all pairs whose similarity may reach the source's `to_reach` column, which is at least `threshold`.
 
     A target within k edits, cut into more than k segments, has one segment that the source holds unchanged
     at nearly the same place (Li et al. 2011). So targets are listed by segment, and sources probe with their
@@ -81,8 +105,8 @@ class SegmentSearch:
     """
 
     def __init__(self, sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits):
-        pieces = f"{limits.capped(most_edits_sql('size', str(threshold)))} + 1 AS pieces"
-        listed, probes = _whole_targets(targets, pieces), _whole_probes(sources, pieces, limits)
+        pieces = f"{most_edits_sql('size', str(threshold))} + 1 AS pieces"
+        listed, probes = _whole_targets(targets, pieces), _whole_probes(sources, pieces)
         found, self._waiting = [], []
         for cut in range(1, _MAX_CUTS + 1):
             listed, probes = materialize(_cut_segments(listed), "segments"), _cut_substrings(probes)
@@ -132,9 +156,9 @@ def _whole_targets(targets: DataFrame, pieces: str) -> DataFrame:
     return sized.selectExpr("id target_id", "bits target_bits", "text", "size", pieces, "xxhash64(form, size) key")
 
 
-def _whole_probes(sources: DataFrame, pieces: str, limits: SearchLimits) -> DataFrame:
+def _whole_probes(sources: DataFrame, pieces: str) -> DataFrame:
     """One probe per source form and `size` that a target within reach could have."""
-    less, more = (limits.capped(sql("length(text)", "to_reach")) for sql in (edits_allowed_sql, most_edits_sql))
+    less, more = (sql("length(text)", "to_reach") for sql in (edits_allowed_sql, most_edits_sql))
     return (
         _fingerprinted(sources)
         .withColumn("size", F.expr(f"explode(sequence(greatest(length(text) - {less}, 1), length(text) + {more}))"))
@@ -146,7 +170,7 @@ def _whole_probes(sources: DataFrame, pieces: str, limits: SearchLimits) -> Data
             "size",
             "longer",
             "length(text) - size AS surplus",
-            f"{limits.capped(edits_allowed_sql('longer', 'to_reach'))} AS edits",
+            f"{edits_allowed_sql('longer', 'to_reach')} AS edits",
             pieces,
             "xxhash64(form, size) AS key",
         )

@@ -76,12 +76,12 @@ def test_a_wide_matrix_of_low_rank_is_captured_exactly(table):
 def test_reduced_reviews_keep_nearly_all_that_fifty_directions_can(spark, folder):
     ids, terms, weights = zip(*ask_duckdb(folder, features.TFIDF_WEIGHTS_SQL)[1], strict=True)
     found = dict(rows_of(features.truncated_svd(spark, folder)))
-    matrix = np.zeros((len(found), len(set(terms))), dtype=np.float32)
+    matrix = np.zeros((len(found), len(set(terms))))
     matrix[np.searchsorted(sorted(found), ids), np.unique(terms, return_inverse=True)[1]] = weights
-    best = np.linalg.eigvalsh((matrix @ matrix.T).astype(float))[-50:].sum()
+    best = np.linalg.eigvalsh(matrix @ matrix.T)[-50:].sum()
     captured = (np.array(list(found.values())) ** 2).sum(axis=0)
     assert len(captured) == 50 and (np.diff(captured) <= 0).all()
-    assert 0.98 * best <= captured.sum() <= best
+    assert 0.98 * best <= captured.sum() <= best + 1e-9
     assert not any(any(found[review]) for review in found.keys() - set(ids))
 
 

@@ -78,11 +78,12 @@ def test_inexact_matches_show_both_whole_rows(spark, folder, best):
     assert_rows(matching.inexact_match_details(spark, folder), expected)
 
 
-def test_the_narrow_search_finds_nearly_all_best_matches(spark, folder, best):
+def test_the_quick_search_finds_nearly_all_best_matches(spark, folder, best):
     found = {name: rest for name, *rest in rows_of(matching.approximate_name_matches(spark, folder))}
     assert {name: row[0] for name, row in found.items()} == {name: row[0] for name, row in best.items()}
     for name, (_, match, similarity) in found.items():
         assert match is None or 80 <= similarity == brute_force.similarities(name, [match])[0]
+    assert all(found[name][2] == 100 for name, row in best.items() if row[1] == name)
     mistyped = [name for name, row in best.items() if row[1] not in (None, name)]
     assert sum(found[name][2] == best[name][2] for name in mistyped) >= 0.9 * len(mistyped)
 
