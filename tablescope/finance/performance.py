@@ -43,11 +43,16 @@ SCENARIOS = {"crash": Scenario(first_day_shock=-0.10), "boom": Scenario(scale=1.
 def portfolio_returns(weights: DataFrame, returns: Returns) -> Returns:
     """The returns of portfolios whose weights are the same every day.
 
-    `weights` has `symbol`, `weight` and the columns that identify a portfolio. Members' series are added as
-    whole vectors, so a member costs one row rather than one per day.
+    `weights` has `symbol`, `weight` and the columns that identify a portfolio, the first of which is its basket.
+    A member's series travels once per basket, however many strategies weight it, and is added as a whole vector.
     """
     keys = [name for name in weights.columns if name not in ("symbol", "weight")]
-    held = lookup(weights.where(F.col("weight") != 0), returns.table, "symbol", "inner")
+    basket, *variant = keys
+    stakes = weights.where(F.col("weight") != 0).groupBy(basket, "symbol").agg(
+        F.collect_list(F.struct(*variant, "weight")).alias("stakes")
+    )
+    members = lookup(stakes, returns.table, "symbol", "inner")
+    held = members.repartition(task_count(members), basket).select(basket, "returns", F.inline("stakes"))
     total = F.first("returns")
     if returns.dates:
         signed = F.expr("if(weight < 0, transform(returns, daily -> -daily), returns)")

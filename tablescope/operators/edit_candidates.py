@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.names import evaluated_once
 from tablescope.operators.ordering import head_per_group
 from tablescope.operators.skew import balanced_join, lookup
 from tablescope.runtime.sizing import fits_broadcast, spread
@@ -106,7 +107,11 @@ class SegmentSearch:
 
     def __init__(self, sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits):
         pieces = f"{most_edits_sql('size', str(threshold))} + 1 AS pieces"
+        # A very long name has very many substrings to try, so it tries them only for sizes that some target has.
+        # There are no more sizes than the longest target has characters.
+        sizes = targets.select(F.explode("forms")).select(F.length("col").alias("size")).distinct()
         listed, probes = _whole_targets(targets, pieces), _whole_probes(sources, pieces)
+        probes = probes.join(F.broadcast(sizes), "size", "semi")
         found, self._waiting = [], []
         for cut in range(1, _MAX_CUTS + 1):
             listed, probes = materialize(_cut_segments(listed), "segments"), _cut_substrings(probes)
@@ -197,7 +202,7 @@ def _forms(names: DataFrame) -> DataFrame:
 
 def _fingerprinted(names: DataFrame) -> DataFrame:
     chars = _forms(names).withColumn("chars", F.sort_array(F.split("text", "")))
-    return chars.withColumn("bits", F.expr(_FINGERPRINT)).drop("chars")
+    return chars.withColumn("bits", evaluated_once(F.expr(_FINGERPRINT))).drop("chars")
 
 
 def _with_segment(rows: DataFrame, last_piece: str) -> DataFrame:

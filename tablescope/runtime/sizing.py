@@ -36,12 +36,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input too small to be split by its files, ahead of heavy row work.
+    """Give every core a share of a small input that lies in few files, ahead of heavy row work.
 
-    Large inputs and streams are returned as they are, so this never adds a big shuffle.
+    Any other input is returned as it is, so this never adds a big shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _BYTES_PER_SCAN_TASK:
+    if df.isStreaming or input_bytes(df) >= cores * _BYTES_PER_SCAN_TASK or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 

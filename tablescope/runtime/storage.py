@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         temporary = tempfile.mkdtemp(prefix="tablescope-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -15,6 +15,9 @@ from tablescope.sources.outputs import result_writer
 # What a column is called when its header cell is empty, followed by its position.
 UNNAMED = "Unnamed"
 
+# Set for options that must match no text. By default `""` would be read as null, and NUL as an escape.
+_NO_CHARACTER = chr(0xFFFF)
+
 # A file with line breaks in its cells is read by one task, so exports are kept in files of modest size.
 _ROWS_PER_FILE = 1_000_000
 
@@ -50,8 +53,8 @@ def read_csv(
         mode="FAILFAST",
         columnPruning=False,
         multiLine=layout.line_breaks_in_cells,
-        # A non-character, so that Spark itself turns no text into null and `""` stays an empty text.
-        nullValue=chr(0xFFFF),
+        nullValue=_NO_CHARACTER,
+        charToEscapeQuoteEscaping=_NO_CHARACTER,
     )
     header = declared.names if declared else reader.csv(path).columns
     names = [f"{UNNAMED}: {number}" if name == f"_c{number}" else name for number, name in enumerate(header)]

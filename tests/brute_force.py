@@ -35,8 +35,8 @@ def best_matches(sources: list, targets: list[tuple], threshold: int) -> dict[st
     last_rows = {name.lower().strip(): row for row, name in sorted(targets) if name and name.strip()}
     found = {}
     for name, count in Counter(name.lower().strip() for name in sources if name and name.strip()).items():
-        # A name more than three times as long is never close, and leaving those out keeps the arrays narrow.
-        known = [other for other in last_rows if threshold < 60 or len(other) <= 3 * len(name)]
+        # Names of very different lengths are never close, and leaving those out keeps the arrays small.
+        known = [other for other in last_rows if threshold < 60 or len(name) / 9 <= len(other) <= 3 * len(name)]
         scores = similarities(name, known) if known else np.array([-1])
         best = known[scores.argmax()] if scores.max() >= threshold else None
         found[name] = (count, best, int(scores.max()), last_rows[best]) if best else (count, None, None, None)

@@ -28,7 +28,7 @@ def mistyped_names(seed: int) -> tuple[list, list]:
     names = [f"{word()} {word()}{draw.choice(['', ' holdings inc'])}" for _ in range(120)] + ["a", "b" * 450]
     names += ["".join(draw.choices("klmnopqrstuvwxyz", k=11)) + " inc" for _ in range(60)]
     targets = [*names, names[0].upper(), None, " "]
-    return [*(mistype(name) for name in names * 3), None, "\xa0"], targets
+    return [*(mistype(name) for name in names * 3), None, "\xa0", "very long " * 3000], targets
 
 
 @pytest.mark.parametrize("threshold, common", [(80, 256), (80, 2), (100, 256), (55, 256), (0, 256)])

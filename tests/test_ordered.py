@@ -52,6 +52,12 @@ def test_a_hot_group_is_cut_into_even_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
+def test_thousands_of_blocks_as_on_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr("tablescope.operators.blocks.task_count", lambda df: 500)
+    numbered = ordering.number_rows(spark.range(50_000), RowOrder(descending("id")))
+    assert numbered.where("position + id = 50000").count() == 50_000
+
+
 def test_a_short_price_series(table):
     prices = table("day int, close bigint, note string", [(1, 100, "a"), (2, 95, "b"), (3, None, "c"), (4, 120, "d")])
     order = RowOrder("day")

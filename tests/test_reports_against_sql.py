@@ -1,11 +1,16 @@
 """Every report that SQL can state gives what DuckDB gives, on tables with odd rows."""
 
+import re
 import sys
 
 import pytest
 
 from tablescope.plans.index import all_reports
-from tests.support import assert_matches_sql
+from tablescope.runtime.session import session_settings
+from tests.support import assert_matches_sql, plan_of
+
+# Joins without a key, row-at-a-time Python, and windows without a partition.
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]+ (ASC|DESC)"
 
 REPORTS = all_reports()
 SQL = {name: getattr(sys.modules[report.__module__], f"{name.upper()}_SQL", None) for name, report in REPORTS.items()}
@@ -13,4 +18,13 @@ SQL = {name: getattr(sys.modules[report.__module__], f"{name.upper()}_SQL", None
 
 @pytest.mark.parametrize("name", [name for name in SQL if SQL[name]])
 def test_report_matches_its_sql(spark, folder, name):
-    assert_matches_sql(REPORTS[name](spark, folder), folder, SQL[name])
+    result = REPORTS[name](spark, folder)
+    assert not re.search(UNSCALABLE, plan_of(result))
+    assert_matches_sql(result, folder, SQL[name])
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, folder):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(REPORTS["companies_in_both_periods"](spark, folder))
+    assert "GreaterThanOrEqual(deal_ts,2021-01-01" in plan
+    assert "ReadSchema: struct<deal_ts:timestamp_ntz,company_name:string>" in plan

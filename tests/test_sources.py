@@ -1,5 +1,6 @@
 """Files, SQL views, catalog tables, keyed tables and scratch space."""
 
+import random
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -31,6 +32,14 @@ def test_an_export_replaces_the_earlier_one_and_other_tools_can_read_it(spark, t
     assert set(texts[:6]) <= set(exported(tmp_path)["text"])
 
 
+def test_random_awkward_texts_survive_an_export(spark, table, tmp_path):
+    draw = random.Random(0)
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "a", "#", "'", "\0", "\x85", "\N{BYTE ORDER MARK}", "🙂"]
+    rows = [tuple("".join(draw.choices(alphabet, k=draw.randint(0, 5))) or None for _ in "abc") for _ in range(30_000)]
+    write_csv(table("a string, b string, c string", rows), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
 def test_an_export_never_replaces_anything_else(table, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

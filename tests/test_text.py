@@ -70,10 +70,11 @@ def test_a_model_sees_the_last_512_code_points_and_percents_are_rounded_once(tab
 
 
 def test_a_file_report_has_rows_distribution_and_words(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('id,body\n1,"great\nlamp 5"\n2,great 5\n3,NA\n4,poor 1\n')
+    (tmp_path / "in.csv").write_text('id,body\n1,"great\nlamp 5"\n2,great 5\n3,NA\n4,poor 1\n5,no digit\n')
     report_file_sentiment(spark, f"{tmp_path}/in.csv", "body", by_last_digit, f"{tmp_path}/out")
     assert ["1", "great\nlamp 5", "5", "Very Positive"] in exported(tmp_path / "out/scored").values.tolist()
-    assert list(exported(tmp_path / "out/distribution")["percentage"]) == ["25.00%", "25.00%", "50.00%"]
+    assert list(exported(tmp_path / "out/distribution")["percentage"]) == ["20.00%", "40.00%", "40.00%"]
+    assert list(exported(tmp_path / "out/model_failures")["id"]) == ["5"]
     assert ["5", "great", "2", "1"] in exported(tmp_path / "out/top_words").values.tolist()
 
 
