@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import constant
+from tablescope.functions.names import constant, evaluated_once
 from tablescope.functions.numeric import finite, positive
 from tablescope.operators.row_order import RowOrder
 from tablescope.operators.series import cumulative, percent_change
@@ -64,11 +64,11 @@ def price_spans(downloads: DataFrame, calendar: list[date]) -> DataFrame:
     day = F.get(constant(positions, "array<int>"), F.datediff("trade_date", F.lit(first)))
     point = F.when(positive("close_price").isNotNull(), F.struct(day.alias("day"), F.col("close_price").alias("close")))
     points = latest_closes(downloads).groupBy("symbol").agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return points.selectExpr(
-        "symbol",
+    spans = F.expr(
         f"""transform(points, (point, i) -> struct(
-            point.day, point.close, coalesce(get(points, i + 1).day, {len(calendar)}) - 1 AS last_day)) AS spans""",
+            point.day, point.close, coalesce(get(points, i + 1).day, {len(calendar)}) - 1 AS last_day))"""
     )
+    return points.select("symbol", evaluated_once(spans).alias("spans"))
 
 
 def complete_prices(downloads: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from tablescope.sources.outputs import write_table
 # The column that each way of showing a statement reads.
 VIEWS = {"original": "amount", "common_size": "common_size"}
 
+_LONGEST_FOLDER_NAME = 100
+
 
 def compare_peer_groups(
     baskets: DataFrame,
@@ -37,7 +39,6 @@ def compare_peer_groups(
     if statement_types is not None:
         lines = lines.where(F.col("statement_type").isin(*statement_types))
     peers = basket_symbols(baskets)
-    by_type = ["statement_type"]
 
     def write_problems() -> None:
         problems = {
@@ -46,11 +47,17 @@ def compare_peer_groups(
         }
         write_table(concat_labelled("problem", problems), f"{output}/problems")
 
-    write_statements = partial(write_table, common_size(lines), f"{output}/statements", by_type)
+    write_statements = partial(_write_by_type, common_size(lines), f"{output}/statements")
     sized, _ = run_together(baskets.sparkSession, write_statements, write_problems)
     unwanted = [name for view, name in VIEWS.items() if view not in views]
-    comparison = write_table(compare_statements(peers, sized).drop(*unwanted), f"{output}/comparisons", by_type)
+    comparison = _write_by_type(compare_statements(peers, sized).drop(*unwanted), f"{output}/comparisons")
     if sheet_for is not None:
         for view in views:
             write_csv(side_by_side(comparison, sheet_for, VIEWS[view]), f"{output}/sheet_{view}")
     return comparison
+
+
+def _write_by_type(rows: DataFrame, path: str) -> DataFrame:
+    """Folders such as `type=balance_sheet`. The exact type stays in the rows, as not every text can name a folder."""
+    folder = F.left(F.regexp_replace(F.lower("statement_type"), "[^a-z0-9]+", "_"), F.lit(_LONGEST_FOLDER_NAME))
+    return write_table(rows.withColumn("type", folder), path, ["type"]).drop("type")

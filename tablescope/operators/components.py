@@ -20,14 +20,14 @@ EDGES_PER_TASK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of the undirected `edges` (`a`, `b`) a `component`, which is one of its nodes.
 
-    Each task contracts the edges that it holds. Pieces that share a node form the next, smaller graph, until
+    Each task merges its edges into connected pieces. Pieces that share a node form the next, smaller graph, until
     none do. Pieces are named by a fresh hash order in every step, so even a long path shrinks by a constant
     factor each time (Bögeholz et al. 2020). Edges that arrive partitioned by locality need the fewest steps.
     """
     layers = []
     for step in count():
         ranked = edges.select("a", "b", F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step)))
-        pieces = ranked.mapInArrow(partial(_contract, chunk_size=2 * edges_per_task), "node bigint, piece bigint")
+        pieces = ranked.mapInArrow(partial(_merge_edges, chunk_size=2 * edges_per_task), "node bigint, piece bigint")
         homes = materialize(pieces.groupBy("node").agg(F.sort_array(F.collect_set("piece")).alias("pieces")), "pieces")
         layers.append(homes.selectExpr("node", "pieces[0] AS component"))
         links = homes.selectExpr("pieces[0] AS a", "explode(slice(pieces, 2, size(pieces))) AS b")
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+def _merge_edges(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """Label a task's edges in chunks of bounded size, whatever the size of its partition."""
     held, n_held = [], 0
     for batch in batches:

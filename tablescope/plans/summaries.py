@@ -58,7 +58,7 @@ GROUP BY column_name, mode_value QUALIFY count(*) = max(count(*)) OVER (PARTITIO
 def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact extremes, quartiles and outer percentiles of revenue."""
     found = quantiles.exact_quantiles(load_table(spark, folder, "deals"), "revenue", [0, 1, 25, 50, 75, 99, 100])
-    return found.selectExpr("int(percent) AS percent", "value AS revenue", "n_values")
+    return found.selectExpr("int(percent) AS percent", "value AS revenue", "n_values").orderBy("percent")
 
 
 EXACT_QUANTILES_SQL = f"""

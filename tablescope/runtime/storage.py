@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tablescope-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 _choosing_folder = threading.Lock()
 
 
@@ -32,13 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path below this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    own_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this run wrote through `scratch_path`; results that read from it become invalid."""
-    file_system, path = _resolve(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    file_system.delete(path, True)
+    while _own_folders:
+        file_system, path = _resolve(spark, _own_folders.pop())
+        file_system.delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:

@@ -71,17 +71,17 @@ def read_csv_lines(spark: SparkSession, path: str, fields: Mapping[str, str], st
     `fields` declares the columns as in `parse_records`. Malformed lines are set aside with their file's
     name, or raise `ValueError` if `strict`. Any line that equals the header is taken for a header.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("record"), F.col("_metadata.file_name").alias("file"))
-    header = lines.first()
+    files = spark.read.text(path)
+    header = files.where(F.col("_metadata.file_block_start") == 0).first()
+    lines = files.select(F.col("value").alias("record"), F.col("_metadata.file_name").alias("file"))
     if header is not None:
-        lines = lines.where(F.col("record") != header["record"])
-    well_formed = is_record("record", len(fields))
-    set_aside = lines.where(~well_formed)
+        lines = lines.where(F.col("record") != header["value"])
+    set_aside = lines.where(~is_record("record", len(fields)))
     broken = set_aside.first() if strict else None
     if broken is not None:
         raise ValueError(f"Malformed line in {broken['file']}: {broken['record']!r}")
-    rows = parse_records(lines.where(well_formed).select(F.col("record").alias("_record")), "_record", fields)
-    return CheckedLines(rows.drop("_record", "malformed"), set_aside)
+    rows = parse_records(lines.select(F.col("record").alias("_record")), "_record", fields)
+    return CheckedLines(rows.where(~F.col("malformed")).drop("_record", "malformed"), set_aside)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

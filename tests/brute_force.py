@@ -1,5 +1,6 @@
 """Slow, obvious versions of the algorithms, to check the distributed ones against."""
 
+import html
 import math
 from collections import Counter
 
@@ -144,3 +145,30 @@ def flashcards(document: str) -> dict[str, str]:
         if masked and question.count(" ") >= 3 and not answer[0].isdigit():
             cards[question] = answer
     return cards
+
+
+def page_reviews(url: str, markup: str) -> list[tuple[str, int]]:
+    """A page's reviews with their rule number, by handing each text to every element that is open around it."""
+    elements, opened = [], []
+    for token in regex.split(r"(<[^>]*>)", regex.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>", "", markup)):
+        tag = regex.match(r"<(/?)(\w+)(.*)>", token)
+        if not token.startswith("<"):
+            for element in opened:
+                element["text"] += html.unescape(token)
+        elif tag and tag[1] and any(element["tag"] == tag[2].lower() for element in opened):
+            while opened.pop()["tag"] != tag[2].lower():
+                continue
+        elif tag and not tag[1] and tag[2].lower() not in ("br", "hr", "img", "meta"):
+            attributes = regex.findall(r"""([\w-]+)=(?|"([^"]*)"|'([^']*)'|(\S+))""", tag[3])
+            elements.append({name.lower(): value for name, value in attributes} | {"tag": tag[2].lower(), "text": ""})
+            opened.append(elements[-1])
+
+    def texts(tag: str | None, attribute: str, pattern: str) -> set[str]:
+        found = [e for e in elements if tag in (None, e["tag"]) and regex.search(pattern, e.get(attribute, ""))]
+        return {element["text"].strip() for element in found}
+
+    by_rule = [texts("div", "data-test-target", "^review-body$") - {""} if "dinevarro.example" in url.lower() else ()]
+    for word in ("comment", "review", "feedback", "testimonial"):
+        by_rule += [texts("p", "class", word), texts("div", "class", word), texts(None, "id", word)]
+    by_rule.append(texts("span", "class", r"(^|\s)(review|comment)-(content|text)($|\s)"))
+    return next(([(text, rule) for text in found if text] for rule, found in enumerate(by_rule) if found), [])

@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from tablescope.runtime.session import build_session, session_settings
 from tablescope.runtime.sizing import small_table
 from tests.odd_rows import write_with_odd_rows
 
+# Stand-in models defined in the tests must reach the Python workers from any working directory.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -59,6 +59,7 @@ ODD_ROWS = {
             ("Balance Sheet", {"line_no": 2, "line_item": "Cash", "amount": 4.0}),
             ("Other / Notes", {"line_no": 1, "line_item": "CASH used, operating", "amount": -8.0}),
             ("Other / Notes", {"line_no": 1, "line_item": "operating cash", "amount": 2.0}),
+            ("", {"line_no": 1, "line_item": "", "amount": 1.0}),
             ("Income Statement", {"line_no": 1, "line_item": "Costs", "amount": 0.5}),
         ]
     ],

@@ -158,6 +158,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert written and all(spark.conf.get(storage.CHECKPOINT_SETTING) in path for path in written)
 
 
+def test_clearing_scratch_removes_only_this_runs_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    (tmp_path / "tablescope-of-another-run").mkdir()
+    storage.materialize(spark.range(3))
+    storage.clear_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["tablescope-of-another-run"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

@@ -51,6 +51,12 @@ def test_the_first_rule_that_selects_anything_decides(table):
     assert_rows(read.select("name", "rule_no", "reviews"), expected)
 
 
+def test_the_stored_pages_give_what_a_plain_reading_gives(spark, folder):
+    pages = [page for page in records(folder, "review_pages") if page["html"]]
+    expected = [(p["fetch_id"], *found) for p in pages for found in brute_force.page_reviews(p["url"], p["html"])]
+    assert_rows(text.extract_page_reviews(spark, folder), expected)
+
+
 def test_a_failing_row_is_neutral_but_a_failing_model_is_an_error(table):
     reviews = table("t string", ["good 5", "bad 1", "no digit", "", None])
     expected = [(5, "Very Positive"), (1, "Very Negative")] + [(3, "Neutral")] * 3
