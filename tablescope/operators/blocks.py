@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablescope.functions.names import column, columns, evaluated_once, require_columns
+from tablescope.operators.columns import text_columns
 from tablescope.operators.row_order import RowOrder, comes_after_sql, sort_columns
 from tablescope.runtime.sizing import task_count
 
@@ -25,6 +26,7 @@ _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 16_000
 _SAMPLES_PER_BLOCK = 16
 _MAX_SAMPLES = _MAX_BLOCKS * _SAMPLES_PER_BLOCK
+_LONGEST_BOUNDARY = 256
 _COPIES_PER_TASK = 1_000_000
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -41,10 +43,14 @@ class Blocks:
     """
 
     def __init__(
-        self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 1, fineness: int = 1
+        self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 0, fineness: int = 1
     ):
         self._order = order
         keys = df.select(columns(dict.fromkeys(key.name for key in order.keys)))
+        if not wanted_rows:
+            # Then a boundary need not be an actual row, and long texts are not carried into the plan.
+            shortened = set(text_columns(keys)) - set(order.partition_by)
+            keys = keys.withColumns({name: F.left(column(name), F.lit(_LONGEST_BOUNDARY)) for name in shortened})
         blocks = min(fineness * _BLOCKS_PER_TASK * task_count(df), _MAX_BLOCKS)
         sample_size = min(blocks * max(_SAMPLES_PER_BLOCK, wanted_rows), _MAX_SAMPLES)
         n_rows = keys.count() if n_rows is None else n_rows
@@ -55,7 +61,7 @@ class Blocks:
             .select(F.to_json(F.struct("*"), _EXACT_TIMES))
             .collect()
         )
-        # Every block but the last holds at least this many rows: the sampled ones.
+        # With `wanted_rows`, every block but the last holds at least this many rows: the sampled ones.
         self.least_rows = max(math.ceil(len(sample) / blocks), 1)
         last_rows = dict.fromkeys(row[0] for row in sample[self.least_rows - 1 :: self.least_rows])
         self.count = len(last_rows) + 1

@@ -58,6 +58,12 @@ def test_thousands_of_blocks_as_on_a_large_cluster(spark, monkeypatch):
     assert numbered.where("position + id = 50000").count() == 50_000
 
 
+def test_long_texts_are_ordered_by_their_whole_length(table):
+    texts = [(("a" if number < 500 else "b") * 300 + f"{number:04}", -number) for number in range(1500)]
+    numbered = ordering.number_rows(table("text string, n int", texts[::-1]), RowOrder(["text", "n"]))
+    assert numbered.where("position = 1 - n").count() == 1500
+
+
 def test_a_short_price_series(table):
     prices = table("day int, close bigint, note string", [(1, 100, "a"), (2, 95, "b"), (3, None, "c"), (4, 120, "d")])
     order = RowOrder("day")
