@@ -140,4 +140,6 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
     """Copy the tables that the reports read, each with its odd rows appended."""
     for name, rows in ODD_ROWS.items():
         table = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), target / f"{name}.parquet")
+        nullable = pa.schema(field.with_nullable(True) for field in table.schema)
+        extended = pa.concat_tables([table.cast(nullable), pa.Table.from_pylist(rows, nullable)])
+        pq.write_table(extended, target / f"{name}.parquet")
