@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tablescope.functions.names import column, columns, evaluated_once, require_columns
 from tablescope.operators.columns import text_columns
@@ -23,11 +23,9 @@ Aggregate = Callable[[Column], Column]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 _BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 16_000
 _SAMPLES_PER_BLOCK = 16
-_MAX_SAMPLES = _MAX_BLOCKS * _SAMPLES_PER_BLOCK
+_MAX_EXTRA_SAMPLES = 250_000
 _LONGEST_BOUNDARY = 256
-_COPIES_PER_TASK = 1_000_000
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -37,13 +35,14 @@ _EXACT_TIMES = {
 class Blocks:
     """Consecutive ranges of a row order, numbered from 0.
 
-    A bounded sample places the boundaries, as in Spark's own range partitioning. It only affects balance,
-    never results. The boundaries are then constants of the plan, so a retried task finds the same blocks.
-    Blocks hold at least `wanted_rows` where the sample allows, and `fineness` multiplies their number.
+    A sample of a few rows per block places the boundaries, as in Spark's own range partitioning. It only affects
+    balance, never results. The boundaries are then constants of the plan, so a retried task finds the same blocks.
+    Blocks hold at least `wanted_rows` where the sample allows. There are about `count` of them, by default a few
+    for each task.
     """
 
     def __init__(
-        self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 0, fineness: int = 1
+        self, df: DataFrame, order: RowOrder, n_rows: int | None = None, wanted_rows: int = 0, count: int | None = None
     ):
         self._order = order
         keys = df.select(columns(dict.fromkeys(key.name for key in order.keys)))
@@ -51,8 +50,8 @@ class Blocks:
             # Then a boundary need not be an actual row, and long texts are not carried into the plan.
             shortened = set(text_columns(keys)) - set(order.partition_by)
             keys = keys.withColumns({name: F.left(column(name), F.lit(_LONGEST_BOUNDARY)) for name in shortened})
-        blocks = min(fineness * _BLOCKS_PER_TASK * task_count(df), _MAX_BLOCKS)
-        sample_size = min(blocks * max(_SAMPLES_PER_BLOCK, wanted_rows), _MAX_SAMPLES)
+        count = count or block_count(df)
+        sample_size = max(count * _SAMPLES_PER_BLOCK, min(count * wanted_rows, _MAX_EXTRA_SAMPLES))
         n_rows = keys.count() if n_rows is None else n_rows
         sample = (
             keys.sample(min(sample_size / max(n_rows, 1), 1.0), seed=0)
@@ -62,41 +61,39 @@ class Blocks:
             .collect()
         )
         # With `wanted_rows`, every block but the last holds at least this many rows: the sampled ones.
-        self.least_rows = max(math.ceil(len(sample) / blocks), 1)
-        last_rows = dict.fromkeys(row[0] for row in sample[self.least_rows - 1 :: self.least_rows])
-        self.count = len(last_rows) + 1
-        self._boundaries = F.from_json(F.lit(f"[{','.join(last_rows)}]"), ArrayType(keys.schema), _EXACT_TIMES)
+        self.least_rows = max(math.ceil(len(sample) / count), 1)
+        self._last_rows = list(dict.fromkeys(row[0] for row in sample[self.least_rows - 1 : -1 : self.least_rows]))
+        self._key_types = keys.schema
+        self.count = len(self._last_rows) + 1
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's block number, found by a binary search with one projection per step."""
+        """Add each row's block number, by a binary search whose steps hold only the boundaries they can meet."""
         beyond = F.expr(f"_boundary IS NOT NULL AND {comes_after_sql(self._order.keys, '', '_boundary.')}")
         block = F.col(BLOCK)
         df = df.withColumn(BLOCK, F.lit(0))
         for bit in reversed(range((self.count - 1).bit_length())):
             step = 1 << bit
-            df = df.withColumn("_boundary", F.get(self._boundaries, block + (step - 1)))
+            boundaries = _constant_rows(self._last_rows[step - 1 :: 2 * step], self._key_types)
+            df = df.withColumn("_boundary", F.get(boundaries, F.shiftright(block, bit + 1)))
             df = df.withColumn(BLOCK, F.when(beyond, block + step).otherwise(block))
         return df.drop("_boundary")
 
-    def in_last_group_of(self, block: Column) -> Column:
-        """Whether a row belongs to the group that is open at the end of `block`."""
-        boundary = F.get(self._boundaries, block)
-        same = boundary.isNotNull()
-        for name in self._order.partition_by:
-            same &= column(name).eqNullSafe(boundary[name])
-        return same
-
-    def window(self, rows: DataFrame, carried: DataFrame, reach: int, compute: WindowColumns) -> DataFrame:
-        """Run a window in each block, with the `carried` rows of up to `reach` earlier blocks put in front."""
-        block, reach = F.col(BLOCK), min(reach, self.count)
-        later_blocks = F.sequence(block + 1, F.least(block + reach, F.lit(self.count - 1)))
-        if self.count * reach > _COPIES_PER_TASK:
-            carried = carried.repartition(math.ceil(self.count * reach / _COPIES_PER_TASK))
+    def open_groups(self, rows: DataFrame) -> DataFrame:
+        """Of assigned rows, those whose group is the last of its block and so may go on in the next."""
+        if not self._order.partition_by:
+            return rows
+        group_types = StructType([self._key_types[name] for name in dict.fromkeys(self._order.partition_by)])
+        boundary = F.get(_constant_rows(self._last_rows, group_types), F.col(BLOCK))
+        same = F.struct(*columns(group_types.names)) == boundary
+        return rows.withColumn(BLOCK, evaluated_once(F.col(BLOCK))).where(same)
+
+    def window(self, rows: DataFrame, carried: DataFrame, last_block: Column, compute: WindowColumns) -> DataFrame:
+        """Run a window in each block. Each `carried` row is put in front of the later blocks up to `last_block`."""
+        block = F.col(BLOCK)
         carried = (
-            carried.withColumn("_origin", block)
-            .withColumn(BLOCK, F.explode(later_blocks))
-            .where(self.in_last_group_of(block - 1))
-            .withColumn("_own", F.lit(False))
+            carried.withColumns({"_origin": block, "_own": F.lit(False), "_until": last_block})
+            .withColumn(BLOCK, F.explode(F.sequence(block + 1, "_until")))
+            .drop("_until")
         )
         own = rows.withColumns({"_origin": block, "_own": F.lit(True)})
         window = Window.partitionBy(BLOCK, *columns(self._order.partition_by)).orderBy(
@@ -106,6 +103,11 @@ class Blocks:
         return computed.where("_own").drop(BLOCK, "_origin", "_own")
 
 
+def block_count(df: DataFrame) -> int:
+    """Enough blocks to load all tasks that share `df` evenly."""
+    return _BLOCKS_PER_TASK * task_count(df)
+
+
 def plain_window(order: RowOrder) -> WindowSpec:
     """The ordinary window for an order; each group goes to one task."""
     return Window.partitionBy(*columns(order.partition_by)).orderBy(*sort_columns(order.order_by))
@@ -133,11 +135,16 @@ def running(
     blocks = Blocks(df, order, n_rows)
     rows = blocks.assign(rows)
     summaries = (
-        _open_groups(rows, blocks)
+        blocks.open_groups(rows)
         .groupBy(BLOCK, *columns(order.partition_by))
         .agg(*(aggregate.alias(inputs[name]) for name, aggregate in aggregates.items()))
     )
-    return blocks.window(rows, summaries, blocks.count, compute).drop(*inputs.values())
+    # There is one summary per block at most, so one task can add them up into one carry per block.
+    together = F.col(BLOCK) < blocks.count
+    by_group = Window.partitionBy(together, *columns(order.partition_by)).orderBy(BLOCK)
+    carries = summaries.withColumns({inputs[name]: total for name, total in compute(by_group).items()})
+    next_summary = F.lead(BLOCK, default=blocks.count).over(Window.partitionBy(together).orderBy(BLOCK))
+    return blocks.window(rows, carries, next_summary, compute).drop(*inputs.values())
 
 
 def trailing(df: DataFrame, order: RowOrder, name: str, look_back: int, compute: WindowColumns) -> DataFrame:
@@ -149,13 +156,14 @@ def trailing(df: DataFrame, order: RowOrder, name: str, look_back: int, compute:
     rows = blocks.assign(df)
     from_end = Window.partitionBy(BLOCK).orderBy(*sort_columns(order.reversed().order_by))
     last_rows = (
-        _open_groups(rows, blocks)
+        blocks.open_groups(rows)
         .withColumn("_from_end", F.row_number().over(from_end))
         .where(F.col("_from_end") <= look_back)
         .select(columns(dict.fromkeys([BLOCK, name, *(key.name for key in order.keys)])))
     )
-    return blocks.window(rows, last_rows, max(math.ceil(look_back / blocks.least_rows), 1), compute)
+    reach = min(max(math.ceil(look_back / blocks.least_rows), 1), blocks.count)
+    return blocks.window(rows, last_rows, F.col(BLOCK) + reach, compute)
 
 
-def _open_groups(rows: DataFrame, blocks: Blocks) -> DataFrame:
-    return rows.withColumn(BLOCK, evaluated_once(F.col(BLOCK))).where(blocks.in_last_group_of(F.col(BLOCK)))
+def _constant_rows(rows: list[str], types: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(types), _EXACT_TIMES)

@@ -1,6 +1,7 @@
 """Ordered calculations in blocks equal those of a plain window, wherever the boundaries fall."""
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -52,10 +53,13 @@ def test_a_hot_group_is_cut_into_even_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
-def test_thousands_of_blocks_as_on_a_large_cluster(spark, monkeypatch):
-    monkeypatch.setattr("tablescope.operators.blocks.task_count", lambda df: 500)
-    numbered = ordering.number_rows(spark.range(50_000), RowOrder(descending("id")))
-    assert numbered.where("position + id = 50000").count() == 50_000
+def test_tens_of_thousands_of_blocks_as_on_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr("tablescope.operators.blocks.task_count", lambda df: 5000)
+    rows, order = spark.range(100_000), RowOrder(descending("id"))
+    assert Blocks(rows, order).count == 20_000
+    started = time.monotonic()
+    assert ordering.number_rows(rows, order).where("position + id = 100000").count() == 100_000
+    assert time.monotonic() - started < 30
 
 
 def test_long_texts_are_ordered_by_their_whole_length(table):
