@@ -1,0 +1,36 @@
+"""Connected components by joins and aggregations alone: the large-star and small-star steps of Kiveris et al. 2014."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablescope.runtime.storage import materialize
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """The `component` of each `node` of the undirected `edges` (`a`, `b`), named by its smallest node.
+
+    The smallest nodes themselves, and edges with a null end, are left out. Nodes may be of any ordered type. A round
+    about halves the longest path and never adds edges. No neighbourhood is gathered: minima are aggregated before
+    they are shuffled, and adaptive execution splits the join partitions of a hub.
+    """
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    links = materialize(links.distinct(), "links")
+    while not _are_stars(links):
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        larger = both_ways.where("other > node").join(_lowest(both_ways), "node")
+        links = materialize(larger.selectExpr("other AS node", "lowest AS other"), "links")
+        smaller = links.join(_lowest(links), "node")
+        links = smaller.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+        links = materialize(links.distinct(), "links")
+    return links.toDF("node", "component")
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node that points to a smaller one has no other link."""
+    ends = links.selectExpr("stack(2, node, 1, other, 0) AS (node, points)")
+    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    return degrees.where("points = 1 AND degree > 1").isEmpty()
