@@ -44,6 +44,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the lowest that the edges in the columns of `ends` lead to."""
+    parent = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parent
+
+
 def _merge_edges(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """Label a task's edges in chunks of bounded size, whatever the size of its partition."""
     held, n_held = [], 0
@@ -61,12 +73,4 @@ def _label_pieces(edges: np.ndarray) -> pa.RecordBatch:
     """Name each connected piece of some edges after its node of lowest hash."""
     _, first_seen, ranks = np.unique(edges[2:].ravel(), return_index=True, return_inverse=True)
     nodes = edges[:2].ravel()[first_seen]
-    ends = ranks.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "piece": nodes[parent]})
+    return pa.record_batch({"node": nodes, "piece": nodes[lowest_connected(ranks.reshape(2, -1), len(nodes))]})

@@ -63,9 +63,10 @@ def dbscan(ids: list[int], points: np.ndarray, radius: float, min_samples: int)
     return rows
 
 
-def hdbscan(distances_from, n: int, min_size: int) -> np.ndarray:
+def hdbscan(distances_from, n: int, min_size: int, min_samples: int | None = None, epsilon: float = 0) -> np.ndarray:
     """Exact labels, by cutting the single-linkage tree of mutual reachability from the top down."""
-    core = np.array([np.partition(distances_from(point), min_size - 1)[min_size - 1] for point in range(n)])
+    rank = (min_samples or min_size) - 1
+    core = np.array([np.partition(distances_from(point), rank)[rank] for point in range(n)])
     reach, parent, outside, edges, newest = np.full(n, np.inf), np.zeros(n, int), np.ones(n, bool), [], 0
     for _ in range(n - 1):
         outside[newest] = False
@@ -79,19 +80,24 @@ def hdbscan(distances_from, n: int, min_size: int) -> np.ndarray:
         merges[node], sizes[node] = (top[a], top[b], 1 / max(distance, 1e-12)), sizes[top[a]] + sizes[top[b]]
         top[(top == top[a]) | (top == top[b])] = node
 
+    births, parents = {}, {}
+
     def choose(start: int, birth: float | None) -> tuple[float, list[int]]:
-        node, own, below = start, 0.0, []
+        node, own, below, births[start] = start, 0.0, [], birth
         while node is not None:
             *sides, density = merges[node]
             large = [side for side in sides if sizes[side] >= min_size]
             own += (sizes[node] - (sizes[large[0]] if len(large) == 1 else 0)) * (density - (birth or 0))
             below = [choose(side, density) for side in large] if len(large) == 2 else []
+            parents.update(dict.fromkeys(large, start))
             node = large[0] if len(large) == 1 else None
         split = sum(mass for mass, _ in below)
         return (split, [c for _, chosen in below for c in chosen]) if birth is None or split > own else (own, [start])
 
     labels = np.full(n, -1)
     for cluster in choose(2 * n - 2, None)[1]:
+        while 1 / births[cluster] < epsilon and births[parents[cluster]] is not None:
+            cluster = parents[cluster]
         frontier = [cluster]
         while frontier:
             node = frontier.pop()
@@ -147,8 +153,8 @@ def flashcards(document: str) -> dict[str, str]:
     return cards
 
 
-def page_reviews(url: str, markup: str) -> list[tuple[str, int]]:
-    """A page's reviews with their rule number, by handing each text to every element that is open around it."""
+def page_elements(markup: str) -> list[dict]:
+    """A page's elements with those `around` them, by handing each text to every element that is open."""
     elements, opened = [], []
     for token in regex.split(r"(<[^>]*>)", regex.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>", "", markup)):
         tag = regex.match(r"<(/?)(\w+)(.*)>", token)
@@ -161,7 +167,14 @@ def page_reviews(url: str, markup: str) -> list[tuple[str, int]]:
         elif tag and not tag[1] and tag[2].lower() not in ("br", "hr", "img", "meta"):
             attributes = regex.findall(r"""([\w-]+)=(?|"([^"]*)"|'([^']*)'|(\S+))""", tag[3])
             elements.append({name.lower(): value for name, value in attributes} | {"tag": tag[2].lower(), "text": ""})
+            elements[-1]["around"] = list(opened)
             opened.append(elements[-1])
+    return elements
+
+
+def page_reviews(url: str, markup: str) -> list[tuple[str, int]]:
+    """A page's reviews with their rule number."""
+    elements = page_elements(markup)
 
     def texts(tag: str | None, attribute: str, pattern: str) -> set[str]:
         found = [e for e in elements if tag in (None, e["tag"]) and regex.search(pattern, e.get(attribute, ""))]

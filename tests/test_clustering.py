@@ -3,17 +3,22 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tablescope.clustering import box_search
 from tablescope.clustering.centres import fit_kmeans, fit_kmodes
 from tablescope.clustering.dbscan import dbscan
 from tablescope.clustering.hdbscan import DensitySettings, hdbscan
+from tablescope.clustering.hierarchy import stable_clusters
+from tablescope.clustering.regions import distinct_points
 from tablescope.features.embedding import character_histogram
 from tablescope.features.vectors import Vectors
-from tablescope.jobs.clustering import FeatureChoice, Method, cluster_file
+from tablescope.jobs.clustering import FeatureChoice, Method, build_features, cluster_file
 from tablescope.operators.components import connected_components
 from tablescope.plans import clusters
 from tablescope.plans.features import CATEGORIES, SCALE_NUMERIC_SQL, SIZES
+from tablescope.sources.tables import load_table
 from tests import brute_force
 from tests.support import ask_duckdb, assert_rows, exported, grouped, records, rows_of
 
@@ -116,6 +121,94 @@ def test_dbscan_in_other_dimensions(table, size, radius):
     assert_rows(dbscan(rows, vectors, "id", radius, 4).drop("v"), expected)
 
 
+@pytest.fixture(scope="module")
+def built_features(spark, data_root):
+    specimens = load_table(spark, str(data_root / "sf0.1"), "specimens")
+    rows, vectors = build_features(specimens, FeatureChoice(list(SIZES), CATEGORIES, ["note"]))
+    assert vectors.size == 63
+    return np.array([row[1] for row in sorted(rows_of(rows.select("specimen_id", "features")))])
+
+
+def test_dbscan_on_built_features(table, built_features):
+    points = built_features[:5000]
+    expected = brute_force.dbscan(list(range(len(points))), points, 0.7, 5)
+    assert len({role for *_, role in expected}) == 3
+    assert_rows(dbscan(*points_table(table, points), "id", 0.7).drop("v"), expected)
+
+
+def test_compared_pairs_grow_well_below_the_square_of_the_rows(built_features, monkeypatch):
+    search, compared = box_search.close_groups, Counter()
+
+    def counting(*arguments):
+        for rows, others, near in search(*arguments):
+            compared[n_rows] += 0 if near is None else near.size
+            yield rows, others, near
+
+    monkeypatch.setattr(box_search, "close_groups", counting)
+    for n_rows in (2000, 16_000):
+        ids, ones = np.arange(n_rows), np.ones(n_rows, int)
+        points = pa.table({"id": ids, "at": list(built_features[:n_rows]), "weight": ones, "region": ones})
+        reach = box_search.count_neighbours(points, points, 0.5, 5)["reach"].to_numpy()
+        points = points.append_column("is_core", pa.array(reach >= 5))
+        box_search.link_neighbours(points, points, 0.5)
+    assert compared[16_000] < compared[2000] * 8**1.6
+
+
+def test_crowds_that_fill_many_regions_are_settled_by_their_boxes(table, no_broadcast):
+    draw = np.random.default_rng(8)
+    spots = [draw.normal(np.eye(5)[0] * place, 0.02, (250, 5)) for place in (0, 0.55, 1.25)]
+    points = np.vstack([*spots, draw.uniform(-1, 1.5, (300, 5))])
+    rows, _ = points_table(table, points)
+    expected = [row for row in brute_force.dbscan(list(range(len(points))), points, 0.5, 5) if row[2] != "noise"]
+    assert_rows(box_search.label_points(distinct_points(rows, "v", "id"), 0.5, 5, points_per_region=40), expected)
+
+
+def test_hdbscan_recovers_thousands_of_small_groups(table):
+    draw = np.random.default_rng(6)
+    planted = np.repeat(np.arange(3000), 20)
+    points = np.column_stack([planted % 55, planted // 55]) * 20 + draw.normal(size=(len(planted), 2))
+    found = hdbscan(*points_table(table, points), "id", DensitySettings(min_cluster_size=15))
+    assert found.where("cluster = id - id % 20").count() == len(points)
+
+
+@pytest.mark.parametrize("epsilon", [0.0, 0.7])
+def test_small_clusters_and_their_merging_match_the_exact_method(table, specimens, epsilon):
+    points = np.array([[row["pos_x"], row["pos_y"]] for row in specimens.values()], dtype=float)
+    points = points[np.isfinite(points).all(axis=1)]
+    found = hdbscan(*points_table(table, points), "id", DensitySettings(3, 2, epsilon))
+    labels = [row[2] for row in sorted(rows_of(found))]
+    exact = brute_force.hdbscan(lambda at: np.linalg.norm(points - points[at], axis=1), len(points), 3, 2, epsilon)
+    assert brute_force.adjusted_rand(labels, exact) >= 0.97
+    assert len(set(labels)) == pytest.approx(len(set(exact)), rel=0.02)
+
+
+def test_a_ladder_of_many_radii_gives_the_clusters_of_the_whole_hierarchy(table):
+    draw = np.random.default_rng(7)
+    nodes = table("node bigint, weight bigint, core double", [(node, 1, 0.0) for node in range(400)])
+    links = [(node, max(node - int(draw.integers(1, 4)), 0), draw.random()) for node in range(1, 400)]
+    edges = table("a bigint, b bigint, distance double", links)
+    whole = rows_of(stable_clusters(nodes, edges, 4, 0.3))
+    assert len({cluster for _, cluster, _ in whole}) > 10
+    assert_rows(stable_clusters(nodes, edges, 4, 0.3, edges_per_task=60), whole)
+
+
+def test_hdbscan_of_too_few_rows_and_of_zero_vectors(table):
+    rows, vectors = points_table(table, np.array([[0.0, 0.0]] * 9 + [[1.0, 0.0]] * 5 + [[0.0, -2.0]] * 5))
+    found = hdbscan(rows, vectors, "id", DensitySettings(metric="cosine"))
+    assert_rows(found.select("cluster", "cluster_prob"), [(-1, 0.0)] * 9 + [(9, 1.0)] * 5 + [(14, 1.0)] * 5)
+    for n_rows in (0, 1):
+        assert rows_of(hdbscan(rows.limit(n_rows), vectors, "id").select("cluster")) == [(-1,)] * n_rows
+    for settings, message in [({"min_cluster_size": 1}, "at least 2"), ({"merge_below": -1}, "negative")]:
+        with pytest.raises(ValueError, match=message):
+            DensitySettings(**settings)
+
+
+def test_centres_that_do_not_settle_are_an_error(table, monkeypatch):
+    monkeypatch.setattr("tablescope.clustering.centres._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_kmeans(*points_table(table, np.random.default_rng(0).normal(size=(50, 2))))
+
+
 def test_hdbscan_of_the_specimens(spark, folder, scaled):
     ids, labels, strengths = map(np.array, zip(*sorted(rows_of(clusters.hdbscan_clusters(spark, folder))), strict=True))
     unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -129,12 +222,12 @@ def test_hdbscan_of_the_specimens(spark, folder, scaled):
 
 
 @pytest.mark.parametrize("metric, power", [("euclidean", 2), ("manhattan", 1)])
-def test_hdbscan_with_far_fewer_landmarks_than_rows(table, metric, power):
+def test_hdbscan_on_weighted_cells(table, metric, power):
     draw = np.random.default_rng(5)
     blobs = [draw.normal(centre, spread, (900, 2)) for centre, spread in [(0, 0.2), (3, 0.5), (12, 1.5)]]
     points = np.vstack([*blobs, draw.uniform(-60, 60, (100, 2))])
     rows, vectors = points_table(table, points)
-    found = hdbscan(rows, vectors, "id", DensitySettings(min_cluster_size=200, metric=metric, landmarks=400))
+    found = hdbscan(rows, vectors, "id", DensitySettings(min_cluster_size=200, metric=metric))
     exact = brute_force.hdbscan(lambda point: np.linalg.norm(points - points[point], power, axis=1), len(points), 200)
     assert brute_force.adjusted_rand([row[2] for row in sorted(rows_of(found))], exact) >= 0.95
 
