@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.functions.names import as_names
 from tablescope.operators.aggregates import group_aggregate, rank_groups
-from tablescope.operators.cell_types import find_numeric_text, to_numbers
-from tablescope.operators.columns import select_columns
+from tablescope.operators.cell_types import store_numeric_text
 from tablescope.operators.filters import filter_rows, sql_condition
 from tablescope.operators.quantiles import describe
-from tablescope.runtime.storage import materialize
 from tablescope.sources.csv_files import CsvLayout, read_csv, read_csv_lines
 from tablescope.sources.outputs import write_table
 
@@ -39,8 +37,7 @@ def summarize_file(
 
 def describe_file(spark: SparkSession, folder: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Descriptive statistics of every column that turns out to hold only numbers."""
-    cells = read_csv(spark, folder, layout=layout)
-    numeric = find_numeric_text(cells)
-    if not numeric:
+    numbers = store_numeric_text(read_csv(spark, folder, layout=layout))
+    if not numbers.columns:
         raise ValueError(f"No column of {folder} holds only numbers")
-    return describe(materialize(to_numbers(select_columns(cells, numeric), numeric), "numbers"))
+    return describe(numbers)

@@ -10,7 +10,8 @@ from tablescope.operators.matching import DEFAULT_THRESHOLD, NamedRows, fuzzy_ma
 from tablescope.operators.ordering import number_rows
 from tablescope.operators.row_order import RowOrder
 from tablescope.runtime.session import run_together
-from tablescope.sources.files import number_in_file_order, read_file
+from tablescope.runtime.storage import materialize
+from tablescope.sources.files import read_file, read_numbered
 from tablescope.sources.outputs import write_table
 
 ROW_NUMBER = "Row_Number"
@@ -26,12 +27,10 @@ class NameFile:
 
     def read(self, spark: SparkSession) -> NamedRows:
         """The file's rows; an empty file is an error."""
-        table = read_file(spark, self.path, typed=self.row is not None)
+        table = read_file(spark, self.path) if self.row else read_numbered(spark, self.path, ROW_NUMBER)
         if table.isEmpty():
             raise ValueError(f"{self.path} has no rows")
-        if self.row is None:
-            return NamedRows(number_in_file_order(table, ROW_NUMBER), self.name, ROW_NUMBER)
-        return NamedRows(table, self.name, self.row)
+        return NamedRows(table, self.name, self.row or ROW_NUMBER)
 
 
 def reconcile_files(
@@ -42,15 +41,18 @@ def reconcile_files(
     Writes `matches`, `unmatched`, `details`, and both inputs, numbered from 1, as `source` and `target`.
     """
     source, target = source_file.read(spark), target_file.read(spark)
-    matched = fuzzy_match(source, target, threshold)
+    matched, *_ = run_together(
+        spark,
+        lambda: materialize(fuzzy_match(source, target, threshold), "matched-rows"),
+        lambda: write_table(_numbered(source), f"{output}/source"),
+        lambda: write_table(_numbered(target), f"{output}/target"),
+    )
     outcome = matched.select(column(source.row), "source_name", "match_name", "similarity", "match_row")
     run_together(
         spark,
         lambda: write_table(outcome.where(F.col("match_row").isNotNull()), f"{output}/matches"),
         lambda: write_table(unmatched_rows(matched), f"{output}/unmatched"),
         lambda: write_table(match_details(matched, source, target), f"{output}/details"),
-        lambda: write_table(_numbered(source), f"{output}/source"),
-        lambda: write_table(_numbered(target), f"{output}/target"),
     )
     return outcome
 

@@ -1,5 +1,7 @@
 """CSV files with a header, quotes escaped by doubling."""
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -8,28 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablescope.functions.cells import NULL_TOKENS, is_record, null_if_missing
-from tablescope.functions.names import column
+from tablescope.functions.names import column, evaluated_once
 from tablescope.operators.cell_types import parse_records
+from tablescope.operators.skew import lookup
+from tablescope.runtime.sizing import small_table
+from tablescope.sources.csv_records import PLACE, CsvRecords, read_lines, survey_splits
 from tablescope.sources.outputs import result_writer
 
 # What a column is called when its header cell is empty, followed by its position.
 UNNAMED = "Unnamed"
 
-# Set for options that must match no text. By default `""` would be read as null, and NUL as an escape.
-_NO_CHARACTER = chr(0xFFFF)
-
-# A file with line breaks in its cells is read by one task, so exports are kept in files of modest size.
-_ROWS_PER_FILE = 1_000_000
+# A field as written and the comma after it, in a syntax that Java and Python share.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+_UNQUOTED = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), nullif({0}, ''))"""
 
 
 class CsvLayout(NamedTuple):
-    """Cells in `null_tokens` are null, as are empty unquoted ones.
-
-    Spark can split a large file among tasks only if there are no `line_breaks_in_cells`.
-    """
+    """Cells in `null_tokens` are null, as are empty unquoted ones."""
 
     null_tokens: Sequence[str] = NULL_TOKENS
-    line_breaks_in_cells: bool = True
 
 
 class CheckedLines(NamedTuple):
@@ -40,42 +39,52 @@ class CheckedLines(NamedTuple):
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, layout: CsvLayout = CsvLayout()
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    layout: CsvLayout = CsvLayout(),
+    with_place: bool = False,
 ) -> DataFrame:
-    """Read CSV files; without a schema every column is text.
+    """Read CSV files, each by as many tasks as its size calls for; without a schema every column is text.
 
-    The read fails on a record that does not parse, a cell that does not fit `schema`, or a header that differs.
+    The read fails on an unclosed or stray quote, a wrong number of fields, a cell that does not fit `schema`, or a
+    file whose header differs. `with_place` adds the columns of `PLACE`.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(
-        header=True,
-        escape='"',
-        mode="FAILFAST",
-        columnPruning=False,
-        multiLine=layout.line_breaks_in_cells,
-        nullValue=_NO_CHARACTER,
-        charToEscapeQuoteEscaping=_NO_CHARACTER,
-    )
-    header = declared.names if declared else reader.csv(path).columns
-    names = [f"{UNNAMED}: {number}" if name == f"_c{number}" else name for number, name in enumerate(header)]
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    # Spark can compare headers only if all their cells are filled in.
-    cells = reader.schema(as_text).option("enforceSchema", names != header).csv(path)
-    texts = cells.select([null_if_missing(name, layout.null_tokens).alias(name) for name in names])
-    return texts.select([_convert(field) for field in declared]) if declared else texts
+    records = CsvRecords.read(spark, path)
+    headers = {file: _column_names(file, header) for file, header in records.headers.items()}
+    names = declared.names if declared else next(iter(headers.values()), [])
+    _require_headers(headers, names)
+    place = PLACE if with_place else []
+    fields = _with_fields(records.table, F.lit(len(names)), path)
+    cells = fields.selectExpr(*(_UNQUOTED.format(f"fields[{number}]") for number in range(len(names))), *place)
+    texts = [null_if_missing(name, layout.null_tokens).alias(name) for name in names]
+    table = cells.toDF(*names, *place).select(*texts, *place)
+    return table.select(*map(_convert, declared), *place) if declared else table
+
+
+def read_labelled_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose headers may differ: each record's `cells`, and its own file's `header`, as arrays."""
+    records = CsvRecords.read(spark, path)
+    names = (_header_cells(file, header) for file, header in records.headers.items())
+    rows = lookup(records.table, small_table(spark, enumerate(names), "_file bigint, header array<string>"), "_file")
+    fields = _with_fields(rows, F.size("header"), path)
+    return fields.selectExpr("header", f"transform(fields, field -> {_UNQUOTED.format('field')}) AS cells")
 
 
 def read_csv_lines(spark: SparkSession, path: str, fields: Mapping[str, str], strict: bool = False) -> CheckedLines:
     """Read CSV files line by line, so that a broken line cannot swallow the ones after it.
 
-    `fields` declares the columns as in `parse_records`. Malformed lines are set aside with their file's
-    name, or raise `ValueError` if `strict`. Any line that equals the header is taken for a header.
+    `fields` declares the columns as in `parse_records`. Malformed lines are set aside with their file's name, or raise
+    `ValueError` if `strict`. All files must have the same header, and any line that equals it is taken for one.
     """
-    files = spark.read.text(path)
-    header = files.where(F.col("_metadata.file_block_start") == 0).first()
-    lines = files.select(F.col("value").alias("record"), F.col("_metadata.file_name").alias("file"))
-    if header is not None:
-        lines = lines.where(F.col("record") != header["value"])
+    files = read_lines(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    splits = (split for split in reversed(survey_splits(files)) if split["first_line"])
+    headers = dict(sorted({split["path"]: split["first_line"] for split in splits}.items()))
+    header = next(iter(headers.values()), None)
+    _require_headers(headers, header)
+    lines = files.where(~F.col("line").eqNullSafe(header))
+    lines = lines.select(F.col("line").alias("record"), F.substring_index("path", "/", -1).alias("file"))
     set_aside = lines.where(~is_record("record", len(fields)))
     broken = set_aside.first() if strict else None
     if broken is not None:
@@ -93,10 +102,39 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=_ROWS_PER_FILE,
     ).csv(path)
 
 
+def _header_cells(file: str, header: str) -> list[str]:
+    if not re.fullmatch(f"(?:{_FIELD})+", f"{header},"):
+        raise ValueError(f"Malformed CSV header in {file}: {header[:200]!r}")
+    cells = (field[1:-1].replace('""', '"') if '"' in field else field for field in re.findall(_FIELD, f"{header},"))
+    return [cell or f"{UNNAMED}: {number}" for number, cell in enumerate(cells)]
+
+
+def _column_names(file: str, header: str) -> list[str]:
+    """The header's cells. Those that Spark could not tell apart are followed by their position."""
+    cells = _header_cells(file, header)
+    uses = Counter(map(str.lower, cells))
+    return [cell if uses[cell.lower()] == 1 else f"{cell}{number}" for number, cell in enumerate(cells)]
+
+
+def _require_headers(headers: Mapping[str, object], expected: object) -> None:
+    for file, header in headers.items():
+        if header != expected:
+            raise ValueError(f"The header {header!r} of {file} does not conform to {expected!r}")
+
+
+def _with_fields(records: DataFrame, n_fields: Column, path: str) -> DataFrame:
+    """Add the `fields` of each `record` as written. Most records hold no quote, and a plain split does for those."""
+    record, closed = F.col("record"), F.concat("record", F.lit(","))
+    by_pattern = F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(closed, F.lit(_FIELD), 1))
+    fields = F.when(record.contains('"') | record.contains("\r"), by_pattern).otherwise(F.split(record, ","))
+    failure = F.raise_error(F.concat(F.lit(f"MALFORMED record in {path}: "), F.left(record, F.lit(200))))
+    split = records.withColumn("fields", evaluated_once(fields))
+    return split.where(F.when(F.array_size("fields") == n_fields, True).otherwise(failure))
+
+
 def _convert(field: StructField) -> Column:
     text = column(field.name)
     if isinstance(field.dataType, StringType):

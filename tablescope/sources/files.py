@@ -1,5 +1,7 @@
 """Reading a user's file, or folder of files, by the ending of its name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,26 +10,28 @@ from tablescope.operators.ordering import number_rows
 from tablescope.operators.row_order import RowOrder
 from tablescope.runtime.storage import materialize
 from tablescope.sources.csv_files import read_csv
+from tablescope.sources.csv_records import PLACE
 from tablescope.sources.json_files import read_json_arrays, read_json_lines
 
+_READERS = {"parquet": lambda spark, path: spark.read.parquet(path), "json": read_json_arrays, "jsonl": read_json_lines}
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read `.parquet`, `.json` or `.jsonl`; anything else is CSV, whose column types are inferred."""
+    read = _reader(path)
+    return read(spark, path) if read else infer_types(materialize(read_csv(spark, path), "cells"))
+
+
+def read_numbered(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Like `read_file`, but CSV cells stay text, and rows are numbered from 1: by file name, then as they lie in it."""
+    if read := _reader(path):
+        places = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+        placed = read(spark, path).withColumns(dict(zip(PLACE, places, strict=True)))
+    else:
+        placed = read_csv(spark, path, with_place=True)
+    numbered = number_rows(materialize(placed, "placed-rows"), RowOrder(PLACE), output)
+    return materialize(numbered.drop(*PLACE), "numbered-rows")
+
 
-def read_file(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
-    """Read `.parquet`, `.json` or `.jsonl`; anything else is CSV, whose column types are inferred if `typed`."""
-    ending = path.rstrip("/").rpartition(".")[2].lower()
-    if ending == "parquet":
-        return spark.read.parquet(path)
-    if ending in ("json", "jsonl"):
-        return read_json_arrays(spark, path) if ending == "json" else read_json_lines(spark, path)
-    cells = read_csv(spark, path)
-    return infer_types(cells) if typed else cells
-
-
-def number_in_file_order(scan: DataFrame, output: str) -> DataFrame:
-    """Number the rows of a table that comes straight from files from 1: by file name, then as they lie in it."""
-    places = {
-        "_file": F.input_file_name(),
-        "_offset": F.input_file_block_start(),
-        "_sequence": F.monotonically_increasing_id(),
-    }
-    placed = materialize(scan.withColumns(places), "placed-rows")
-    return materialize(number_rows(placed, RowOrder(list(places)), output).drop(*places), "numbered-rows")
+def _reader(path: str) -> Callable[[SparkSession, str], DataFrame] | None:
+    return _READERS.get(path.rstrip("/").rpartition(".")[2].lower())
