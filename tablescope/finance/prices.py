@@ -14,7 +14,7 @@ from tablescope.functions.numeric import finite, positive
 from tablescope.operators.row_order import RowOrder
 from tablescope.operators.series import cumulative, percent_change
 from tablescope.runtime.sizing import collect_bounded
-from tablescope.sources.keyed_tables import SectionedTable, newest_per_key
+from tablescope.sources.keyed_tables import KeyedTable, newest_per_key
 from tablescope.sources.tables import SCHEMAS
 
 DAY = ["symbol", "trade_date"]
@@ -23,21 +23,18 @@ BY_SYMBOL = RowOrder("trade_date", "symbol", small_groups=True)
 
 
 class PriceStore:
-    """A stored table with the latest download of each symbol and day, kept in quarters."""
+    """A stored table with the latest download of each symbol and day, sorted by quarter and symbol."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SectionedTable(spark, folder, SCHEMAS["daily_closes"], DAY, "fetched_at", QUARTER)
+        self._table = KeyedTable(spark, folder, SCHEMAS["daily_closes"], DAY, "fetched_at", [F.expr(QUARTER), *DAY])
 
-    def merge(self, downloads: DataFrame) -> DataFrame:
-        """Insert new days, replace corrected ones, and return the quarters concerned as they now stand.
+    def merge(self, downloads: DataFrame) -> None:
+        """Insert new days and replace corrected ones. Batches may be applied twice or in any order."""
+        self._table.merge(downloads.withColumn("close_price", finite("close_price")))
 
-        Batches may be applied twice or in any order.
-        """
-        return self._table.merge(downloads.withColumn("close_price", finite("close_price")))
-
-    def read(self) -> DataFrame:
-        """The prices as of the last finished merge."""
-        return self._table.read()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The prices as of the last finished merge, or those whose symbol and date meet a condition."""
+        return self._table.read(where)
 
 
 def latest_closes(downloads: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Collection
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,29 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class OwnFolders:
+    """Hands out fresh folders below `parent`, and can remove those but no others."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._made = spark, parent, set()
+
+    def new_name(self) -> str:
+        """The name of a folder that does not exist yet."""
+        self._made.add(name := uuid.uuid4().hex)
+        return name
+
+    def path(self, name: str) -> str:
+        """Where a folder lies."""
+        return f"{self._parent}/{name}"
+
+    def remove(self, names: Collection[str]) -> None:
+        """Remove those of the folders that this object handed out."""
+        for name in [name for name in self._made if name in names]:
+            file_system, path = _resolve(self._spark, self.path(name))
+            file_system.delete(path, True)
+            self._made.remove(name)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -1,21 +1,20 @@
 """Parquet tables with one row per key that are kept current batch by batch.
 
-A change writes new folders and then publishes one small file that lists the folders in force. A stop before
-that last step leaves the earlier table as it was. Each table takes one writer at a time, and nothing is ever
-deleted: folders that the newest list does not name may be removed by whoever looks after the storage.
+A change writes a new folder and then publishes one small file that lists the folders in force. A stop before that
+last step leaves the earlier table as it was. Each table takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import column, columns
-from tablescope.runtime.sizing import collect_bounded, small_table
+from tablescope.functions.names import ColumnOrName, column, columns
+from tablescope.runtime.sizing import estimated_bytes, small_table
+from tablescope.runtime.storage import OwnFolders
 from tablescope.sources.versions import Versions
 
-_MAX_SECTIONS = 100_000
+_FOLDERS_PER_FOLD = 5
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -24,76 +23,75 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(columns(keys)).agg(*others).select(columns(rows.columns))
 
 
-class SectionedTable:
-    """A large table whose changes fall into a few sections, such as recent quarters.
+class KeyedTable:
+    """A row replaces a stored one only if its `version` is higher, so merges may be repeated and reordered freely.
 
-    A merge rewrites only the sections that it touches. `section` is a SQL expression over the key columns
-    that gives a whole number. A row replaces a stored one only if its `version` column is higher, so merges
-    may be repeated and reordered freely.
+    A merge stores only its own rows, and reading takes each key's newest. Once a few folders of similar size have
+    piled up they are folded into one, so a row is rewritten only a logarithmic number of times. Files are sorted by
+    `layout`, by default the keys, so that a filtered read skips most of them.
+
+    A folded folder stays until the next fold, for readers that are still at work. It is then removed if this object
+    wrote it; the few that an earlier run leaves behind are never touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], version: str, section: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
-        self._keys, self._version, self._section = keys, version, section
-        self._versions = Versions(spark, f"{folder}/versions")
-
-    def read(self) -> DataFrame:
-        """The table as of its last finished merge."""
-        return _scan(self._spark, self._folder, self._schema, list((self._versions.current() or {}).values()))
-
-    def merge(self, changes: DataFrame) -> DataFrame:
-        """Insert rows with new keys and replace those of a lower version; returns the sections that changed."""
-        in_force = self._versions.current() or {}
-        section = F.expr(self._section).cast("string")
-        touched = [row[0] for row in collect_bounded(changes.select(section).distinct(), _MAX_SECTIONS, "sections")]
-        if not touched:
-            return changes
-        stored = _scan(self._spark, self._folder, self._schema, [in_force[s] for s in touched if s in in_force])
-        merged = newest_per_key(stored.unionByName(changes), self._keys, self._version)
-        written = _new_data_folder()
-        merged.withColumn("section", section).write.partitionBy("section").parquet(f"{self._folder}/{written}")
-        rewritten = {name: f"{written}/section={name}" for name in touched}
-        self._versions.publish(in_force | rewritten)
-        return _scan(self._spark, self._folder, self._schema, list(rewritten.values()))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        version: str,
+        layout: Sequence[ColumnOrName] = (),
+    ):
+        self._spark, self._schema, self._keys, self._version = spark, schema, keys, version
+        self._layout = columns(layout or keys)
+        self._versions, self._data = Versions(spark, f"{folder}/versions"), OwnFolders(spark, f"{folder}/data")
+        self._superseded: list[str] = []
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as of its last finished merge, or the part of it whose keys meet a condition."""
+        stored = self._scan(list(self._versions.current() or {}))
+        return newest_per_key(stored if where is None else stored.where(where), self._keys, self._version)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Insert rows with new keys and replace those of a lower version."""
+        sizes = (self._versions.current() or {}) | self._write(changes)
+        recent = []
+        for name in reversed(sizes):
+            if recent and sizes[name] > 2 * sum(map(sizes.get, recent)):
+                break
+            recent.append(name)
+        if len(recent) < _FOLDERS_PER_FOLD:
+            self._versions.publish(sizes)
+            return
+        kept = {name: size for name, size in sizes.items() if name not in recent}
+        self._versions.publish(kept | self._write(self._scan(recent)))
+        self._data.remove(self._superseded)
+        self._superseded = recent
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Store rows in a new folder, and give its name and size."""
+        name = self._data.new_name()
+        newest = newest_per_key(rows, self._keys, self._version)
+        newest.sortWithinPartitions(self._layout).write.parquet(self._data.path(name))
+        return {name: estimated_bytes(self._scan([name]))}
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(self._data.path, names))
 
 
 class UpdatedTable:
-    """A table fed by a stream whose batches change keys all over it.
-
-    A batch stores only its own rows, and reading takes each key's latest. Once `max_folders` batches have
-    piled up they are folded into one, which keeps both writes and reads cheap.
-    """
+    """A `KeyedTable` fed by a stream, in which a later batch's row replaces an earlier one's."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], max_folders: int = 32):
-        self._spark, self._folder, self._schema = spark, folder, f"{schema}, _batch bigint"
-        self._keys, self._max_folders = keys, max_folders
-        self._versions = Versions(spark, f"{folder}/versions")
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._table = KeyedTable(spark, folder, f"{schema}, _batch bigint", keys, "_batch")
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished batch."""
-        stored = _scan(self._spark, self._folder, self._schema, self._state()["folders"])
-        return newest_per_key(stored, self._keys, "_batch").drop("_batch")
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as of its last finished batch, or the part of it whose keys meet a condition."""
+        return self._table.read(where).drop("_batch")
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key; made for `foreachBatch`. A replayed batch does no harm."""
-        folders = self._state()["folders"]
-        rows = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if len(folders) >= self._max_folders:
-            earlier = _scan(self._spark, self._folder, self._schema, folders)
-            rows, folders = newest_per_key(rows.unionByName(earlier), self._keys, "_batch"), []
-        written = _new_data_folder()
-        rows.write.parquet(f"{self._folder}/{written}")
-        self._versions.publish({"folders": [*folders, written]})
-
-    def _state(self) -> dict:
-        return self._versions.current() or {"folders": []}
-
-
-def _new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
-
-
-def _scan(spark: SparkSession, root: str, schema: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
+        self._table.merge(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")))

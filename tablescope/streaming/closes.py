@@ -11,6 +11,8 @@ from tablescope.sources.tables import SCHEMAS
 from tablescope.streaming.feeds import Feed
 
 _STRETCH = ["symbol", "quarter"]
+_DAYS_PER_QUARTER = 92
+_MAX_LISTED_SYMBOLS = 200
 
 
 class DrawdownStream:
@@ -37,9 +39,17 @@ class DrawdownStream:
         return self._symbols.read().where(F.col("n_days") > 0)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol").distinct()
-        rewritten = self.prices.merge(batch).join(touched, "symbol", "semi").withColumn("quarter", F.expr(QUARTER))
-        self._quarters.update(summarize_stretches(rewritten, _STRETCH), batch_id)
-        figures = combine_stretches(self._quarters.read().join(touched, "symbol", "semi"))
+        stretches = batch.select("symbol", F.expr(QUARTER).alias("quarter")).distinct()
+        touched = stretches.select("symbol").distinct()
+        symbols = [row["symbol"] for row in touched.limit(_MAX_LISTED_SYMBOLS + 1).collect()]
+        first_day, last_day = batch.agg(F.trunc(F.min("trade_date"), "quarter"), F.max("trade_date")).first()
+        # These conditions reach the files, whose sorting lets the scans skip other symbols and quarters.
+        listed = F.col("symbol").isin(symbols) if len(symbols) <= _MAX_LISTED_SYMBOLS else F.lit(True)
+        in_period = F.col("trade_date").between(F.lit(first_day), F.date_add(F.lit(last_day), _DAYS_PER_QUARTER))
+
+        self.prices.merge(batch)
+        closes = self.prices.read(listed & in_period).withColumn("quarter", F.expr(QUARTER))
+        self._quarters.update(summarize_stretches(closes.join(stretches, _STRETCH, "semi"), _STRETCH), batch_id)
+        figures = combine_stretches(self._quarters.read(listed).join(touched, "symbol", "semi"))
         # A symbol whose closes have all been withdrawn gets an empty row, which supersedes its earlier figures.
         self._symbols.update(touched.join(figures, "symbol", "left"), batch_id)

@@ -1,5 +1,8 @@
 """Sentiment scores and word counts, kept current from a feed of reviews. Each review counts once."""
 
+import json
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +11,7 @@ from tablescope.runtime.storage import exists, read_text, write_text
 from tablescope.sources.keyed_tables import UpdatedTable
 from tablescope.sources.tables import SCHEMAS
 from tablescope.streaming.feeds import Feed
-from tablescope.text.sentiment import model_input, score_sentiment
+from tablescope.text.sentiment import ModelLoader, model_input, score_sentiment
 from tablescope.text.word_model import WordModel
 from tablescope.text.words import is_meaningful, occurrences, words_of
 
@@ -22,12 +25,15 @@ class ReviewSentimentStream:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
 
-    def start(self, feed: Feed, model: WordModel | None = None) -> list[StreamingQuery]:
-        """Start scoring. The first start stores `model`, and every later one uses the stored model."""
+    def start(self, feed: Feed, model: WordModel | str | None = None) -> list[StreamingQuery]:
+        """Start scoring. The first start stores `model`, and every later one uses the stored model.
+
+        The caller's own model is given by the name of its loader, as `MODULE:FUNCTION`.
+        """
         reviews = feed.read(self._spark, SCHEMAS["reviews"]).select(
             "review_id", "product", model_input("review").alias("review")
         )
-        scored = score_sentiment(reviews.dropDuplicates(["review_id"]), "review", self._stored_model(model).load)
+        scored = score_sentiment(reviews.dropDuplicates(["review_id"]), "review", self._stored_loader(model))
         writer = scored.drop("review").writeStream.format("parquet").option("path", f"{self._folder}/scored")
         return [feed.start(self._spark, writer, f"{self._folder}/progress")]
 
@@ -35,13 +41,14 @@ class ReviewSentimentStream:
         """The reviews scored so far."""
         return self._spark.read.schema(SCORED_SCHEMA).parquet(f"{self._folder}/scored")
 
-    def _stored_model(self, offered: WordModel | None) -> WordModel:
+    def _stored_loader(self, offered: WordModel | str | None) -> ModelLoader:
         path = f"{self._folder}/model.json"
         if not exists(self._spark, path):
             if offered is None:
                 raise ValueError("The first start of this stream needs a model")
-            write_text(self._spark, path, offered.to_json())
-        return WordModel.from_json(read_text(self._spark, path))
+            write_text(self._spark, path, json.dumps(offered) if isinstance(offered, str) else offered.to_json())
+        stored = read_text(self._spark, path)
+        return pkgutil.resolve_name(json.loads(stored)) if stored.startswith('"') else WordModel.from_json(stored).load
 
 
 class ReviewWordsStream:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.finance.prices import PriceStore
 from tablescope.jobs.file_summaries import describe_file, summarize_file
@@ -18,7 +19,7 @@ from tablescope.sources.csv_files import CsvLayout, read_csv, write_csv
 from tablescope.sources.files import read_file
 from tablescope.sources.json_files import read_json_arrays
 from tablescope.sources.keyed_tables import UpdatedTable
-from tablescope.sources.tables import SCHEMAS
+from tablescope.sources.tables import SCHEMAS, load_table
 from tablescope.sources.versions import Versions
 from tablescope.sources.views import run_sql
 from tests.support import assert_rows, exported, rows_of
@@ -34,7 +35,7 @@ def test_an_export_replaces_the_earlier_one_and_other_tools_can_read_it(spark, t
 
 def test_random_awkward_texts_survive_an_export(spark, table, tmp_path):
     draw = random.Random(0)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "a", "#", "'", "\0", "\x85", "\N{BYTE ORDER MARK}", "🙂"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "a", "#", "'", "\0", "\x85", "\ufeff", "\uffff", "🙂"]
     rows = [tuple("".join(draw.choices(alphabet, k=draw.randint(0, 5))) or None for _ in "abc") for _ in range(30_000)]
     write_csv(table("a string, b string, c string", rows), str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path)), rows)
@@ -130,17 +131,32 @@ def test_price_merges_survive_repeats_reordering_and_a_stop(spark, table, tmp_pa
     assert_rows(store.read(), first)
 
     store.merge(table(SCHEMAS["daily_closes"], withdrawal))
-    assert len(list(tmp_path.glob("data/*/section=20221"))) == 1
     store.merge(table(SCHEMAS["daily_closes"], first))
     assert_rows(PriceStore(spark, str(tmp_path)).read(), [first[0], *withdrawal])
 
 
-def test_an_updated_table_folds_its_batches(spark, table, tmp_path):
-    counts = UpdatedTable(spark, str(tmp_path), "key int, n int", ["key"], max_folders=2)
-    for batch in (0, 1, 2, 2):
-        counts.update(table("key int, n int", [(batch, batch), (9, batch)]), batch)
-    assert_rows(counts.read(), [(0, 0), (1, 1), (2, 2), (9, 2)])
-    assert len(Versions(spark, f"{tmp_path}/versions").current()["folders"]) == 2
+def test_one_correction_leaves_all_other_files_alone(spark, folder, table, tmp_path):
+    store = PriceStore(spark, str(tmp_path))
+    store.merge(load_table(spark, folder, "daily_closes"))
+    before = set(store.read().inputFiles())
+    correction = ("FLAT", date(2021, 1, 4), 11.0, datetime(2030, 1, 1))
+    store.merge(table(SCHEMAS["daily_closes"], [correction]))
+    assert before < set(store.read().inputFiles())
+    assert_rows(spark.read.parquet(*set(store.read().inputFiles()) - before), [correction])
+    assert correction in rows_of(store.read(F.col("symbol") == "FLAT"))
+
+
+def test_an_updated_table_folds_its_batches_and_removes_only_its_own_folders(spark, table, tmp_path):
+    UpdatedTable(spark, str(tmp_path), "key int, n int", ["key"]).update(table("key int, n int", [(0, 0)]), 0)
+    (of_earlier_run,) = (tmp_path / "data").iterdir()
+    counts, stored_bytes = UpdatedTable(spark, str(tmp_path), "key int, n int", ["key"]), []
+    for batch in (*range(1, 25), 24):
+        counts.update(table("key int, n int", [(batch % 2 + 1, batch), (9, batch)]), batch)
+        stored_bytes.append(sum(path.stat().st_size for path in tmp_path.glob("data/*/*.parquet")))
+    assert_rows(counts.read(), [(0, 0), (1, 24), (2, 23), (9, 24)])
+    assert len(Versions(spark, f"{tmp_path}/versions").current()) < 5
+    assert max(stored_bytes[12:]) <= 1.05 * max(stored_bytes[:12])
+    assert of_earlier_run.exists()
 
 
 def test_taking_in_orders_again_stores_nothing_twice(spark, table, tmp_path):

@@ -70,3 +70,8 @@ def test_corrections_revise_and_withdraw_stored_figures(deliver):
     assert_rows(stream.symbols(), [("A", 3, days[2], 4.0, -0.6, -0.5), ("B", 1, days[0], 1.0, 0.0, None)])
     stream = deliver(DrawdownStream, "daily_closes", [("A", days[1], 5.0, LATE), ("B", days[0], None, LATE), first[1]])
     assert_rows(stream.symbols(), [("A", 3, days[2], 4.0, -0.6, -0.2)])
+
+
+def test_a_stream_takes_the_callers_model_by_name(deliver):
+    stream = deliver(ReviewSentimentStream, "reviews", [(1, LATE, "p", "a 4", None)], "tests.test_text:by_last_digit")
+    assert_rows(stream.scored(), [(1, "p", 4, "Positive")])
