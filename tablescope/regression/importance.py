@@ -5,43 +5,69 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.regression.scoring import training_rows
+from tablescope.functions.numeric import finite
+from tablescope.operators.columns import require_numeric
 from tablescope.runtime.batches import CachedRows
 from tablescope.runtime.sizing import small_table
+from tablescope.runtime.storage import shared_folder
+
+MAX_TREES = 1_000
+
+# A missing feature counts as lower than any number, so that a tree can set those rows apart.
+_MISSING = -1e300
+_BOOSTING = {"maxDepth": 5, "maxBins": 128, "minInstancesPerNode": 5, "stepSize": 0.15, "validationTol": 0.001}
 
 
 def rank_features(
     df: DataFrame,
     features: Sequence[str],
     target: str,
+    is_training: Column,
     labels: Mapping[str, str] | None = None,
     top: int = 20,
-    trees: int = 10,
-    depth: int = 4,
     seed: int = 42,
 ) -> DataFrame:
     """The `top` features of a gradient-boosted model, with `position` and `importance`, ties by name.
 
-    A feature's importance is its share of the model's total reduction in squared error. It is shared equally
-    if the model explains nothing. `labels` gives the names under which some of the columns are reported.
+    Trees are fitted to all `n_rows` training rows with a finite target, whatever features they lack, and are added
+    until the error on the other rows stops falling. A feature's importance is its share of the model's total
+    reduction in squared error, shared equally if the model explains nothing. `labels` gives the names under which
+    some of the `n_features` columns are reported.
     """
-    rows = training_rows(df, features, target)
-    *inputs, label = rows.columns
-    labelled = rows.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(label).alias("label"))
-    credit = np.zeros(len(features))
-    with CachedRows(labelled) as data:
-        variance = data.rows.agg(F.var_pop("label")).first()[0]
-        if variance:
-            model = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.35, seed=seed).fit(data.rows)
-            # MLlib's own importances count later trees at their unshrunk size, so each tree is weighed here.
-            reductions = -np.diff([variance, *model.evaluateEachIteration(data.rows, "squared")])
-            for tree, reduction in zip(model.trees, reductions, strict=True):
-                credit += max(reduction, 0) * tree.featureImportances.toArray()
+    require_numeric(df, [*features, target])
+    if not features:
+        raise ValueError("There are no features to rank")
+    inputs = array_to_vector(F.array(*(F.coalesce(finite(name), F.lit(_MISSING)) for name in features)))
+    rows = df.select(inputs.alias("features"), finite(target).alias("label"), (~is_training).alias("held_out"))
+    with CachedRows(rows.where("label IS NOT NULL")) as data:
+        training = data.rows.where("NOT held_out")
+        n_rows, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+        credit = np.zeros(len(features))
+        if spread:
+            credit = _error_reductions(data.rows.withColumn("label", (F.col("label") - mean) / spread), seed)
     shares = credit / credit.sum() if credit.any() else np.full(len(features), 1 / len(features))
     names = [(labels or {}).get(name, name) for name in features]
     ranked = sorted(zip(names, shares.tolist(), strict=True), key=lambda pair: (-pair[1], pair[0]))[:top]
-    numbered = [(position, *pair) for position, pair in enumerate(ranked, start=1)]
-    return small_table(df.sparkSession, numbered, "position int, feature string, importance double")
+    numbered = [(position, *pair, len(features), n_rows) for position, pair in enumerate(ranked, start=1)]
+    schema = "position int, feature string, importance double, n_features int, n_rows bigint"
+    return small_table(df.sparkSession, numbered, schema)
+
+
+def _error_reductions(rows: DataFrame, seed: int) -> np.ndarray:
+    """By how much each feature lowers the squared error of the training rows' standardised labels."""
+    training = rows.where("NOT held_out")
+    if rows.where("held_out").isEmpty():
+        rows = training.union(training.withColumn("held_out", F.lit(True)))
+    # MLlib cuts the lineage of a long fit only if the context knows a checkpoint folder.
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    model = GBTRegressor(maxIter=MAX_TREES, validationIndicatorCol="held_out", seed=seed, **_BOOSTING).fit(rows)
+    if model.getNumTrees == MAX_TREES:
+        raise RuntimeError(f"The error was still falling after {MAX_TREES:,} trees")
+    # MLlib's own importances count later trees at their unshrunk size, so each tree is weighed here.
+    reductions = -np.diff([1.0, *model.evaluateEachIteration(training, "squared")])
+    return np.maximum(reductions, 0) @ np.array([tree.featureImportances.toArray() for tree in model.trees])

@@ -17,7 +17,8 @@ from tablescope.sources.versions import Versions
 
 # A pass measures at most this many numbers, which bounds what a task returns.
 _NUMBERS_PER_PASS = 1 << 21
-_MAX_WAYPOINTS = 256
+_MAX_WAYPOINTS = 1_024
+_WIDEST_ANGLE = 0.01
 
 
 @dataclass(frozen=True)
@@ -35,23 +36,26 @@ class ReluModel:
         target: str,
         learning_rate: float = 0.01,
         iterations: int = 1_000,
-        tolerance: float = 0.01,
+        tolerance: float = 0.001,
     ) -> "ReluModel":
         """From zero, add `learning_rate` times the mean of error times feature to the weights, `iterations` times.
 
         That does not take a pass per iteration. An update depends on the weights only through which rows the
         neuron is active for, and that depends only on their direction. So one pass measures the active rows'
         moments for many directions along the expected path, the iterations are replayed on these small
-        matrices, and this repeats until every step has used a direction within `tolerance` radians of its
-        own. The remaining error is about the square of that; a tolerance of 0 gives the plain iteration.
+        matrices, and this repeats until every step has used a direction close to its own. The error is about the
+        square of that angle times the target's size, so the angle is chosen to keep it below `tolerance`, which is
+        in the target's units. A tolerance of 0 gives the plain iteration.
         """
-        if learning_rate <= 0 or iterations < 0:
-            raise ValueError("The learning rate must be positive and the number of iterations must not be negative")
+        if learning_rate <= 0 or iterations < 0 or tolerance < 0:
+            raise ValueError("The learning rate must be positive and the iterations and tolerance not negative")
         size = len(features) + 1
         with CachedRows(training_rows(df, features, target)) as data:
             totals = data.total(_moments, (size + 1, size + 1))
             n_rows = max(totals[0, 0], 1)
-            descent = _Descent(totals[:size, :size] / n_rows, totals[size, :size] / n_rows, learning_rate, tolerance)
+            target_size = np.sqrt(totals[size, size] / n_rows) or 1
+            angle = min(np.sqrt(tolerance / target_size), _WIDEST_ANGLE)
+            descent = _Descent(totals[:size, :size] / n_rows, totals[size, :size] / n_rows, learning_rate, angle)
             while descent.steps < iterations:
                 waypoints = descent.advance(iterations)
                 if len(waypoints):
