@@ -61,14 +61,17 @@ def one_edit_candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
             f"id AS {id_name}", "xxhash64(form, left(text, place - 1) || substr(text, place + 1)) AS key"
         )
 
-    return variants(sources, "source_id").join(variants(targets, "target_id").hint("shuffle_hash"), "key").drop("key")
+    listed = materialize(variants(targets, "target_id"), "variants")
+    return balanced_join(variants(sources, "source_id"), listed, "key").drop("key")
 
 
-def rare_piece_candidates(sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits) -> DataFrame:
+def rare_piece_candidates(
+    sources: DataFrame, targets: DataFrame, threshold: int, limits: SearchLimits
+) -> tuple[DataFrame, DataFrame]:
     """Nearly all best pairs, at a fraction of the cost: a source meets the targets that hold its rarest pieces.
 
-    What tells a name from others is rare, and a few typos seldom spoil all of it. A common piece is used only by
-    a source that has no other.
+    What tells a name from others is rare, and a few typos seldom spoil all of it. That does not hold for a
+    source with a common piece among its rarest, so those sources are returned as well, for a full search.
     """
 
     def pieces(names: DataFrame, side: str) -> DataFrame:
@@ -85,12 +88,14 @@ def rare_piece_candidates(sources: DataFrame, targets: DataFrame, threshold: int
     counts = materialize(listed.groupBy("key").count(), "piece-counts")
     known = lookup(pieces(sources, "source"), counts, "key", "inner")
     rarest = head_per_group(known, _PIECES_PER_SOURCE, "source_id", ["count", "key"])
-    probes = materialize(rarest.where(f"position = 1 OR count <= {limits.common}"), "rare-pieces")
+    rarest = materialize(rarest, "rare-pieces")
+    probes, common = rarest.where(F.col("count") <= limits.common), rarest.where(F.col("count") > limits.common)
     room = {
         "surplus": F.expr("source_length - target_length"),
         "edits": F.expr(edits_allowed_sql("greatest(source_length, target_length)", str(threshold))),
     }
-    return _all_pairs([balanced_join(probes, listed, "key").withColumns(room).where(_FINGERPRINTS_AGREE)])
+    pairs = _all_pairs([balanced_join(probes, listed, "key").withColumns(room).where(_FINGERPRINTS_AGREE)])
+    return pairs, sources.join(common.selectExpr("source_id AS id"), "id", "semi")
 
 
 class SegmentSearch:

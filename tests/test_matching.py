@@ -6,8 +6,9 @@ import pytest
 
 from tablescope.jobs.reconciliation import NameFile, reconcile_files
 from tablescope.operators.edit_candidates import SearchLimits
-from tablescope.operators.matching import NamedRows, match_names
+from tablescope.operators.matching import NamedRows, match_names, match_names_quickly
 from tablescope.plans import matching
+from tablescope.sources.tables import load_table
 from tests import brute_force
 from tests.support import INF, assert_rows, grouped, records, rows_of
 
@@ -88,6 +89,14 @@ def test_the_quick_search_finds_nearly_all_best_matches(spark, folder, best):
     assert sum(found[name][2] == best[name][2] for name in mistyped) >= 0.9 * len(mistyped)
 
 
+def test_the_quick_search_loses_nothing_when_every_piece_is_common(spark, folder, best):
+    buyers = NamedRows(load_table(spark, folder, "deals"), "company_name", "row_no")
+    companies = NamedRows(load_table(spark, folder, "listings"), "long_name", "listing_no")
+    found = match_names_quickly(buyers, companies, limits=SearchLimits(common=0))
+    right = [similarity == best[name][2] for name, similarity in rows_of(found.select("source_name", "similarity"))]
+    assert sum(right) >= 0.995 * len(best)
+
+
 def test_revenue_is_totalled_over_all_spellings(spark, folder, best):
     firsts = {}
     for deal, name in sorted(named_deals(folder), key=lambda pair: pair[0]["row_no"]):
