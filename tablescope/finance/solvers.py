@@ -9,6 +9,8 @@ import numpy as np
 from tablescope.finance.panel import DAYS_PER_YEAR, NEGLIGIBLE
 
 _NEWTON_STEPS = 500
+# What rounding alone can leave of the imbalance of a basket that is almost perfectly hedged.
+_ROUNDING_IMBALANCE = 1e-4
 
 
 def even_weights(returns: np.ndarray) -> np.ndarray:
@@ -70,6 +72,9 @@ def equal_risk(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
             break
         step = _solve_shifted_gram(scaled, imbalance)
         held *= 1 - step / (1 + np.abs(step).max())
+    else:
+        if np.abs(imbalance).max() > _ROUNDING_IMBALANCE:
+            raise RuntimeError(f"The shares of risk were still unequal after {_NEWTON_STEPS} steps")
     weights = held / sizes / (held / sizes).sum()
     risks = weights * (spread @ (weights @ spread))
     return weights, risks / risks.sum()
@@ -106,11 +111,14 @@ def _non_negative_fit(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(rows, axis=1)
     lengths[lengths == 0] = 1
     unit = rows / lengths[:, None]
-    mix = np.zeros(len(rows))
-    for _ in range(10 * min(rows.shape) + 10):
-        gain = np.where(mix > 0, 0, unit @ (target - mix @ unit))
-        if gain.max() <= NEGLIGIBLE * np.linalg.norm(target):
-            break
+    mix, best_miss = np.zeros(len(rows)), np.inf
+    # Every step comes closer until only rounding is left, so no set of rows recurs.
+    while True:
+        residual = target - mix @ unit
+        gain, miss = np.where(mix > 0, 0, unit @ residual), residual @ residual
+        if gain.max() <= NEGLIGIBLE * np.linalg.norm(target) or not miss < best_miss:
+            return mix / lengths
+        best_miss = miss
         used = np.append(np.flatnonzero(mix), gain.argmax())
         while (trial := np.linalg.lstsq(unit[used].T, target)[0]).min(initial=1) <= 0:
             room = np.where(trial <= 0, mix[used] / np.maximum(mix[used] - trial, 1e-300), np.inf)
@@ -118,4 +126,3 @@ def _non_negative_fit(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
             mix[used[room.argmin()]] = 0
             used = np.delete(used, room.argmin())
         mix[used] = trial
-    return mix / lengths

@@ -36,7 +36,8 @@ def tag_rows(df: DataFrame, label: str, filters: Mapping[str, RowFilter]) -> Dat
     """One row per named filter and row that passes it, with the name in `label`. The table is scanned once."""
     conditions = {name: row_filter(df) for name, row_filter in filters.items()}
     names = F.explode(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return df.select(names.alias(label), "*").where(column(label).isNotNull())
+    passing = df.where(reduce(operator.or_, conditions.values(), F.lit(False)))
+    return passing.select(names.alias(label), "*").where(column(label).isNotNull())
 
 
 def all_of(conditions: Iterable[tuple[str, str, Any]]) -> RowFilter:

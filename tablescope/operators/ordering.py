@@ -16,6 +16,7 @@ from tablescope.operators.row_order import (
     sort_columns,
     sort_keys,
 )
+from tablescope.runtime.storage import materialize
 
 # Up to this many rows, counted beforehand, are numbered by one task.
 _FEW_ROWS = 1_000
@@ -42,13 +43,13 @@ def number_rows(df: DataFrame, order: RowOrder, output: str = "position") -> Dat
 
 def head(df: DataFrame, n: int, order_by: SortKeys, position: str = "position") -> DataFrame:
     """The first `n` rows, numbered from 1. Each task keeps only its own first `n`; nothing is fully sorted."""
-    return _number_few(_first(df, n, sort_keys(order_by)), sort_keys(order_by), position)
+    return _number_taken(_first(df, n, sort_keys(order_by)), n, sort_keys(order_by), position)
 
 
 def tail(df: DataFrame, n: int, order_by: SortKeys, position: str = "position") -> DataFrame:
     """The last `n` rows, numbered from 1 in their original order."""
     keys = sort_keys(order_by)
-    return _number_few(_first(df, n, [key.reversed() for key in keys]), keys, position)
+    return _number_taken(_first(df, n, [key.reversed() for key in keys]), n, keys, position)
 
 
 def n_largest(df: DataFrame, n: int, name: str, ties: SortKeys = ()) -> DataFrame:
@@ -76,6 +77,10 @@ def _first(df: DataFrame, n: int, keys: list[SortKey]) -> DataFrame:
     return sort_rows(df, keys).limit(n)
 
 
+def _number_taken(df: DataFrame, n: int, keys: list[SortKey], output: str) -> DataFrame:
+    return _number_few(df, keys, output) if n <= _FEW_ROWS else number_rows(materialize(df), RowOrder(keys), output)
+
+
 def _number_few(df: DataFrame, keys: list[SortKey], output: str) -> DataFrame:
     """Number a table of known small size by sorting it as one array."""
     after, before = comes_after_sql(keys, "a.", "b."), comes_after_sql(keys, "b.", "a.")

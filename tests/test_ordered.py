@@ -102,6 +102,12 @@ def test_nulls_come_last_among_both_the_largest_and_the_smallest(table):
     assert rows_of(ordering.tail(rows, 2, "id")) == [(3, 5, 1), (4, 1, 2)]
 
 
+def test_a_long_tail_is_numbered_without_gathering_it(spark):
+    last = ordering.tail(spark.range(5000), 2000, "id")
+    assert "collect_list" not in plan_of(last)
+    assert last.where("position = id - 2999").count() == 2000
+
+
 def test_exact_quantiles_with_a_hot_value_and_an_empty_column(table):
     values = [7.0] * 1500 + np.random.default_rng(0).normal(7, 3, 2500).tolist()
     rows = table("v double, none int", [(value, None) for value in [*values, NAN, INF, None]])
