@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.text import or_empty
 from tablescope.operators.blocks import running
 from tablescope.operators.row_order import RowOrder
+from tablescope.runtime.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ def assemble_pages(pages: DataFrame, wanted: PageRange) -> DataFrame:
 
 
 def split_documents(pages: DataFrame, separator: str = ".") -> DataFrame:
-    """Cut each document at every `separator` within its pages: `doc_id`, `piece_no` from 1, and `text`.
+    """Cut each document at every `separator` of its joined pages: `doc_id`, `piece_no` from 1, and `text`.
 
     No document is ever put together. Pages are cut where they lie, a running count of the cuts numbers the
     pieces, and only the fragments of a piece that crosses pages meet again.
@@ -42,6 +43,8 @@ def split_documents(pages: DataFrame, separator: str = ".") -> DataFrame:
     if not separator:
         raise ValueError("The separator must not be empty")
     texts = pages.select("doc_id", "page_no", "text").dropna(subset=["page_no", "text"])
+    if len(separator) > 1:
+        texts = _with_safe_breaks(texts, separator)
     fragments = F.split("text", re.escape(separator))
     counted = running(
         texts.withColumn("cuts", F.size(fragments) - 1),
@@ -54,5 +57,18 @@ def split_documents(pages: DataFrame, separator: str = ".") -> DataFrame:
     return numbered.groupBy("doc_id", "piece_no").agg(_joined("row_no").alias("text"))
 
 
+def _with_safe_breaks(pages: DataFrame, separator: str) -> DataFrame:
+    """The same documents with page breaks that no separator crosses.
+
+    Any of the separator's characters at the end of a page are carried into the next page that has other text.
+    """
+    body = F.rtrim("text", F.lit(separator))
+    totals = {"row_no": (F.sum, F.lit(1)), "bodies": (F.sum, (body != "").cast("int"))}
+    counted = running(pages, RowOrder(["page_no", "text"], "doc_id"), totals).withColumn("body", body)
+    halves = "stack(2, bodies, body, bodies + 1, substr(text, length(body) + 1)) AS (page_no, text)"
+    moved = counted.selectExpr("doc_id", "row_no", halves)
+    return materialize(moved.groupBy("doc_id", "page_no").agg(_joined("row_no").alias("text")), "pages")
+
+
 def _joined(order_by: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order_by, "text")))["text"], "")

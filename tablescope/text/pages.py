@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import column, evaluated_once, require_columns
+from tablescope.functions.names import as_names, column, evaluated_once, require_columns
 from tablescope.functions.text import WHITE_SPACE
 from tablescope.runtime.sizing import spread
 
@@ -23,27 +23,32 @@ _CODE_TAGS = frozenset(["script", "style"])
 
 @dataclass(frozen=True)
 class Rule:
-    """Selects elements by an attribute that `equals` a value, `contains` it or has it as a whole `word`.
+    """Selects the elements that meet all of the conditions given.
 
-    `tag` limits the rule to one kind of element. `site` limits it to pages whose URL holds that text in any
-    case; such a rule passes over blank elements, so that the common rules get their turn.
+    The `attribute` `equals` one of the `values`, `contains` it or has it as a whole `word`. The element has that `tag`,
+    lies at any depth in one that the rule `inside` selects, and has a text of at least `min_length` code points. The
+    page's URL holds the text `site` in any case.
     """
 
-    attribute: str
-    test: str
-    values: Sequence[str]
-    tag: str | None = None
+    attribute: str | None = None
+    test: str = "equals"
+    values: Sequence[str] = ()
+    tag: str | Sequence[str] | None = None
     site: str | None = None
+    inside: "Rule | None" = None
+    min_length: int = 0
 
     def __post_init__(self):
         if self.test not in ("equals", "contains", "word"):
             raise ValueError(f"Unknown test {self.test!r}; use 'equals', 'contains' or 'word'")
 
     def selects(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        """Whether an element is one of those wanted."""
-        found = attributes.get(self.attribute)
-        if found is None or self.tag not in (None, tag):
+        """Whether an element has the wanted tag and attribute."""
+        if self.tag is not None and tag not in as_names(self.tag):
             return False
+        found = attributes.get(self.attribute)
+        if found is None:
+            return self.attribute is None
         within = {"equals": [found], "contains": found, "word": found.split()}[self.test]
         return any(value in within for value in self.values)
 
@@ -61,17 +66,17 @@ COMMON_RULES = (
 def read_pages(pages: DataFrame, site_rules: Sequence[Rule] = (), url: str = "url", html: str = "html") -> DataFrame:
     """Replace each page's markup with its distinct `reviews`, the `rule_no` that found them and any `problem`.
 
-    The first rule that selects any element decides. Site rules come first and are number 0; the common rules
-    are numbered from 1. A page that cannot be parsed has no reviews and does not stop the job.
+    The caller's rules come first, and the first that finds any text decides: `rule_no` is then 0, and `site_rule_no`
+    counts them from 1. Otherwise the first of the common rules, numbered from 1, that selects any element decides.
+    A page that cannot be parsed has no reviews and does not stop the job.
     """
     require_columns(pages, [url, html])
-    rules = [*((0, rule) for rule in site_rules), *enumerate(COMMON_RULES, start=1)]
 
-    @F.arrow_udf("rule_no int, reviews array<string>, problem string")
+    @F.arrow_udf("rule_no int, site_rule_no int, reviews array<string>, problem string")
     def read(urls: pa.Array, markup: pa.Array) -> pa.Array:
-        found = [_read_page(*page, rules) for page in zip(urls.to_pylist(), markup.to_pylist(), strict=True)]
-        fields = {"rule_no": pa.int32(), "reviews": pa.list_(pa.string()), "problem": pa.string()}
-        return pa.array(found, pa.struct(fields))
+        found = [_read_page(*page, site_rules) for page in zip(urls.to_pylist(), markup.to_pylist(), strict=True)]
+        numbers = dict.fromkeys(("rule_no", "site_rule_no"), pa.int32())
+        return pa.array(found, pa.struct(numbers | {"reviews": pa.list_(pa.string()), "problem": pa.string()}))
 
     parsed = spread(pages).withColumn("_page", evaluated_once(read(column(url), column(html))))
     return parsed.select("*", "_page.*").drop("_page", html)
@@ -82,16 +87,17 @@ def page_reviews(read: DataFrame) -> DataFrame:
     return read.withColumn("review", F.explode("reviews")).drop("reviews", "problem")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     attributes: dict[str, str | None]
+    parent: "_Element | None"
     first_chunk: int
     end_chunk: int | None = None
 
 
 class _Page(HTMLParser):
-    """The text of a page in chunks, and the range of chunks inside each element that has attributes."""
+    """The text of a page in chunks, and the range of chunks inside each element."""
 
     def __init__(self, markup: str):
         super().__init__()
@@ -101,13 +107,28 @@ class _Page(HTMLParser):
         self.feed(markup)
         self.close()
 
-    def text_of(self, element: _Element) -> str:
+    def texts(self, rule: Rule) -> list[str]:
+        """The distinct texts, a blank one included, of the elements that a rule selects."""
+        return list(dict.fromkeys(map(self._text_of, self._selected(rule))))
+
+    def _selected(self, rule: Rule) -> list[_Element]:
+        elements = self.elements
+        if rule.inside:
+            enclosing = set(self._selected(rule.inside))
+            # Parents come before their children, so one pass reaches every depth.
+            for element in elements:
+                if element.parent in enclosing:
+                    enclosing.add(element)
+            elements = [element for element in elements if element.parent in enclosing]
+        found = (element for element in elements if rule.selects(element.tag, element.attributes))
+        return [element for element in found if not rule.min_length or len(self._text_of(element)) >= rule.min_length]
+
+    def _text_of(self, element: _Element) -> str:
         return "".join(self._chunks[element.first_chunk : element.end_chunk]).strip(WHITE_SPACE)
 
     def handle_starttag(self, tag, attrs):
-        element = _Element(tag, dict(attrs), len(self._chunks))
-        if attrs:
-            self.elements.append(element)
+        element = _Element(tag, dict(attrs), self._open[-1] if self._open else None, len(self._chunks))
+        self.elements.append(element)
         if tag in _VOID_TAGS:
             element.end_chunk = element.first_chunk
         else:
@@ -126,16 +147,15 @@ class _Page(HTMLParser):
             self._chunks.append(data)
 
 
-def _read_page(url: str | None, markup: str | None, rules: list[tuple[int, Rule]]) -> dict:
+def _read_page(url: str | None, markup: str | None, site_rules: Sequence[Rule]) -> dict:
     try:
         page = _Page(markup or "")
     except (AssertionError, ValueError) as error:
         return {"reviews": [], "problem": str(error)}
-    for number, rule in rules:
-        if rule.site and rule.site.lower() not in (url or "").lower():
-            continue
-        texts = [page.text_of(element) for element in page.elements if rule.selects(element.tag, element.attributes)]
-        reviews = [text for text in dict.fromkeys(texts) if text]
-        if reviews or (texts and not rule.site):
-            return {"rule_no": number, "reviews": reviews}
+    for number, rule in enumerate(site_rules, start=1):
+        if (rule.site or "").lower() in (url or "").lower() and (reviews := list(filter(None, page.texts(rule)))):
+            return {"rule_no": 0, "site_rule_no": number, "reviews": reviews}
+    for number, rule in enumerate(COMMON_RULES, start=1):
+        if texts := page.texts(rule):
+            return {"rule_no": number, "reviews": list(filter(None, texts))}
     return {"reviews": []}

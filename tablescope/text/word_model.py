@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
+from tablescope.functions.numeric import seeded_uniform
 from tablescope.runtime.sizing import spread
 from tablescope.text.sentiment import SENTIMENTS, Model, model_input
 
@@ -29,14 +30,20 @@ class WordModel:
     term_counts: dict[str, list[int]]
 
     @classmethod
-    def fit(cls, df: DataFrame, text: str, rating: str, max_terms: int = 50_000) -> "WordModel":
-        """Learn from the rows rated 1 to 5. Only whole counts are kept, so a refit is identical."""
+    def fit(cls, df: DataFrame, text: str, rating: str, max_rows: int = 1_000_000) -> "WordModel":
+        """Learn from the rows rated 1 to 5, or from about `max_rows` of them, drawn by hash, if there are more.
+
+        That bounds the model, so every informative term of those rows is kept. Only whole counts are stored, and a
+        refit is identical.
+        """
         require_columns(df, [text, rating])
         rated = df.where(column(rating).isin(*SENTIMENTS)).select(column(rating).alias("score"), model_input(text))
+        rated = rated.toDF("score", "text")
+        rated = rated.where(seeded_uniform(0, "score", "text") * rated.count() <= max_rows)
         found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){_TERM}"), 0)
         terms = F.explode(F.array_append(F.array_distinct(found), _EVERY_TEXT)).alias("term")
         per_score = F.array(*(F.count_if(F.col("score") == score) for score in SENTIMENTS)).alias("counts")
-        counts = spread(rated.toDF("score", "text")).select("score", terms).groupBy("term")
+        counts = spread(rated).select("score", terms).groupBy("term")
         counts = counts.agg(per_score, F.count("*").alias("n_texts"))
 
         is_total = F.col("term") == _EVERY_TEXT
@@ -50,10 +57,9 @@ class WordModel:
             counts.withColumn("shares", rated.agg(shares).scalar())
             .withColumn("evidence", evidence)
             .where(is_total | ((F.col("n_texts") >= _MIN_TEXTS) & (F.col("evidence") >= _MIN_EVIDENCE)))
-            .orderBy(is_total.desc(), F.desc("evidence"), "term")
-            .limit(max_terms + 1)
         )
-        term_counts = {row["term"]: row["counts"] for row in kept.select("term", "counts").toArrow().to_pylist()}
+        listed = kept.select("term", "counts").toArrow().sort_by("term")
+        term_counts = {row["term"]: row["counts"] for row in listed.to_pylist()}
         return cls(term_counts.pop(_EVERY_TEXT, [0] * len(SENTIMENTS)), term_counts)
 
     @classmethod

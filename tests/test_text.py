@@ -1,5 +1,7 @@
 """Words, page extraction, sentiment and flashcards. All texts and pages here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from tablescope.jobs.sentiment import report_file_sentiment, report_page_sentime
 from tablescope.plans import text
 from tablescope.plans.cleaning import apply_user_functions
 from tablescope.text.cards import python_phrases
-from tablescope.text.documents import PageRange
+from tablescope.text.documents import PageRange, split_documents
 from tablescope.text.pages import Rule, read_pages
 from tablescope.text.sentiment import SENTIMENTS, class_probabilities, score_sentiment
 from tablescope.text.word_model import WordModel
@@ -57,6 +59,37 @@ def test_the_stored_pages_give_what_a_plain_reading_gives(spark, folder):
     assert_rows(text.extract_page_reviews(spark, folder), expected)
 
 
+def test_rules_on_enclosing_elements_and_length(table):
+    long = "twenty-one characters"
+    pages = {
+        "<div class='x-card'><ul><p>A<p> </ul></div><p>B": (2, ["A"]),
+        f"<div class=-card><p> </div><MAIN><section>{long}<p>{long[1:]}</main>": (3, [long + long[1:]]),
+        "<main><p>short</p></main><div class=-CARD><p class=comment>C": (None, ["C"]),
+    }
+    rows = table("name string, url string, html string", [(html, None, html) for html in pages])
+    read = read_pages(rows, text.NESTED_RULES).select("name", "site_rule_no", "reviews")
+    assert_rows(read, [(html, *found) for html, found in pages.items()])
+
+
+def test_nested_rules_give_what_a_plain_reading_gives(spark, folder):
+    expected = []
+    for page in (page for page in records(folder, "review_pages") if page["html"]):
+        found = [set(), set(), set(), {review for review, _ in brute_force.page_reviews("", page["html"])}]
+        for element in brute_force.page_elements(page["html"]):
+            tag, review, tags = element["tag"], element["text"].strip(), {other["tag"] for other in element["around"]}
+            fits = [
+                tag == "span" and "div" in tags and "dinevarro.example" in page["url"].lower(),
+                tag == "p" and any(o["tag"] == "div" and "-card" in o.get("class", "") for o in element["around"]),
+                tag in ("p", "section") and "main" in tags and len(review) > 20,
+            ]
+            for number in np.flatnonzero(fits):
+                found[number] |= {review} - {""}
+        number = next((number for number, reviews in enumerate(found) if reviews), 0)
+        expected += [(page["fetch_id"], review, number + 1) for review in found[number]]
+    assert len({row[2] for row in expected}) == 4
+    assert_rows(text.nested_site_rule_reviews(spark, folder), expected)
+
+
 def test_a_failing_row_is_neutral_but_a_failing_model_is_an_error(table):
     reviews = table("t string", ["good 5", "bad 1", "no digit", "", None])
     expected = [(5, "Very Positive"), (1, "Very Negative")] + [(3, "Neutral")] * 3
@@ -103,6 +136,13 @@ def test_the_learned_model_is_accurate_on_held_out_reviews(spark, folder, model)
     assert WordModel.from_json(model.to_json()) == model
 
 
+def test_the_model_is_bounded_by_rows_and_drops_no_informative_term(spark):
+    terms = "concat_ws(' ', id, transform(sequence(1, 40), n -> concat('w', id % 1500, 'x', n))) AS t"
+    reviews = spark.range(7500).selectExpr(terms, "id % 5 + 1 AS s")
+    assert len(WordModel.fit(reviews, "t", "s").term_counts) == 60_000
+    assert sum(WordModel.fit(reviews, "t", "s", max_rows=1000).texts_per_score) == pytest.approx(1000, abs=100)
+
+
 def test_a_model_without_training_rows_is_indifferent(table):
     assert np.allclose(WordModel.fit(table("t string, stars int", []), "t", "stars").load()(["any text"]), 0.2)
 
@@ -135,6 +175,17 @@ def test_cards_equal_those_of_each_whole_document(spark, folder):
     assert_rows(text.flashcard_decks(spark, folder), expected)
 
 
+@pytest.mark.parametrize("separator", [". ", "..", ". ."])
+def test_a_separator_across_page_breaks_splits_as_in_the_joined_text(table, separator):
+    draw = random.Random(0)
+    documents = [["".join(draw.choices(".. a", k=draw.randint(0, 4))) for _ in range(8)] for _ in range(60)]
+    documents.append(["one.", " two. three"])
+    pages = [(key, *page) for key, texts in enumerate(documents) for page in enumerate(texts, start=1)]
+    pieces = ((key, "".join(texts).split(separator)) for key, texts in enumerate(documents))
+    expected = [(key, *piece) for key, texts in pieces for piece in enumerate(texts, start=1)]
+    assert_rows(split_documents(table("doc_id int, page_no int, text string", pages), separator), expected)
+
+
 def test_decks_take_a_page_range_a_separator_and_a_phrase_finder(table, tmp_path):
     pages = [(7, 1, "Left out Page|"), (7, 2, "so Ann met B"), (7, 3, "ob and Cy|then Di met Ed and Flo")]
 
