@@ -3,23 +3,25 @@
 Statements come as one row per cell: `symbol`, `statement_type`, `period_end`, `line_no`, `line_item`, `amount`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import dated_label
 from tablescope.functions.numeric import finite, round_half_even
 from tablescope.operators.skew import lookup
-from tablescope.runtime.sizing import collect_bounded, task_count
+from tablescope.runtime.sizing import task_count
 from tablescope.runtime.storage import materialize
 
 STATEMENT = ["symbol", "statement_type", "period_end"]
 COMPARISON = ["basket_id", "statement_type"]
-MAX_COMPANY_COLUMNS = 1_000
+MAX_COMPANY_COLUMNS = 10_000
+
+_BASE = ("base.line_item AS base_item", "if(base IS NULL, 1D, base.amount) AS base_value")
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,8 @@ CASH_FLOW_RULE = BaseRule(["Operating Cash Flow", "Cash from Operations"], [["op
 
 def base_values(lines: DataFrame) -> DataFrame:
     """The `base_item` and `base_value` of each statement. Without a fitting item they are null and 1."""
-    item = F.col("line_item")
-    rank = CASH_FLOW_RULE.rank(item)
-    for statement_type, rule in BASE_RULES.items():
-        rank = F.when(F.col("statement_type") == statement_type, rule.rank(item)).otherwise(rank)
-    hit = F.when(F.col("rank").isNotNull(), F.struct("rank", "line_no", item, finite("amount").alias("amount")))
-    best = lines.withColumn("rank", rank).groupBy(STATEMENT).agg(F.min(hit).alias("base"))
-    return best.selectExpr(*STATEMENT, "base.line_item AS base_item", "if(base IS NULL, 1D, base.amount) AS base_value")
+    best = _with_base_candidates(lines).groupBy(STATEMENT).agg(F.min("candidate").alias("base"))
+    return best.selectExpr(*STATEMENT, *_BASE)
 
 
 def common_size(lines: DataFrame) -> DataFrame:
@@ -65,7 +62,8 @@ def common_size(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("line_no"), F.max(finite("amount")).alias("amount")
     )
     percentage = F.when(base == 0, amount).otherwise(round_half_even(F.try_divide(amount, F.abs(base)) * 100, 2))
-    return distinct.join(base_values(lines), STATEMENT).withColumn("common_size", percentage).drop("base_value")
+    based = _with_base_candidates(distinct).withColumn("base", F.min("candidate").over(Window.partitionBy(STATEMENT)))
+    return based.selectExpr(*distinct.columns, *_BASE).withColumn("common_size", percentage).drop("base_value")
 
 
 def comparison_dates(peers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,19 +94,47 @@ def compare_statements(peers: DataFrame, sized: DataFrame) -> DataFrame:
     """
     companies = materialize(comparison_dates(peers, sized), "comparison-dates")
     # Each company stands for a whole statement from here on, so the few rows are spread by count, not by size.
-    companies = companies.repartition(task_count(peers), *COMPARISON, "symbol")
-    cells = lookup(companies, sized, STATEMENT, "inner")
-    items = cells.groupBy(*COMPARISON, "line_item").agg(F.min("line_no").alias("line_no"))
-    place = [*COMPARISON, "symbol", "line_item"]
-    table = companies.join(items, COMPARISON).join(cells.select(*place, "amount", "common_size"), place, "left")
-    label = dated_label("symbol", "period_end").alias("label")
-    return table.select(*place, "line_no", "period_end", label, "amount", "common_size")
-
-
-def side_by_side(comparison: DataFrame, basket_id: int, value: str = "amount") -> DataFrame:
-    """One peer group's comparison with a row per item and a column per company, named by its label."""
-    group = comparison.where(F.col("basket_id") == basket_id)
-    labels = collect_bounded(group.select("label").distinct(), MAX_COMPANY_COLUMNS, "companies for one sheet")
-    rows = group.groupBy("statement_type", "line_no", "line_item")
-    wide = rows.pivot("label", sorted(row["label"] for row in labels)).agg(F.max(value))
-    return wide.orderBy("statement_type", "line_no", "line_item").drop("line_no")
+    companies = companies.repartition(task_count(peers), *COMPARISON)
+    reported = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct("amount", "common_size"))))
+    items = lookup(companies, sized, STATEMENT, "inner").groupBy(*COMPARISON, "line_item")
+    items = items.agg(F.min("line_no").alias("line_no"), reported.alias("reported"))
+    groups = companies.groupBy(COMPARISON).agg(F.collect_list(F.struct("symbol", "period_end")).alias("companies"))
+    table = items.join(groups, COMPARISON).select("*", F.inline("companies"))
+    label, cell = dated_label("symbol", "period_end").alias("label"), F.try_element_at("reported", "symbol")
+    values = (cell[name].alias(name) for name in ("amount", "common_size"))
+    return table.select(*COMPARISON, "symbol", "line_item", "line_no", "period_end", label, *values)
+
+
+def side_by_side(comparison: DataFrame, entries: DataFrame, analyses: Mapping[str, str]) -> DataFrame:
+    """The rows of every peer group's sheets: per `analysis_type` and item, the companies' `headers` and `cells`.
+
+    `analyses` maps each type to the column that it shows. Companies go by their first `position` among `entries`.
+    """
+    typed_order = entries.groupBy("basket_id", "symbol").agg(F.min("position").alias("position"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "label", *analyses.values())))
+    rows = comparison.join(typed_order, ["basket_id", "symbol"]).groupBy(*COMPARISON, "line_no", "line_item")
+    sheets = (
+        F.struct(F.lit(analysis).alias("analysis_type"), F.col(f"companies.{name}").alias("cells"))
+        for analysis, name in analyses.items()
+    )
+    shown = rows.agg(in_order.alias("companies")).select("*", F.inline(F.array(*sheets)))
+    return shown.selectExpr(*COMPARISON, "analysis_type", "line_no", "line_item", "companies.label AS headers", "cells")
+
+
+def as_columns(sheet: DataFrame) -> DataFrame:
+    """The rows of one sheet in statement order, with a column per company that is named by its label."""
+    (headers,) = sheet.select("headers").first()
+    if len(headers) > MAX_COMPANY_COLUMNS:
+        raise ValueError(f"A sheet can have at most {MAX_COMPANY_COLUMNS:,} columns, not {len(headers):,}")
+    cells = (F.col("cells")[place].alias(header) for place, header in enumerate(headers))
+    return sheet.orderBy("line_no", "line_item").select("statement_type", "line_item", *cells)
+
+
+def _with_base_candidates(lines: DataFrame) -> DataFrame:
+    """Add `candidate`, whose lowest value in a statement is its base; null for a line that cannot be one."""
+    item = F.col("line_item")
+    rank = CASH_FLOW_RULE.rank(item)
+    for statement_type, rule in BASE_RULES.items():
+        rank = F.when(F.col("statement_type") == statement_type, rule.rank(item)).otherwise(rank)
+    hit = F.when(F.col("rank").isNotNull(), F.struct("rank", "line_no", item, finite("amount").alias("amount")))
+    return lines.withColumn("rank", rank).withColumn("candidate", hit)

@@ -3,21 +3,25 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.finance.baskets import basket_symbols, empty_baskets
-from tablescope.finance.statements import common_size, compare_statements, side_by_side
+from tablescope.finance.baskets import basket_entries, basket_symbols, empty_baskets
+from tablescope.finance.statements import as_columns, common_size, compare_statements, side_by_side
 from tablescope.operators.joins import without_partner
 from tablescope.operators.sets import concat_labelled
 from tablescope.runtime.session import run_together
+from tablescope.runtime.sizing import collect_bounded
+from tablescope.runtime.storage import materialize
 from tablescope.sources.csv_files import write_csv
 from tablescope.sources.outputs import write_table
 
-# The column that each way of showing a statement reads.
+# The column that each way of showing a statement reads, and the title of its sheets.
 VIEWS = {"original": "amount", "common_size": "common_size"}
+TITLES = {"original": "Original", "common_size": "Common Size"}
 
 _LONGEST_FOLDER_NAME = 100
+_MAX_EXPORTED_SHEETS = 1_000
 
 
 def compare_peer_groups(
@@ -32,13 +36,9 @@ def compare_peer_groups(
 
     Writes `comparisons` and `statements`, which has every company's lines for all its periods, each with a
     folder per statement type, and `problems`: empty lists and tickers without statements. The basket
-    `sheet_for` also gets a CSV sheet per view, with a column per company.
+    `sheet_for` also gets the CSV sheets of `make_sheets`.
     """
-    if not views or set(views) - set(VIEWS):
-        raise ValueError(f"Choose views among {list(VIEWS)}, not {list(views)}")
-    if statement_types is not None:
-        lines = lines.where(F.col("statement_type").isin(*statement_types))
-    peers = basket_symbols(baskets)
+    analyses, lines, peers = _analyses(views), _of_types(lines, statement_types), basket_symbols(baskets)
 
     def write_problems() -> None:
         problems = {
@@ -52,12 +52,66 @@ def compare_peer_groups(
     unwanted = [name for view, name in VIEWS.items() if view not in views]
     comparison = _write_by_type(compare_statements(peers, sized).drop(*unwanted), f"{output}/comparisons")
     if sheet_for is not None:
-        for view in views:
-            write_csv(side_by_side(comparison, sheet_for, VIEWS[view]), f"{output}/sheet_{view}")
+        chosen = comparison.where(F.col("basket_id") == sheet_for)
+        _export(materialize(side_by_side(chosen, basket_entries(baskets), analyses), "sheets"), output)
     return comparison
 
 
+def make_sheets(
+    baskets: DataFrame,
+    lines: DataFrame,
+    output: str,
+    statement_types: Sequence[str] | None = None,
+    views: Sequence[str] = tuple(VIEWS),
+    sheet_for: int | None = None,
+) -> DataFrame:
+    """Write and return the `sheets` of all peer groups, and list those that give none in `without_sheets`.
+
+    Each sheet of the basket `sheet_for` is also exported as CSV, with a column per company, to a folder such as
+    `sheet_original/balance_sheet`.
+    """
+    analyses = _analyses(views)
+    sized = materialize(common_size(_of_types(lines, statement_types)), "statements")
+    comparison = compare_statements(basket_symbols(baskets), sized)
+    sheets = write_table(side_by_side(comparison, basket_entries(baskets), analyses), f"{output}/sheets")
+    run_together(
+        baskets.sparkSession,
+        lambda: write_table(without_partner(baskets, sheets, "basket_id"), f"{output}/without_sheets"),
+        lambda: _export(sheets.where(F.col("basket_id") == sheet_for), output),
+    )
+    return sheets
+
+
+def _analyses(views: Sequence[str]) -> dict[str, str]:
+    if not views or set(views) - set(VIEWS):
+        raise ValueError(f"Choose views among {list(VIEWS)}, not {list(views)}")
+    return {TITLES[view]: VIEWS[view] for view in views}
+
+
+def _of_types(lines: DataFrame, statement_types: Sequence[str] | None) -> DataFrame:
+    return lines if statement_types is None else lines.where(F.col("statement_type").isin(*statement_types))
+
+
+def _export(sheets: DataFrame, output: str) -> None:
+    """Write one peer group's sheets as CSV."""
+    listed = sheets.select("analysis_type", "statement_type", _folder_name()).distinct()
+    views, exports = {title: view for view, title in TITLES.items()}, {}
+    for analysis, statement_type, name in sorted(collect_bounded(listed, _MAX_EXPORTED_SHEETS, "sheets")):
+        path = f"{output}/sheet_{views[analysis]}/{name.strip('_') or 'statement'}"
+        while path in exports:
+            path += "_"
+        exports[path] = sheets.where((F.col("analysis_type") == analysis) & (F.col("statement_type") == statement_type))
+
+    def export(path: str) -> None:
+        write_csv(as_columns(exports[path]), path)
+
+    run_together(sheets.sparkSession, *(partial(export, path) for path in exports))
+
+
+def _folder_name() -> Column:
+    return F.left(F.regexp_replace(F.lower("statement_type"), "[^a-z0-9]+", "_"), F.lit(_LONGEST_FOLDER_NAME))
+
+
 def _write_by_type(rows: DataFrame, path: str) -> DataFrame:
     """Folders such as `type=balance_sheet`. The exact type stays in the rows, as not every text can name a folder."""
-    folder = F.left(F.regexp_replace(F.lower("statement_type"), "[^a-z0-9]+", "_"), F.lit(_LONGEST_FOLDER_NAME))
-    return write_table(rows.withColumn("type", folder), path, ["type"]).drop("type")
+    return write_table(rows.withColumn("type", _folder_name()), path, ["type"]).drop("type")

@@ -1,10 +1,11 @@
 """Reports on financial statements."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescope.finance.baskets import basket_symbols
 from tablescope.finance.statements import base_values, common_size, comparison_dates
-from tablescope.jobs.statements import compare_peer_groups
+from tablescope.jobs.statements import compare_peer_groups, make_sheets
 from tablescope.plans.inputs import BASKET_ENTRIES
 from tablescope.runtime.storage import scratch_path
 from tablescope.sources.tables import load_table
@@ -81,3 +82,19 @@ SELECT basket_id, statement_type, symbol, line_item, period_end, symbol || ' ('
        amount, common_size
 FROM chosen JOIN items USING (basket_id, statement_type)
 LEFT JOIN sized USING (symbol, statement_type, period_end, line_item)"""
+
+
+def statement_side_by_side_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every peer group's sheets, with a cell per company, after exporting those of the first group."""
+    baskets, lines = load_table(spark, folder, "baskets"), load_table(spark, folder, "statement_lines")
+    (first,) = basket_symbols(baskets).join(lines.select("symbol").distinct(), "symbol").agg(F.min("basket_id")).first()
+    return make_sheets(baskets, lines, scratch_path(spark, "peer-sheets"), sheet_for=first).drop("line_no")
+
+
+STATEMENT_SIDE_BY_SIDE_SHEETS_SQL = f"""
+SELECT basket_id, statement_type, unnest(['Original', 'Common Size']) AS analysis_type, line_item,
+       list(label ORDER BY typed) AS headers,
+       unnest([list(amount ORDER BY typed), list(common_size ORDER BY typed)]) AS cells
+FROM ({STATEMENT_COMPARISON_REPORT_SQL})
+JOIN (SELECT basket_id, symbol, min(position) AS typed FROM {BASKET_ENTRIES} GROUP BY ALL) USING (basket_id, symbol)
+GROUP BY basket_id, statement_type, line_item"""

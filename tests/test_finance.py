@@ -13,10 +13,10 @@ from tablescope.finance import solvers
 from tablescope.finance.covariance import covariances
 from tablescope.finance.inference import factor_loadings, sharpe_intervals
 from tablescope.finance.panel import Returns
-from tablescope.finance.performance import performance, portfolio_returns
+from tablescope.finance.performance import MEASURES, performance, portfolio_returns
 from tablescope.finance.weights import STRATEGIES, optimized_weights
 from tablescope.jobs.backtest import run_backtest
-from tablescope.jobs.statements import compare_peer_groups
+from tablescope.jobs.statements import compare_peer_groups, make_sheets
 from tablescope.plans import portfolios, prices
 from tablescope.sources.tables import SCHEMAS, load_table
 from tests import brute_force
@@ -38,6 +38,18 @@ class Market:
         self.rates = {phase: np.array([rate for _, rate in rows]) for phase, rows in days.items()}
         weights = ask_duckdb(folder, portfolios.RULE_BASED_WEIGHTS_SQL)[1]
         self.members = {basket: sorted({row[1] for row in rows}) for basket, rows in grouped(weights).items()}
+        published = {row.pop("factor_date"): list(row.values()) for row in records(folder, "factor_days")}
+        self.factors = np.array([published.get(day, [None] * 4) for day in self.dates], dtype=float) / 100
+
+    def regression(self, returns: np.ndarray):
+        """The rows of the factor regression of a portfolio's backtest returns."""
+        used = np.isfinite(self.factors).all(axis=1)
+        design = np.column_stack([np.ones(used.sum()), self.factors[used, :3]])
+        target = returns[used] - self.factors[used, 3]
+        coefficients, errors, residuals = brute_force.newey_west(design, target)
+        explained = 1 - residuals.var() / target.var()
+        for term, coef, t in zip(["const", "mkt_rf", "smb", "hml"], coefficients, coefficients / errors, strict=True):
+            yield term, int(used.sum()), coef, t, math.erfc(abs(t) / math.sqrt(2)), explained
 
     def returns(self, basket: int, phase: str) -> np.ndarray:
         return np.array([np.ravel(self.series[symbol, phase]) for symbol in self.members[basket]])
@@ -124,16 +136,8 @@ def test_risk_parity_weights(spark, folder, market):
 
 
 def test_factor_regression(spark, folder, market):
-    published = {row.pop("factor_date"): list(row.values()) for row in records(folder, "factor_days")}
-    values = np.array([published.get(day, [None] * 4) for day in market.dates], dtype=float) / 100
-    used = np.isfinite(values).all(axis=1)
-    design, expected = np.column_stack([np.ones(used.sum()), values[used, :3]]), []
-    for basket in market.members:
-        target = market.returns(basket, "backtest").mean(axis=0)[used] - values[used, 3]
-        coefficients, errors, residuals = brute_force.newey_west(design, target)
-        explained = 1 - residuals.var() / target.var()
-        for term, coef, t in zip(["const", "mkt_rf", "smb", "hml"], coefficients, coefficients / errors, strict=True):
-            expected.append((basket, term, int(used.sum()), coef, t, math.erfc(abs(t) / math.sqrt(2)), explained))
+    mixes = {basket: market.returns(basket, "backtest").mean(axis=0) for basket in market.members}
+    expected = [(basket, *row) for basket, returns in mixes.items() for row in market.regression(returns)]
     assert_rows(portfolios.factor_regression(spark, folder), expected, tolerance=1e-8)
 
 
@@ -159,16 +163,37 @@ def test_the_backtest_judges_each_strategy_by_its_own_weights(spark, folder, mar
         winner = next(place for place, total in enumerate(totals) if total >= max(totals) - 1e-12)
         assert [row[-1] for row in rows] == [place == winner for place in range(7)]
 
-    n_portfolios = 7 * len(summary)
-    expected_sizes = {
-        "growth": n_portfolios * len(market.dates),
-        "factor_regression": n_portfolios * 4,
-        "sharpe_intervals": n_portfolios,
-        "stress": n_portfolios * 3,
-        "best_weights": sum(map(len, market.members.values())),
-        "unusable_baskets": tables[0].count() - len(summary),
-    }
-    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in expected_sizes} == expected_sizes
+    def written(name: str, *names: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}").select("basket_id", *names))
+
+    weights = {(basket, row[0]): row[2] for basket, rows in summary.items() for row in rows}
+    daily = {key: np.array(held) @ market.returns(key[0], "backtest") for key, held in weights.items()}
+    holdings = [(*key, *pair) for key, held in weights.items() for pair in zip(market.members[key[0]], held)]
+    best = {(basket, row[0]) for basket, rows in summary.items() for row in rows if row[-1]}
+    assert_rows(written("weights", "strategy", "symbol", "weight"), holdings)
+    assert_rows(written("best_weights", "strategy", "symbol", "weight"), [row for row in holdings if row[:2] in best])
+    assert_rows(written("unusable_baskets"), [(basket,) for basket, _ in rows_of(tables[0]) if basket not in summary])
+
+    expected = {name: [] for name in ("summary", "growth", "stress", "factor_regression")}
+    intervals = {row[:2]: row[2:] for row in rows_of(spark.read.parquet(f"{tmp_path}/sharpe_intervals"))}
+    for key, returns in daily.items():
+        growth, excess = np.cumprod(1 + returns), returns - market.rates["backtest"]
+        falls, annual = growth / np.maximum.accumulate(growth) - 1, growth[-1] ** (252 / len(returns)) - 1
+        sharpe, sortino = (excess.mean() / risky.std(ddof=1) * YEARLY for risky in (excess, excess[excess < 0]))
+        calmar = annual / -falls.min() if falls.min() < -1e-12 else None
+        expected["summary"].append((*key, annual, returns.std(ddof=1) * YEARLY, sharpe, sortino, falls.min(), calmar))
+        expected["growth"] += [(*key, *day) for day in zip(market.dates, growth, falls)]
+        crash = growth[-1] * (0.9 + returns[0]) / (1 + returns[0])
+        outcomes = {"crash": crash, "boom": np.prod(1 + 1.3 * returns), "unchanged": growth[-1]}
+        expected["stress"] += [(*key, scenario, value - 1) for scenario, value in outcomes.items()]
+        expected["factor_regression"] += [(*key, *row) for row in market.regression(returns)]
+        _, mean, lower, upper = intervals.pop(key)
+        assert lower < sharpe < upper and abs(mean - sharpe) < 0.1 * (upper - lower)
+    assert not intervals
+    assert_rows(written("summary", "strategy", *MEASURES[1:]), expected["summary"], 1e-8)
+    assert_rows(written("growth", "strategy", "trade_date", "growth", "drawdown"), expected["growth"])
+    for name in ("stress", "factor_regression"):
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected[name], 1e-7)
 
 
 def test_tiles_cover_each_pair_of_a_large_basket_once(table):
@@ -204,7 +229,18 @@ def test_the_peer_comparison_reports_problems_and_offers_a_sheet(spark, table, t
     lines = table(SCHEMAS["statement_lines"], [(symbol, "Balance Sheet", *rest) for symbol, *rest in cells])
     baskets = table(SCHEMAS["baskets"], [(1, "a; b,x"), (2, " , ")])
     compare_peer_groups(baskets, lines, str(tmp_path), ["Balance Sheet"], ["common_size"], sheet_for=1)
-    sheet = exported(tmp_path / "sheet_common_size")
+    sheet = exported(tmp_path / "sheet_common_size/balance_sheet")
     assert list(sheet.columns[1:]) == ["line_item", "A (2021-12-31)", "B (2021-12-31)"]
     assert sheet.values[:, 1:].tolist() == [["Total Assets", "100.0", "-100.0"], ["Cash", "20.0", ""]]
     assert_rows(spark.read.parquet(f"{tmp_path}/problems"), [("no statements", 1, "X"), ("empty ticker list", 2, None)])
+
+
+def test_sheets_keep_the_typed_order_of_companies(spark, table, tmp_path):
+    cells = [("A", "Balance Sheet", "Cash", 1.0), ("B", "Balance Sheet", "cash", 2.0), ("A", "Notes", "Staff", None)]
+    lines = table(SCHEMAS["statement_lines"], [(symbol, kind, DAYS[0], 1, *rest) for symbol, kind, *rest in cells])
+    baskets = table(SCHEMAS["baskets"], [(1, "b, x, A, B"), (2, "x")])
+    sheets = make_sheets(baskets, lines, str(tmp_path), views=["original"], sheet_for=1)
+    assert_rows(sheets.select("line_item", "cells"), [("Cash", [None, 1.0]), ("cash", [2.0, None]), ("Staff", [None])])
+    assert list(exported(tmp_path / "sheet_original/balance_sheet").columns[2:]) == ["B (2023-01-03)", "A (2023-01-03)"]
+    assert list(exported(tmp_path / "sheet_original/notes").columns[2:]) == ["A (2023-01-03)"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/without_sheets"), [(2, "x")])
