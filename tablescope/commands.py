@@ -16,8 +16,10 @@ from tablescope.jobs import clustering, file_summaries, regression, sentiment
 from tablescope.jobs.backtest import run_backtest
 from tablescope.jobs.flashcards import make_decks
 from tablescope.jobs.orders import take_in_orders
+from tablescope.jobs.price_sheets import import_price_sheets
 from tablescope.jobs.reconciliation import NameFile, reconcile_files
-from tablescope.jobs.statements import VIEWS, compare_peer_groups
+from tablescope.jobs.statements import VIEWS, compare_peer_groups, make_sheets
+from tablescope.jobs.typed_import import Cast, import_records
 from tablescope.operators.matching import DEFAULT_THRESHOLD
 from tablescope.plans.index import all_reports
 from tablescope.regression.breeding import SearchSettings
@@ -74,6 +76,22 @@ def summarize(
     return file_summaries.summarize_file(spark, folder, _pairs(fields), where, keys, values, aggregates, set_aside)
 
 
+def import_typed(
+    spark: SparkSession, lines: str, column: str, output: str, *, fields: Sequence[str], casts: Sequence[str] = ()
+) -> DataFrame:
+    """Store a file's column of raw CSV records as a typed table.
+
+    Each cast is NEW=FIELD:TYPE, and adds a column only if every value converts.
+    """
+    wanted = {name: Cast(*cast.rpartition(":")[::2]) for name, cast in _pairs(casts).items()}
+    return import_records(read_file(spark, lines), column, fields, wanted, output)
+
+
+def import_prices(spark: SparkSession, folder: str, output: str, *, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Store CSV sheets with a column of dates and a column per ticker as one table of prices."""
+    return import_price_sheets(spark, folder, date_format, output)
+
+
 def reconcile(
     spark: SparkSession,
     source: str,
@@ -103,6 +121,21 @@ def compare_statements(
     return compare_peer_groups(read_file(spark, baskets), lines, output, types, views, sheet_for)
 
 
+def statement_sheets(
+    spark: SparkSession,
+    baskets: str,
+    tables: str,
+    output: str,
+    *,
+    types: Sequence[str] | None = None,
+    views: Sequence[str] = tuple(VIEWS),
+    sheet_for: int | None = None,
+) -> DataFrame:
+    """Lay out each peer group's statements with a column per company."""
+    lines = load_table(spark, tables, "statement_lines")
+    return make_sheets(read_file(spark, baskets), lines, output, types, views, sheet_for)
+
+
 def backtest(
     spark: SparkSession,
     baskets: str,
@@ -206,30 +239,61 @@ def cluster(
     numeric_size: int = 0,
     categorical_size: int = 10,
     text_size: int = 50,
+    unscaled: bool = False,
+    max_terms: int = 20_000,
+    ngrams: Sequence[int] = (1, 2),
     encoder: str | None = None,
     method: str = "kmeans",
     k: int = 5,
     radius: float = 0.5,
     min_samples: int | None = None,
     min_cluster_size: int | None = None,
+    selection_epsilon: float = 0.0,
     metric: str = "euclidean",
 ) -> DataFrame:
     """Cluster the rows of CSV files.
 
-    A size of 0 leaves that kind of column unreduced. An encoder is a loader named as MODULE:FUNCTION.
+    A size of 0 leaves that kind of column unreduced. N-grams are given by their shortest and longest length. An
+    encoder is a loader named as MODULE:FUNCTION.
     """
     choice = clustering.FeatureChoice(numeric, categorical, text, numeric_size, categorical_size, text_size)
+    choice = replace(choice, unscaled=unscaled, max_terms=max_terms, ngrams=(min(ngrams), max(ngrams)))
     choice = replace(choice, load_encoder=pkgutil.resolve_name(encoder) if encoder else None)
-    density = DensitySettings(min_cluster_size, min_samples, metric=metric)
+    density = DensitySettings(min_cluster_size, min_samples, selection_epsilon, metric)
     settings = clustering.Method(method, k, radius, min_samples or clustering.Method.min_samples, density)
     return clustering.cluster_file(spark, folder, output, choice, settings)
 
 
 def find_formula(
-    spark: SparkSession, folder: str, target: str, output: str, *, features: Sequence[str], seed: int = 42
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    output: str,
+    *,
+    features: Sequence[str],
+    population: int = SearchSettings.population,
+    generations: int = SearchSettings.generations,
+    tournament: int = SearchSettings.tournament,
+    seed: int = 42,
 ) -> DataFrame:
     """Search for a short formula that explains a column of CSV files."""
-    return regression.search_file(spark, folder, features, target, output, SearchSettings(seed=seed))
+    settings = SearchSettings(population=population, generations=generations, tournament=tournament, seed=seed)
+    return regression.search_file(spark, folder, features, target, output, settings)
+
+
+def rank_features(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    output: str,
+    *,
+    variables: Sequence[str] | None = None,
+    key: str | None = None,
+    train_share: float = 0.8,
+    seed: int = 42,
+) -> DataFrame:
+    """Rank the columns of CSV files, by default all, by how well they predict one of them."""
+    return regression.rank_file_features(spark, folder, variables, target, output, key, train_share, seed)
 
 
 def validate_formula(
@@ -244,9 +308,11 @@ def validate_formula(
     operations: Sequence[str] = regression.HOLDOUT_SEARCH.operations,
     population: int = regression.HOLDOUT_SEARCH.population,
     generations: int = regression.HOLDOUT_SEARCH.generations,
+    tournament: int = regression.HOLDOUT_SEARCH.tournament,
 ) -> DataFrame:
     """Learn a formula from part of the rows of CSV files, and judge it on the others."""
-    settings = replace(regression.HOLDOUT_SEARCH, operations=operations, population=population, generations=generations)
+    sizes = {"population": population, "generations": generations, "tournament": tournament}
+    settings = replace(regression.HOLDOUT_SEARCH, operations=operations, **sizes)
     found = regression.search_with_holdout(spark, folder, variables, target, output, key, train_share, settings)
     return found.test_metrics.withColumn("formula", F.lit(to_text(found.model)))
 
@@ -290,11 +356,17 @@ def stream_words(spark: SparkSession, feed: str, folder: str, *, every: str | No
 
 
 def stream_sentiment(
-    spark: SparkSession, feed: str, folder: str, *, rated: str | None = None, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    folder: str,
+    *,
+    model: str | None = None,
+    rated: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Score reviews as they arrive; the first start learns its model from a rated file."""
+    """Score reviews as they arrive; the first start needs a model, as for score-file."""
     stream = ReviewSentimentStream(spark, folder)
-    await_all(stream.start(Feed(feed, interval=every), _learn(spark, rated) if rated else None))
+    await_all(stream.start(Feed(feed, interval=every), _learn(spark, rated) if rated else model))
     return stream.scored()
 
 
@@ -303,8 +375,11 @@ COMMANDS = (
     sql,
     describe,
     summarize,
+    import_typed,
+    import_prices,
     reconcile,
     compare_statements,
+    statement_sheets,
     backtest,
     merge_prices,
     intake_orders,
@@ -313,6 +388,7 @@ COMMANDS = (
     score_pages,
     flashcards,
     cluster,
+    rank_features,
     find_formula,
     validate_formula,
     fit_neuron,

@@ -43,6 +43,12 @@ def parse_local_time(text: ColumnOrName) -> Column:
     return column(text).try_cast("timestamp_ntz")
 
 
+def parse_date(text: ColumnOrName, pattern: str) -> Column:
+    """The date written in a text in a Spark datetime pattern such as `M-d-yyyy`; null if it does not fit."""
+    as_utc = F.try_to_timestamp(F.concat(column(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_utc) / 86_400).cast("int"))
+
+
 def dated_label(name: ColumnOrName, moment: ColumnOrName) -> Column:
     """`name (YYYY-MM-DD)`; null if either part is null."""
     return F.concat(column(name), F.lit(" ("), column(moment).cast("date").cast("string"), F.lit(")"))

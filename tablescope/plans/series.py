@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.numeric import to_money
 from tablescope.operators.cleaning import drop_nulls, fill_nulls, keep_first
+from tablescope.operators.columns import null_non_finite
 from tablescope.operators.ordering import head, n_largest, n_smallest, number_rows, tail
 from tablescope.operators.row_order import RowOrder, descending
-from tablescope.operators.series import cumulative, moving_average, percent_change
+from tablescope.operators.series import cumulative, cumulative_table, moving_average, percent_change
 from tablescope.operators.sets import concat_labelled
 from tablescope.plans.inputs import CLEAN_DEALS, load_deals
 from tablescope.sources.tables import load_table
@@ -69,6 +70,18 @@ SELECT row_no, if(revenue IS NULL, NULL, sum(revenue) OVER overall) AS total_ove
 FROM {CLEAN_DEALS} {_WINDOWS}"""
 
 
+def table_running_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """The specimens with every measurement replaced by its sum so far."""
+    return cumulative_table(null_non_finite(load_table(spark, folder, "specimens")), RowOrder("specimen_id"))
+
+
+_RUNNING_SUMS = ", ".join(
+    f"if(isfinite({name}), sum({name}) FILTER (isfinite({name})) OVER (ORDER BY specimen_id), NULL) AS {name}"
+    for name in "length_mm width_mm mass_g pos_x pos_y x1 x2 x3 x4 response wear".split()
+)
+TABLE_RUNNING_SUMS_SQL = f"SELECT * REPLACE ({_RUNNING_SUMS}) FROM specimens"
+
+
 def stable_sort_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each deal's place when sorted by office and falling revenue, ties in export order."""
     deals = load_deals(spark, folder).select("row_no", "office", "revenue")

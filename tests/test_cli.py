@@ -14,6 +14,10 @@ LINES = {
     "sql \"SELECT count(*) AS n FROM t WHERE kind = 'A'\" --tables t={csv} --ignore-case": "| 15|",
     "describe {csv}": "14.5",
     "summarize {csv} --fields x=int y=float kind=string --keys kind --values y --where 'x < 4'": "y_avg",
+    "import-typed {csv} kind {out} --fields letter --casts again=letter:string": "again",
+    "import-prices {prices} {out} --date-format d.M.yyyy": "2024-02-01",
+    "statement-sheets {data}/baskets.parquet {data} {out} --views common_size": "Common Size",
+    "rank-features {csv} y {out}": "kind=a",
     "reconcile {csv} kind {csv} kind {out} --threshold 100": "similarity",
     "compare-statements {data}/baskets.parquet {data} {out} --types 'Balance Sheet' --views original": "amount",
     "backtest {data}/baskets.parquet {data} {out} --analysis-end 2021-06-30 --backtest-start 2023-10-01": "is_best",
@@ -22,8 +26,8 @@ LINES = {
     "score-file {csv} y {out} --model tests.test_text:by_last_digit": "Negative",
     "score-pages {data}/review_pages.parquet {out} --rated {data}/reviews.parquet": "Positive",
     "flashcards {pages} {out} --deck-name Pets": "Pets 1",
-    "cluster {csv} {out} --numeric x y --k 2": "Cluster",
-    "find-formula {csv} y {out} --features x": "n_nodes",
+    "cluster {csv} {out} --numeric x y --k 2 --unscaled --max-terms 9 --ngrams 1 3 --selection-epsilon 1": "Cluster",
+    "find-formula {csv} y {out} --features x --generations 12 --tournament 3": "n_nodes",
     "validate-formula {csv} y {out} --variables x kind --population 40 --generations 2": "mape",
     "fit-neuron {csv} y {out} --features x --key x --learning-rate 0.001": "mape",
     "stream-orders {data}/order_feed.parque[t] {out}": "total_spent",
@@ -37,7 +41,9 @@ LINES = {
 def test_command(spark, data_root, tmp_path, capsys, line):
     (tmp_path / "t.csv").write_text("x,y,kind\n" + "".join(f"{x},{2 * x},{'ab'[x % 2]}\n" for x in range(30)))
     (tmp_path / "pages.csv").write_text("doc_id,page_no,text\n1,1,We fed the cat at noon.\n")
-    paths = {"data": data_root / "sf0.001", "csv": tmp_path / "t.csv", "pages": tmp_path / "pages.csv"}
+    (tmp_path / "prices.csv").write_text("day,ABC\n1.2.2024,3.5\n")
+    paths = {name: tmp_path / f"{name}.csv" for name in ("pages", "prices")}
+    paths |= {"data": data_root / "sf0.001", "csv": tmp_path / "t.csv"}
     arguments = cli.build_parser().parse_args(shlex.split(line.format(**paths, out=tmp_path / "out")))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         cli.run(spark, arguments)
