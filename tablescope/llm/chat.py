@@ -26,6 +26,7 @@ FORMATTED = """formatted string, loss_spans array<struct<start: bigint, end: big
 DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_attachments bigint, n_tokens bigint"""
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "opening", "content")
 _BYTES_PER_PART = 64
 _CHUNKS_AT_ONCE = 256
 
@@ -53,7 +54,7 @@ def format_chats(
     unless it exceeds `chunk_bytes`: then it is split between turns into ascending chunks, which different tasks
     format and whose strings add up to the whole.
 
-    Every row is a turn, repeated or not. Turns go by number, null last, then by role and parts. A null role, text or
+    Every row is a turn, repeated or not. Turns go by number, null last, then by role and text. A null role, text or
     list of parts is empty, and null ids are one conversation. A part without a kind is text, one of an unknown kind
     is a document, and a missing or impossible measure counts as one pixel, second or page. Other columns are ignored.
     """
@@ -79,7 +80,7 @@ def format_chats(
         ranges = (slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
         return pa.concat_arrays([flatten(chunks[rows], attachments_before[rows]) for rows in ranges])
 
-    turns = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "parts")))
+    turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "parts")))
     chunks = _in_chunks(messages, chunk_bytes).groupBy("conv_id", "chunk", "is_split")
     chunks = chunks.agg(turns.alias("turns"), F.min("attachments_before").alias("attachments_before"))
     flattened = chunks.withColumn("result", flatten_all("turns", "attachments_before"))
@@ -115,7 +116,12 @@ def _in_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
         "turn",
         "ifnull(role, '') AS role",
         f"ifnull(array_compact(CAST(parts AS array<{PART}>)), array()) AS parts",
-    ).withColumn("bytes", F.expr(f"aggregate(parts, {_BYTES_PER_PART}L, (total, part) -> total + {part_bytes})"))
+    ).selectExpr(
+        "*",
+        "left(get(parts, 0).text, 64) AS opening",
+        "xxhash64(parts) AS content",
+        f"aggregate(parts, {_BYTES_PER_PART}L, (total, part) -> total + {part_bytes}) AS bytes",
+    )
     sizes = turns.groupBy("key").agg(F.sum("bytes").alias("bytes"))
     long = materialize(sizes.where(F.col("bytes") > chunk_bytes).select("key"), "long")
     unsplit = {"chunk": F.expr("0L"), "is_split": F.lit(False), "attachments_before": F.expr("0L")}
@@ -124,7 +130,7 @@ def _in_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
 
     n_attachments = F.size(F.filter("parts", lambda part: part["kind"] != "text"))
     totals = {"bytes_so_far": (F.sum, F.col("bytes")), "attachments_so_far": (F.sum, n_attachments)}
-    order = RowOrder(["unnumbered", "turn", "role", "parts"], "conv_id")
+    order = RowOrder(_TURN_ORDER, "conv_id")
     split = running(materialize(lookup(turns, long, "key", "semi"), "turns"), order, totals).withColumns(
         {
             "chunk": F.expr(f"(bytes_so_far - bytes) DIV {chunk_bytes}"),

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
+from tablescope.functions.numeric import seeded_uniform
 from tablescope.llm.bit_mixer import Mixer
 from tablescope.llm.bit_predictors import Contexts, Rows, evidence_of
-from tablescope.llm.selection import uniform_draw
 from tablescope.llm.texts import by_slices, sliced_batches
 from tablescope.runtime.sizing import spread
 
@@ -53,8 +53,8 @@ class ContextMixingModel:
         evidence = evidence_of(counts)
 
         share = min(warm_up_rows / max(texts.count(), 1), _MAX_WARM_UP_SHARE)
-        drawn = texts.where((uniform_draw(0, "text") < share) & (F.octet_length("text") <= _LONGEST_WARM_UP_TEXT))
-        sample = drawn.groupBy("text").count().orderBy(uniform_draw(0, "text")).limit(warm_up_rows).toArrow()
+        drawn = texts.where((seeded_uniform(0, "text") < share) & (F.octet_length("text") <= _LONGEST_WARM_UP_TEXT))
+        sample = drawn.groupBy("text").count().orderBy(seeded_uniform(0, "text")).limit(warm_up_rows).toArrow()
         rows = Rows.of(sample["text"].combine_chunks())
         contexts.count(rows, counts, -sample["count"].to_numpy())
         unseen = partial(contexts.predict, evidence=evidence_of(counts))

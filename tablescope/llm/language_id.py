@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, constant, require_columns
+from tablescope.functions.numeric import seeded_uniform
 from tablescope.llm.byte_cnn import PADDING, ByteCnn
-from tablescope.llm.selection import uniform_draw
 from tablescope.llm.texts import by_slices, offsets_of, places_in_runs, utf8_bytes
 from tablescope.operators.ordering import head_per_group
 from tablescope.runtime.sizing import collect_bounded, spread
@@ -118,9 +118,9 @@ class LanguageModel:
 def _sample_windows(rows: DataFrame, sizes: dict[str, int], rows_per_language: int, seed: int) -> pa.Table:
     """Labelled excerpts, as bytes, of the rows with the lowest draws in each language."""
     chances = constant({label: (2 * rows_per_language + 20) / n for label, n in sizes.items()}, "map<string, double>")
-    drawn = rows.withColumn("draw", uniform_draw(seed, "text")).where(F.col("draw") < chances[F.col("label")])
+    drawn = rows.withColumn("draw", seeded_uniform(seed, "text")).where(F.col("draw") < chances[F.col("label")])
     room = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
-    starts = [(uniform_draw(number, "draw") * room).cast("int") + 1 for number in range(_WINDOWS_PER_TRAINING_ROW)]
+    starts = [(seeded_uniform(number, "draw") * room).cast("int") + 1 for number in range(_WINDOWS_PER_TRAINING_ROW)]
     windows = F.array(*(F.substring(F.col("text").cast("binary"), start, WINDOW_BYTES) for start in starts))
     excerpts = drawn.select("label", "draw", windows.alias("windows")).distinct()
     chosen = head_per_group(excerpts, rows_per_language, "label", "draw")

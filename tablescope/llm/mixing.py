@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import ColumnOrName, column, require_columns
-from tablescope.llm.selection import uniform_draw
+from tablescope.functions.numeric import seeded_uniform
 from tablescope.llm.texts import Words, by_slices, offsets_of
 from tablescope.runtime.batches import CachedRows, columns_of
 from tablescope.runtime.sizing import collect_bounded, small_table
@@ -123,7 +123,7 @@ class Mixture:
             rows = rows.join(F.broadcast(table), key == F.col(f"key_{axis}"), "left")
             factors.append(F.coalesce(f"factor_{axis}", F.lit(0.0)))
         probability = F.least(reduce(mul, factors), F.lit(1.0))
-        added = {"probability": probability, "selected": uniform_draw(seed, F.col("row")[id_column]) < probability}
+        added = {"probability": probability, "selected": seeded_uniform(seed, F.col("row")[id_column]) < probability}
         kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
         return rows.select([value.alias(name) for name, value in (kept | added).items()])
 

@@ -24,7 +24,7 @@ from tablescope.runtime.storage import materialize
 _QUERIES_PER_BLOCK = 8_192
 _QUERIES_AT_ONCE = 256
 
-# From a shard's nodes, their points and some queries to a matrix of promising nodes for each query.
+# From a shard's nodes and their points to a function that gives each of some queries a row of promising nodes.
 Propose = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
@@ -51,7 +51,7 @@ class GraphIndex:
         vector_column: str = "embedding",
     ) -> "GraphIndex":
         """Index every usable row, in at least `min_shards` shards of up to about `shard_rows`."""
-        rows = _usable(vectors, id_column, vector_column)
+        rows = materialize(_usable(vectors, id_column, vector_column), "vectors")
         n_shards = max(math.ceil(rows.count() / shard_rows), min_shards)
 
         def build_shard(shard: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.operators.skew import lookup
 from tablescope.runtime.storage import materialize
 
 
@@ -11,22 +12,22 @@ def star_components(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves, and edges with a null end, are left out. Nodes may be of any ordered type. A round
     about halves the longest path and never adds edges. No neighbourhood is gathered: minima are aggregated before
-    they are shuffled, and adaptive execution splits the join partitions of a hub.
+    they are shuffled, and the links of a hub are salted over several tasks.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     links = materialize(links.distinct(), "links")
     while not _are_stars(links):
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        larger = both_ways.where("other > node").join(_lowest(both_ways), "node")
+        larger = lookup(both_ways.where("other > node"), _lowest(both_ways), "node")
         links = materialize(larger.selectExpr("other AS node", "lowest AS other"), "links")
-        smaller = links.join(_lowest(links), "node")
+        smaller = lookup(links, _lowest(links), "node")
         links = smaller.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
         links = materialize(links.distinct(), "links")
     return links.toDF("node", "component")
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
+    return materialize(links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest")), "lowest")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,7 +12,8 @@ from tests.llm.support import ODD_TEXTS
 from tests.support import NAN, assert_rows
 
 MESSAGES = f"conv_id bigint, turn int, role string, parts array<{PART}>"
-TRICKY = st.lists(st.sampled_from(["<", "|", "\\", ">", "\n", "%0A", "im_end", "<|im_end|>\n", "<|image_1|>"])).map("".join)
+FRAGMENTS = ["<", "|", "\\", ">", "\n", "%0A", "im_end", "<|im_end|>\n", "<|image_1|>"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def text(words):
@@ -46,7 +47,7 @@ def test_parts_become_ordered_placeholders_with_expanded_tokens(table):
         "<|im_start|>user\nSee<|image_1|><|document_2|><|im_end|>\n<|im_start|>assistant\nA<|audio_3|> cat<|im_end|>\n"
     )
     assert [first.formatted[start:end] for start, end in first.loss_spans] == ["A", " cat"]
-    assert [(found.uri, found.n_tokens) for found in first.attachments] == [("cat.png", 425), ("deck", 768), ("meow.wav", 63)]
+    assert [(a.uri, a.n_tokens) for a in first.attachments] == [("cat.png", 425), ("deck", 768), ("meow.wav", 63)]
     assert all(first.formatted.startswith(f"<|{a.kind}_{a.number}|>", a.at) for a in first.attachments)
     # Three per turn for the markers, then: user, line feed, See; ass, istant, line feed, A, cat.
     assert first.n_tokens == 425 + 768 + 63 + 6 + 3 + 5

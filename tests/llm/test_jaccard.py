@@ -6,7 +6,6 @@ from itertools import combinations
 
 import pytest
 
-from tablescope.llm import jaccard
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.reports import near_duplicate_groups
 from tablescope.llm.selection import keep_ids
@@ -64,7 +63,12 @@ def test_a_similarity_of_exactly_the_threshold_links(table):
 
 def test_a_crowd_of_near_copies_is_joined_without_listing_its_pairs(table, monkeypatch):
     shared, compared, links = " ".join(made_up_words(2, 80)), [], JaccardJoin._links
-    monkeypatch.setattr(jaccard.JaccardJoin, "_links", lambda j, pairs: compared.append(pairs.count()) or links(j, pairs))
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return links(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counting)
     found = JaccardJoin(table(DOCS, [(number, f"{shared} own{number}") for number in range(3000)])).components()
     assert found.where("component_id = 0").count() == 3000
     assert sum(compared) < 15 * 3000

@@ -45,7 +45,8 @@ def test_held_out_accuracy(spark, corpus):
 
 
 def test_the_whole_of_a_long_text_decides(table, model, corpus):
-    prose = {name: " ".join(d["text"] for d in records(corpus, "documents") if d["lang"] == name) for name in ("en", "de")}
+    docs = records(corpus, "documents")
+    prose = {name: " ".join(doc["text"] for doc in docs if doc["lang"] == name) for name in ("en", "de")}
     found = model.transform(table("text string", [prose["en"][:30_000] + prose["de"][:90_000]])).first()
     assert found.lang_pred == "de"
     assert found.score == pytest.approx(0.75, abs=0.08)

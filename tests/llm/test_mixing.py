@@ -66,7 +66,8 @@ def test_texts_with_the_same_keyword_share_a_topic(table):
     texts = table("text string", ["Rivers and rivers of stone", "a a a glass RIVERS rivers", "no long one", None])
     found = [row[0] for row in rows_of(texts.select(word_profile("text", n_topics=1000)))]
     assert [profile["n_tokens"] for profile in found] == [5, 6, 3, 0]
-    assert [profile["topic"] for profile in found] == [found[0]["topic"] + 0] * 2 + [None] * 2
+    first, *others = (profile["topic"] for profile in found)
+    assert first is not None and others == [first, None, None]
 
 
 def test_the_corpus_mixture_keeps_half_of_the_words(spark, corpus):

@@ -18,7 +18,7 @@ from tablescope.llm.tokens import DEFAULT_VOCABULARY, Encoder
 from tests.llm.support import DOCS, ODD_TEXTS
 from tests.support import records, rows_of
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x1c", "a", "The", "é", "7", ".", ",", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\u3000\x1caé7.,", "The", "'s", "<|endoftext|>"]
 
 
 def vocabulary(name=DEFAULT_VOCABULARY):
@@ -53,7 +53,8 @@ def test_the_queue_finds_what_trying_every_transition_finds(steps):
 def test_the_corpus_is_packed_whole_in_order_and_tightly(spark, corpus):
     tokenizer = Tokenizer.from_file(vocabulary())
     texts = {doc["doc_id"]: doc["text"] or "" for doc in records(corpus, "documents")}
-    ids = {key: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for key, text in texts.items()}
+    encoded = {key: tokenizer.encode(text, add_special_tokens=False) for key, text in texts.items()}
+    ids = {key: np.array([*found.ids, 0], "<u4") for key, found in encoded.items()}
     pieces = packed_pieces(spark, corpus).orderBy("sequence_id", "offset").collect()
     documents = [(key, list(group)) for key, group in groupby(pieces, lambda piece: piece.doc_id)]
     assert [key for key, _ in documents] == sorted(ids)

@@ -35,7 +35,8 @@ def test_a_passage_has_the_same_anchors_in_any_context_and_no_long_gap():
 
 def test_likeness_follows_the_share_of_common_text(table):
     text, other = prose(4, 2000), prose(5, 2000)
-    pairs = [(text, text), (text, "moved " + text), (text, text[:6500] + other[:6500]), (text, other), (None, ""), ("a", "b")]
+    pairs = [(text, second) for second in (text, "moved " + text, text[:6500] + other[:6500], other)]
+    pairs += [(None, ""), ("a", "b")]
     found = [row[0] for row in rows_of(table("a string, b string", pairs).select(Syncmers().compare("a", "b")))]
     assert [second["likeness"] for _, second in found] == pytest.approx([1, 1, 0.5, 0, 1, 0], abs=0.03)
     assert [first["digest"] == second["digest"] for first, second in found] == [True, False, False, False, True, False]
@@ -43,7 +44,7 @@ def test_likeness_follows_the_share_of_common_text(table):
 
 def test_a_planted_passage_is_traced_to_its_first_document(table):
     passage, before = prose(6, 60), prose(7, 40)
-    rows = [(3, passage + prose(8)), (5, before + passage), (5, before + passage), (4, prose(9)), (None, passage), (6, None)]
+    rows = [(3, passage + prose(8)), *[(5, before + passage)] * 2, (4, prose(9)), (None, passage), (6, None)]
     docs = table(f"{DOCS}, hash int, start int", [(*row, 1, 2) for row in rows])
     ((doc_id, start, end, first_doc_id, first_start),) = rows_of(repeated_passages(docs))
     assert (doc_id, first_doc_id, start - first_start) == (5, 3, len(before))

@@ -37,7 +37,7 @@ def resolve(table):
 
 def test_plain_and_gzipped_files_give_back_any_payload(spark, tmp_path):
     payloads = [b"", bytes(range(256)) * 2000, b"\xf0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"]
-    stored = [response(f"r{n}", n, "X: caf\xe9\r\n more\r\n", payload=body) + b"\r\n\r\n" for n, body in enumerate(payloads)]
+    stored = [response("r", 0, "X: caf\xe9\r\n more\r\n", payload=body) + b"\r\n\r\n" for body in payloads]
     (tmp_path / "a.warc").write_bytes(b"".join(stored))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, stored)))
     found = parse_records(read_warc(spark, str(tmp_path))).select("payload", "status", "truncated", "headers.value")
@@ -88,10 +88,11 @@ def test_only_permitted_headers_are_merged(resolve):
 
 def test_a_much_fetched_url_matches_brute_force(resolve, no_broadcast):
     draw = random.Random(1)
-    fetches = [(f"r{n}", draw.randrange(600), f"{URL}{draw.choice([0, n % 40])}", draw.random() < 0.1) for n in range(1500)]
+    urls = [f"{URL}{draw.choice([0, n % 40])}" for n in range(1500)]
+    fetches = [(f"r{n}", draw.randrange(600), url, draw.random() < 0.1) for n, url in enumerate(urls)]
     rows = [(response if is_full else revisit)(name, second, url=url) for name, second, url, is_full in fetches]
     expected = []
     for name, second, url, _ in (fetch for fetch in fetches if not fetch[3]):
-        earlier = [(at, other.encode()) for other, at, same, is_full in fetches if is_full and same == url and at < second]
+        earlier = [(at, other.encode()) for other, at, same, full in fetches if full and same == url and at < second]
         expected.append((name, max(earlier, default=(0, None))[1]))
     assert_rows(resolve(rows).select("record_id", "payload"), expected)
