@@ -5,10 +5,9 @@ penalty, or inside a sentence for a larger one. The cuts minimise padding plus p
 """
 
 import math
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,18 +69,16 @@ def pack_documents(
     n_blocks = min(math.ceil((n_bytes or 1) / run_bytes), block_count(texts))
     encoder = Encoder(docs.sparkSession, tokenizer_path)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_sequences = Counter()
-        for batch in sliced_batches(batches, run_bytes):
-            blocks = batch[BLOCK].to_numpy()
-            for start, stop in pairwise(np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))):
-                block = int(blocks[start])
-                pieces, used = _pack_run(batch[start:stop], encoder, rules, (block << 32) + n_sequences[block])
-                n_sequences[block] += used
-                yield pieces
-
-    in_blocks = Blocks(texts, RowOrder("doc_id"), n_rows, count=n_blocks).assign(texts)
-    return in_blocks.repartition(BLOCK).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
+    def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_sequences = 0
+        for run in sliced_batches(batches, run_bytes):
+            pieces, used = _pack_run(run, encoder, rules, (run[BLOCK][0].as_py() << 32) + n_sequences)
+            n_sequences += used
+            yield pieces
+
+    blocks = Blocks(texts, RowOrder("doc_id"), n_rows, count=n_blocks)
+    in_blocks = blocks.assign(texts.withColumn("text", F.make_valid_utf8("text"))).repartitionById(blocks.count, BLOCK)
+    return in_blocks.sortWithinPartitions("doc_id", "text").mapInArrow(pack_block, PIECES)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -3,8 +3,9 @@
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 8_192
+_WORDS_PER_CALL = 256
+_WORD_OPENERS = b" \n"
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PUNCTUATION = b".,;:!?"
@@ -54,7 +56,7 @@ class Encoder:
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._word_starts is not None:
-            is_cut[:-2] = _is_in(data[:-1], b" \n") & self._word_starts[data[1:]]
+            is_cut[:-2] = _is_in(data[:-1], _WORD_OPENERS) & self._word_starts.take(data[1:])
             is_cut[1:-1] |= _is_in(data[:-1], string.ascii_letters.encode()) & _is_in(data[1:], _PUNCTUATION)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -83,7 +85,7 @@ class Encoder:
         settings = json.loads(self._shared.value["definition"])
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-        separators = set(b" \n" + _PUNCTUATION)
+        separators = set(_WORD_OPENERS + _PUNCTUATION)
         reaching = any(t["lstrip"] or t["rstrip"] or separators & set(t["content"].encode()) for t in added)
         if settings.get("normalizer") or reaching or not plain:
             return None
@@ -101,25 +103,45 @@ class Encoder:
     def _known_words(self) -> dict[bytes, bytes]:
         return {}
 
+    @_once_per_worker
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for; a byte-level vocabulary spells each byte as one character."""
+        added = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = [len(spelling.encode() if spelling in added else spelling) for spelling in vocabulary]
+        return np.bincount(list(vocabulary.values()), sizes).astype(int)
+
     def _encode_words(self, words: list[bytes]) -> pa.LargeListArray:
         known = self._known_words
         packed = list(map(known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, found in zip(places, encodings, strict=True):
-                packed[place] = np.array(found.ids, np.uint32).tobytes()
+        new = dict(self._encode_new([word for word, ids in zip(words, packed, strict=True) if ids is None]))
+        packed = list(map(new.get, words, packed))
         # Words that came late are mostly rare, so they are the ones that make room.
-        while known and len(known) + len(new) > _CACHED_WORDS:
+        for _ in range(min(len(known) + len(new) - _CACHED_WORDS, len(known))):
             known.popitem()
-        known.update((words[place], packed[place]) for place in new if len(words[place]) <= _LONGEST_CACHED_WORD)
+        known.update(pair for pair in new.items() if len(pair[0]) <= _LONGEST_CACHED_WORD)
         offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
         return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32))
 
+    def _encode_new(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its packed ids. Those that start at a sure boundary are strung together, to save calls."""
+        starts, stringable = self._word_starts, []
+        for word in words:
+            if starts is not None and len(word) > 1 and word[0] in _WORD_OPENERS and starts[word[1]]:
+                stringable.append(word)
+            else:
+                yield word, self._ids_of(word).tobytes()
+        for group in batched(stringable, _WORDS_PER_CALL):
+            ids = self._ids_of(b"".join(group))
+            edges = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(list(map(len, group))))
+            raw = ids.tobytes()
+            yield from zip(group, (raw[start:end] for start, end in pairwise((4 * edges).tolist())), strict=True)
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
+
 
 def _is_in(data: np.ndarray, members: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(members)] = True
-    return table[data]
+    return table.take(data)
