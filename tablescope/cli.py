@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -18,9 +18,9 @@ from tablescope.sources.outputs import write_table
 _ROWS_SHOWN = 25
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> int:
     """Run one command in a session of its own, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablescope").setLevel(logging.INFO)
     spark = build_session()
@@ -42,11 +42,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     (write_table(result, save) if save else result).show(_ROWS_SHOWN, truncate=100)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per command."""
     parser = argparse.ArgumentParser(prog="tablescope", description="Table, finance, text and model jobs on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)

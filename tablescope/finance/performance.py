@@ -76,21 +76,25 @@ def performance(portfolios: Returns, rates: np.ndarray) -> DataFrame:
     Deviations are sample ones, and a ratio whose divisor is negligible is null.
     """
     n_days, yearly = len(portfolios.dates), math.sqrt(DAYS_PER_YEAR)
-    days = portfolios.table.withColumn("drawdown", max_drawdown(F.col("returns"))).select(
-        *portfolios.keys, "drawdown", F.posexplode_outer("returns").alias("day", "daily")
+    returns, excess, drawdown = F.col("returns"), F.col("excess"), F.col("max_drawdown")
+    series = portfolios.table.withColumns(
+        {
+            "excess": F.zip_with(returns, constant(rates.tolist(), "array<double>"), lambda daily, rate: daily - rate),
+            "total_return": compound_return(returns),
+            "max_drawdown": max_drawdown(returns),
+        }
     )
-    excess = F.col("daily") - F.get(constant(rates.tolist(), "array<double>"), F.col("day"))
-    growth, drawdown = F.product(1 + F.col("daily")), F.min("drawdown")
-    annual_return = F.pow(growth, DAYS_PER_YEAR / max(n_days, 1)) - 1
-    reward = F.avg(excess) * yearly
-    return days.groupBy(portfolios.keys).agg(
+    annual_return = F.pow(1 + F.col("total_return"), F.try_divide(F.lit(DAYS_PER_YEAR), F.lit(n_days))) - 1
+    reward, losses = _mean(excess) * yearly, F.filter(excess, lambda daily: daily < 0)
+    return series.select(
+        *portfolios.keys,
         F.lit(n_days).alias("n_days"),
-        F.coalesce(growth - 1, F.lit(0.0)).alias("total_return"),
+        "total_return",
         annual_return.alias("annual_return"),
-        (F.stddev_samp("daily") * yearly).alias("volatility"),
-        divide_above(reward, F.stddev_samp(excess), NEGLIGIBLE).alias("sharpe"),
-        divide_above(reward, F.stddev_samp(F.when(excess < 0, excess)), NEGLIGIBLE).alias("sortino"),
-        drawdown.alias("max_drawdown"),
+        (_deviation(returns) * yearly).alias("volatility"),
+        divide_above(reward, _deviation(excess), NEGLIGIBLE).alias("sharpe"),
+        divide_above(reward, _deviation(losses), NEGLIGIBLE).alias("sortino"),
+        drawdown,
         divide_above(annual_return, F.abs(drawdown), NEGLIGIBLE).alias("calmar"),
     )
 
@@ -115,3 +119,21 @@ def stress_results(portfolios: Returns, scenarios: Mapping[str, Scenario] = SCEN
         for name, scenario in scenarios.items()
     )
     return portfolios.table.select(*portfolios.keys, F.inline(F.array(*outcomes)))
+
+
+def _mean(values: Column) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+
+def _deviation(values: Column) -> Column:
+    """The sample standard deviation of an array by Welford's method; null for fewer than two values."""
+
+    def step(so_far: Column, value: Column) -> Column:
+        n, gap = so_far["n"] + 1, value - so_far["mean"]
+        squares = so_far["squares"] + gap * gap * so_far["n"] / n
+        return F.struct(n.alias("n"), (so_far["mean"] + gap / n).alias("mean"), squares.alias("squares"))
+
+    def finish(total: Column) -> Column:
+        return F.when(total["n"] > 1, F.sqrt(total["squares"] / (total["n"] - 1)))
+
+    return F.aggregate(values, F.expr("struct(0D AS n, 0D AS mean, 0D AS squares)"), step, finish)
