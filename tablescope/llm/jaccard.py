@@ -103,7 +103,7 @@ class JaccardJoin:
         repeated = self._members.where("n_rows > 1").select(F.col("id").alias(self._id_column))
         if not repeated.isEmpty():
             once = keep_ids(kept, repeated).dropDuplicates([self._id_column])
-            kept = lookup(kept, repeated, self._id_column, "anti").unionByName(once)
+            kept = kept.join(repeated, self._id_column, "anti").unionByName(once)
         return kept.select([column(name) for name in self._docs.columns])
 
     def _promising_sets(self, texts: DataFrame, n_words: int, n_fragments: int) -> DataFrame:
