@@ -14,7 +14,7 @@ from tablescope.functions.names import column, evaluated_once
 from tablescope.operators.cell_types import parse_records
 from tablescope.operators.skew import lookup
 from tablescope.runtime.sizing import small_table
-from tablescope.sources.csv_records import PLACE, CsvRecords, read_lines, survey_splits
+from tablescope.sources.csv_records import PLACE, CsvRecords, inspect_splits, read_lines
 from tablescope.sources.outputs import result_writer
 
 # What a column is called when its header cell is empty, followed by its position.
@@ -79,7 +79,7 @@ def read_csv_lines(spark: SparkSession, path: str, fields: Mapping[str, str], st
     `ValueError` if `strict`. All files must have the same header, and any line that equals it is taken for one.
     """
     files = read_lines(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    splits = (split for split in reversed(survey_splits(files)) if split["first_line"])
+    splits = (split for split in reversed(inspect_splits(files)) if split["first_line"])
     headers = dict(sorted({split["path"]: split["first_line"] for split in splits}.items()))
     header = next(iter(headers.values()), None)
     _require_headers(headers, header)

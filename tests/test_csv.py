@@ -11,7 +11,7 @@ from tablescope.jobs.typed_import import Cast, import_records
 from tablescope.plans import intake
 from tablescope.runtime.session import session_settings
 from tablescope.sources.csv_files import read_csv, read_csv_lines
-from tablescope.sources.csv_records import read_lines, survey_splits
+from tablescope.sources.csv_records import inspect_splits, read_lines
 from tablescope.sources.files import read_numbered
 from tests.support import assert_rows, rows_of
 
@@ -58,7 +58,7 @@ def test_one_large_file_with_line_breaks_in_cells_is_read_by_many_tasks_in_order
         csv.writer(file).writerows([("n", "text"), *enumerate(texts)])
     small = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
     with session_settings(spark, small):
-        assert len(survey_splits(read_lines(spark, str(tmp_path)))) > 15
+        assert len(inspect_splits(read_lines(spark, str(tmp_path)))) > 15
         found = read_numbered(spark, f"{tmp_path}/large.csv", "row")
     assert_rows(found, [(str(number), text, number + 1) for number, text in enumerate(texts)])
 
