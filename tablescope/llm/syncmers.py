@@ -87,17 +87,21 @@ class Syncmers:
 
         The array has one struct of `digest`, `n_anchors` and `likeness` per text.
         """
-        width = 1 + len(others)
+
+        def compare_row(prints: tuple[Fingerprint, ...]) -> list[dict]:
+            likenesses = [1.0, *map(prints[0].likeness, prints[1:])]
+            return [
+                {"digest": found.digest(), "n_anchors": len(found.hashes), "likeness": likeness}
+                for found, likeness in zip(prints, likenesses, strict=True)
+            ]
 
         @F.arrow_udf("array<struct<digest: string, n_anchors: bigint, likeness: double>>")
         def compare_texts(*texts: pa.Array) -> pa.Array:
-            found = []
+            compared = []
             for rows in text_slices(texts[0], _SLICE_BYTES):
-                for prints in zip(*(self.fingerprints(values[rows]) for values in texts), strict=True):
-                    likenesses = [1.0, *map(prints[0].likeness, prints[1:])]
-                    found += zip(map(Fingerprint.digest, prints), (len(p.hashes) for p in prints), likenesses)
-            fields = pa.StructArray.from_arrays(list(map(pa.array, zip(*found))), ["digest", "n_anchors", "likeness"])
-            return pa.ListArray.from_arrays(np.arange(len(texts[0]) + 1) * width, fields)
+                compared += map(compare_row, zip(*(self.fingerprints(values[rows]) for values in texts), strict=True))
+            fields = {"digest": pa.string(), "n_anchors": pa.int64(), "likeness": pa.float64()}
+            return pa.array(compared, pa.list_(pa.struct(fields)))
 
         return compare_texts(*columns([text, *others]))
 
