@@ -23,8 +23,9 @@ from tablescope.runtime.sizing import spread
 
 _SCORES = ("score", "bits_per_byte")
 _SLICE_BYTES = 1 << 20
-_SLOTS_PER_SECTION = 1 << 15
-_MAX_TASK_COUNT = 1 << 30
+_SLOTS_PER_SECTION = 1 << 13
+_TASKS_PER_CORE = 3
+_MAX_TASK_COUNT = 1 << 31
 _MAX_WARM_UP_SHARE = 1 / 8
 _LONGEST_WARM_UP_TEXT = 1 << 15
 
@@ -84,13 +85,17 @@ class ContextMixingModel:
 
 
 def _count_contexts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    """Each task counts its texts and sends the slots it used; each section of the tables is summed by one task."""
+    """A few tasks per core count their texts and send the slots they used, in sections that are summed apart.
+
+    A section takes every n-th slot, so that all are equally full.
+    """
+    n_sections = math.ceil(math.prod(contexts.shape) / _SLOTS_PER_SECTION) | 1
 
     def sections(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for start in range(0, counts.size, _SLOTS_PER_SECTION):
-            section = counts.reshape(-1)[start : start + _SLOTS_PER_SECTION]
+        for number in range(n_sections):
+            section = counts.reshape(-1)[number::n_sections]
             used = np.flatnonzero(section).astype(np.uint16)
-            yield pa.record_batch({"start": [start], "slots": [used.tobytes()], "counts": [section[used].tobytes()]})
+            yield pa.record_batch({"number": [number], "slots": [used.tobytes()], "counts": [section[used].tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n_bytes = np.zeros(contexts.shape, np.uint32), 0
@@ -109,12 +114,13 @@ def _count_contexts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
         for batch in batches:
             for slots, counts in zip(batch["slots"], batch["counts"], strict=True):
                 total[np.frombuffer(slots.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.record_batch({"start": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
+        yield pa.record_batch({"number": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
 
-    partial_counts = texts.mapInArrow(count, "start bigint, slots binary, counts binary")
-    totals = partial_counts.groupBy("start").applyInArrow(add_up, "start bigint, counts binary").toArrow()
+    tasks = texts.coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    partial_counts = tasks.mapInArrow(count, "number bigint, slots binary, counts binary")
+    totals = partial_counts.groupBy("number").applyInArrow(add_up, "number bigint, counts binary").toArrow()
     counts = np.zeros(contexts.shape, np.float32)
-    for start, section in zip(totals["start"].to_pylist(), totals["counts"], strict=True):
-        target = counts.reshape(-1)[start : start + _SLOTS_PER_SECTION]
+    for number, section in zip(totals["number"].to_pylist(), totals["counts"], strict=True):
+        target = counts.reshape(-1)[number::n_sections]
         target[:] = np.frombuffer(section.as_buffer(), np.float32, len(target))
     return counts
