@@ -58,6 +58,8 @@ class Encoder:
         if self._word_starts is not None:
             is_cut[:-2] = _is_in(data[:-1], _WORD_OPENERS) & self._word_starts.take(data[1:])
             is_cut[1:-1] |= _is_in(data[:-1], string.ascii_letters.encode()) & _is_in(data[1:], _PUNCTUATION)
+        # What follows a text's last byte belongs to the next text.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
