@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tablescope.llm.shingles import ShingleSets, fragments_of
 from tablescope.llm.texts import scrambled, sliced_batches
 
-_POSTINGS_PER_FRAGMENT = 2_000_000
+_POSTINGS_PER_FRAGMENT = 1_000_000
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 # A posting with this key is known to be shared already.
 _SETTLED = 0

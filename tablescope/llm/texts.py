@@ -24,11 +24,20 @@ def sliced_batches(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+        release_memory()
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = SLICE_BYTES) -> pa.Array:
     """Apply a function that gives one value per text, slice by slice."""
-    return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, size)])
+    results = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, size)])
+    release_memory()
+    return results
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would keep the peak of every earlier stage."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,8 @@
 import json
 import os
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from functools import wraps
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -56,7 +55,7 @@ class Encoder:
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._word_starts is not None:
-            is_cut[:-2] = _is_in(data[:-1], _WORD_OPENERS) & self._word_starts.take(data[1:])
+            is_cut[:-2] = _is_in(data[:-1], _WORD_OPENERS) & _is_in(data[1:], self._word_starts)
             is_cut[1:-1] |= _is_in(data[:-1], string.ascii_letters.encode()) & _is_in(data[1:], _PUNCTUATION)
         # What follows a text's last byte belongs to the next text.
         is_cut[offsets - 1] = False
@@ -64,7 +63,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
@@ -82,7 +81,7 @@ class Encoder:
         return tokenizer
 
     @_once_per_worker
-    def _word_starts(self) -> np.ndarray | None:
+    def _word_starts(self) -> bytes | None:
         """The bytes that surely start a word after a space, or None if texts may not be cut into words."""
         settings = json.loads(self._shared.value["definition"])
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
@@ -92,7 +91,7 @@ class Encoder:
         if settings.get("normalizer") or reaching or not plain:
             return None
         unsure = bytes(range(33)) + _WIDE_SPACE_LEADS + bytes(token["content"].encode()[0] for token in added)
-        return ~_is_in(np.arange(256), unsure)
+        return bytes(value for value in range(256) if value not in unsure)
 
     @_once_per_worker
     def _spellings(self) -> list[np.ndarray]:
@@ -101,10 +100,6 @@ class Encoder:
         patterns = (r"[\n。！？]", r"""[.!?…]["')\]]*$""", r"^ ")
         return [pc.match_substring_regex(spelled, pattern).to_numpy(zero_copy_only=False) for pattern in patterns]
 
-    @_once_per_worker
-    def _known_words(self) -> dict[bytes, bytes]:
-        return {}
-
     @_once_per_worker
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for; a byte-level vocabulary spells each byte as one character."""
@@ -113,37 +108,41 @@ class Encoder:
         sizes = [len(spelling.encode() if spelling in added else spelling) for spelling in vocabulary]
         return np.bincount(list(vocabulary.values()), sizes).astype(int)
 
-    def _encode_words(self, words: list[bytes]) -> pa.LargeListArray:
-        known = self._known_words
-        packed = list(map(known.get, words))
-        new = dict(self._encode_new([word for word, ids in zip(words, packed, strict=True) if ids is None]))
-        packed = list(map(new.get, words, packed))
-        # Words that came late are mostly rare, so they are the ones that make room.
-        for _ in range(min(len(known) + len(new) - _CACHED_WORDS, len(known))):
-            known.popitem()
-        known.update(pair for pair in new.items() if len(pair[0]) <= _LONGEST_CACHED_WORD)
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32))
-
-    def _encode_new(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its packed ids. Those that start at a sure boundary are strung together, to save calls."""
-        starts, stringable = self._word_starts, []
-        for word in words:
-            if starts is not None and len(word) > 1 and word[0] in _WORD_OPENERS and starts[word[1]]:
-                stringable.append(word)
-            else:
-                yield word, self._ids_of(word).tobytes()
-        for group in batched(stringable, _WORDS_PER_CALL):
-            ids = self._ids_of(b"".join(group))
-            edges = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(list(map(len, group))))
-            raw = ids.tobytes()
-            yield from zip(group, (raw[start:end] for start, end in pairwise((4 * edges).tolist())), strict=True)
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. The words used most recently are remembered in a compact table."""
+        known = self._shared.value.get("known") or pa.record_batch({"word": words[:0], "ids": _lists([], [0])})
+        places = pc.index_in(known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(old, minlength=len(words)) == 0)
+        fresh = pa.record_batch({"word": words.take(new), "ids": self._encode_new(words.take(new))})
+        used = pa.concat_batches([known.filter(places.is_valid()), fresh])
+        short = used.filter(pc.less_equal(pc.binary_length(used["word"]), _LONGEST_CACHED_WORD))
+        self._shared.value["known"] = pa.concat_batches([short, known.filter(places.is_null())])[:_CACHED_WORDS]
+        return used["ids"].take(np.argsort(np.concatenate([old, new])))
+
+    def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
+        """Words that start at a sure boundary are strung together, to save calls, and parted again by their bytes."""
+        data, offsets = utf8_bytes(words)
+        can_string = np.zeros(len(words), bool)
+        if self._word_starts is not None:
+            first, second = (data.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
+            can_string = (np.diff(offsets) > 1) & _is_in(first, _WORD_OPENERS) & _is_in(second, self._word_starts)
+        alone = [self._ids_of(word) for word in words.filter(~can_string).to_pylist()]
+
+        data, offsets = utf8_bytes(words.filter(can_string))
+        strings = np.split(data, offsets[:-1:_WORDS_PER_CALL])
+        strung = np.concatenate([self._ids_of(part.tobytes()) for part in strings])
+        edges = offsets_of(self._token_bytes[strung]).searchsorted(offsets)
+        both = pa.concat_arrays([_lists(alone, offsets_of(list(map(len, alone)))), _lists([strung], edges)])
+        return both.take(np.argsort(np.argsort(can_string, stable=True)))
 
     def _ids_of(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
 
+def _lists(ids: list[np.ndarray], offsets: Sequence[int]) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]))
+
+
 def _is_in(data: np.ndarray, members: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(members)] = True
-    return table.take(data)
+    return np.frombuffer(data.tobytes().translate(bytes(value in members for value in range(256))), bool)
