@@ -14,8 +14,8 @@ SLICE_BYTES = 1 << 21
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of about `size` bytes, so that working memory does not follow Spark's batch size."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
 
 
