@@ -12,31 +12,45 @@ from tablescope.llm.language_id import LanguageModel
 from tablescope.llm.packing import pack_documents
 from tablescope.llm.reports import mixture_decisions
 from tablescope.llm.selection import keep_ids
+from tablescope.runtime.session import session_settings
 from tablescope.runtime.storage import materialize
 from tablescope.sources.tables import load_table
 
+# Whole texts make Spark's usual batches for Python so large that their buffers crowd a small executor.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's result is computed after it returns, so this lasts for the session; `run` undoes it."""
+    for key, value in BATCH_SETTINGS.items():
+        spark.conf.set(key, value)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop texts that are not mostly in any one of them.
 
     Texts that are null or have no letter go, and so do all if no document is labelled.
     """
+    _use_small_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies. A repeated row stays once; a null id goes."""
+    _use_small_batches(spark)
     return JaccardJoin(docs).representatives()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the words, raked to target shares of source, language and topic. A null id goes."""
+    _use_small_batches(spark)
     chosen = mixture_decisions(docs).where("selected").select("doc_id")
     return keep_ids(docs, chosen).select(columns(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize all documents and cut them, in order, into the pieces of sequences of 1,024 tokens."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
@@ -51,6 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, writing each result as Parquet to the shared scratch folder."""
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with session_settings(spark, BATCH_SETTINGS):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
