@@ -12,6 +12,10 @@ NO_NODE = -1
 
 _N_ENTRIES = 16
 _POINTS_AT_ONCE = 256
+# Few enough for their vectors to stay in the processor's cache.
+_PAIRS_AT_ONCE = 512
+_OPEN = 1
+_EMPTY_PLACE = np.float64(np.inf).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -31,11 +35,7 @@ class PrunedGraph:
     """Distinct `points`, a matrix of their out-`edges` padded with `NO_NODE`, and the `entries` of every search."""
 
     def __init__(self, points: np.ndarray, edges: np.ndarray, entries: np.ndarray):
-        # Distances come from dot products, which are only precise near the origin.
-        self._centre = np.median(points, axis=0)
-        self._points = points - self._centre
-        self._norms = np.einsum("nd,nd->n", self._points, self._points)
-        self.edges, self.entries = edges, entries
+        self._points, self.edges, self.entries = points, edges, entries
 
     @classmethod
     def build(cls, points: np.ndarray, settings: GraphSettings) -> "PrunedGraph":
@@ -49,7 +49,7 @@ class PrunedGraph:
         while n_inserted < len(points):
             batch = order[n_inserted : n_inserted + min(n_inserted // 4 + 1, _POINTS_AT_ONCE)]
             graph.entries = order[: min(n_inserted, _N_ENTRIES)]
-            _, visited = graph._walk(graph._points[batch], settings.build_beam)
+            _, visited = graph._walk(points[batch], settings.build_beam)
             graph._prune(batch, visited, settings)
             graph._link_back(batch, settings)
             n_inserted += len(batch)
@@ -62,37 +62,53 @@ class PrunedGraph:
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the nearest `beam` nodes that a beam search finds, nearest first."""
         starts = range(0, len(queries), _POINTS_AT_ONCE)
-        return np.vstack([self._walk(queries[at : at + _POINTS_AT_ONCE] - self._centre, beam)[0] for at in starts])
+        return np.vstack([self._walk(queries[at : at + _POINTS_AT_ONCE], beam)[0] for at in starts])
 
     def _walk(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's nearest open node until its beam has none. Gives the beams and the expanded nodes."""
-        # The last column stands for `NO_NODE`.
+        """Expand each query's nearest open node until its beam has none. Gives the beams and the expanded nodes.
+
+        A place in a beam is one integer, so that a plain sort orders it: the leading bits of the squared distance,
+        then the node counted from 1, then a bit that is set while the node is open.
+        """
+        tag_mask = (2 << len(self._points).bit_length()) - 1
+
+        def nodes_of(places: np.ndarray) -> np.ndarray:
+            return ((places & tag_mask) >> 1) - 1
+
+        # The first column stands for `NO_NODE`.
         seen = np.zeros((len(queries), len(self._points) + 1), bool)
-        seen[:, NO_NODE] = True
-        expanded = seen.copy()
-        nodes, distances = np.full((len(queries), beam), NO_NODE), np.full((len(queries), beam), np.inf)
+        seen[:, 0] = True
+        beams = np.full((len(queries), beam), _EMPTY_PLACE)
         active, offered, path = np.arange(len(queries)), np.tile(self.entries, (len(queries), 1)), []
         while len(active):
-            is_new = ~seen[active[:, None], offered]
-            seen[active[:, None], offered] = True
-            rows, new = np.nonzero(is_new)[0], offered[is_new]
-            scores = np.full(offered.shape, np.inf)
-            products = np.einsum("nd,nd->n", self._points.take(new, axis=0), queries.take(active[rows], axis=0))
-            scores[is_new] = self._norms[new] - 2 * products
-            scores = np.hstack([distances[active], scores])
-            best = np.argsort(scores, axis=1)[:, :beam]
-            distances[active] = np.take_along_axis(scores, best, axis=1)
-            nodes[active] = np.take_along_axis(np.hstack([nodes[active], np.where(is_new, offered, NO_NODE)]), best, 1)
-
-            is_open = ~expanded[active[:, None], nodes[active]]
-            going_on = is_open.any(axis=1)
-            active = active[going_on]
-            current = nodes[active, is_open[going_on].argmax(axis=1)]
-            expanded[active, current] = True
+            cells = offered + (active * seen.shape[1] + 1)[:, None]
+            fresh = np.flatnonzero(~seen.take(cells))
+            seen.put(cells.take(fresh), True)
+            new = offered.take(fresh)
+            distances = self._squared_distances(new, queries, active.take(fresh // offered.shape[1]))
+            arrivals = np.full(offered.shape, _EMPTY_PLACE)
+            arrivals.put(fresh, distances.view(np.int64) & ~tag_mask | (new + 1) << 1 | _OPEN)
+            places = np.sort(np.hstack([beams[active], arrivals]))[:, :beam]
+            beams[active] = places
+
+            first_open = (places & _OPEN).argmax(axis=1)
+            going_on = np.flatnonzero(beams[active, first_open] & _OPEN)
+            active, first_open = active[going_on], first_open[going_on]
+            beams[active, first_open] ^= _OPEN
             path.append(np.full(len(queries), NO_NODE))
-            path[-1][active] = current
+            path[-1][active] = current = nodes_of(beams[active, first_open])
             offered = self.edges[current]
-        return nodes, np.column_stack(path)
+        return nodes_of(beams), np.column_stack(path)
+
+    def _squared_distances(self, nodes: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """From each node to the query in its row."""
+        distances = np.empty(len(nodes))
+        for start in range(0, len(nodes), _PAIRS_AT_ONCE):
+            pairs = slice(start, start + _PAIRS_AT_ONCE)
+            gaps = self._points.take(nodes[pairs], axis=0)
+            gaps -= queries.take(rows[pairs], axis=0)
+            distances[pairs] = np.vecdot(gaps, gaps)
+        return distances
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> None:
         """Set each node's edges to a diverse choice among its row of distinct candidates."""
@@ -105,10 +121,9 @@ class PrunedGraph:
 
         The strict rule goes first, so that a crowd of close points cannot take the places of the long edges.
         """
-        places, norms, rows = self._points[candidates], self._norms[candidates], np.arange(len(nodes))
-        products = places @ places.transpose(0, 2, 1)
-        own = norms + self._norms[nodes, None] - 2 * np.einsum("ncd,nd->nc", places, self._points[nodes])
-        own[candidates == NO_NODE] = np.inf
+        products, rows = self._gap_products(nodes, candidates), np.arange(len(nodes))
+        norms = products.diagonal(axis1=1, axis2=2).copy()
+        own = np.where(candidates == NO_NODE, np.inf, norms)
         to_chosen = np.full(own.shape, np.inf)
         edges, n_edges = np.full((len(nodes), self.edges.shape[1]), NO_NODE), np.zeros(len(nodes), int)
         for relaxation in (1, settings.alpha**2):
@@ -126,6 +141,17 @@ class PrunedGraph:
                 to_chosen[taking] = np.minimum(to_chosen[taking], to_taken)
         return edges
 
+    def _gap_products(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Per node, the dot products among the vectors from it to its candidates; precise however far out it lies."""
+        products = np.empty((*candidates.shape, candidates.shape[1]))
+        step = _PAIRS_AT_ONCE // candidates.shape[1] + 1
+        for start in range(0, len(nodes), step):
+            rows = slice(start, start + step)
+            gaps = self._points.take(candidates[rows], axis=0)
+            gaps -= self._points[nodes[rows], None]
+            np.matmul(gaps, gaps.mT.copy(), out=products[rows])
+        return products
+
     def _link_back(self, nodes: np.ndarray, settings: GraphSettings) -> None:
         """Add the reverse of each edge of new nodes; a target that runs out of room is pruned."""
         rows, places = np.nonzero(self.edges[nodes] != NO_NODE)

@@ -56,6 +56,14 @@ def test_pruning_drops_what_a_nearer_neighbour_leads_to():
         assert graph.edges[0].tolist() == expected
 
 
+def test_near_copies_far_from_the_rest_are_told_apart():
+    random = np.random.default_rng(0)
+    points = np.vstack([random.normal(size=(700, 8)), 1e6 + random.normal(size=(300, 8)) / 1e4])
+    queries = points[700::10]
+    nearest = np.argsort(np.linalg.norm(points - queries[:, None], axis=2))[:, :10]
+    assert np.array_equal(PrunedGraph.build(points, GraphSettings()).search(queries, 48)[:, :10], nearest)
+
+
 def test_ties_repeats_and_unusable_vectors(table):
     rows = [(1, [1, 0]), (1, [1, 0]), (9, [1, 1]), (4, [1, -1]), (7, [1, 0]), (20, [1, 0, 0]), (None, [1, 0])]
     rows += list(enumerate([None, [], [0, 0], [1, None], [1, NAN], [1, -INF]], start=30))
