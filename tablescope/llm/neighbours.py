@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance, from one pruned graph per shard.
 
 Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. Blocks of queries visit
-every shard, and the few nearest from each are merged.
+every shard, and the few nearest from each are merged. Each build and each visit has a task of its own.
 """
 
 import math
@@ -71,7 +71,7 @@ class GraphIndex:
 
         schema = f"""shard int, size int, vector {rows.schema["vector"].dataType.simpleString()}, node int,
             ids array<bigint>, edges array<int>, is_entry boolean"""
-        shards = rows.withColumn("shard", _dealt(n_shards)).repartition(n_shards, "shard", "size")
+        shards = rows.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
         return cls(materialize(shards.groupBy("shard", "size").applyInArrow(build_shard, schema), "index"), n_shards)
 
     def search(
@@ -132,8 +132,9 @@ class GraphIndex:
         n_blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
         nodes = self.nodes.withColumn("block", _each_of(n_blocks))
         blocks = queries.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(self.n_shards))
-        keys = ("shard", "size", "block")
-        nodes, blocks = (side.repartition(self.n_shards * n_blocks, *keys).groupBy(*keys) for side in (nodes, blocks))
+        sides = (side.withColumn("visit", F.col("shard") * n_blocks + F.col("block")) for side in (nodes, blocks))
+        n_visits = self.n_shards * n_blocks
+        nodes, blocks = (side.repartitionById(n_visits, "visit").groupBy("visit", "size") for side in sides)
         found = nodes.cogroup(blocks).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
         nearest = head_per_group(found, k, "query_id", ["score", "vec_id"], "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
