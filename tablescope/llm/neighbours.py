@@ -106,8 +106,7 @@ class GraphIndex:
         """The share of the queries' true `k` nearest, by brute force in blocks, that `search` finds."""
 
         def by_brute_force(_: pa.Table, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-            norms = np.einsum("nd,nd->n", points, points)
-            return lambda asked: np.argsort(norms - 2 * asked @ points.T, axis=1)[:, : 2 * k + 1]
+            return lambda asked: np.argsort([np.linalg.norm(points - query, axis=1) for query in asked])[:, : 2 * k + 1]
 
         exact = self._nearest(_usable(queries, id_column, vector_column), k, True, by_brute_force)
         found = self.search(queries, k, beam, True, id_column, vector_column).withColumn("hit", F.lit(1))

@@ -56,12 +56,13 @@ def test_pruning_drops_what_a_nearer_neighbour_leads_to():
         assert graph.edges[0].tolist() == expected
 
 
-def test_near_copies_far_from_the_rest_are_told_apart():
+def test_near_copies_far_from_the_rest_are_told_apart(table):
     random = np.random.default_rng(0)
     points = np.vstack([random.normal(size=(700, 8)), 1e6 + random.normal(size=(300, 8)) / 1e4])
-    queries = points[700::10]
-    nearest = np.argsort(np.linalg.norm(points - queries[:, None], axis=2))[:, :10]
-    assert np.array_equal(PrunedGraph.build(points, GraphSettings()).search(queries, 48)[:, :10], nearest)
+    vectors = table("vec_id bigint, embedding array<double>", list(enumerate(points.tolist())))
+    index, queries = GraphIndex.build(vectors, min_shards=1), vectors.where("vec_id >= 700 AND vec_id % 10 = 0")
+    assert recall_of(index.search(queries, beam=48), np.arange(1000), points) == 1
+    assert index.recall(queries, beam=48) == 1
 
 
 def test_ties_repeats_and_unusable_vectors(table):
