@@ -1,40 +1,43 @@
 """Reading web archives (WARC, ISO 28500): files into records, and records into columns."""
 
-import gzip
 import io
 import re
 from collections.abc import Iterator
-from itertools import batched
+from itertools import groupby, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, evaluated_once, require_columns
+from tablescope.runtime.session import session_settings
+from tablescope.runtime.storage import materialize
 
 _BLANK_LINE = "\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
-_RECORDS_PER_BATCH = 256
+# The middle of a blank line. Every record holds one, so no piece between two of them is longer than a record.
+_PIECE_END = "\n\r"
+_BATCH_BYTES = 1 << 22
+# A split could start inside a payload that looks like records, so each file is one split.
+_WHOLE_FILES = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
+}
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` and the bytes of each `record` in plain or gzipped archives. A damaged archive fails the read.
+    """The `file` and the bytes of each `record` in plain or `.gz` archives. A damaged archive fails the read.
 
-    Archives cannot be split, so each is read by one task; crawls are written as many files of about a gigabyte.
+    Each archive streams through one task, which holds a few megabytes or one record at a time, however large the file
+    is. The records are stored as a table, so later steps split them freely and decompress nothing twice.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                opened = gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-                for records in batched(_records(opened, name), _RECORDS_PER_BATCH):
-                    yield pa.record_batch({"file": [name] * len(records), "record": pa.array(records, pa.binary())})
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    with session_settings(spark, _WHOLE_FILES):
+        pieces = spark.read.text(path, lineSep=_PIECE_END)
+        pieces = pieces.selectExpr("_metadata.file_path AS file", "CAST(value AS binary) AS piece")
+        return materialize(pieces.mapInArrow(_split_archives, "file string, record binary"), "records")
 
 
 def parse_records(records: DataFrame, record_column: str = "record") -> DataFrame:
@@ -87,6 +90,50 @@ def _field(name: str) -> Column:
     return F.nullif(F.trim(F.regexp_extract("head", rf"\n(?i){name}:[ \t]*([^\r\n]*)", 1)), F.lit(""))
 
 
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from its consecutive stretches."""
+
+    def __init__(self, stretches: Iterator[bytes]):
+        self._stretches, self._current = stretches, io.BytesIO(next(stretches))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_read := self._current.readinto(buffer):
+            return n_read
+        if (stretch := next(self._stretches, None)) is not None:
+            self._current = io.BytesIO(_PIECE_END.encode() + stretch)
+        return self._current.readinto(buffer)
+
+
+def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, stretches in groupby(_stretches(batches), lambda named: named[0]):
+        stream = io.BufferedReader(_Rejoined(stretch for _, stretch in stretches))
+        for records in _in_batches(_records(stream, name)):
+            yield pa.record_batch({"file": [name] * len(records), "record": pa.array(records, pa.binary())})
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each file's share of each batch, as its name and its pieces joined again."""
+    for batch in batches:
+        for start, stop in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+            pieces = batch["piece"][start:stop].to_numpy(zero_copy_only=False)
+            yield batch["file"][start].as_py(), _PIECE_END.encode().join(pieces)
+
+
+def _in_batches(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    held, n_bytes = [], 0
+    for record in records:
+        held.append(record)
+        n_bytes += len(record)
+        if n_bytes >= _BATCH_BYTES:
+            yield held
+            held, n_bytes = [], 0
+    if held:
+        yield held
+
+
 def _records(stream: BinaryIO, name: str) -> Iterator[bytes]:
     """Records are delimited by their declared lengths, so a payload may hold anything."""
     head = b""

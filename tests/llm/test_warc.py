@@ -2,13 +2,16 @@
 
 import gzip
 import random
+import zlib
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablescope.llm.revisits import resolve_revisits
 from tablescope.llm.warc import parse_records, read_warc
+from tablescope.runtime.session import session_settings
 from tests.support import assert_rows, rows_of
 
 URL = "https://a.example/page"
@@ -47,6 +50,28 @@ def test_plain_and_gzipped_files_give_back_any_payload(spark, tmp_path):
         read_warc(spark, str(tmp_path)).count()
 
 
+@pytest.mark.parametrize("settings", [{"maxPartitionBytes": "64k"}, {"maxPartitionNum": "1"}])
+def test_archives_longer_than_a_batch_or_a_split_come_back_byte_for_byte(spark, tmp_path, settings):
+    draw = random.Random(2)
+    nested = (response("inner", 0) + b"\r\n\r\n") * 9_000
+    breaks = [bytes(draw.choices(b"\r\n\xff", k=draw.randrange(9_000))) for _ in range(150)]
+    records = [response("r", 0, payload=body) for body in (nested, *breaks, draw.randbytes(5 << 20), b"\n\r")]
+    stored = [each + b"\r\n\r\n" for each in records]
+    (tmp_path / "a.warc").write_bytes(b"".join(stored))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(gzip.compress(each, 1) for each in stored))
+    (tmp_path / "empty.warc").touch()
+    with session_settings(spark, {f"spark.sql.files.{name}": value for name, value in settings.items()}):
+        found = read_warc(spark, str(tmp_path)).select(F.substring_index("file", "/", -1), F.crc32("record"))
+    assert_rows(found, [(name, zlib.crc32(each)) for name in ("a.warc", "b.warc.gz") for each in records])
+
+
+def test_a_cut_off_gzip_file_fails_the_read(spark, tmp_path):
+    members = [gzip.compress(response(f"r{second}", second) + b"\r\n\r\n") for second in range(2)]
+    (tmp_path / "a.warc.gz").write_bytes(members[0] + members[1][:12])
+    with pytest.raises(Py4JJavaError, match="Unexpected end"):
+        read_warc(spark, str(tmp_path))
+
+
 def test_originals_and_validators(resolve):
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified\r\n"
     rows = [
