@@ -4,7 +4,8 @@ A change writes a new folder and then publishes one small file that lists the fo
 last step leaves the earlier table as it was. Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(columns(keys)).agg(*others).select(columns(rows.columns))
 
 
-class KeyedTable:
-    """A row replaces a stored one only if its `version` is higher, so merges may be repeated and reordered freely.
+class FoldedTable:
+    """A table whose batches are brought to one row per key by `combine`, which must also accept its own results.
 
-    A merge stores only its own rows, and reading takes each key's newest. Once a few folders of similar size have
-    piled up they are folded into one, so a row is rewritten only a logarithmic number of times. Files are sorted by
-    `layout`, by default the keys, so that a filtered read skips most of them.
+    A merge stores only its own rows, and reading combines them with the others. Once a few folders of similar size
+    have piled up they are folded into one, so a row is rewritten only a logarithmic number of times. Files are sorted
+    by `layout`, so that a filtered read skips most of them.
 
     A folded folder stays until the next fold, for readers that are still at work. It is then removed if this object
     wrote it; the few that an earlier run leaves behind are never touched.
@@ -39,22 +40,25 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        keys: Sequence[str],
-        version: str,
-        layout: Sequence[ColumnOrName] = (),
+        layout: Sequence[ColumnOrName],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._spark, self._schema, self._keys, self._version = spark, schema, keys, version
-        self._layout = columns(layout or keys)
+        self._spark, self._schema, self._layout, self._combine = spark, schema, columns(layout), combine
         self._versions, self._data = Versions(spark, f"{folder}/versions"), OwnFolders(spark, f"{folder}/data")
         self._superseded: list[str] = []
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as of its last finished merge, or the part of it whose keys meet a condition."""
         stored = self._scan(list(self._versions.current() or {}))
-        return newest_per_key(stored if where is None else stored.where(where), self._keys, self._version)
+        return self._combine(stored if where is None else stored.where(where))
+
+    def merge_once(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a stream's batch unless it is a replay. Every batch must come here, and nothing else be merged."""
+        if batch_id >= self._versions.count():
+            self.merge(changes)
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert rows with new keys and replace those of a lower version."""
+        """Add rows, to be combined with the stored ones of their keys."""
         sizes = (self._versions.current() or {}) | self._write(changes)
         recent = []
         for name in reversed(sizes):
@@ -72,8 +76,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Store rows in a new folder, and give its name and size."""
         name = self._data.new_name()
-        newest = newest_per_key(rows, self._keys, self._version)
-        newest.sortWithinPartitions(self._layout).write.parquet(self._data.path(name))
+        self._combine(rows).sortWithinPartitions(self._layout).write.parquet(self._data.path(name))
         return {name: estimated_bytes(self._scan([name]))}
 
     def _scan(self, names: list[str]) -> DataFrame:
@@ -82,6 +85,21 @@ class KeyedTable:
         return self._spark.read.schema(self._schema).parquet(*map(self._data.path, names))
 
 
+class KeyedTable(FoldedTable):
+    """A row replaces a stored one only if its `version` is higher, so merges may be repeated and reordered freely."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        version: str,
+        layout: Sequence[ColumnOrName] = (),
+    ):
+        super().__init__(spark, folder, schema, layout or keys, partial(newest_per_key, keys=keys, version=version))
+
+
 class UpdatedTable:
     """A `KeyedTable` fed by a stream, in which a later batch's row replaces an earlier one's."""
 

@@ -17,7 +17,7 @@ class Versions:
 
     def current(self) -> dict | None:
         """The newest document, or None if none has been published."""
-        newest = self._newest()
+        newest = self.count()
         return json.loads(read_text(self._spark, self._path(newest))) if newest else None
 
     def require(self) -> dict:
@@ -29,9 +29,10 @@ class Versions:
 
     def publish(self, document: dict) -> None:
         """Put a new document in force."""
-        write_text(self._spark, self._path(self._newest() + 1), json.dumps(document))
+        write_text(self._spark, self._path(self.count() + 1), json.dumps(document))
 
-    def _newest(self) -> int:
+    def count(self) -> int:
+        """How many documents have been published."""
         while exists(self._spark, self._path(self._number + 1)):
             self._number += 1
         return self._number

@@ -4,39 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.operators.orders import spending_per_user, validate_orders
-from tablescope.sources.keyed_tables import UpdatedTable
+from tablescope.operators.orders import validate_orders
+from tablescope.runtime.session import run_together
+from tablescope.sources.keyed_tables import FoldedTable
 from tablescope.sources.tables import SCHEMAS
 from tablescope.streaming.feeds import Feed
 
-USER_SCHEMA = "user_id bigint, num_orders bigint, total_spent double, average_order double, last_order_at timestamp_ntz"
+TOTALS_SCHEMA = "user_id bigint, num_orders bigint, total_spent double, last_order_at timestamp_ntz"
 QUARANTINE_SCHEMA = f"{SCHEMAS['order_feed']}, error string"
 
 
 class OrderMetricsStream:
-    """Validates orders as they arrive. Each message counts once, however late it is redelivered."""
+    """Validates orders as they arrive. Each message counts once, however late it is redelivered.
+
+    The stream's only state is the ids that it has seen. Each batch adds its own totals to the stored ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._users = UpdatedTable(spark, f"{folder}/users", USER_SCHEMA, ["user_id"])
+        self._totals = FoldedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["user_id"], _add_up)
+        self._quarantine = FoldedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["message_id"])
 
     def start(self, feed: Feed) -> list[StreamingQuery]:
-        """Start one query for the valid orders and one for the rejected messages."""
-        orders = validate_orders(feed.read(self._spark, SCHEMAS["order_feed"]))
-        valid = orders.where(F.col("error").isNull()).select("message_id", "sent_at", "user_id", "total", "error")
-        users = spending_per_user(valid.dropDuplicates(["message_id"]), F.max("sent_at").alias("last_order_at"))
-        rejected = orders.where(F.col("error").isNotNull()).select("message_id", "sent_at", "payload", "error")
-        to_users = users.writeStream.outputMode("update").foreachBatch(self._users.update)
-        to_quarantine = rejected.dropDuplicates(["message_id"]).writeStream.option("path", f"{self._folder}/quarantine")
-        return [
-            feed.start(self._spark, to_users, f"{self._folder}/progress/users"),
-            feed.start(self._spark, to_quarantine.format("parquet"), f"{self._folder}/progress/quarantine"),
-        ]
+        """Start the one query, which reads and parses each message once."""
+        messages = feed.read(self._spark, SCHEMAS["order_feed"])
+        orders = validate_orders(messages).selectExpr(
+            "message_id", "sent_at", "if(error IS NULL, NULL, payload) AS payload", "error", "user_id", "total"
+        )
+        writer = orders.dropDuplicates(["message_id"]).writeStream.foreachBatch(self._store)
+        return [feed.start(self._spark, writer, f"{self._folder}/progress/orders")]
 
     def users(self) -> DataFrame:
         """The stored figures of every user with a valid order."""
-        return self._users.read()
+        average = "total_spent / num_orders AS average_order"
+        return self._totals.read().selectExpr("user_id", "num_orders", "total_spent", average, "last_order_at")
 
     def quarantine(self) -> DataFrame:
         """The rejected messages with their reason."""
-        return self._spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self._folder}/quarantine")
+        return self._quarantine.read()
+
+    def _store(self, orders: DataFrame, batch_id: int) -> None:
+        valid = orders.where("error IS NULL").selectExpr(
+            "user_id", "1L AS num_orders", "total AS total_spent", "sent_at AS last_order_at"
+        )
+        rejected = orders.where("error IS NOT NULL").drop("user_id", "total")
+        orders.persist()
+        try:
+            # Spark remembers a batch's ids only once it is computed in full, even if both tables hold it already.
+            orders.write.format("noop").mode("append").save()
+            run_together(
+                self._spark,
+                lambda: self._totals.merge_once(valid, batch_id),
+                lambda: self._quarantine.merge_once(rejected, batch_id),
+            )
+        finally:
+            orders.unpersist()
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("num_orders", "total_spent"))
+    return totals.groupBy("user_id").agg(*sums, F.max("last_order_at").alias("last_order_at"))

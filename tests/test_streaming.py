@@ -4,7 +4,10 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tablescope.sources.keyed_tables import FoldedTable
 from tablescope.sources.tables import SCHEMAS
 from tablescope.streaming.closes import DrawdownStream
 from tablescope.streaming.feeds import Feed, await_all
@@ -24,8 +27,8 @@ def deliver(spark, table, tmp_path):
         table(SCHEMAS[name], rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
         # Without its commit record, the last batch looks as if the job had stopped just after storing it.
         for commits in tmp_path.glob("job/progress/**/commits"):
-            last = max((path.name for path in commits.iterdir() if path.name.isdigit()), key=int)
-            for record in [commits / last, *commits.glob(f".{last}.crc")]:
+            last = max((path.name for path in commits.iterdir() if path.name.isdigit()), key=int, default="0")
+            for record in [*commits.glob(last), *commits.glob(f".{last}.crc")]:
                 record.unlink()
         stream = stream_type(spark, f"{tmp_path}/job")
         await_all(stream.start(Feed(f"{tmp_path}/feed", state_partitions=2), *arguments))
@@ -35,10 +38,11 @@ def deliver(spark, table, tmp_path):
     return run
 
 
-def test_a_redelivered_order_counts_once_however_late(deliver):
-    def order(price: float) -> str:
-        return json.dumps({"user_id": 7, "items": [{"price": price}]})
+def order(price: float) -> str:
+    return json.dumps({"user_id": 7, "items": [{"price": price}]})
+
 
+def test_a_redelivered_order_counts_once_however_late(deliver):
     first = [(1, LATE, order(10)), (2, LATE, "not json")]
     assert_rows(deliver(OrderMetricsStream, "order_feed", first).users(), [(7, 1, 10.0, 10.0, LATE)])
     stream = deliver(OrderMetricsStream, "order_feed", [*first, (3, EARLY, order(20)), (4, EARLY, order(0))])
@@ -47,6 +51,33 @@ def test_a_redelivered_order_counts_once_however_late(deliver):
     assert_rows(stream.quarantine().select("message_id", "error"), reasons)
 
 
+@pytest.mark.parametrize("lost_column", ["error", "total_spent"])
+def test_a_stop_between_the_two_order_tables_loses_and_doubles_nothing(deliver, monkeypatch, lost_column):
+    messages, merge = [(1, LATE, order(10)), (2, LATE, "not json")], FoldedTable.merge
+
+    def failing(stored, changes):
+        if lost_column in changes.columns:
+            raise OSError("Storage is down")
+        merge(stored, changes)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Storage is down"):
+        patched.setattr(FoldedTable, "merge", failing)
+        deliver(OrderMetricsStream, "order_feed", messages)
+    stream = deliver(OrderMetricsStream, "order_feed", [*messages, (3, EARLY, order(20))])
+    assert_rows(stream.users(), [(7, 2, 30.0, 15.0, LATE)])
+    assert_rows(stream.quarantine(), [(2, LATE, "not json", "Malformed payload")])
+
+
+def test_totals_survive_folds_and_replays(spark, table, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = FoldedTable(spark, str(tmp_path), "key int, n bigint", ["key"], add_up)
+    for batch_id in (0, 0, 1, 2, 3, 4, 4, 5):
+        totals.merge_once(table("key int, n bigint", [(batch_id % 2, 1), (9, batch_id)]), batch_id)
+    assert_rows(totals.read(), [(0, 3), (1, 3), (9, 15)])
+
+
 def test_a_restarted_stream_keeps_its_first_model(deliver):
     fond = WordModel([1] * 5, {"lamp": [0, 0, 0, 0, 9], "other": [9, 9, 9, 9, 0]})
     harsh = WordModel([9, 0, 0, 0, 0], {})
