@@ -11,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from tablescope.llm.rank_merges import rank_encoding
 from tablescope.llm.texts import offsets_of, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -24,6 +26,8 @@ _WORD_OPENERS = b" \n"
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PUNCTUATION = b".,;:!?"
+# UTF-8 bytes below this spell Latin, Greek and Cyrillic, which libraries of any recent Unicode version split alike.
+_FIRST_UNSETTLED_BYTE = 0xD4
 
 
 def _once_per_worker(method: Callable) -> property:
@@ -80,6 +84,18 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @_once_per_worker
+    def _by_ranks(self) -> Encoding | None:
+        if self._word_starts is None:
+            return None
+        return rank_encoding(self._tokenizer, json.loads(self._shared.value["definition"])["model"])
+
+    @_once_per_worker
+    def _ordinary_bytes(self) -> bytes:
+        """A text of only these bytes holds no added token, and may be encoded by ranks."""
+        added = {token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        return bytes(value for value in range(_FIRST_UNSETTLED_BYTE) if value not in added)
+
     @_once_per_worker
     def _word_starts(self) -> bytes | None:
         """The bytes that surely start a word after a space, or None if texts may not be cut into words."""
@@ -121,22 +137,29 @@ class Encoder:
         return used["ids"].take(np.argsort(np.concatenate([old, new])))
 
     def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
-        """Words that start at a sure boundary are strung together, to save calls, and parted again by their bytes."""
+        """Words that start at a sure boundary are strung together, to save calls, and parted again by their bytes.
+
+        Ordinary words are strung apart from the others, so that one odd word does not slow a whole string.
+        """
         data, offsets = utf8_bytes(words)
         can_string = np.zeros(len(words), bool)
+        is_ordinary = np.diff(offsets_of(~_is_in(data, self._ordinary_bytes))[offsets]) == 0
         if self._word_starts is not None:
             first, second = (data.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
             can_string = (np.diff(offsets) > 1) & _is_in(first, _WORD_OPENERS) & _is_in(second, self._word_starts)
-        alone = [self._ids_of(word) for word in words.filter(~can_string).to_pylist()]
+        order, n_alone = np.lexsort([is_ordinary, can_string]), np.count_nonzero(~can_string)
+        alone = [self._ids_of(word) for word in words.take(order[:n_alone]).to_pylist()]
 
-        data, offsets = utf8_bytes(words.filter(can_string))
+        data, offsets = utf8_bytes(words.take(order[n_alone:]))
         strings = np.split(data, offsets[:-1:_WORDS_PER_CALL])
         strung = np.concatenate([self._ids_of(part.tobytes()) for part in strings])
         edges = offsets_of(self._token_bytes[strung]).searchsorted(offsets)
         both = pa.concat_arrays([_lists(alone, offsets_of(list(map(len, alone)))), _lists([strung], edges)])
-        return both.take(np.argsort(np.argsort(can_string, stable=True)))
+        return both.take(np.argsort(order))
 
     def _ids_of(self, text: bytes) -> np.ndarray:
+        if self._by_ranks and not text.translate(None, self._ordinary_bytes):
+            return self._by_ranks.encode_to_numpy(text.decode(), disallowed_special=())
         return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
 
