@@ -26,6 +26,8 @@ _ID_BYTES = 4
 # Each run of the stream is solved alone and pads its last sequence, so runs are long enough for that not to matter.
 _RUN_BYTES_PER_TOKEN_OF_CAPACITY = 2048
 _MAX_RUN_BYTES = 1 << 25
+# Once every core has a block, blocks grow to this many runs, so that starting a task is a small part of its work.
+_RUNS_PER_BLOCK = 6
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def pack_documents(
     texts = docs.select(column(id_column).cast("bigint").alias("doc_id"), column(text_column).alias("text"))
     run_bytes = min(rules.capacity * _RUN_BYTES_PER_TOKEN_OF_CAPACITY, _MAX_RUN_BYTES)
     n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_blocks = min(math.ceil((n_bytes or 1) / run_bytes), block_count(texts))
+    n_runs, n_cores = math.ceil((n_bytes or 1) / run_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = min(n_runs, max(n_runs // _RUNS_PER_BLOCK, n_cores), block_count(texts))
     encoder = Encoder(docs.sparkSession, tokenizer_path)
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
