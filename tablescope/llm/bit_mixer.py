@@ -4,7 +4,7 @@ All log odds are those of the bit that really follows. Mixing and refining treat
 probabilities of a bit and of its opposite always add up to 1.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ _MAP_STEPS, _MAP_REACH = 16, 16
 _MAP_LOGITS = np.arange(-_MAP_STEPS * _MAP_REACH, _MAP_STEPS * _MAP_REACH + 1) / _MAP_STEPS
 _MAP_PRIOR_COUNT = 200
 _ROWS_AT_ONCE = 32
-_WARM_UP_ROWS, _WARM_UP_STEPS, _WARM_UP_RATE = 8, 600, 0.1
+_RUN_IN_ROWS, _RUN_IN_STEPS, _WARM_UP_RATE = 8, 300, 0.1
 
 
 @dataclass(frozen=True)
@@ -28,22 +28,13 @@ class Mixer:
     costs: np.ndarray
 
     @classmethod
-    def warmed_up(cls, rows: Rows, predict: Predict, n_predictors: int) -> "Mixer":
-        """Learn online from text that the predictors have not counted; without any, all weigh the same.
+    def of(cls, sums: np.ndarray, n_predictors: int) -> "Mixer":
+        """The mixer for the total of any number of `warm_up_sums`; without any text, all predictors weigh the same.
 
         The map counts how often each mixed prediction came true, and moves its probability towards that share.
         """
-        weights = np.full((n_predictors, 1, N_GATES, 8), 1 / n_predictors, np.float32)
-        squares, hits = np.ones_like(weights), np.zeros(len(_MAP_LOGITS))
-        n_steps = min(_WARM_UP_STEPS, len(rows))
-        for step, chosen in enumerate(np.random.default_rng(0).integers(len(rows) or 1, size=(n_steps, _WARM_UP_ROWS))):
-            part = rows[chosen]
-            logits, gradients = _mix(predict(part), weights.repeat(_WARM_UP_ROWS, axis=1), part.gate)
-            gradient = gradients.sum(axis=1, keepdims=True)
-            squares += gradient**2
-            weights += _WARM_UP_RATE * gradient / np.sqrt(squares)
-            if 2 * step >= n_steps:
-                hits += np.bincount(_map_places(logits[part.filled.ravel()]).ravel(), minlength=len(hits))
+        hits, moves = np.split(sums, [len(_MAP_LOGITS)])
+        weights = (1 / n_predictors + moves / max(hits.sum(), 1)).astype(np.float32).reshape(-1, 1, N_GATES, 8)
         prior = _MAP_PRIOR_COUNT / (1 + np.exp(-_MAP_LOGITS))
         return cls(weights, -np.log2((hits + prior) / (hits + hits[::-1] + _MAP_PRIOR_COUNT)))
 
@@ -69,6 +60,35 @@ class Mixer:
         return bits
 
 
+def warm_up_sums(slices: Iterable[tuple[Rows, Predict]], n_predictors: int) -> np.ndarray:
+    """Learn online from every row, by predictors that have not counted it.
+
+    The sums are the map's hits, followed by how far each weight has moved, added up over all bits. A run-in on rows of
+    the first slice comes before, so that neither reflects untrained weights.
+    """
+    weights = np.full((n_predictors, 1, N_GATES, 8), 1 / n_predictors, np.float32)
+    squares, moves, hits = np.ones_like(weights), np.zeros(weights.shape), np.zeros(len(_MAP_LOGITS))
+    draw = np.random.default_rng(0)
+
+    def learn(part: Rows, predict: Predict) -> np.ndarray:
+        logits, gradients = _mix(predict(part), weights.repeat(len(part), axis=1), part.gate)
+        gradient = gradients.sum(axis=1, keepdims=True)
+        squares[:] += gradient**2
+        weights[:] += _WARM_UP_RATE * gradient / np.sqrt(squares)
+        return logits
+
+    for number, (rows, predict) in enumerate(slices):
+        if number == 0:
+            for chosen in draw.integers(len(rows), size=(min(_RUN_IN_STEPS, len(rows)), _RUN_IN_ROWS)):
+                learn(rows[chosen], predict)
+        for chosen in np.split(draw.permutation(len(rows)), range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
+            part = rows[chosen]
+            logits = learn(part, predict).compress(part.filled.ravel(), axis=0)
+            hits += np.bincount(_map_places(logits).ravel(), minlength=len(hits))
+            moves += (weights - 1 / n_predictors) * logits.size
+    return np.concatenate([hits, moves.ravel()])
+
+
 def _mix(inputs: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mixed log odds of each bit, and per row the direction in which its weights would have done better."""
     n_predictors, n_rows = weights.shape[:2]

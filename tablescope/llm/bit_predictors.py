@@ -1,29 +1,31 @@
 """Hashed-context predictors of the bits of a text.
 
-Each context hashes to a bucket that counts the 16 values of the next half byte. The bucket then says, for each of the
-four bits of a value, how strongly it expects that bit given those before it. One lookup thus serves four bits.
+A context and the byte after it make a 64-bit key: 55 bits that hash the context, one for the fold of the text, and the
+byte. The counts of a context's keys say, for each bit of a byte, how strongly to expect it given those before it. One
+lookup thus serves eight bits.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from tablescope.llm.texts import eight_bytes_at, places_in_runs, scrambled, utf8_bytes
+from tablescope.llm.texts import eight_bytes_at, offsets_of, places_in_runs, scrambled, utf8_bytes
 
 ROW_BYTES = 256
 N_GATES = 8
+FOLD_BIT = 1 << 8
 
 _HISTORY = 8
 _SPACE, _END = 32, 10
 # Lower-cases A-Z and turns all ASCII white space into spaces.
 _FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     ")), np.uint8)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# A random number for each byte at each of 32 places in a word; their sum hashes the word so far.
-_LETTER_HASHES = scrambled(np.arange(1, 32 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+# A random number for each byte at each of the first 32 places in a word; their sum hashes the word so far.
+_LETTER_HASHES = scrambled(np.arange(1, 32 * 256 + 1, dtype=np.uint64))
 _PRIOR_COUNT = 0.05
 _LOGIT_STEPS = 12
-_BUCKETS_AT_ONCE = 1 << 14
 _ROWS_AT_ONCE = 128
 
 
@@ -56,7 +58,9 @@ class Rows:
         word_starts = word_ends - word_lengths + 1
         depth = np.arange(len(data), dtype=np.int32) - np.repeat(word_starts, word_lengths)
         letters = _LETTER_HASHES.take((depth & 31) << 8 | data)
-        before = np.cumsum(letters, dtype=np.uint32) - letters
+        deep = np.flatnonzero(depth > 31)
+        letters[deep] = scrambled(letters[deep] + depth[deep].astype(np.uint64))
+        before = np.cumsum(letters) - letters
 
         text, place = places_in_runs(-(-lengths // ROW_BYTES))
         filled = np.arange(ROW_BYTES) < (lengths[text] - place * ROW_BYTES)[:, None]
@@ -74,66 +78,102 @@ class Rows:
 
 
 @dataclass(frozen=True)
-class Contexts:
-    """One predictor for the last `n` bytes for each `n` of `orders`, and one for the word so far.
+class Evidence:
+    """The packed log `odds` of sorted `keys`. `starts` indexes their leading bits, and `rest` holds further keys."""
 
-    Each has two tables of `2 ** table_bits` buckets, for the first and the second half of a byte.
-    """
+    keys: np.ndarray
+    odds: np.ndarray
+    starts: np.ndarray
+    rest: "Evidence | None" = None
+
+    @classmethod
+    def of(cls, keys: np.ndarray, odds: np.ndarray) -> "Evidence":
+        """Index distinct keys. The largest possible key is put after them, so that every search ends."""
+        order, n_bits = np.argsort(keys, stable=True), max(len(keys).bit_length(), 1)
+        keys = np.append(keys[order], ~np.uint64(0))
+        sizes = np.bincount((keys >> 64 - n_bits).view(np.int64)).astype(np.int32)
+        return cls(keys, np.append(odds[order], 0), np.cumsum(sizes, dtype=np.int32) - sizes)
+
+    def backed_by(self, rest: "Evidence") -> "Evidence":
+        """The same evidence, with `rest` for the keys that it lacks."""
+        return replace(self, rest=rest)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key is or would be, and the numbers of those that are missing."""
+        places = self.starts.take((keys >> 65 - len(self.starts).bit_length()).view(np.int64)).astype(np.intp)
+        behind = unsure = np.flatnonzero(self.keys.take(places) != keys)
+        while len(behind := behind.compress(self.keys.take(places.take(behind)) < keys.take(behind))):
+            places[behind] += 1
+        return places, unsure.compress(self.keys.take(places.take(unsure)) != keys.take(unsure))
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The odds of each key; 0 for an unknown one."""
+        places, missing = self.find(keys)
+        odds = self.odds.take(places)
+        odds[missing] = self.rest.take(keys[missing]) if self.rest else 0
+        return odds
+
+
+@dataclass(frozen=True)
+class Contexts:
+    """One predictor for the last `n` bytes for each `n` of `orders`, and one for the word so far."""
 
     orders: tuple[int, ...] = (3, 6)
-    table_bits: int = 17
 
     def __post_init__(self):
-        if not all(1 <= order <= _HISTORY for order in self.orders) or not 4 <= self.table_bits <= 22:
-            raise ValueError(f"Orders are from 1 to {_HISTORY}, and tables have from 4 to 22 bits")
+        if not all(1 <= order <= _HISTORY for order in self.orders):
+            raise ValueError(f"Orders are from 1 to {_HISTORY}")
 
     @property
-    def shape(self) -> tuple[int, int, int]:
-        """Predictors, halves of a byte, and slots. A second half lies up to 15 buckets after its context's own."""
-        return len(self.orders) + 1, 2, ((1 << self.table_bits) + 16) * 16
-
-    def slots(self, rows: Rows) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per predictor, where the two halves of each byte of the rows are counted."""
-        values, recent = rows.data[:, _HISTORY:], eight_bytes_at(rows.data)[:, :ROW_BYTES].copy()
-        keys = [*(recent >> 8 * (_HISTORY - order) for order in self.orders), rows.word.astype(np.uint64)]
-        whole = values.astype(np.int64)
-        first_half = whole >> 4
-        buckets = ((key * _MULTIPLIER >> 64 - self.table_bits << 4).view(np.int64) for key in keys)
-        return [(bucket + first_half, bucket + whole) for bucket in buckets]
-
-    def count(self, rows: Rows, counts: np.ndarray, weights: np.ndarray) -> None:
-        """Add each byte of the rows to `counts`, which has this `shape`, with the weight of its text."""
+    def n_predictors(self) -> int:
+        """How many predictions each bit gets."""
+        return len(self.orders) + 1
+
+    def keys(self, rows: Rows, folds: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Per predictor, the key of each byte of the rows. `folds` has the fold of each text, by default 0."""
+        endings = rows.data[:, _HISTORY:].astype(np.uint64)
+        if folds is not None:
+            endings |= folds[rows.text, None].astype(np.uint64) * FOLD_BIT
+        endings, recent = endings[rows.filled], eight_bytes_at(rows.data)[:, :ROW_BYTES][rows.filled]
+        for number, order in enumerate([*self.orders, None]):
+            context = recent >> 8 * (_HISTORY - order) if order else rows.word[rows.filled]
+            if order and order > 6:
+                context = scrambled(context)
+            # The product is one-to-one on 55 bits, so contexts of up to six bytes never share a key with each other.
+            yield (context ^ np.uint64(number << 48)) * (_MULTIPLIER << 9) | endings
+
+    def keys_in_parts(self, rows: Rows, folds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All keys of the rows, a few at a time, with the number of the text that each is from."""
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             part = rows[start : start + _ROWS_AT_ONCE]
-            steps = (part.filled * weights[part.text, None]).astype(counts.dtype).ravel()
-            for tables, halves in zip(counts, self.slots(part), strict=True):
-                for table, slots in zip(tables, halves, strict=True):
-                    np.add.at(table, slots.ravel(), steps)
+            texts = np.repeat(part.text, part.filled.sum(axis=1))
+            yield from ((keys, texts) for keys in self.keys(part, folds))
 
-    def predict(self, rows: Rows, evidence: np.ndarray) -> np.ndarray:
+    def predict(self, rows: Rows, evidence: Evidence, folds: np.ndarray | None = None) -> np.ndarray:
         """The log odds that each predictor gives each bit that really follows: predictors by bytes by 8 bits."""
-        packed = np.empty((len(evidence), rows.gate.size, 2), np.uint32)
-        for predictor, halves in enumerate(self.slots(rows)):
-            for half, slots in enumerate(halves):
-                packed[predictor, :, half] = evidence[predictor, half].take(slots.ravel())
-        packed.view(np.uint64)[:, :, 0] *= rows.filled.ravel()
-        return np.multiply(packed.view(np.int8), np.float32(1 / _LOGIT_STEPS), dtype=np.float32)
-
-
-def evidence_of(counts: np.ndarray) -> np.ndarray:
-    """For each slot, the log odds of its four bits, as signed bytes in one 32-bit number."""
-    buckets = counts.reshape(-1, 16)
-    logits = np.empty((len(buckets), 16, 4), np.int8)
-    for start in range(0, len(buckets), _BUCKETS_AT_ONCE):
-        stop = start + _BUCKETS_AT_ONCE
-        nodes = np.maximum(buckets[start:stop], 0).astype(np.float32)
-        for bit in reversed(range(4)):
-            zeros, ones = nodes[:, ::2], nodes[:, 1::2]
-            odds = np.rint(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) * _LOGIT_STEPS).clip(-127, 127)
-            signed = np.stack([-odds, odds], axis=2).reshape(len(nodes), -1)
-            logits[start:stop, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
-            nodes = zeros + ones
-    return logits.view(np.uint32).reshape(counts.shape)
+        found = evidence.take(np.concatenate(list(self.keys(rows, folds)))).reshape(self.n_predictors, -1)
+        packed = np.zeros((self.n_predictors, rows.gate.size), np.int64)
+        for target, odds in zip(packed, found, strict=True):
+            target[rows.filled.ravel()] = odds
+        return np.multiply(packed[:, :, None].view(np.int8), np.float32(1 / _LOGIT_STEPS), dtype=np.float32)
+
+
+def odds_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For the sorted keys of whole contexts, the log odds of each one's eight bits, as signed bytes in one number."""
+    logits, before = np.empty((len(keys), 8), np.int8), offsets_of(counts)
+    differences, agreeing = keys[1:] ^ keys[:-1], counts
+    for bit in reversed(range(8)):
+        edges = np.concatenate([[0], np.flatnonzero(differences >= 1 << 8 - bit) + 1, [len(keys)]])
+        reached = np.repeat(np.diff(before[edges]), np.diff(edges))
+        ratios = (agreeing + _PRIOR_COUNT) / (reached - agreeing + _PRIOR_COUNT)
+        logits[:, bit] = np.rint(np.log(ratios) * _LOGIT_STEPS).clip(-127, 127)
+        agreeing = reached
+    return logits.view(np.int64).ravel()
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
 def _spread_out(values: np.ndarray, filled: np.ndarray) -> np.ndarray:

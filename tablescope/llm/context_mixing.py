@@ -1,7 +1,7 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
-Spark counts what follows every hashed context in all training texts. The tables have a fixed size, so they are
-broadcast, and each text is then coded where it lies, bit by bit, by a mixer that goes on learning from it.
+Spark counts what follows every context in all training texts, in a table that grows with them. Each text is given the
+rows that it needs and is then coded, bit by bit, by a mixer that goes on learning from it.
 """
 
 import math
@@ -16,111 +16,106 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
 from tablescope.functions.numeric import seeded_uniform
-from tablescope.llm.bit_mixer import Mixer
-from tablescope.llm.bit_predictors import Contexts, Rows, evidence_of
-from tablescope.llm.texts import by_slices, sliced_batches
+from tablescope.llm.bit_mixer import Mixer, Predict, warm_up_sums
+from tablescope.llm.bit_predictors import Contexts, Evidence, Rows
+from tablescope.llm.context_tables import MAX_BROADCAST_KEYS, ContextTable, text_bytes
+from tablescope.llm.texts import by_slices, text_slices
+from tablescope.operators.skew import lookup
 from tablescope.runtime.sizing import spread
+from tablescope.runtime.storage import materialize
 
 _SCORES = ("score", "bits_per_byte")
 _SLICE_BYTES = 1 << 20
-_SLOTS_PER_SECTION = 1 << 13
-_TASKS_PER_CORE = 3
-_MAX_TASK_COUNT = 1 << 31
 _MAX_WARM_UP_SHARE = 1 / 8
 _LONGEST_WARM_UP_TEXT = 1 << 15
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' tables, and the mixer that every text starts with."""
+    """The predictors' table, and the mixer that every text starts with."""
 
-    contexts: Contexts
-    evidence: np.ndarray
+    table: ContextTable
     mixer: Mixer
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, contexts: Contexts = Contexts(), warm_up_rows: int = 512, text_column: str = "text"
+        cls,
+        docs: DataFrame,
+        contexts: Contexts = Contexts(),
+        warm_up_rows: int = 512,
+        text_column: str = "text",
+        most_broadcast: int = MAX_BROADCAST_KEYS,
     ) -> "ContextMixingModel":
         """Count the contexts of every byte of all rows; a null text is empty, and a repeated row counts again.
 
-        Only the mixer's starting point comes from a sample, of at most `warm_up_rows` texts of up to 32 KiB. Their own
-        counts are set aside meanwhile, or it would learn to trust what it has seen before. Without rows, every bit
-        gets the probability 1/2.
+        Only the mixer's starting point comes from a sample, of at most `warm_up_rows` texts of up to 32 KiB.
+        Each half of the texts is predicted from the counts of the other half meanwhile, or the mixer would learn to
+        trust what it has seen before. Without rows, every bit gets the probability 1/2.
         """
         require_columns(docs, [text_column])
-        texts = docs.select(column(text_column).alias("text"))
-        counts = _count_contexts(spread(texts), contexts)
-        evidence = evidence_of(counts)
-
+        texts = docs.select(F.ifnull(column(text_column), F.lit("")).alias("text"))
+        texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
+        table, crossed = ContextTable.count(texts, contexts)
         share = min(warm_up_rows / max(texts.count(), 1), _MAX_WARM_UP_SHARE)
         drawn = texts.where((seeded_uniform(0, "text") < share) & (F.octet_length("text") <= _LONGEST_WARM_UP_TEXT))
-        sample = drawn.groupBy("text").count().orderBy(seeded_uniform(0, "text")).limit(warm_up_rows).toArrow()
-        rows = Rows.of(sample["text"].combine_chunks())
-        contexts.count(rows, counts, -sample["count"].to_numpy())
-        unseen = partial(contexts.predict, evidence=evidence_of(counts))
-        return cls(contexts, evidence, Mixer.warmed_up(rows, unseen, len(evidence)))
-
-    def transform(self, docs: DataFrame, learning_rate: float = 0.008, text_column: str = "text") -> DataFrame:
+        texts = drawn.distinct().orderBy(seeded_uniform(0, "text")).limit(warm_up_rows)
+        return cls(table, _learn_mixer(texts, crossed, most_broadcast))
+
+    def transform(
+        self,
+        docs: DataFrame,
+        learning_rate: float = 0.008,
+        text_column: str = "text",
+        most_broadcast: int = MAX_BROADCAST_KEYS,
+    ) -> DataFrame:
         """Add or replace `score`, the log10 probability of the whole text, and `bits_per_byte`.
 
         The text is its lower-cased words, each with one space, and an end; a null or blank one is just the end. What
-        the mixer learns from a text stays with that text, so no score depends on other rows or on their order.
+        the mixer learns from a text stays with that text, so no score depends on other rows or on their order. Up to
+        `most_broadcast` rows of the table are broadcast and all others are joined, which gives the same scores.
         """
         require_columns(docs, [text_column])
-        contexts, mixer, evidence = self.contexts, self.mixer, docs.sparkSession.sparkContext.broadcast(self.evidence)
+        contexts, mixer = self.table.contexts, self.mixer
 
-        def code(texts: pa.Array) -> pa.StructArray:
-            rows, predict = Rows.of(texts), partial(contexts.predict, evidence=evidence.value)
+        def code(texts: pa.Array, evidence: Evidence) -> pa.StructArray:
+            rows, predict = Rows.of(texts), partial(contexts.predict, evidence=evidence)
             bits = mixer.code_lengths(rows, predict, len(texts), learning_rate)
             n_bytes = np.bincount(rows.text, rows.filled.sum(axis=1))
             return pa.StructArray.from_arrays([-bits * math.log10(2), bits / n_bytes], _SCORES)
 
-        @F.arrow_udf("score double, bits_per_byte double")
-        def code_all(texts: pa.Array) -> pa.Array:
-            return by_slices(code, texts, _SLICE_BYTES)
+        def code_all(block: pa.Table, evidence: Evidence) -> pa.Table:
+            scores = by_slices(partial(code, evidence=evidence), block["text"].combine_chunks(), _SLICE_BYTES)
+            return pa.table([block["row"], *scores.flatten()], ["row", *_SCORES])
 
-        scores = code_all(column(text_column))
-        return spread(docs).withColumns({name: scores[name] for name in _SCORES})
+        kept = [f"kept_{place}" for place in range(len(docs.columns))]
+        rows = materialize(spread(docs).toDF(*kept).withColumn("row", F.monotonically_increasing_id()), "texts")
+        texts = rows.selectExpr("row", f"{kept[docs.columns.index(text_column)]} AS text", "0 AS fold")
+        schema = "row bigint, score double, bits_per_byte double"
+        scores = self.table.map_blocks(texts, text_bytes(texts), code_all, schema, most_broadcast)
+        outputs = {name.lower() if name.lower() in _SCORES else name: own for name, own in zip(docs.columns, kept)}
+        outputs |= {name: name for name in _SCORES}
+        return lookup(rows, scores, "row").select([F.col(own).alias(name) for name, own in outputs.items()])
 
 
-def _count_contexts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    """A few tasks per core count their texts and send the slots they used, in sections that are summed apart.
+def _learn_mixer(texts: DataFrame, crossed: ContextTable, most_broadcast: int) -> Mixer:
+    """Blocks of distinct texts learn apart, and only the total of their sums is collected.
 
-    A section takes every n-th slot, so that all are equally full.
+    A block's members and their order follow from the texts alone, so the result does not depend on partitioning.
     """
-    n_sections = math.ceil(math.prod(contexts.shape) / _SLOTS_PER_SECTION) | 1
-
-    def sections(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for number in range(n_sections):
-            section = counts.reshape(-1)[number::n_sections]
-            used = np.flatnonzero(section).astype(np.uint16)
-            yield pa.record_batch({"number": [number], "slots": [used.tobytes()], "counts": [section[used].tobytes()]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n_bytes = np.zeros(contexts.shape, np.uint32), 0
-        for batch in sliced_batches(batches, _SLICE_BYTES):
-            rows = Rows.of(batch["text"])
-            contexts.count(rows, counts, np.ones(len(batch), np.uint32))
-            n_bytes += rows.gate.size
-            if n_bytes > _MAX_TASK_COUNT:
-                yield from sections(counts)
-                counts, n_bytes = np.zeros_like(counts), 0
-        if n_bytes:
-            yield from sections(counts)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SLOTS_PER_SECTION)
-        for batch in batches:
-            for slots, counts in zip(batch["slots"], batch["counts"], strict=True):
-                total[np.frombuffer(slots.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.record_batch({"number": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
-
-    tasks = texts.coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
-    partial_counts = tasks.mapInArrow(count, "number bigint, slots binary, counts binary")
-    totals = partial_counts.groupBy("number").applyInArrow(add_up, "number bigint, counts binary").toArrow()
-    counts = np.zeros(contexts.shape, np.float32)
-    for number, section in zip(totals["number"].to_pylist(), totals["counts"], strict=True):
-        target = counts.reshape(-1)[number::n_sections]
-        target[:] = np.frombuffer(section.as_buffer(), np.float32, len(target))
-    return counts
+    contexts = crossed.contexts
+
+    def slices(block: pa.Table, evidence: Evidence) -> Iterator[tuple[Rows, Predict]]:
+        own, folds = block["text"].combine_chunks(), block["fold"].to_numpy()
+        for part in text_slices(own, _SLICE_BYTES):
+            yield Rows.of(own[part]), partial(contexts.predict, evidence=evidence, folds=folds[part])
+
+    def learn(block: pa.Table, evidence: Evidence) -> pa.Table:
+        sums = warm_up_sums(slices(block.sort_by("row"), evidence), contexts.n_predictors)
+        return pa.table({"place": np.arange(len(sums)), "amount": sums})
+
+    distinct = texts.distinct().withColumn("row", F.xxhash64("text"))
+    learnt = crossed.map_blocks(distinct, crossed.n_bytes, learn, "place bigint, amount double", most_broadcast)
+    sums = warm_up_sums([], contexts.n_predictors)
+    for place, amount in learnt.groupBy("place").sum("amount").collect():
+        sums[place] = amount
+    return Mixer.of(sums, contexts.n_predictors)

@@ -1,8 +1,10 @@
 """The unigram base and the context-mixing model."""
 
 import math
+import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -10,8 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.llm.bit_predictors import Contexts, Rows
+from tablescope.llm.bit_predictors import Contexts, Evidence, Rows, odds_of
 from tablescope.llm.context_mixing import ContextMixingModel
+from tablescope.llm.context_tables import ContextTable
 from tablescope.llm.reports import UNIGRAM_SCORES_SQL, compression_scores
 from tablescope.llm.unigrams import UnigramModel
 from tablescope.sources.tables import load_table
@@ -61,7 +64,12 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, corpus):
     last = rows.filled[-1].sum() - 1
     rows.data[last_rows[:256], 8 + last] = np.arange(256)
     rows.filled[-1, last] = False
-    bits = model.mixer.code_lengths(rows, partial(model.contexts.predict, evidence=model.evidence), 257, 0.01)
+    contexts, stored = model.table.contexts, model.table.rows.toArrow()
+    keys = np.concatenate([stored["key"].to_numpy().view(np.uint64), *contexts.keys(rows)])
+    keys, places = np.unique(keys, return_inverse=True)
+    counts = np.bincount(places[: len(stored)], stored["count"], len(keys)).astype(np.int64)
+    evidence = Evidence.of(keys, odds_of(keys, counts))
+    bits = model.mixer.code_lengths(rows, partial(contexts.predict, evidence=evidence), 257, 0.01)
     assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, abs=1e-6)
 
 
@@ -81,9 +89,45 @@ def test_a_score_does_not_depend_on_other_rows(table, model):
         assert model.transform(table("text string", [text])).first().score == pytest.approx(together[text], rel=1e-6)
 
 
+def test_unrelated_contexts_do_not_share_counts(table):
+    # Made-up digits that hold some 400,000 contexts, and have none in common with the letters but the start of a text.
+    digits = "".join(random.Random(0).choices("0123456789", k=500_000))
+    letters = "".join(random.Random(1).choices("abcdefgh", k=2_000))
+    few, many = (ContextMixingModel.fit(table("text string", [letters, other])) for other in (digits[:9], digits))
+    docs = table("text string", [letters, letters[::-1]])
+    assert_rows(replace(many, mixer=few.mixer).transform(docs), rows_of(few.transform(docs)))
+    assert many.table.rows.count() > 900_000
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 40, 10_000])
+def test_broadcast_and_joined_contexts_give_the_odds_of_their_own_counts(table, no_broadcast, most_broadcast):
+    def bits_of(text):
+        data = b"".join(word + b" " for word in words_of(text)) + b"\n"
+        for order in (3, 6, 0):
+            for place, byte in enumerate(data):
+                context = data[:place][-order:] if order else data[:place].split(b" ")[-1]
+                yield from (((order, context, bit, byte >> 8 - bit), byte >> 7 - bit & 1) for bit in range(8))
+
+    def predicted(block, evidence):
+        rows = [Rows.of(pa.array([text], pa.string())) for text in block["text"].to_pylist()]
+        odds = [np.rint(12 * Contexts().predict(own, evidence)[:, own.filled.ravel()]).ravel() for own in rows]
+        return pa.table({"row": block["row"], "odds": [own.astype(np.int8).tobytes().hex() for own in odds]})
+
+    training = ["the cat sat", "The cat sat", "the car set caf\xe9", None, "ab" * 200]
+    texts = [*training, "the cab sits", "zzz", "ab" * 150 + "c"]
+    counts = Counter(seen for text in training for seen in bits_of(text))
+    ratios = [[(counts[at, bit] + 0.05) / (counts[at, 1 - bit] + 0.05) for at, bit in bits_of(text)] for text in texts]
+    expected = [np.rint(12 * np.log(own)).astype(np.int8).tobytes().hex() for own in ratios]
+    docs = table("row bigint, text string, fold int", [(row, text, 0) for row, text in enumerate(texts)])
+    folded = table("text string, fold int", [(text, row % 2) for row, text in enumerate(training)])
+    counted, _ = ContextTable.count(folded, Contexts())
+    found = counted.map_blocks(docs, 1_000, predicted, "row bigint, odds string", most_broadcast)
+    assert_rows(found, list(enumerate(expected)))
+
+
 def test_models_of_no_text(table):
     nothing, docs = table(DOCS, []), table(DOCS, [(1, "ab")])
-    untrained = ContextMixingModel.fit(nothing, Contexts(table_bits=8))
+    untrained = ContextMixingModel.fit(nothing, Contexts())
     assert untrained.transform(docs).first().bits_per_byte == pytest.approx(8)
     assert_rows(UnigramModel.fit(nothing).score(docs), [(1, 2, 0, 0.0)])
     assert UnigramModel.fit(docs).score(untrained.transform(nothing)).count() == 0
