@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
-from tablescope.functions.numeric import seeded_uniform
 from tablescope.llm.bit_mixer import Mixer, Predict, warm_up_sums
 from tablescope.llm.bit_predictors import Contexts, Evidence, Rows
 from tablescope.llm.context_tables import MAX_BROADCAST_KEYS, ContextTable, text_bytes
@@ -26,8 +25,6 @@ from tablescope.runtime.storage import materialize
 
 _SCORES = ("score", "bits_per_byte")
 _SLICE_BYTES = 1 << 20
-_MAX_WARM_UP_SHARE = 1 / 8
-_LONGEST_WARM_UP_TEXT = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -42,13 +39,12 @@ class ContextMixingModel:
         cls,
         docs: DataFrame,
         contexts: Contexts = Contexts(),
-        warm_up_rows: int = 512,
         text_column: str = "text",
         most_broadcast: int = MAX_BROADCAST_KEYS,
     ) -> "ContextMixingModel":
         """Count the contexts of every byte of all rows; a null text is empty, and a repeated row counts again.
 
-        Only the mixer's starting point comes from a sample, of at most `warm_up_rows` texts of up to 32 KiB.
+        The mixer's starting weights and its map are learnt from every byte of every distinct text, of any length.
         Each half of the texts is predicted from the counts of the other half meanwhile, or the mixer would learn to
         trust what it has seen before. Without rows, every bit gets the probability 1/2.
         """
@@ -56,9 +52,6 @@ class ContextMixingModel:
         texts = docs.select(F.ifnull(column(text_column), F.lit("")).alias("text"))
         texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
         table, crossed = ContextTable.count(texts, contexts)
-        share = min(warm_up_rows / max(texts.count(), 1), _MAX_WARM_UP_SHARE)
-        drawn = texts.where((seeded_uniform(0, "text") < share) & (F.octet_length("text") <= _LONGEST_WARM_UP_TEXT))
-        texts = drawn.distinct().orderBy(seeded_uniform(0, "text")).limit(warm_up_rows)
         return cls(table, _learn_mixer(texts, crossed, most_broadcast))
 
     def transform(

@@ -125,6 +125,16 @@ def test_broadcast_and_joined_contexts_give_the_odds_of_their_own_counts(table,
     assert_rows(found, list(enumerate(expected)))
 
 
+def test_the_mixer_learns_from_long_texts_however_they_are_partitioned(table):
+    draw, words = random.Random(0), made_up_words(0, 500)
+    docs = table("text string", [" ".join(draw.choices(words, k=20_000)) for _ in range(12)])
+    mixer, again = (ContextMixingModel.fit(rows).mixer for rows in (docs, docs.orderBy(F.desc("text"))))
+    logits = np.linspace(-16, 16, len(mixer.costs))
+    assert np.abs(mixer.weights - 1 / 3).max() > 0.1
+    assert np.abs(mixer.costs - np.log2(1 + np.exp(-logits))).max() > 0.1
+    assert again.weights == pytest.approx(mixer.weights) and again.costs == pytest.approx(mixer.costs)
+
+
 def test_models_of_no_text(table):
     nothing, docs = table(DOCS, []), table(DOCS, [(1, "ab")])
     untrained = ContextMixingModel.fit(nothing, Contexts())
