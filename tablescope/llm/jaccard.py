@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
+from tablescope.llm.link_tiles import near_link_counts
 from tablescope.llm.selection import keep_ids
 from tablescope.llm.shared_shingles import shared_shingle_counts
 from tablescope.llm.shingles import ShingleSets
@@ -75,13 +76,18 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """Each document's id and `n_links`, the number of others that it links with, exact copies included."""
-        copies = materialize(self._members.groupBy("set_id").count(), "copies")
-        ends = materialize(self.pairs(), "pairs").selectExpr(
-            "stack(2, set_id, other_set_id, other_set_id, set_id) AS (own_set, set_id)"
-        )
-        near = lookup(ends, copies, "set_id").selectExpr("own_set AS set_id", "count")
-        totals = materialize(near.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links")), "links")
-        return lookup(self._members, totals, "set_id").select(F.col("id").alias(self._id_column), "n_links")
+        return self.components_with_link_counts().select(column(self._id_column), "n_links")
+
+    def components_with_link_counts(self) -> DataFrame:
+        """The columns of `components`, and `n_links`. Every link is verified and counted, but none is stored."""
+        members = self.components().toDF("id", "size", "component").join(self._members.select("id", "set_id"), "id")
+        members = materialize(members, "components")
+        placed = members.groupBy(F.col("set_id").alias("id"), "size", "component").agg(F.count("*").alias("copies"))
+        placed = materialize(placed, "placed")
+        near = near_link_counts(placed, self._sets, self._prefixes, self._parts, self._whole)
+        totals = near.union(placed.selectExpr("id", "copies - 1")).groupBy("id").sum("count").toDF("set_id", "n_links")
+        counted = lookup(members, materialize(totals, "links"), "set_id").select("id", "size", "component", "n_links")
+        return counted.toDF(self._id_column, "n_shingles", "component_id", "n_links")
 
     def components(self) -> DataFrame:
         """Each document's id, `n_shingles` and `component_id`: the smallest id that links lead to, its own included.

@@ -31,8 +31,8 @@ FROM tokens LEFT JOIN counts USING (word), totals GROUP BY ALL"""
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group: those that a chain of five-word Jaccard similarities of 0.75 or more connects."""
-    return JaccardJoin(load_table(spark, folder, "documents")).components()
+    """Each document's number of links, five-word Jaccard similarities of 0.75 or more, and the group they connect."""
+    return JaccardJoin(load_table(spark, folder, "documents")).components_with_link_counts()
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

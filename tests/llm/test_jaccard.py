@@ -26,6 +26,11 @@ def components_of(sets, links):
     return [(key, len(sets[key]), label) for key, label in smallest_reachable(sets, links).items()]
 
 
+def counted_components_of(sets, links):
+    degrees = Counter(end for link in links for end in link)
+    return [(*row, degrees[row[0]]) for row in components_of(sets, links)]
+
+
 def edited_copies(n_copies, most_edits, seed=0):
     """Made-up near copies, each of an earlier one, so that they form chains as well as crowds."""
     draw, family = random.Random(seed), [made_up_words(seed, 120)]
@@ -41,7 +46,15 @@ def test_the_corpus_matches_brute_force(spark, corpus):
     rows = [(doc["doc_id"], doc["text"]) for doc in records(corpus, "documents")]
     sets, links = brute_force(rows)
     assert sum(sets[a] != sets[b] for a, b in links) > 20
-    assert_rows(near_duplicate_groups(spark, corpus), components_of(sets, links))
+    assert_rows(near_duplicate_groups(spark, corpus), counted_components_of(sets, links))
+
+
+def test_links_are_counted_across_the_tiles_of_a_large_family(table):
+    rows = [*edited_copies(900, 2), (-60, None), (-61, "")]
+    sets, links = brute_force(rows)
+    expected = counted_components_of(sets, links)
+    assert max(Counter(label for label, _ in {(row[2], frozenset(sets[row[0]])) for row in expected}).values()) > 512
+    assert_rows(JaccardJoin(table(DOCS, rows)).components_with_link_counts(), expected)
 
 
 @pytest.mark.parametrize(("percent", "n"), [(75, 5), (90, 2)])
