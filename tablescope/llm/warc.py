@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, evaluated_once, require_columns
+from tablescope.operators.skew import lookup
 from tablescope.runtime.session import session_settings
+from tablescope.runtime.sizing import task_count
 from tablescope.runtime.storage import materialize
 
 _BLANK_LINE = "\r\n\r\n"
@@ -20,24 +22,34 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re
 # The middle of a blank line. Every record holds one, so no piece between two of them is longer than a record.
 _PIECE_END = "\n\r"
 _BATCH_BYTES = 1 << 22
-# A split could start inside a payload that looks like records, so each file is one split.
-_WHOLE_FILES = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
-}
+_HEAD_END = re.compile(rb"\n[^\S\n]*\n")
+_HEAD_REACH = 1 << 16
+_SHORTEST_RECORD = len("WARC/\ncontent-length:0\n\n")
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_RECORDS = "file string, record binary"
+_STRETCH = "file string, part bigint, number bigint"
+_STRETCH_KEY = ["file", "part", "number"]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and the bytes of each `record` in plain or `.gz` archives. A damaged archive fails the read.
 
-    Each archive streams through one task, which holds a few megabytes or one record at a time, however large the file
-    is. The records are stored as a table, so later steps split them freely and decompress nothing twice.
+    A plain archive longer than Spark's split size is shared by many tasks; any other streams through one. A task holds
+    a few megabytes or one record at a time, however large the file is. The records are stored as a table, so later
+    steps split them freely and decompress nothing twice.
     """
-    with session_settings(spark, _WHOLE_FILES):
-        pieces = spark.read.text(path, lineSep=_PIECE_END)
-        pieces = pieces.selectExpr("_metadata.file_path AS file", "CAST(value AS binary) AS piece")
-        return materialize(pieces.mapInArrow(_split_archives, "file string, record binary"), "records")
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_split = F.expr(f"_metadata.file_size > {split_bytes} AND NOT endswith(_metadata.file_name, '.gz')")
+    fields = "_metadata.file_path AS file", "_metadata.file_block_start AS part", "CAST(value AS binary) AS piece"
+    pieces = spark.read.text(path, lineSep=_PIECE_END)
+    whole, split = (pieces.where(chosen).selectExpr(*fields) for chosen in (~is_split, is_split))
+    with session_settings(spark, _SMALL_BATCHES):
+        with session_settings(spark, _WHOLE_FILES):
+            records = materialize(whole.mapInArrow(_split_archives, _RECORDS), "records")
+        if split.isEmpty():
+            return records
+        return records.union(materialize(_cut_at_records(split).mapInArrow(_split_runs, _RECORDS), "records"))
 
 
 def parse_records(records: DataFrame, record_column: str = "record") -> DataFrame:
@@ -94,7 +106,7 @@ class _Rejoined(io.RawIOBase):
     """The bytes of a file, from its consecutive stretches."""
 
     def __init__(self, stretches: Iterator[bytes]):
-        self._stretches, self._current = stretches, io.BytesIO(next(stretches))
+        self._stretches, self._current = filter(None, stretches), io.BytesIO()
 
     def readable(self) -> bool:
         return True
@@ -103,23 +115,84 @@ class _Rejoined(io.RawIOBase):
         if n_read := self._current.readinto(buffer):
             return n_read
         if (stretch := next(self._stretches, None)) is not None:
-            self._current = io.BytesIO(_PIECE_END.encode() + stretch)
+            self._current = io.BytesIO(stretch)
         return self._current.readinto(buffer)
 
 
+def _cut_at_records(pieces: DataFrame) -> DataFrame:
+    """Regroup the bytes of files from arbitrary splits into parts that each start with a record.
+
+    A split can start inside a payload that looks like records. So tasks list all that looks like a header, and the
+    real ones are found by following the declared lengths through that list, which holds only offsets.
+    """
+    listing = f"{_STRETCH}, data binary, size bigint, starts array<bigint>, ends array<bigint>"
+    stretches = materialize(pieces.mapInArrow(_list_headers, listing), "stretches")
+    headers = stretches.drop("data").repartition("file").sortWithinPartitions(_STRETCH_KEY)
+    cuts = materialize(headers.mapInArrow(_follow_lengths, f"{_STRETCH}, run bigint, cut bigint"), "cuts")
+    halves = lookup(stretches, cuts, _STRETCH_KEY).selectExpr(
+        *_STRETCH_KEY, "stack(2, run, substring(data, 1, cut), run + 1, substring(data, cut + 1)) AS (run, stretch)"
+    )
+    runs = halves.repartition(task_count(pieces), "file", "run").sortWithinPartitions("file", "run", "part", "number")
+    return runs.selectExpr("file", "run AS part", "stretch")
+
+
+def _list_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch, with the offsets from its start at which possible records start and end."""
+    for number, (name, part, data) in enumerate(_stretches(batches)):
+        starts, ends, padded = [], [], data + f"{_PIECE_END}\n".encode()
+        for start in (found.start() for found in re.finditer(b"WARC/", data)):
+            head_end = _HEAD_END.search(padded, start, start + _HEAD_REACH)
+            if head_end and (length := _CONTENT_LENGTH.search(padded, start, head_end.end())) and len(length[1]) < 19:
+                starts.append(start)
+                ends.append(head_end.end() + int(length[1]))
+        stretch = {"file": [name], "part": [part], "number": [number], "data": [data], "size": [len(data)]}
+        offsets = pa.array([starts, ends], pa.list_(pa.int64()))
+        yield pa.record_batch(stretch | {"starts": offsets[:1], "ends": offsets[1:]})
+
+
+def _follow_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stretch, the `run` of records that it continues, and the `cut` at which the next run starts.
+
+    Where no listed header follows a record, the rest of the file stays one run, for the parser to read or reject.
+    """
+    for _, stretches in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["file"]):
+        run = expected = 0
+        for stretch in stretches:
+            cut = stretch["size"]
+            for start, end in zip(stretch["starts"], stretch["ends"], strict=True):
+                if 0 <= start - expected < _SHORTEST_RECORD:
+                    cut, expected = min(cut, start), end
+            yield pa.record_batch({name: [stretch[name]] for name in _STRETCH_KEY} | {"run": [run], "cut": [cut]})
+            run += cut < stretch["size"]
+            expected -= stretch["size"]
+
+
 def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, stretches in groupby(_stretches(batches), lambda named: named[0]):
-        stream = io.BufferedReader(_Rejoined(stretch for _, stretch in stretches))
+    return _split_parts(_stretches(batches))
+
+
+def _split_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _split_parts(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+
+def _split_parts(named_stretches: Iterator[tuple[str, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    for (name, _), stretches in groupby(named_stretches, lambda named: named[:2]):
+        stream = io.BufferedReader(_Rejoined(stretch for *_, stretch in stretches))
         for records in _in_batches(_records(stream, name)):
             yield pa.record_batch({"file": [name] * len(records), "record": pa.array(records, pa.binary())})
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Each file's share of each batch, as its name and its pieces joined again."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """Each split's share of each batch: its file, its start, and its pieces with the separators before them."""
+    previous = None
     for batch in batches:
-        for start, stop in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+        ends = {end for name in ("file", "part") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, stop in pairwise([0, *sorted(ends)]):
+            name, part = batch["file"][start].as_py(), batch["part"][start].as_py()
+            before = [b""] if part > 0 or (name, part) == previous else []
             pieces = batch["piece"][start:stop].to_numpy(zero_copy_only=False)
-            yield batch["file"][start].as_py(), _PIECE_END.encode().join(pieces)
+            yield name, part, _PIECE_END.encode().join([*before, *pieces])
+            previous = name, part
 
 
 def _in_batches(records: Iterator[bytes]) -> Iterator[list[bytes]]:

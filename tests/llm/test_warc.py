@@ -65,6 +65,20 @@ def test_archives_longer_than_a_batch_or_a_split_come_back_byte_for_byte(spark,
     assert_rows(found, [(name, zlib.crc32(each)) for name in ("a.warc", "b.warc.gz") for each in records])
 
 
+def test_a_long_plain_archive_is_read_by_several_tasks(spark, tmp_path):
+    nested = response("inner", 0) + b"\r\n\r\n"
+    records = [response(f"r{number}", 0, payload=nested * (number % 40)) for number in range(200)]
+    stored = b"".join(each + b"\r\n\r\n" for each in records)
+    (tmp_path / "a.warc").write_bytes(stored)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        found = read_warc(spark, str(tmp_path))
+        assert_rows(found.select("record"), [(each,) for each in records])
+        assert max(count for _, count in rows_of(found.groupBy(F.spark_partition_id()).count())) < len(records)
+        (tmp_path / "a.warc").write_bytes(stored.replace(records[90], b"junk" + records[90]))
+        with pytest.raises(PythonException, match="damaged"):
+            read_warc(spark, str(tmp_path))
+
+
 def test_a_cut_off_gzip_file_fails_the_read(spark, tmp_path):
     members = [gzip.compress(response(f"r{second}", second) + b"\r\n\r\n") for second in range(2)]
     (tmp_path / "a.warc.gz").write_bytes(members[0] + members[1][:12])
