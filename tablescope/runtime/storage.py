@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Collection
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tablescope-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _choosing_folder = threading.Lock()
 
 
@@ -53,7 +55,24 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if location := _stored_at.pop(table, None):
+            file_system, path = _resolve(table.sparkSession, location)
+            file_system.delete(path, True)
+
+
+def supersede(old: DataFrame, new: DataFrame, label: str = "table") -> DataFrame:
+    """Store the next state of a loop and then `release` the previous one, which it may have read."""
+    stored = materialize(new, label)
+    release(old)
+    return stored
 
 
 class OwnFolders:
