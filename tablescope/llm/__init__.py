@@ -1,4 +1,4 @@
 """Preparing training data for language models.
 
-The rest of the library does not depend on this subpackage. It needs `tokenizers` and `xxhash` on the executors.
+The rest of the library does not depend on this subpackage. Executors need the packages of the extra `llm` for it.
 """

@@ -15,6 +15,11 @@ _HIDDEN_BYTES = dict(enumerate((value for value in range(256) if value == 32 or
 _UNUSUAL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
+def spelled_bytes(spelling: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return spelling.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def rank_encoding(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
     """The equivalent of a byte-level `tokenizer` with the `model` of its file, without added tokens; None if unsure."""
     if "merges" not in model or any(map(model.get, _UNUSUAL_OPTIONS)):
@@ -26,5 +31,5 @@ def rank_encoding(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None
     tokenize = tokenizer.model.tokenize
     if len(letters) != 256 or ranks != sorted(set(ranks)) or any(len(tokenize(spelling)) > 1 for spelling in merged):
         return None
-    by_bytes = {spelling.translate(_HIDDEN_BYTES).encode("latin-1"): ids[spelling] for spelling in letters + merged}
+    by_bytes = {spelled_bytes(spelling): ids[spelling] for spelling in letters + merged}
     return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=by_bytes, special_tokens={})

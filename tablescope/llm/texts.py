@@ -47,6 +47,17 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8, offsets[-1]), offsets
 
 
+def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each run of `values` between consecutive `offsets`, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def is_in(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Which of some bytes are among `members`."""
+    return np.frombuffer(data.tobytes().translate(bytes(value in members for value in range(256))), bool)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """A view of the little-endian 64-bit number that starts at each byte, along the last axis."""
     return np.ndarray((*data.shape[:-1], data.shape[-1] - 7), "<u8", data, strides=data.strides)
@@ -57,6 +68,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+
+
 def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element of consecutive runs, the number of its run and its place there."""
     runs = np.repeat(np.arange(len(lengths)), lengths)

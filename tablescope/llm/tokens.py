@@ -15,27 +15,34 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tablescope.llm.rank_merges import rank_encoding
-from tablescope.llm.texts import offsets_of, utf8_bytes
+from tablescope.llm.texts import is_in, offsets_of, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# First bytes of the UTF-8 forms of white space beyond ASCII.
+WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 256
 _WORD_OPENERS = b" \n"
-# First bytes of the UTF-8 forms of white space beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PUNCTUATION = b".,;:!?"
 # UTF-8 bytes below this spell Latin, Greek and Cyrillic, which libraries of any recent Unicode version split alike.
 _FIRST_UNSETTLED_BYTE = 0xD4
 
 
-def _once_per_worker(method: Callable) -> property:
+def vocabulary_file(path: str | None, default_name: str = DEFAULT_VOCABULARY) -> Path:
+    """The file at `path`, or else the one of the default name in `$TOKENIZER_DIR`."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
+def once_per_worker(method: Callable) -> property:
+    """A property whose value is kept in its owner's broadcast dictionary `_shared`."""
+
     @wraps(method)
-    def remembered(encoder: "Encoder"):
-        state = encoder._shared.value
+    def remembered(owner):
+        state = owner._shared.value
         if method.__name__ not in state:
-            state[method.__name__] = method(encoder)
+            state[method.__name__] = method(owner)
         return state[method.__name__]
 
     return property(remembered)
@@ -50,17 +57,16 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         # A worker keeps a broadcast value from one task to the next, and with it all that was added to it.
-        self._shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+        self._shared = spark.sparkContext.broadcast({"definition": vocabulary_file(path).read_text(encoding="utf-8")})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each starts and the last one ends."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._word_starts is not None:
-            is_cut[:-2] = _is_in(data[:-1], _WORD_OPENERS) & _is_in(data[1:], self._word_starts)
-            is_cut[1:-1] |= _is_in(data[:-1], string.ascii_letters.encode()) & _is_in(data[1:], _PUNCTUATION)
+            is_cut[:-2] = is_in(data[:-1], _WORD_OPENERS) & is_in(data[1:], self._word_starts)
+            is_cut[1:-1] |= is_in(data[:-1], string.ascii_letters.encode()) & is_in(data[1:], _PUNCTUATION)
         # What follows a text's last byte belongs to the next text.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
@@ -75,7 +81,7 @@ class Encoder:
         breaks, closes, opens = self._spellings
         return breaks[ids[:-1]] | closes[ids[:-1]] & opens[ids[1:]]
 
-    @_once_per_worker
+    @once_per_worker
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -84,19 +90,19 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @_once_per_worker
+    @once_per_worker
     def _by_ranks(self) -> Encoding | None:
         if self._word_starts is None:
             return None
         return rank_encoding(self._tokenizer, json.loads(self._shared.value["definition"])["model"])
 
-    @_once_per_worker
+    @once_per_worker
     def _ordinary_bytes(self) -> bytes:
         """A text of only these bytes holds no added token, and may be encoded by ranks."""
         added = {token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
         return bytes(value for value in range(_FIRST_UNSETTLED_BYTE) if value not in added)
 
-    @_once_per_worker
+    @once_per_worker
     def _word_starts(self) -> bytes | None:
         """The bytes that surely start a word after a space, or None if texts may not be cut into words."""
         settings = json.loads(self._shared.value["definition"])
@@ -106,17 +112,17 @@ class Encoder:
         reaching = any(t["lstrip"] or t["rstrip"] or separators & set(t["content"].encode()) for t in added)
         if settings.get("normalizer") or reaching or not plain:
             return None
-        unsure = bytes(range(33)) + _WIDE_SPACE_LEADS + bytes(token["content"].encode()[0] for token in added)
+        unsure = bytes(range(33)) + WIDE_SPACE_LEADS + bytes(token["content"].encode()[0] for token in added)
         return bytes(value for value in range(256) if value not in unsure)
 
-    @_once_per_worker
+    @once_per_worker
     def _spellings(self) -> list[np.ndarray]:
         ids = range(max(self._tokenizer.get_vocab().values()) + 1)
         spelled = pa.array(self._tokenizer.decode_batch([[number] for number in ids]))
         patterns = (r"[\n。！？]", r"""[.!?…]["')\]]*$""", r"^ ")
         return [pc.match_substring_regex(spelled, pattern).to_numpy(zero_copy_only=False) for pattern in patterns]
 
-    @_once_per_worker
+    @once_per_worker
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for; a byte-level vocabulary spells each byte as one character."""
         added = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
@@ -143,10 +149,10 @@ class Encoder:
         """
         data, offsets = utf8_bytes(words)
         can_string = np.zeros(len(words), bool)
-        is_ordinary = np.diff(offsets_of(~_is_in(data, self._ordinary_bytes))[offsets]) == 0
+        is_ordinary = np.diff(offsets_of(~is_in(data, self._ordinary_bytes))[offsets]) == 0
         if self._word_starts is not None:
             first, second = (data.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
-            can_string = (np.diff(offsets) > 1) & _is_in(first, _WORD_OPENERS) & _is_in(second, self._word_starts)
+            can_string = (np.diff(offsets) > 1) & is_in(first, _WORD_OPENERS) & is_in(second, self._word_starts)
         order, n_alone = np.lexsort([is_ordinary, can_string]), np.count_nonzero(~can_string)
         alone = [self._ids_of(word) for word in words.take(order[:n_alone]).to_pylist()]
 
@@ -165,7 +171,3 @@ class Encoder:
 
 def _lists(ids: list[np.ndarray], offsets: Sequence[int]) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]))
-
-
-def _is_in(data: np.ndarray, members: bytes) -> np.ndarray:
-    return np.frombuffer(data.tobytes().translate(bytes(value in members for value in range(256))), bool)
