@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.llm.alignment import align_tokens, link_statistics
 from tablescope.llm.context_mixing import ContextMixingModel
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.language_id import LanguageModel
 from tablescope.llm.mixing import Mixture, Tempered, word_profile
 from tablescope.llm.neighbours import GraphIndex
 from tablescope.llm.packing import pack_documents
+from tablescope.llm.square_packing import pack_by_squares
 from tablescope.llm.unigrams import UnigramModel
 from tablescope.runtime.sizing import spread
 from tablescope.runtime.storage import materialize
@@ -37,8 +39,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = pack_documents(load_table(spark, folder, "documents"))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return _with_checksums(pack_documents(load_table(spark, folder, "documents")))
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in as few sequences of 2,048 tokens as can be found, with a checksum of its ids."""
+    return _with_checksums(pack_by_squares(load_table(spark, folder, "documents")))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    return link_statistics(align_tokens(load_table(spark, folder, "documents")))
 
 
 def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +87,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return LanguageModel.fit(docs.where("NOT held_out")).transform(docs).drop("text", "lang")
 
 
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.ifnull(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
