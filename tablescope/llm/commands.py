@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import chat, syncmers
+from tablescope.llm import alignment, chat, syncmers
 from tablescope.llm.context_mixing import ContextMixingModel
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.language_id import LanguageModel
 from tablescope.llm.mixing import Mixture, Target, Tempered
 from tablescope.llm.neighbours import GraphIndex
 from tablescope.llm.packing import PackingRules, pack_documents, padded_sequences
+from tablescope.llm.repair import repair_conversations, repaired_messages, summarize_repairs
 from tablescope.llm.revisits import resolve_revisits
+from tablescope.llm.square_packing import pack_by_squares
 from tablescope.llm.url_filter import declared_aliases, judge_urls
 from tablescope.llm.warc import parse_records, read_warc
 from tablescope.sources.files import read_file
@@ -82,6 +84,28 @@ def pack(
     return padded_sequences(pieces, capacity, end_id)
 
 
+def pack_best_fit(
+    spark: SparkSession, docs: str, *, capacity: int = 2048, end_id: int = 0, tokenizer: str | None = None
+) -> DataFrame:
+    """Tokenize documents and pack them into few padded sequences, cutting only those that exceed one."""
+    pieces = pack_by_squares(read_file(spark, docs), capacity, end_id, tokenizer_path=tokenizer)
+    return padded_sequences(pieces, capacity, end_id)
+
+
+def align_tokens(
+    spark: SparkSession, docs: str, *, tokenizer: str | None = None, piece_model: str | None = None, pairs: bool = False
+) -> DataFrame:
+    """Group the tokens of a byte-level BPE and a SentencePiece model by their bytes, or count the linked pairs."""
+    aligned = alignment.align_tokens(read_file(spark, docs), tokenizer, piece_model)
+    return alignment.link_counts(aligned) if pairs else aligned
+
+
+def repair_chats(spark: SparkSession, messages: str, *, summary: bool = False) -> DataFrame:
+    """Make the turns of conversations alternate by the cheapest edits, or only sum up their faults and edits."""
+    repairs = repair_conversations(read_file(spark, messages))
+    return summarize_repairs(repairs) if summary else repaired_messages(repairs)
+
+
 def format_chats(spark: SparkSession, messages: str, *, tokenizer: str | None = None) -> DataFrame:
     """Format messages with the columns conv_id, turn, role, and either parts or text."""
     table = read_file(spark, messages)
@@ -104,6 +128,9 @@ COMMANDS = (
     score_texts,
     mix,
     pack,
+    pack_best_fit,
+    align_tokens,
+    repair_chats,
     format_chats,
     find_neighbours,
 )
