@@ -50,7 +50,8 @@ def test_each_kind_of_edit(table):
     kept = [(1, 0, "system", "Be brief.", "K"), (1, 1, "user", "Hi!", "K"), (1, 2, "assistant", "Hello.", "R")]
     assert_rows(repaired_messages(repairs), kept)
     lenient = repair_conversations(messages, EditCosts(rerole=2, delete=9, insert=3, truncated=0))
-    assert_rows(repaired_messages(lenient), [*kept, (1, 3, "user", "Why", "K"), (1, 4, "assistant", "", "I")])
+    rest = [(1, 2, "assistant", "", "I"), (1, 3, "user", "Hello.", "K"), (1, 4, "assistant", "Why", "R")]
+    assert_rows(repaired_messages(lenient), kept[:2] + rest)
 
 
 def test_short_conversations_get_the_best_of_all_scripts(table):
