@@ -34,16 +34,28 @@ class NameFile:
 
 
 def reconcile_files(
-    spark: SparkSession, source_file: NameFile, target_file: NameFile, output: str, threshold: int = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    source_file: NameFile,
+    target_file: NameFile,
+    output: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    partial: bool = False,
 ) -> DataFrame:
-    """Match every source row that has a name, and return its row with the match, if any.
+    """`reconcile_tables` for two files, neither of which may be empty."""
+    return reconcile_tables(source_file.read(spark), target_file.read(spark), output, threshold, partial)
+
+
+def reconcile_tables(
+    source: NamedRows, target: NamedRows, output: str, threshold: int = DEFAULT_THRESHOLD, partial: bool = False
+) -> DataFrame:
+    """Match every source row that has a name, by `partial` matches too if asked, and return it with any match.
 
     Writes `matches`, `unmatched`, `details`, and both inputs, numbered from 1, as `source` and `target`.
     """
-    source, target = source_file.read(spark), target_file.read(spark)
+    spark = source.table.sparkSession
     matched, *_ = run_together(
         spark,
-        lambda: materialize(fuzzy_match(source, target, threshold), "matched-rows"),
+        lambda: materialize(fuzzy_match(source, target, threshold, partial), "matched-rows"),
         lambda: write_table(_numbered(source), f"{output}/source"),
         lambda: write_table(_numbered(target), f"{output}/target"),
     )

@@ -25,7 +25,7 @@ _PAIRS_LEFT_BY_A_CUT = 0.25
 # Longer texts are allowed two edits even at a similarity of 100, so they always reach the segment search.
 _LONGEST_ONE_EDIT_TEXT = 400
 
-# One bit per character and repetition. An edit takes away at most one bit and adds at most one.
+# One bit per character and repetition.
 _FINGERPRINT = """aggregate(
     transform(chars, (c, i) -> shiftleft(1L, hash(c, c <=> get(chars, i - 1), c <=> get(chars, i - 2)))),
     0L, (bits, bit) -> bits | bit)"""
@@ -51,6 +51,12 @@ def most_edits_sql(length: str, score: str) -> str:
     return f"int({length} * (201L - 2 * {score}) div (2 * {score} - 1))"
 
 
+def with_fingerprint(texts: DataFrame) -> DataFrame:
+    """Add the `bits` of each `text`, of which an edit takes away at most one and adds at most one."""
+    chars = texts.withColumn("chars", F.sort_array(F.split("text", "")))
+    return chars.withColumn("bits", evaluated_once(F.expr(_FINGERPRINT))).drop("chars")
+
+
 def one_edit_candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """All pairs at most one edit apart: they become equal when each drops at most one character."""
 
@@ -206,8 +212,7 @@ def _forms(names: DataFrame) -> DataFrame:
 
 
 def _fingerprinted(names: DataFrame) -> DataFrame:
-    chars = _forms(names).withColumn("chars", F.sort_array(F.split("text", "")))
-    return chars.withColumn("bits", evaluated_once(F.expr(_FINGERPRINT))).drop("chars")
+    return with_fingerprint(_forms(names))
 
 
 def _with_segment(rows: DataFrame, last_piece: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import html
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import regex
@@ -44,6 +45,34 @@ def best_matches(sources: list, targets: list[tuple], threshold: int) -> dict[st
     return found
 
 
+def partial_similarity(a: str, b: str) -> int:
+    """The better score of two normalised names by their words, and as a part and its whole."""
+
+    def best_score(text: str, others: list[str]) -> Fraction:
+        pairs = zip(edit_distances(text, others).tolist(), others)
+        return max(1 - Fraction(edits, max(len(text), len(other))) for edits, other in pairs)
+
+    shared = set(a.split()) & set(b.split())
+    with_a, with_b = (" ".join(sorted(shared) + sorted(set(name.split()) - shared)) for name in (a, b))
+    scores = [95 * best_score(" ".join(sorted(shared)), [with_a, with_b]), 95 * best_score(with_a, [with_b])]
+    part, whole = sorted((a, b), key=len)
+    if len(whole) >= 1.5 * len(part):
+        stretches = [whole[start : start + len(part)] for start in range(len(whole) - len(part) + 1)]
+        scores.append((60 if len(whole) > 8 * len(part) else 90) * best_score(part, stretches))
+    return math.floor(max(scores) + Fraction(1, 2))
+
+
+def best_partial_matches(sources, targets: list[tuple], threshold: int) -> dict[str, tuple]:
+    """Each source name's match, similarity and matching row, from comparing all pairs in every way."""
+    last_rows = {name.lower().strip(): row for row, name in sorted(targets) if name and name.strip()}
+    known, found = list(last_rows), {}
+    for name in {name.lower().strip() for name in sources if name and name.strip()}:
+        scores = np.maximum(similarities(name, known), [partial_similarity(name, other) for other in known])
+        best = known[scores.argmax()]
+        found[name] = (best, int(scores.max()), last_rows[best]) if scores.max() >= threshold else (None, None, None)
+    return found
+
+
 def dbscan(ids: list[int], points: np.ndarray, radius: float, min_samples: int) -> list[tuple]:
     """Each id with its cluster and role."""
     near = [np.flatnonzero(((points - point) ** 2).sum(axis=1) <= radius**2) for point in points]
@@ -118,6 +147,32 @@ def adjusted_rand(first, second) -> float:
     return (pairs(zip(first, second, strict=True)) - chance) / ((pairs(first) + pairs(second)) / 2 - chance)
 
 
+def map_qualities(features: np.ndarray, places: np.ndarray) -> tuple[float, float]:
+    """The share of each row's 15 nearest by cosine that stay so on a map, and on the first two principal components."""
+
+    def nearest(points: np.ndarray) -> list[set]:
+        distances = (np.square(points - point).sum(axis=1) for point in points)
+        return [set([n for n in own.argsort(stable=True)[:16] if n != row][:15]) for row, own in enumerate(distances)]
+
+    unit = features / np.linalg.norm(features, axis=1, keepdims=True)
+    flat, true = np.linalg.svd(unit - unit.mean(axis=0), full_matrices=False), nearest(unit)
+    maps = places, flat.U[:, :2] * flat.S[:2]
+    return tuple(np.mean([len(a & b) / len(a) for a, b in zip(true, nearest(own))]) for own in maps)
+
+
+def naive_bayes_loss(training: list[tuple], held_out: list[tuple]) -> float:
+    """The log loss of add-one multinomial Naive Bayes on pairs of words and stars; unseen words are ignored."""
+    counts = defaultdict(lambda: np.ones(5))
+    for words, stars in training:
+        for word in words:
+            counts[word][stars - 1] += 1
+    totals, prior, losses = sum(counts.values()), np.log(np.bincount([stars - 1 for _, stars in training])), []
+    for words, stars in held_out:
+        logits = prior + sum(np.log(counts[word] / totals) for word in words if word in counts)
+        losses.append(np.logaddexp.reduce(logits) - logits[stars - 1])
+    return np.mean(losses)
+
+
 def newey_west(design: np.ndarray, target: np.ndarray, lags: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Least-squares coefficients, their robust errors from the sandwich formula, and the residuals."""
     bread = np.linalg.inv(design.T @ design)
@@ -153,6 +208,24 @@ def flashcards(document: str) -> dict[str, str]:
     return cards
 
 
+def phrase_cards(document: str, phrases: set[str]) -> dict[str, str]:
+    """The answer to each question that masking key phrases makes of a document."""
+    cards = {}
+    for number, piece in enumerate(document.split("."), 1):
+        words, spans = [word.span() for word in regex.finditer(r"\p{L}+", piece)], []
+        for place, (start, _) in enumerate(words):
+            ends = [end for _, end in words[place + 1 : place + 3] if piece[start:end].lower() in phrases]
+            if ends and (not spans or start > spans[-1][1]):
+                spans.append((start, max(ends)))
+        n_masked, question = len(spans) - 9 * len(spans) // 10, piece
+        masked = spans[:n_masked] if number % 2 else spans[-n_masked:]
+        for start, end in reversed(masked):
+            question = f"{question[:start]}___{question[end:]}"
+        if spans and (question := question.replace("\n", "").strip()).count(" ") >= 3:
+            cards[question] = ",   ".join(piece[start:end] for start, end in masked)
+    return cards
+
+
 def page_elements(markup: str) -> list[dict]:
     """A page's elements with those `around` them, by handing each text to every element that is open."""
     elements, opened = [], []
