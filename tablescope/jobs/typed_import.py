@@ -4,13 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column
 from tablescope.operators.cell_types import cast_column, infer_types, parse_records, require_types
 from tablescope.runtime.sizing import small_table, spread
 from tablescope.runtime.storage import materialize
+from tablescope.sources.json_files import read_json_arrays
 from tablescope.sources.outputs import write_table
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,18 @@ class Cast(NamedTuple):
     target: str
 
 
+def import_json_dump(spark: SparkSession, path: str, output: str, known_fields: str | None = None) -> DataFrame:
+    """Store the objects of a JSON array file of any size as a table, and return what was stored.
+
+    Columns come from the keys of all objects, and `known_fields` fixes the types of some. Nothing is written unless
+    the whole file is valid.
+    """
+    objects = read_json_arrays(spark, path, known_fields)
+    if not objects.columns:
+        raise ValueError(f"No object in {path} has a key; name the fields to store an empty table")
+    return write_table(objects, output)
+
+
 def import_records(
     lines: DataFrame, record: str, fields: Sequence[str], casts: Mapping[str, Cast], output: str
 ) -> DataFrame:

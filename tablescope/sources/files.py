@@ -26,7 +26,8 @@ def read_numbered(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Like `read_file`, but CSV cells stay text, and rows are numbered from 1: by file name, then as they lie in it."""
     if read := _reader(path):
         places = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-        placed = read(spark, path).withColumns(dict(zip(PLACE, places, strict=True)))
+        rows = read_json_arrays(spark, path, in_order=True) if read is read_json_arrays else read(spark, path)
+        placed = rows.withColumns(dict(zip(PLACE, places, strict=True)))
     else:
         placed = read_csv(spark, path, with_place=True)
     numbered = number_rows(materialize(placed, "placed-rows"), RowOrder(PLACE), output)

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablescope.sources.json_splits import split_arrays
 
-def read_json_arrays(spark: SparkSession, path: str, known_fields: str | None = None) -> DataFrame:
-    """Read files that each hold one array of objects: a row per object and a task per file.
+
+def read_json_arrays(
+    spark: SparkSession, path: str, known_fields: str | None = None, in_order: bool = False
+) -> DataFrame:
+    """Read files that each hold one array of objects: a row per object, by as many tasks as their size calls for.
 
     `known_fields`, a DDL schema, fixes the types of some columns and makes them appear even if no object
-    has them. All other columns are inferred.
+    has them. All other columns are inferred. See `split_arrays` for `in_order`.
     """
-    return _read(spark, path, known_fields, whole_files=True)
+    return read_json_lines(spark, split_arrays(spark, path, in_order), known_fields)
 
 
 def read_json_lines(spark: SparkSession, path: str, known_fields: str | None = None) -> DataFrame:
-    """Like `read_json_arrays` for files with one object per line, which Spark can split among tasks."""
-    return _read(spark, path, known_fields, whole_files=False)
-
-
-def _read(spark: SparkSession, path: str, known_fields: str | None, whole_files: bool) -> DataFrame:
-    reader = spark.read.options(multiLine=whole_files, mode="FAILFAST", allowSingleQuotes=False)
+    """Like `read_json_arrays` for files with one object, or one array of them, per line."""
+    reader = spark.read.options(mode="FAILFAST", allowSingleQuotes=False, allowNonNumericNumbers=False)
     inferred = reader.json(path)
     if known_fields is None:
         return inferred
