@@ -2,20 +2,23 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import column, quoted
-from tablescope.operators.constraints import Constraint, ForeignKey, Key, Required, enforce
+from tablescope.functions.names import column, columns, quoted
+from tablescope.operators.constraints import Constraint, ConstraintError, ForeignKey, Key, Required, enforce
+
+_NEW_ROWS = "new rows"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns with their SQL types, and its constraints.
 
-    `foreign_keys` maps a column to the table and column that it refers to.
+    `foreign_keys` maps a column to the table and column that it refers to. With `buckets`, rows are stored in that many
+    buckets by their primary key, and neither a join on that key nor the check of an insert has to shuffle them.
     """
 
     name: str
@@ -23,6 +26,7 @@ class TableSpec:
     primary_key: Sequence[str]
     required: Sequence[str] = ()
     foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    buckets: int = 0
 
     def constraints(self) -> dict[str, Constraint]:
         """The rules that the table's rows must keep, by name."""
@@ -45,10 +49,14 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :folder", args={"folder": folder})
         for spec in specs:
             declared = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in spec.columns.items())
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._qualified(spec.name)} ({declared}) USING parquet LOCATION :folder",
-                args={"folder": f"{folder}/{spec.name}"},
-            )
+            key = ", ".join(map(quoted, spec.primary_key))
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {spec.buckets} BUCKETS" if spec.buckets else ""
+            creation = f"CREATE TABLE IF NOT EXISTS {self._qualified(spec.name)} ({declared}) USING parquet {layout}"
+            spark.sql(f"{creation} LOCATION :folder", args={"folder": f"{folder}/{spec.name}"})
+
+    def spec(self, name: str) -> TableSpec:
+        """How a table was declared."""
+        return self._specs[name]
 
     def table(self, name: str) -> DataFrame:
         """The stored rows of a table."""
@@ -63,15 +71,37 @@ class Database:
 
         Columns are matched by name and may come in any order. Nothing is written if a constraint would break.
         """
-        self._check({name: self._as_stored(name, rows) for name, rows in contents.items()})
+        self._check({name: self.typed(name, rows) for name, rows in contents.items()})
         for name, rows in contents.items():
             self._write("OVERWRITE", name, rows)
 
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table, unless a constraint would break."""
-        self._check({name: self.table(name).union(self._as_stored(name, rows))})
+        """Append rows to a table, unless a constraint would break. Stored rows are not checked again."""
+        spec, new, tables = self._specs[name], self.typed(name, rows), self.tables()
+        tables |= {_NEW_ROWS: new, name: tables[name].union(new)}
+        enforce(tables, {label: replace(rule, table=_NEW_ROWS) for label, rule in spec.constraints().items()})
+        if n_taken := self.taken_keys(name, rows).count():
+            raise ConstraintError(f"{n_taken} rows would repeat a stored value of the {name} primary key")
+        self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append rows that the caller has checked."""
         self._write("INTO", name, rows)
 
+    def taken_keys(self, name: str, rows: DataFrame) -> DataFrame:
+        """The primary keys of `rows` that the table already holds."""
+        key = list(self._specs[name].primary_key)
+        return self.typed(name, rows).select(columns(key)).distinct().join(self.table(name), key, "semi")
+
+    def typed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with a table's columns and types; a column that they lack is null."""
+        return rows.select(
+            [
+                (column(given) if given in rows.columns else F.lit(None)).cast(data_type).alias(given)
+                for given, data_type in self._specs[name].columns.items()
+            ]
+        )
+
     def _check(self, changed: Mapping[str, DataFrame]) -> None:
         rules = {
             label: rule
@@ -81,15 +111,10 @@ class Database:
         }
         enforce({name: changed[name] if name in changed else self.table(name) for name in self._specs}, rules)
 
-    def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            [
-                (column(given) if given in rows.columns else F.lit(None)).cast(data_type).alias(given)
-                for given, data_type in self._specs[name].columns.items()
-            ]
-        )
-
     def _write(self, mode: str, name: str, rows: DataFrame) -> None:
+        if (spec := self._specs[name]).buckets:
+            # One task per bucket, or each task would write a file for every bucket.
+            rows = rows.repartition(spec.buckets, *(column(key).cast(spec.columns[key]) for key in spec.primary_key))
         listed = ", ".join(map(quoted, rows.columns))
         self._spark.sql(f"INSERT {mode} {self._qualified(name)} ({listed}) SELECT * FROM {{rows}}", rows=rows)
 
