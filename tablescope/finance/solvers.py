@@ -11,6 +11,8 @@ from tablescope.finance.panel import DAYS_PER_YEAR, NEGLIGIBLE
 _NEWTON_STEPS = 500
 # What rounding alone can leave of the imbalance of a basket that is almost perfectly hedged.
 _ROUNDING_IMBALANCE = 1e-4
+# A target mean is missed by about the inverse square of this, relative to the range of the members' means.
+_FIRMNESS = 1e4
 
 
 def even_weights(returns: np.ndarray) -> np.ndarray:
@@ -35,6 +37,29 @@ def lowest_variance(returns: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, np.linalg.norm(weights @ spread) * np.sqrt(DAYS_PER_YEAR)
 
 
+def lowest_variance_reaching(returns: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each target that some member's mean reaches, the long-only weights of lowest variance whose mean does too.
+
+    A heavily weighted column holds the mean at the target, and a spare row lets it rise above. The trace by which it
+    still falls short is made up by the best member.
+    """
+    means = returns.mean(axis=1)
+    spread, best = np.linalg.qr(_deviations(returns).T, mode="r").T, np.arange(len(means)) == means.argmax()
+    calmest, frontier = _shortest_mix(spread), np.zeros((len(targets), len(means)))
+    for weights, surplus in zip(frontier, means - targets[:, None], strict=True):
+        if calmest @ surplus >= 0:
+            weights[:] = calmest
+        elif surplus.max() <= 0:
+            weights[surplus == surplus.max()] = _shortest_mix(spread[surplus == surplus.max()])
+        else:
+            scale = max(np.linalg.norm(_topped_up(calmest, best, surplus) @ spread), NEGLIGIBLE)
+            rows = np.column_stack([spread / scale, np.ones(len(means)), _FIRMNESS * surplus / np.ptp(surplus)])
+            *_, sums_to_one, spare = np.eye(rows.shape[1])
+            mix = _non_negative_fit(np.vstack([rows, -spare]), sums_to_one)[:-1]
+            weights[:] = _topped_up(mix / mix.sum(), best, surplus)
+    return frontier
+
+
 def highest_sharpe(excess: np.ndarray) -> tuple[np.ndarray, float | None]:
     """The long-only weights of highest Sharpe ratio, and that ratio.
 
@@ -85,6 +110,12 @@ def _deviations(returns: np.ndarray) -> np.ndarray:
     return (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(returns.shape[1] - 1)
 
 
+def _topped_up(weights: np.ndarray, best: np.ndarray, surplus: np.ndarray) -> np.ndarray:
+    """The weights, mixed with just enough of `best` to leave no negative surplus."""
+    lack = max(-(weights @ surplus), 0)
+    return weights + (best - weights) * lack / (lack + surplus.max())
+
+
 def _sharpe_ratios(excess: np.ndarray) -> np.ndarray:
     spread = excess.std(axis=1, ddof=1)
     ratios = excess.mean(axis=1) / np.maximum(spread, NEGLIGIBLE) * np.sqrt(DAYS_PER_YEAR)

@@ -4,7 +4,7 @@ A basket's members come from one cell of one row, so unlike a symbol, which may
 a basket is a bounded group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -86,21 +86,30 @@ def optimized_weights(
     """
     chosen = {name: SOLVERS[name] for name in strategies}
 
-    def solve(basket: pa.Table) -> pa.Table:
-        basket = basket.sort_by("symbol")
-        returns = to_matrix(basket["returns"])
+    def solve(symbols: pa.ChunkedArray, returns: np.ndarray) -> pa.Table:
         results = []
         for name, solver in chosen.items():
             weights, measure = even_weights(returns), None
             if returns.shape[1] >= 2:
                 weights, measure = solver(returns - rates if name == "max_sharpe" else returns)
             measures = np.full(len(weights), np.nan if measure is None else measure)
-            columns = {"basket_id": basket["basket_id"], "strategy": [name] * len(weights), "symbol": basket["symbol"]}
-            results.append(pa.table({**columns, "weight": weights, "measure": pa.array(measures, from_pandas=True)}))
+            columns = {"strategy": [name] * len(weights), "symbol": symbols, "weight": weights}
+            results.append(pa.table({**columns, "measure": pa.array(measures, from_pandas=True)}))
         return pa.concat_tables(results)
 
+    return solve_baskets(members, analysis, solve, "strategy string, symbol string, weight double, measure double")
+
+
+def solve_baskets(
+    members: DataFrame, analysis: Returns, solve: Callable[[pa.ChunkedArray, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Each `basket_id` with the rows that `solve` makes of its symbols, in order, and their matrix of returns."""
+
+    def per_basket(basket: pa.Table) -> pa.Table:
+        basket = basket.sort_by("symbol")
+        rows = solve(basket["symbol"], to_matrix(basket["returns"]))
+        return rows.add_column(0, "basket_id", pa.repeat(basket["basket_id"][0], len(rows)))
+
     id_type = members.schema["basket_id"].dataType.simpleString()
     held = lookup(members, analysis.table, "symbol", "inner")
-    return held.groupBy("basket_id").applyInArrow(
-        solve, f"basket_id {id_type}, strategy string, symbol string, weight double, measure double"
-    )
+    return held.groupBy("basket_id").applyInArrow(per_basket, f"basket_id {id_type}, {schema}")

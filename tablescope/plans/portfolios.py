@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.finance.covariance import covariances
+from tablescope.finance.frontier import frontier_points
 from tablescope.finance.inference import factor_loadings, sharpe_intervals
 from tablescope.finance.panel import ReturnPanel, Returns
 from tablescope.finance.performance import growth_curves, performance, portfolio_returns, stress_results
+from tablescope.finance.risk_hierarchy import hierarchical_weights
 from tablescope.finance.weights import basket_members, equal_weights, optimized_weights, rule_weights
 from tablescope.jobs.backtest import run_backtest
 from tablescope.plans.inputs import BASKET_ENTRIES
@@ -161,6 +163,18 @@ def risk_parity_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.selectExpr("basket_id", "symbol", "weight", "measure AS risk_share")
 
 
+def hierarchical_risk_parity_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every basket's members in an order that puts those that move alike together, with risk shared down it."""
+    members, panel = _members(spark, folder)
+    return hierarchical_weights(members, panel.analysis)
+
+
+def efficient_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every basket's long-only weights of lowest volatility at eleven levels of expected return."""
+    members, panel = _members(spark, folder)
+    return frontier_points(members, panel.analysis)
+
+
 def portfolio_backtest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Seven strategies per basket, fitted on two years and judged on a third, after writing the full backtest."""
     tables = (load_table(spark, folder, name) for name in ("baskets", "daily_closes", "factor_days", "listings"))
