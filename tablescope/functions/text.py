@@ -37,6 +37,11 @@ def sort_words(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.split(column(text), f"{SPACE}+")), " ")
 
 
+def letter_runs(text: ColumnOrName) -> Column:
+    """The longest runs of Unicode letters, each lower-cased."""
+    return F.transform(F.regexp_extract_all(column(text), F.lit(r"\p{L}++"), 0), lambda word: F.lower(word))
+
+
 def split_list(text: ColumnOrName) -> Column:
     """The entries of a hand-typed list: split at commas and semicolons, stripped, upper-cased, never blank."""
     entries = F.transform(F.split(column(text), "[,;]"), lambda entry: F.upper(strip(entry)))

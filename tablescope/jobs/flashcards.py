@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.names import require_columns
+from tablescope.runtime.sizing import spread
+from tablescope.runtime.storage import materialize
 from tablescope.sources.outputs import write_table
 from tablescope.text.cards import PhraseFinder, cloze_cards
 from tablescope.text.documents import PageRange, split_documents
+from tablescope.text.phrases import mine_phrases, tag_phrases
 
 
 def make_decks(
@@ -23,6 +27,23 @@ def make_decks(
     billions of them.
     """
     chosen = page_range.select(pages) if page_range else pages
-    cards = cloze_cards(split_documents(chosen, separator), mask_rate, find_phrases)
+    return _write_decks(cloze_cards(split_documents(chosen, separator), mask_rate, find_phrases), deck_name, output)
+
+
+def make_phrase_decks(
+    documents: DataFrame, output: str, deck_name: str = "Deck", separator: str = ".", mask_rate: float = 0.1
+) -> DataFrame:
+    """Like `make_decks` for whole `documents` (`doc_id`, `text`), blanking out the key phrases of their collection."""
+    require_columns(documents, ["doc_id", "text"])
+    if not separator:
+        raise ValueError("The separator must not be empty")
+    phrases = materialize(mine_phrases(documents, "text").select("phrase"), "phrases")
+    literally = "".join(f"\\x{{{ord(character):x}}}" for character in separator)
+    pieces = spread(documents.select("doc_id", "text")).select("doc_id", F.posexplode(F.split("text", literally)))
+    tagged = tag_phrases(pieces.selectExpr("doc_id", "pos + 1 AS piece_no", "col AS text"), phrases)
+    return _write_decks(cloze_cards(tagged, mask_rate, lambda _: F.col("found")), deck_name, output)
+
+
+def _write_decks(cards: DataFrame, deck_name: str, output: str) -> DataFrame:
     decks = cards.withColumn("deck", F.concat_ws(" ", F.lit(deck_name), "doc_id"))
     return write_table(decks.sortWithinPartitions("doc_id"), output)

@@ -9,11 +9,12 @@ from tablescope.features.encoding import OneHotEncoder
 from tablescope.features.scaling import Scaler
 from tablescope.features.tfidf import Tfidf
 from tablescope.features.vectors import Vectors, assemble
+from tablescope.features.word_vectors import WordVectors
 from tablescope.functions.numeric import all_finite, unit_length
 from tablescope.functions.text import join_texts
 from tablescope.plans.inputs import load_distinct_reviews
 from tablescope.runtime.session import run_together
-from tablescope.runtime.storage import materialize
+from tablescope.runtime.storage import materialize, scratch_path
 from tablescope.sources.tables import load_table
 
 # The specimens' sizes with the names of their standard scores, and their categories.
@@ -112,6 +113,14 @@ def embed_review_text(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("review_id", vectors.name)
 
 
+def learned_review_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A unit vector for each review, near those of like meaning, from a stored encoder learned from all of them."""
+    reviews = materialize(load_distinct_reviews(spark, folder).select("review_id", "review"), "reviews")
+    WordVectors.fit(reviews, "review").save(encoder := scratch_path(spark, "encoder"))
+    rows, vectors = WordVectors.load(spark, encoder).transform(reviews, "review")
+    return rows.select("review_id", vectors.name)
+
+
 def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's term weights reduced to the 50 coordinates that keep the most of them."""
     reviews = _review_texts(spark, folder)

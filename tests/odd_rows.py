@@ -125,6 +125,10 @@ ODD_ROWS = {
         {"conv_id": _ID, "turn": turn, "text": text}
         for turn, text in [(0, "One saw the ca"), (1, "t sit down. It ate"), (2, None), (None, "x"), (3, " a fish up.")]
     ],
+    "documents": _numbered(
+        "doc_id",
+        [{"text": text} for text in (None, "", " . ", "Süße  Grüße, süße grüße\tund Süße Grüße 🙂 " * 9, "la " * 500)],
+    ),
     "part": _numbered(
         "p_partkey",
         [{"p_retailprice": price, "p_size": 3} for price in (1.005, -2.675, NAN, 1e8, None)] + [{"p_retailprice": 1.0}],
