@@ -26,9 +26,10 @@ _UNQUOTED = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2),
 
 
 class CsvLayout(NamedTuple):
-    """Cells in `null_tokens` are null, as are empty unquoted ones."""
+    """Cells in `null_tokens` are null, as are empty unquoted ones. The `encoding` is one of `ENCODINGS`."""
 
     null_tokens: Sequence[str] = NULL_TOKENS
+    encoding: str = "UTF-8"
 
 
 class CheckedLines(NamedTuple):
@@ -47,11 +48,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files, each by as many tasks as its size calls for; without a schema every column is text.
 
-    The read fails on an unclosed or stray quote, a wrong number of fields, a cell that does not fit `schema`, or a
-    file whose header differs. `with_place` adds the columns of `PLACE`.
+    The read fails on an unclosed or stray quote, a wrong number of fields, a cell that does not fit `schema`, bytes
+    outside the encoding, or a file whose header differs. `with_place` adds the columns of `PLACE`.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = CsvRecords.read(spark, path)
+    records = CsvRecords.read(spark, path, layout.encoding, with_place)
     headers = {file: _column_names(file, header) for file, header in records.headers.items()}
     names = declared.names if declared else next(iter(headers.values()), [])
     _require_headers(headers, names)
@@ -65,7 +66,7 @@ def read_csv(
 
 def read_labelled_cells(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files whose headers may differ: each record's `cells`, and its own file's `header`, as arrays."""
-    records = CsvRecords.read(spark, path)
+    records = CsvRecords.read(spark, path, with_place=True)
     names = (_header_cells(file, header) for file, header in records.headers.items())
     rows = lookup(records.table, small_table(spark, enumerate(names), "_file bigint, header array<string>"), "_file")
     fields = _with_fields(rows, F.size("header"), path)
@@ -78,9 +79,10 @@ def read_csv_lines(spark: SparkSession, path: str, fields: Mapping[str, str], st
     `fields` declares the columns as in `parse_records`. Malformed lines are set aside with their file's name, or raise
     `ValueError` if `strict`. All files must have the same header, and any line that equals it is taken for one.
     """
-    files = read_lines(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    files = read_lines(spark, path)
     splits = (split for split in reversed(inspect_splits(files)) if split["first_line"])
-    headers = dict(sorted({split["path"]: split["first_line"] for split in splits}.items()))
+    headers = dict(sorted({split["path"]: split["first_line"].removesuffix("\r") for split in splits}.items()))
+    files = files.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     header = next(iter(headers.values()), None)
     _require_headers(headers, header)
     lines = files.where(~F.col("line").eqNullSafe(header))

@@ -10,10 +10,10 @@ from tablescope.jobs.price_sheets import import_price_sheets
 from tablescope.jobs.typed_import import Cast, import_records
 from tablescope.plans import intake
 from tablescope.runtime.session import session_settings
-from tablescope.sources.csv_files import read_csv, read_csv_lines
+from tablescope.sources.csv_files import CsvLayout, read_csv, read_csv_lines
 from tablescope.sources.csv_records import inspect_splits, read_lines
 from tablescope.sources.files import read_numbered
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 GOOD_LINES = "".join(f"{number},x\n" for number in range(1000))
 BROKEN = {
@@ -106,3 +106,19 @@ def test_price_sheets_with_their_own_tickers(spark, tmp_path):
         (tmp_path / "in/c.csv").write_text(f"Date,C\n{line}\n")
         with pytest.raises(Exception, match=message):
             import_price_sheets(spark, f"{tmp_path}/in", "M-d-yyyy", f"{tmp_path}/out")
+
+
+def test_bytes_outside_the_encoding_fail_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("name\nMüller\nMöller\n".encode("latin-1"))
+    with pytest.raises(ValueError, match="not UTF-8"):
+        read_csv(spark, str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path), layout=CsvLayout(encoding="iso-8859-1")), [("Müller",), ("Möller",)])
+
+
+def test_plain_files_stay_in_the_jvm_and_a_row_that_equals_the_header_is_kept(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text('\na,b\r\n1,"x,""y"""\r\n\n')
+    plain = read_csv(spark, str(tmp_path))
+    assert "Arrow" not in plan_of(plain) and rows_of(plain) == [("1", 'x,"y"')] * 2
+    (tmp_path / "c.csv").write_text("a,b\r\na,b\r\n")
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", 'x,"y"')] * 2 + [("a", "b")])

@@ -194,3 +194,12 @@ def test_partial_sums_add_up_whether_or_not_they_are_merged_on_executors(spark,
     pattern = np.arange(np.prod(shape), dtype=float).reshape(shape)
     with CachedRows(spark.range(0, 1000, numPartitions=8)) as rows:
         assert np.array_equal(rows.total(lambda batch: batch.num_rows * pattern, shape), 1000 * pattern)
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    first = storage.supersede(own, own.union(own))
+    files = first.inputFiles()
+    second = storage.supersede(first, first.union(own))
+    assert (own.count(), second.count()) == (2, 6) and not any(storage.exists(spark, file) for file in files)
