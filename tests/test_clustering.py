@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tablescope.clustering import box_search
-from tablescope.clustering.centres import fit_kmeans, fit_kmodes
+from tablescope.clustering.centres import fit_kmeans, fit_kmodes, fit_kprototypes
 from tablescope.clustering.dbscan import dbscan
 from tablescope.clustering.hdbscan import DensitySettings, hdbscan
 from tablescope.clustering.hierarchy import stable_clusters
@@ -203,6 +203,13 @@ def test_hdbscan_of_too_few_rows_and_of_zero_vectors(table):
             DensitySettings(**settings)
 
 
+def test_a_far_group_of_a_ten_thousandth_of_the_rows_gets_a_starting_centre(spark, monkeypatch):
+    monkeypatch.setattr("tablescope.clustering.centres._settle", lambda points, model, start, *limits: start)
+    rows = spark.range(50_000).selectExpr("if(id < 5, 5000, id % 2 * 10) + id / 5e4 AS x", "string(id % 2) AS kind")
+    starts = sorted(centre.numbers[0] for centre in fit_kprototypes(rows, ["x"], ["kind"], k=3))
+    assert starts == pytest.approx([0.5, 10.5, 5000], abs=0.5)
+
+
 def test_centres_that_do_not_settle_are_an_error(table, monkeypatch):
     monkeypatch.setattr("tablescope.clustering.centres._MAX_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="not settled"):
