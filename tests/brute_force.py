@@ -2,6 +2,7 @@
 
 import html
 import math
+import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -110,6 +111,7 @@ def hdbscan(distances_from, n: int, min_size: int, min_samples: int | None = Non
         top[(top == top[a]) | (top == top[b])] = node
 
     births, parents = {}, {}
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), n))
 
     def choose(start: int, birth: float | None) -> tuple[float, list[int]]:
         node, own, below, births[start] = start, 0.0, [], birth
