@@ -4,101 +4,173 @@ All log odds are those of the bit that really follows. Mixing and refining treat
 probabilities of a bit and of its opposite always add up to 1.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tablescope.llm.bit_predictors import N_GATES, ROW_BYTES, Rows
+from tablescope.llm.bit_predictors import END, HISTORY, LOGIT_STEPS, N_GATES, steps_of
+from tablescope.llm.context_tables import Predictions
+from tablescope.llm.packs import pack, unpack
+from tablescope.runtime.batches import CachedRows
 
-Predict = Callable[[Rows], np.ndarray]
+EXAMPLES = "gate bigint, odds binary, weights binary"
+# The map is a line through 0 that may bend at these log odds, and is flat beyond the last.
+KNOTS = (1, 3, 7, 16)
+FIRST_STRETCH, LONGEST_STRETCH = 8, 256
+MAX_STEP, MAX_GAIN = 0.1, 3
+# All bits move the same few gains, so those learn more slowly than the weights.
+MAP_RATE = 1 / 64
 
-_MAP_STEPS, _MAP_REACH = 16, 16
-_MAP_LOGITS = np.arange(-_MAP_STEPS * _MAP_REACH, _MAP_STEPS * _MAP_REACH + 1) / _MAP_STEPS
-_MAP_PRIOR_COUNT = 200
-_ROWS_AT_ONCE = 32
-_RUN_IN_ROWS, _RUN_IN_STEPS, _WARM_UP_RATE = 8, 300, 0.1
+_BYTES_AT_ONCE = 1 << 13
+# How many bits' worth of evidence holds each fitted number at its default.
+_PRIOR_STRENGTH = 50
+_SETTLED, _MAX_PASSES = 0.01, 200
+
+
+def stretches() -> Iterator[tuple[int, int, float]]:
+    """The start and size of each stretch of a text, and the share of the learning rate that the step after it uses."""
+    start = 0
+    while True:
+        size = min(max(start, FIRST_STRETCH), LONGEST_STRETCH)
+        yield start, size, max((1 + start / LONGEST_STRETCH) ** -0.5, 0.25)
+        start += size
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """Starting `weights` by predictor, gate and place of the bit, and the `costs` that mixed log odds map to."""
+    """What every text starts with: `weights` by predictor, gate and place of the bit, and the map's `gains`.
+
+    The map adds up the mixed log odds, capped at each of the `KNOTS`, times that knot's gain. So it can correct too
+    much confidence at one level and too little at another.
+    """
 
     weights: np.ndarray
-    costs: np.ndarray
+    gains: np.ndarray
 
     @classmethod
-    def of(cls, sums: np.ndarray, n_predictors: int) -> "Mixer":
-        """The mixer for the total of any number of `warm_up_sums`; without any text, all predictors weigh the same.
+    def fit(cls, examples: DataFrame, n_predictors: int) -> "Mixer":
+        """The weights, and then the gains, that code stored `EXAMPLES` best. Without any, all predictors weigh alike.
 
-        The map counts how often each mixed prediction came true, and moves its probability towards that share.
+        Both are small logistic regressions, solved by Newton's method from sums over all examples.
         """
-        hits, moves = np.split(sums, [len(_MAP_LOGITS)])
-        weights = (1 / n_predictors + moves / max(hits.sum(), 1)).astype(np.float32).reshape(-1, 1, N_GATES, 8)
-        prior = _MAP_PRIOR_COUNT / (1 + np.exp(-_MAP_LOGITS))
-        return cls(weights, -np.log2((hits + prior) / (hits + hits[::-1] + _MAP_PRIOR_COUNT)))
+        equal = np.full((N_GATES * 8, n_predictors), 1 / n_predictors)
+        with CachedRows(examples, keep=False) as rows:
+            weights = _minimise(rows, _weight_sums, equal).T.reshape(n_predictors, N_GATES, 8).astype(np.float32)
+            gains = _minimise(rows, partial(_gain_sums, weights), np.eye(len(KNOTS))[-1:])
+        return cls(weights, gains.ravel().clip(-MAX_GAIN, MAX_GAIN).astype(np.float32))
 
-    def code_lengths(self, rows: Rows, predict: Predict, n_texts: int, rate: float) -> np.ndarray:
-        """The bits that each text takes. Each has its own weights, which take a gradient step after every stretch.
+    def code_lengths(self, texts: Predictions, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each of some laid-out texts takes, and its bytes.
 
-        A stretch is one row at first and up to 16 later. All texts advance together, one stretch at a time.
+        Each has its own weights and gains, which take a gradient step after every one of its `stretches`. Many texts
+        advance together, the longest first.
         """
-        weights, bits = self.weights.repeat(n_texts, axis=1), np.zeros(n_texts)
-        stretches = np.where(rows.place < 15, np.log2(rows.place + 1).astype(int), (rows.place + 49) // 16)
-        in_order = np.argsort(stretches, stable=True)
-        for stretch, members in enumerate(np.split(in_order, np.cumsum(np.bincount(stretches))[:-1])):
-            steps = np.zeros_like(weights)
-            for start in range(0, len(members), _ROWS_AT_ONCE):
-                part = rows[members[start : start + _ROWS_AT_ONCE]]
-                logits, gradients = _mix(predict(part), weights[:, part.text], part.gate)
-                costs = self.costs.take(_map_places(logits)).reshape(len(part), -1).sum(axis=1)
-                # Padding has log odds of 0, which cost exactly one bit each.
-                np.add.at(bits, part.text, costs - 8 * (ROW_BYTES - part.filled.sum(axis=1)))
-                firsts = np.flatnonzero(np.diff(part.text, prepend=-1))
-                steps[:, part.text[firsts]] += np.add.reduceat(gradients, firsts, axis=1)
-            weights += np.clip(steps * (rate / 2 ** (min(stretch, 4) / 2)), -0.1, 0.1)
-        return bits
-
-
-def warm_up_sums(slices: Iterable[tuple[Rows, Predict]], n_predictors: int) -> np.ndarray:
-    """Learn online from every row, by predictors that have not counted it.
-
-    The sums are the map's hits, followed by how far each weight has moved, added up over all bits. A run-in on rows of
-    the first slice comes before, so that neither reflects untrained weights.
-    """
-    weights = np.full((n_predictors, 1, N_GATES, 8), 1 / n_predictors, np.float32)
-    squares, moves, hits = np.ones_like(weights), np.zeros(weights.shape), np.zeros(len(_MAP_LOGITS))
-    draw = np.random.default_rng(0)
-
-    def learn(part: Rows, predict: Predict) -> np.ndarray:
-        logits, gradients = _mix(predict(part), weights.repeat(len(part), axis=1), part.gate)
-        gradient = gradients.sum(axis=1, keepdims=True)
-        squares[:] += gradient**2
-        weights[:] += _WARM_UP_RATE * gradient / np.sqrt(squares)
-        return logits
-
-    for number, (rows, predict) in enumerate(slices):
-        if number == 0:
-            for chosen in draw.integers(len(rows), size=(min(_RUN_IN_STEPS, len(rows)), _RUN_IN_ROWS)):
-                learn(rows[chosen], predict)
-        for chosen in np.split(draw.permutation(len(rows)), range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
-            part = rows[chosen]
-            logits = learn(part, predict).compress(part.filled.ravel(), axis=0)
-            hits += np.bincount(_map_places(logits).ravel(), minlength=len(hits))
-            moves += (weights - 1 / n_predictors) * logits.size
-    return np.concatenate([hits, moves.ravel()])
-
-
-def _mix(inputs: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mixed log odds of each bit, and per row the direction in which its weights would have done better."""
-    n_predictors, n_rows = weights.shape[:2]
-    chosen = (np.arange(n_rows)[:, None] * N_GATES + gates).ravel()
-    logits = np.einsum("pnb,pnb->nb", inputs, weights.reshape(n_predictors, -1, 8).take(chosen, axis=1))
-    np.clip(logits, -_MAP_REACH, _MAP_REACH, out=logits)
-    inputs *= 1 / (1 + np.exp(logits))
+        ends = np.flatnonzero(texts.data == END) + 1
+        lengths = np.diff(ends, prepend=-HISTORY) - HISTORY
+        order = np.argsort(-lengths, stable=True)
+        starts, stops = (ends - lengths)[order, None], ends[order, None]
+        weights, gains = self.weights[:, None].repeat(len(ends), axis=1), np.tile(self.gains, (len(ends), 1))
+        bits = 8.0 * lengths[order]
+        for start, size, share in stretches():
+            if not (n_active := np.count_nonzero(lengths > start)):
+                return bits[np.argsort(order)], lengths
+            for first in range(0, n_active, _BYTES_AT_ONCE // size):
+                part = slice(first, min(first + _BYTES_AT_ONCE // size, n_active))
+                places = starts[part] + np.arange(start, start + size)
+                odds = np.stack([own.take(places, mode="clip") for own in texts.odds])
+                # Beyond its text's end a stretch has log odds of 0, which teach nothing and cost one bit each.
+                odds *= places < stops[part]
+                inputs, gates = steps_of(odds), texts.gates.take(places, mode="clip")
+                bits[part] += _code_stretch(inputs, gates, weights[:, part], gains[part], rate * share) - 8 * size
+
+
+def examples_of(_: pa.Table, cases: Predictions) -> pa.Table:
+    """A block of predicted cases as one row of `EXAMPLES` per gate. Cases that look alike to the mixer are added up."""
+    inputs = {f"odds_{predictor}": odds for predictor, odds in enumerate(cases.odds)}
+    alike = pa.table({**inputs, "gate": cases.gates, "n": cases.weights}).group_by([*inputs, "gate"], use_threads=False)
+    totals = alike.aggregate([("n", "sum")])
+    gated = [totals.filter(totals["gate"].to_numpy() == gate) for gate in range(N_GATES)]
+    odds = [pack(np.concatenate([own[name] for name in inputs]).view(np.uint8)) for own in gated]
+    return pa.table({"gate": range(N_GATES), "odds": odds, "weights": [pack(own["n_sum"].to_numpy()) for own in gated]})
+
+
+def _code_stretch(
+    inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, gains: np.ndarray, rate: float
+) -> np.ndarray:
+    """The bits of one stretch of several texts. Their weights and gains then learn from it, in place."""
+    n_predictors, n_texts = weights.shape[:2]
+    rows = np.arange(n_texts)[:, None] * N_GATES + gates
+    chosen = (weights / LOGIT_STEPS).reshape(n_predictors, -1, 8).take(rows, axis=1)
+    mixed = np.einsum("pn,pn->n", chosen.reshape(n_predictors, -1), inputs.reshape(n_predictors, -1))
+    capped = _capped(mixed.reshape(n_texts, -1))
+    against = np.exp(-gains[:, None] @ capped)[:, 0]
+    total = against + 1
+    errors = np.divide(against, total, out=against)
+
+    inputs *= errors.reshape(inputs.shape[1:])
     is_gate = (gates[:, None, :] == np.arange(N_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-    return logits, is_gate @ inputs.reshape(n_predictors, n_rows, ROW_BYTES, 8)
-
-
-def _map_places(logits: np.ndarray) -> np.ndarray:
-    return (np.rint(logits * _MAP_STEPS) + _MAP_STEPS * _MAP_REACH).astype(np.intp)
+    weights += (rate / LOGIT_STEPS * (is_gate @ inputs)).clip(-MAX_STEP, MAX_STEP)
+    gains += (rate * MAP_RATE * (capped @ errors[..., None])[..., 0]).clip(-MAX_STEP, MAX_STEP)
+    gains.clip(-MAX_GAIN, MAX_GAIN, out=gains)
+    return np.log2(total, out=total).sum(axis=1, dtype=np.float64)
+
+
+def _capped(mixed: np.ndarray) -> np.ndarray:
+    """Rows of log odds within the reach of each knot, along a new middle axis."""
+    capped = np.empty((len(KNOTS), *mixed.shape), np.float32)
+    for knot, own in zip(KNOTS, capped, strict=True):
+        mixed.clip(-knot, knot, out=own)
+    return capped.swapaxes(0, 1)
+
+
+def _minimise(rows: CachedRows, sums: Callable[..., np.ndarray], default: np.ndarray) -> np.ndarray:
+    """Solve one regression per row of `default`. A step that raises a regression's loss is halved."""
+    n_models, size = default.shape
+    best, lowest, trial = default.copy(), np.full(n_models, np.inf), default
+    for _ in range(_MAX_PASSES):
+        totals = rows.total(lambda batch, at=trial: _summed(sums, at, batch), (n_models, 1 + size + size * size))
+        loss = totals[:, 0] + _PRIOR_STRENGTH / 2 * np.square(trial - default).sum(axis=1)
+        slope = totals[:, 1 : 1 + size] - _PRIOR_STRENGTH * (trial - default)
+        curvature = totals[:, 1 + size :].reshape(-1, size, size) + _PRIOR_STRENGTH * np.eye(size)
+        is_better = loss < lowest
+        steps = np.where(is_better[:, None], np.linalg.solve(curvature, slope[..., None])[..., 0], (trial - best) / 2)
+        best[is_better], lowest[is_better] = trial[is_better], loss[is_better]
+        trial = best + steps
+        if np.abs(steps).max() < _SETTLED:
+            return trial
+    raise RuntimeError(f"The mixer had not settled after {_MAX_PASSES} passes")
+
+
+def _summed(sums: Callable[..., np.ndarray], trial: np.ndarray, examples: pa.RecordBatch) -> np.ndarray | int:
+    total = 0
+    for gate, odds, counts in zip(*examples.columns, strict=True):
+        counts = unpack(counts, np.int64).astype(np.float32)
+        odds = unpack(odds, np.uint8).view(np.uint64).reshape(-1, len(counts) or 1)
+        for start in range(0, len(counts), _BYTES_AT_ONCE):
+            inputs = np.ascontiguousarray(steps_of(odds[:, start : start + _BYTES_AT_ONCE]).transpose(2, 0, 1))
+            inputs /= LOGIT_STEPS
+            total += sums(trial.astype(np.float32), gate.as_py(), inputs, counts[start : start + _BYTES_AT_ONCE])
+    return total
+
+
+def _weight_sums(trial: np.ndarray, gate: int, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    sums = _logistic_sums(trial[8 * gate : 8 * gate + 8], inputs, counts)
+    return np.pad(sums, [(8 * gate, 8 * (N_GATES - 1 - gate)), (0, 0)])
+
+
+def _gain_sums(weights: np.ndarray, trial: np.ndarray, gate: int, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    capped = _capped((weights[:, gate].T[:, None] @ inputs)[:, 0])
+    return _logistic_sums(trial, capped, counts).sum(axis=0, keepdims=True)
+
+
+def _logistic_sums(trial: np.ndarray, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For `inputs` by bit, input and example: each bit's loss, how fast each factor lowers it, and its curvature."""
+    against = np.exp((-trial[:, None] @ inputs).clip(max=MAX_GAIN * sum(KNOTS)))
+    total, across = against + 1, inputs.swapaxes(1, 2)
+    errors = counts * (against / total)
+    sums = np.log(total) @ counts, (errors @ across)[:, 0], (inputs * (errors / total) @ across).reshape(8, -1)
+    return np.hstack(sums, dtype=np.float64)

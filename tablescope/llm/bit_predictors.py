@@ -1,117 +1,46 @@
 """Hashed-context predictors of the bits of a text.
 
-A context and the byte after it make a 64-bit key: 55 bits that hash the context, one for the fold of the text, and the
-byte. The counts of a context's keys say, for each bit of a byte, how strongly to expect it given those before it. One
-lookup thus serves eight bits.
+A context and the byte after it make a 64-bit key: 53 bits that hash the context, three for the predictor, and the byte.
+The counts of a context's keys say, for each bit of a byte, how strongly to expect it given those before it. One lookup
+thus serves eight bits.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tablescope.llm.texts import eight_bytes_at, offsets_of, places_in_runs, scrambled, utf8_bytes
+from tablescope.llm.texts import binary_runs, eight_bytes_at, is_in, offsets_of, scrambled, utf8_bytes
 
-ROW_BYTES = 256
 N_GATES = 8
-FOLD_BIT = 1 << 8
+HISTORY = 7
+LOGIT_STEPS = 12
+# No word holds white space, so these can follow each word, end a text and fill the room between texts.
+SPACE, END, PADDING = BREAKS = b" \n\t"
 
-_HISTORY = 8
-_SPACE, _END = 32, 10
 # Lower-cases A-Z and turns all ASCII white space into spaces.
-_FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     ")), np.uint8)
+_FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A random number for each byte at each of the first 32 places in a word; their sum hashes the word so far.
 _LETTER_HASHES = scrambled(np.arange(1, 32 * 256 + 1, dtype=np.uint64))
 _PRIOR_COUNT = 0.05
-_LOGIT_STEPS = 12
-_ROWS_AT_ONCE = 128
+# Runs this long stay in the processor's cache.
+_WORDS_AT_ONCE, _KEYS_AT_ONCE = 1 << 12, 1 << 14
 
 
-@dataclass(frozen=True)
-class Rows:
-    """Texts as the model sees them, cut into rows of `ROW_BYTES`.
-
-    Each word is lower-cased and followed by one space, and a line feed ends the text. `data` has the bytes before each
-    row in front of it. `word` hashes the word up to each byte, and `gate` tells how far into the word that is.
-    """
-
-    data: np.ndarray
-    word: np.ndarray
-    gate: np.ndarray
-    filled: np.ndarray
-    text: np.ndarray
-    place: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Rows":
-        """Lay out a column of text."""
-        data, offsets = utf8_bytes(texts)
-        data = np.insert(_FOLDED[data], np.repeat(offsets[1:], 2), np.tile([_SPACE, _END], len(texts)))
-        is_break = (data == _SPACE) | (data == _END)
-        data = data[~((data == _SPACE) & np.roll(is_break, 1))]
-        lengths = np.diff(np.flatnonzero(data == _END), prepend=-1)
-
-        word_ends = np.flatnonzero((data == _SPACE) | (data == _END)).astype(np.int32)
-        word_lengths = np.diff(word_ends, prepend=np.int32(-1))
-        word_starts = word_ends - word_lengths + 1
-        depth = np.arange(len(data), dtype=np.int32) - np.repeat(word_starts, word_lengths)
-        letters = _LETTER_HASHES.take((depth & 31) << 8 | data)
-        deep = np.flatnonzero(depth > 31)
-        letters[deep] = scrambled(letters[deep] + depth[deep].astype(np.uint64))
-        before = np.cumsum(letters) - letters
-
-        text, place = places_in_runs(-(-lengths // ROW_BYTES))
-        filled = np.arange(ROW_BYTES) < (lengths[text] - place * ROW_BYTES)[:, None]
-        body = _spread_out(data, filled)
-        history = np.roll(body[:, -_HISTORY:], 1, axis=0) * (place > 0)[:, None]
-        word = _spread_out(before - np.repeat(before[word_starts], word_lengths), filled)
-        gate = _spread_out(np.minimum(depth, N_GATES - 1).astype(np.uint8), filled)
-        return cls(np.hstack([history, body]), word, gate, filled, text, place)
-
-    def __len__(self) -> int:
-        return len(self.text)
-
-    def __getitem__(self, rows: np.ndarray | slice) -> "Rows":
-        return Rows(*(values[rows] for values in vars(self).values()))
+def lay_out(texts: pa.Array) -> np.ndarray:
+    """Texts as the model sees them: lower-cased words, each with one space, then an end and `HISTORY` of padding."""
+    data, offsets = utf8_bytes(texts)
+    closing = np.array([SPACE, END, *[PADDING] * HISTORY], np.uint8)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
+    data = np.insert(folded, np.repeat(offsets[1:], len(closing)), np.tile(closing, len(texts)))
+    is_space = data == SPACE
+    return data[~(is_space & np.roll(is_space | (data == PADDING), 1))]
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """The packed log `odds` of sorted `keys`. `starts` indexes their leading bits, and `rest` holds further keys."""
-
-    keys: np.ndarray
-    odds: np.ndarray
-    starts: np.ndarray
-    rest: "Evidence | None" = None
-
-    @classmethod
-    def of(cls, keys: np.ndarray, odds: np.ndarray) -> "Evidence":
-        """Index distinct keys. The largest possible key is put after them, so that every search ends."""
-        order, n_bits = np.argsort(keys, stable=True), max(len(keys).bit_length(), 1)
-        keys = np.append(keys[order], ~np.uint64(0))
-        sizes = np.bincount((keys >> 64 - n_bits).view(np.int64)).astype(np.int32)
-        return cls(keys, np.append(odds[order], 0), np.cumsum(sizes, dtype=np.int32) - sizes)
-
-    def backed_by(self, rest: "Evidence") -> "Evidence":
-        """The same evidence, with `rest` for the keys that it lacks."""
-        return replace(self, rest=rest)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each key is or would be, and the numbers of those that are missing."""
-        places = self.starts.take((keys >> 65 - len(self.starts).bit_length()).view(np.int64)).astype(np.intp)
-        behind = unsure = np.flatnonzero(self.keys.take(places) != keys)
-        while len(behind := behind.compress(self.keys.take(places.take(behind)) < keys.take(behind))):
-            places[behind] += 1
-        return places, unsure.compress(self.keys.take(places.take(unsure)) != keys.take(unsure))
-
-    def take(self, keys: np.ndarray) -> np.ndarray:
-        """The odds of each key; 0 for an unknown one."""
-        places, missing = self.find(keys)
-        odds = self.odds.take(places)
-        odds[missing] = self.rest.take(keys[missing]) if self.rest else 0
-        return odds
+def windows_of(data: np.ndarray) -> np.ndarray:
+    """A view of each byte as the highest of a 64-bit number whose others are the `HISTORY` before it."""
+    return eight_bytes_at(np.concatenate([np.full(HISTORY, PADDING, np.uint8), data]))
 
 
 @dataclass(frozen=True)
@@ -121,62 +50,135 @@ class Contexts:
     orders: tuple[int, ...] = (3, 6)
 
     def __post_init__(self):
-        if not all(1 <= order <= _HISTORY for order in self.orders):
-            raise ValueError(f"Orders are from 1 to {_HISTORY}")
+        if not self.orders or len(set(self.orders) & set(range(1, HISTORY + 1))) < len(self.orders):
+            raise ValueError(f"Give one or more different orders from 1 to {HISTORY}")
 
     @property
     def n_predictors(self) -> int:
         """How many predictions each bit gets."""
         return len(self.orders) + 1
 
-    def keys(self, rows: Rows, folds: np.ndarray | None = None) -> Iterator[np.ndarray]:
-        """Per predictor, the key of each byte of the rows. `folds` has the fold of each text, by default 0."""
-        endings = rows.data[:, _HISTORY:].astype(np.uint64)
-        if folds is not None:
-            endings |= folds[rows.text, None].astype(np.uint64) * FOLD_BIT
-        endings, recent = endings[rows.filled], eight_bytes_at(rows.data)[:, :ROW_BYTES][rows.filled]
-        for number, order in enumerate([*self.orders, None]):
-            context = recent >> 8 * (_HISTORY - order) if order else rows.word[rows.filled]
-            if order and order > 6:
-                context = scrambled(context)
-            # The product is one-to-one on 55 bits, so contexts of up to six bytes never share a key with each other.
-            yield (context ^ np.uint64(number << 48)) * (_MULTIPLIER << 9) | endings
-
-    def keys_in_parts(self, rows: Rows, folds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All keys of the rows, a few at a time, with the number of the text that each is from."""
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            part = rows[start : start + _ROWS_AT_ONCE]
-            texts = np.repeat(part.text, part.filled.sum(axis=1))
-            yield from ((keys, texts) for keys in self.keys(part, folds))
-
-    def predict(self, rows: Rows, evidence: Evidence, folds: np.ndarray | None = None) -> np.ndarray:
-        """The log odds that each predictor gives each bit that really follows: predictors by bytes by 8 bits."""
-        found = evidence.take(np.concatenate(list(self.keys(rows, folds)))).reshape(self.n_predictors, -1)
-        packed = np.zeros((self.n_predictors, rows.gate.size), np.int64)
-        for target, odds in zip(packed, found, strict=True):
-            target[rows.filled.ravel()] = odds
-        return np.multiply(packed[:, :, None].view(np.int8), np.float32(1 / _LOGIT_STEPS), dtype=np.float32)
-
-
-def odds_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For the sorted keys of whole contexts, the log odds of each one's eight bits, as signed bytes in one number."""
+
+class ByteKeys:
+    """Each predictor's `keys` for all or the `wanted` bytes of whole words, and each byte's gate.
+
+    The gate tells how far into its word the byte is. Running text repeats its words, so there the last predictor has
+    keys for the distinct ones only; `per_byte` puts what is found for them in place.
+    """
+
+    def __init__(self, contexts: Contexts, data: np.ndarray, wanted: np.ndarray | None = None):
+        chosen = slice(None) if wanted is None else np.flatnonzero(wanted)
+        windows = windows_of(data)[chosen]
+        edges = np.flatnonzero(np.concatenate([[True], is_in(data[:-1], BREAKS), [True]]))
+        self.keys = [_order_keys(number, order, windows) for number, order in enumerate(contexts.orders)]
+        self._codes = None
+        if wanted is None:
+            words = binary_runs(data, edges).dictionary_encode()
+            self._codes, (data, edges) = words.indices, utf8_bytes(words.dictionary)
+        runs = (edges[first : first + _WORDS_AT_ONCE + 1] for first in range(0, len(edges) - 1, _WORDS_AT_ONCE))
+        keys, gates = zip(*(_word_keys(len(self.keys), data, run) for run in runs), strict=True)
+        self.keys.append(np.concatenate(keys)[chosen])
+        self._edges, self._gates = edges, np.concatenate(gates)[chosen]
+
+    def per_byte(self, values: list[np.ndarray]) -> list[np.ndarray]:
+        """For each predictor, the value of every byte, given those of its `keys`."""
+        return [*values[:-1], self._spelled_out(values[-1])]
+
+    def gates(self) -> np.ndarray:
+        """The gate of every byte."""
+        return self._spelled_out(self._gates)
+
+    def _spelled_out(self, values: np.ndarray) -> np.ndarray:
+        if self._codes is None:
+            return values
+        words = binary_runs(values, self._edges).take(self._codes)
+        return np.frombuffer(words.buffers()[2], values.dtype, words.total_values_length // values.itemsize)
+
+
+class Evidence:
+    """The packed log odds of distinct keys, in hash tables of one entry per slot, apart for each predictor.
+
+    A key that finds its slot taken goes to the next, smaller table. Earlier keys win, so give the commonest first.
+    """
+
+    def __init__(self, keys: np.ndarray, odds: np.ndarray):
+        predictors = (keys >> 8).astype(np.uint8) & HISTORY
+        chosen = (np.flatnonzero((predictors == number) & (odds != 0)) for number in range(HISTORY + 1))
+        self._tables = [self._filled(keys[own], odds[own]) for own in chosen]
+
+    def find(self, predictor: int, keys: np.ndarray, level: int = 0) -> np.ndarray:
+        """The odds of each of a predictor's keys; 0 for one that is not here."""
+        if level == len(self._tables[predictor]) or not len(keys):
+            return np.zeros(len(keys), np.uint64)
+        table, odds, others = self._tables[predictor][level], np.empty(len(keys), np.uint64), []
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            run = slice(start, start + _KEYS_AT_ONCE)
+            stored, odds[run] = table.take(self._slots(keys[run], table, level), axis=0).T
+            others.append(start + np.flatnonzero(stored != keys[run]))
+        others = np.concatenate(others)
+        others = others[odds[others] != 0]
+        odds[others] = self.find(predictor, keys[others], level + 1)
+        return odds
+
+    def _filled(self, keys: np.ndarray, odds: np.ndarray) -> list[np.ndarray]:
+        tables = []
+        while len(keys):
+            table = np.zeros((1 << len(keys).bit_length(), 2), np.uint64)
+            slots = self._slots(keys, table, len(tables))
+            table[slots[::-1], 0] = keys[::-1]
+            is_placed = table[slots, 0] == keys
+            table[slots[is_placed], 1] = odds[is_placed]
+            tables.append(table)
+            keys, odds = keys[~is_placed], odds[~is_placed]
+        return tables
+
+    @staticmethod
+    def _slots(keys: np.ndarray, table: np.ndarray, level: int) -> np.ndarray:
+        return (keys * (_LETTER_HASHES[level] | 1) >> 65 - len(table).bit_length()).view(np.int64)
+
+
+def odds_of(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For the sorted keys of whole contexts, the log odds of each one's eight bits, as signed bytes in one number.
+
+    They are those that a key would have without `left_out` of its own occurrences.
+    """
     logits, before = np.empty((len(keys), 8), np.int8), offsets_of(counts)
-    differences, agreeing = keys[1:] ^ keys[:-1], counts
+    differences, agreeing, own = keys[1:] ^ keys[:-1], counts, np.minimum(counts, left_out)
     for bit in reversed(range(8)):
         edges = np.concatenate([[0], np.flatnonzero(differences >= 1 << 8 - bit) + 1, [len(keys)]])
         reached = np.repeat(np.diff(before[edges]), np.diff(edges))
-        ratios = (agreeing + _PRIOR_COUNT) / (reached - agreeing + _PRIOR_COUNT)
-        logits[:, bit] = np.rint(np.log(ratios) * _LOGIT_STEPS).clip(-127, 127)
+        ratios = (agreeing - own + _PRIOR_COUNT) / (reached - agreeing + _PRIOR_COUNT)
+        logits[:, bit] = np.rint(np.log(ratios) * LOGIT_STEPS).clip(-127, 127)
         agreeing = reached
-    return logits.view(np.int64).ravel()
+    return logits.view(np.uint64).ravel()
+
+
+def steps_of(odds: np.ndarray) -> np.ndarray:
+    """Packed odds as log odds times `LOGIT_STEPS`, along a new last axis of eight bits."""
+    return np.ascontiguousarray(odds)[..., None].view(np.int8).astype(np.float32)
+
+
+def _order_keys(predictor: int, order: int, windows: np.ndarray) -> np.ndarray:
+    keys = np.empty(len(windows), np.uint64)
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        recent = np.ascontiguousarray(windows[start : start + _KEYS_AT_ONCE])
+        contexts = recent << 8 >> 64 - 8 * order
+        contexts = scrambled(contexts) if order > 6 else contexts
+        keys[start : start + _KEYS_AT_ONCE] = _keys(predictor, contexts, recent >> 56)
+    return keys
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+def _word_keys(predictor: int, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and gates of the bytes of the words between some `edges`."""
+    data, starts = data[edges[0] : edges[-1]], np.repeat(edges[:-1] - edges[0], np.diff(edges))
+    depths = np.arange(len(data)) - starts
+    letters = _LETTER_HASHES.take((depths & 31) << 8 | data)
+    if len(deep := np.flatnonzero(depths > 31)):
+        letters[deep] = scrambled(letters[deep] + depths[deep].astype(np.uint64))
+    before = np.cumsum(letters) - letters
+    return _keys(predictor, before - before.take(starts), data), np.minimum(depths, N_GATES - 1).astype(np.uint8)
 
 
-def _spread_out(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
-    matrix = np.zeros(filled.shape, values.dtype)
-    matrix[filled] = values
-    return matrix
+def _keys(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The product is one-to-one on 53 bits, so contexts of up to six bytes never share a key."""
+    return contexts * (_MULTIPLIER << 11) | np.uint64(predictor << 8) | following

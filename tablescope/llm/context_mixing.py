@@ -1,114 +1,123 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
 Spark counts what follows every context in all training texts, in a table that grows with them. Each text is given the
-rows that it needs and is then coded, bit by bit, by a mixer that goes on learning from it.
+odds that it needs and is then coded, bit by bit, by a mixer and a probability map that go on learning from it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
-from tablescope.llm.bit_mixer import Mixer, Predict, warm_up_sums
-from tablescope.llm.bit_predictors import Contexts, Evidence, Rows
-from tablescope.llm.context_tables import MAX_BROADCAST_KEYS, ContextTable, text_bytes
-from tablescope.llm.texts import by_slices, text_slices
+from tablescope.llm.bit_mixer import EXAMPLES, Mixer, examples_of
+from tablescope.llm.bit_predictors import Contexts, lay_out
+from tablescope.llm.byte_cases import weighted_cases
+from tablescope.llm.context_tables import MAX_BROADCAST_KEYS, ContextTable, Predictions
+from tablescope.llm.packs import pack
+from tablescope.llm.texts import sliced_batches
+from tablescope.llm.unigrams import UnigramModel
 from tablescope.operators.skew import lookup
+from tablescope.runtime.session import session_settings
 from tablescope.runtime.sizing import spread
-from tablescope.runtime.storage import materialize
+from tablescope.runtime.storage import materialize, release, supersede
+
+DEFAULT_LEARNING_RATE = 0.008
 
 _SCORES = ("score", "bits_per_byte")
-_SLICE_BYTES = 1 << 20
+# A row is a whole block or shard. Each step stores its result, so its shuffle files can go as soon as it ends.
+_BLOCK_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "parquet.page.size.row.check.min": "1",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' table, and the mixer that every text starts with."""
+    """The predictors' table, the mixer that every text starts with, and the counts of the training `words`."""
 
     table: ContextTable
     mixer: Mixer
+    words: UnigramModel
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        contexts: Contexts = Contexts(),
-        text_column: str = "text",
-        most_broadcast: int = MAX_BROADCAST_KEYS,
-    ) -> "ContextMixingModel":
+    def fit(cls, docs: DataFrame, contexts: Contexts = Contexts(), text_column: str = "text") -> "ContextMixingModel":
         """Count the contexts of every byte of all rows; a null text is empty, and a repeated row counts again.
 
-        The mixer's starting weights and its map are learnt from every byte of every distinct text, of any length.
-        Each half of the texts is predicted from the counts of the other half meanwhile, or the mixer would learn to
-        trust what it has seen before. Without rows, every bit gets the probability 1/2.
+        The mixer's starting weights and its map are fitted to every byte too, in texts of any length. Each byte is
+        predicted without its own occurrence meanwhile, or the mixer would learn to trust what it has seen only once.
+        Without rows, every bit gets the probability 1/2.
         """
         require_columns(docs, [text_column])
-        texts = docs.select(F.ifnull(column(text_column), F.lit("")).alias("text"))
-        texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
-        table, crossed = ContextTable.count(texts, contexts)
-        return cls(table, _learn_mixer(texts, crossed, most_broadcast))
+        texts = docs.select(column(text_column).alias("text"))
+        with session_settings(docs.sparkSession, _BLOCK_SETTINGS):
+            words = UnigramModel.fit(texts)
+            cases = _stored_blocks(weighted_cases(texts, words.counts, contexts))
+            table = ContextTable.count(cases, contexts)
+            examples = table.map_blocks(cases, examples_of, EXAMPLES, most_broadcast=0, left_out=1)
+            mixer = Mixer.fit(examples, contexts.n_predictors)
+        release(cases, examples)
+        return cls(table, mixer, words)
 
     def transform(
         self,
         docs: DataFrame,
-        learning_rate: float = 0.008,
+        learning_rate: float = DEFAULT_LEARNING_RATE,
         text_column: str = "text",
         most_broadcast: int = MAX_BROADCAST_KEYS,
     ) -> DataFrame:
-        """Add or replace `score`, the log10 probability of the whole text, and `bits_per_byte`.
+        """Add or replace the `score` and `bits_per_byte` that `text_scores` gives each row's text."""
+        scores = self.text_scores(docs, learning_rate, text_column, most_broadcast)
+        kept = [f"kept_{place}" for place in range(len(docs.columns))]
+        rows = docs.toDF(*kept).withColumn("digest", text_digest(kept[docs.columns.index(text_column)]))
+        outputs = {name.lower() if name.lower() in _SCORES else name: own for name, own in zip(docs.columns, kept)}
+        outputs |= {name: name for name in _SCORES}
+        return lookup(rows, scores, "digest").select([F.col(own).alias(name) for name, own in outputs.items()])
 
-        The text is its lower-cased words, each with one space, and an end; a null or blank one is just the end. What
-        the mixer learns from a text stays with that text, so no score depends on other rows or on their order. Up to
-        `most_broadcast` rows of the table are broadcast and all others are joined, which gives the same scores.
+    def text_scores(
+        self,
+        docs: DataFrame,
+        learning_rate: float = DEFAULT_LEARNING_RATE,
+        text_column: str = "text",
+        most_broadcast: int = MAX_BROADCAST_KEYS,
+    ) -> DataFrame:
+        """Per distinct text its `digest`, its `score`, which is its log10 probability, and its `bits_per_byte`.
+
+        The text is all its lower-cased words, each with one space, and an end; a null or blank one is just the end.
+        What the mixer learns from a text stays with that text, so no score depends on other rows or on their order. Up
+        to `most_broadcast` keys of the table are broadcast and all others are joined, which gives the same scores.
         """
         require_columns(docs, [text_column])
-        contexts, mixer = self.table.contexts, self.mixer
+        mixer = self.mixer
 
-        def code(texts: pa.Array, evidence: Evidence) -> pa.StructArray:
-            rows, predict = Rows.of(texts), partial(contexts.predict, evidence=evidence)
-            bits = mixer.code_lengths(rows, predict, len(texts), learning_rate)
-            n_bytes = np.bincount(rows.text, rows.filled.sum(axis=1))
-            return pa.StructArray.from_arrays([-bits * math.log10(2), bits / n_bytes], _SCORES)
+        def code(block: pa.Table, texts: Predictions) -> pa.Table:
+            bits, n_bytes = mixer.code_lengths(texts, learning_rate)
+            return pa.table([block["digests"][0].values, -bits * math.log10(2), bits / n_bytes], ["digest", *_SCORES])
 
-        def code_all(block: pa.Table, evidence: Evidence) -> pa.Table:
-            scores = by_slices(partial(code, evidence=evidence), block["text"].combine_chunks(), _SLICE_BYTES)
-            return pa.table([block["row"], *scores.flatten()], ["row", *_SCORES])
-
-        kept = [f"kept_{place}" for place in range(len(docs.columns))]
-        rows = materialize(spread(docs).toDF(*kept).withColumn("row", F.monotonically_increasing_id()), "texts")
-        texts = rows.selectExpr("row", f"{kept[docs.columns.index(text_column)]} AS text", "0 AS fold")
-        schema = "row bigint, score double, bits_per_byte double"
-        scores = self.table.map_blocks(texts, text_bytes(texts), code_all, schema, most_broadcast)
-        outputs = {name.lower() if name.lower() in _SCORES else name: own for name, own in zip(docs.columns, kept)}
-        outputs |= {name: name for name in _SCORES}
-        return lookup(rows, scores, "row").select([F.col(own).alias(name) for name, own in outputs.items()])
+        texts = spread(docs.select(column(text_column).alias("text"))).withColumn("digest", text_digest("text"))
+        with session_settings(docs.sparkSession, _BLOCK_SETTINGS):
+            blocks = _stored_blocks(texts.mapInArrow(_text_blocks, "data binary, digests array<binary>"))
+            schema = "digest binary, score double, bits_per_byte double"
+            scores = self.table.map_blocks(blocks, code, schema, most_broadcast)
+        release(blocks)
+        return supersede(scores, scores.groupBy("digest").agg(*(F.min(name).alias(name) for name in _SCORES)), "scores")
 
 
-def _learn_mixer(texts: DataFrame, crossed: ContextTable, most_broadcast: int) -> Mixer:
-    """Blocks of distinct texts learn apart, and only the total of their sums is collected.
+def text_digest(text_column: str) -> Column:
+    """The key by which a text finds its row of `text_scores`."""
+    return F.unhex(F.sha2(F.ifnull(column(text_column), F.lit("")), 256))
 
-    A block's members and their order follow from the texts alone, so the result does not depend on partitioning.
-    """
-    contexts = crossed.contexts
 
-    def slices(block: pa.Table, evidence: Evidence) -> Iterator[tuple[Rows, Predict]]:
-        own, folds = block["text"].combine_chunks(), block["fold"].to_numpy()
-        for part in text_slices(own, _SLICE_BYTES):
-            yield Rows.of(own[part]), partial(contexts.predict, evidence=evidence, folds=folds[part])
+def _stored_blocks(blocks: DataFrame) -> DataFrame:
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
-    def learn(block: pa.Table, evidence: Evidence) -> pa.Table:
-        sums = warm_up_sums(slices(block.sort_by("row"), evidence), contexts.n_predictors)
-        return pa.table({"place": np.arange(len(sums)), "amount": sums})
 
-    distinct = texts.distinct().withColumn("row", F.xxhash64("text"))
-    learnt = crossed.map_blocks(distinct, crossed.n_bytes, learn, "place bigint, amount double", most_broadcast)
-    sums = warm_up_sums([], contexts.n_predictors)
-    for place, amount in learnt.groupBy("place").sum("amount").collect():
-        sums[place] = amount
-    return Mixer.of(sums, contexts.n_predictors)
+def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in sliced_batches(batches):
+        digests = pa.ListArray.from_arrays([0, len(rows)], rows["digest"])
+        yield pa.record_batch({"data": [pack(lay_out(rows["text"]))], "digests": digests})

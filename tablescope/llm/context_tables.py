@@ -1,211 +1,198 @@
-"""How often each byte follows each context, in a table that has a row for every such pair in the corpus.
+"""How often each byte follows each context, in a table that holds every such pair in the corpus.
 
-The commonest rows are broadcast. Texts ask for all others by a join, in which keys travel packed by shard and the
-answers by block of texts. Shards and blocks grow in number with the corpus, so their size does not.
+The table is stored as compressed shards, each a range of keys. Its commonest keys are broadcast. A block of text asks
+the shards for all others, each distinct key once, and gets their odds back in the same order. Shards and blocks grow in
+number with the corpus, so their size does not.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.bit_predictors import FOLD_BIT, Contexts, Evidence, Rows, odds_of, run_starts
-from tablescope.llm.texts import release_memory, sliced_batches, utf8_bytes
-from tablescope.runtime.session import session_settings
-from tablescope.runtime.sizing import spread
+from tablescope.llm.bit_predictors import ByteKeys, Contexts, Evidence, odds_of
+from tablescope.llm.byte_cases import shard_total
+from tablescope.llm.packs import TALLIES, by_shard, pack, pack_sorted, pack_tally, unpack, unpack_sorted, unpack_tally
+from tablescope.llm.tallies import Tally, partial_sums, summed, tally
+from tablescope.llm.texts import places_in_runs, release_memory, run_starts
 from tablescope.runtime.storage import materialize
 
-# A row takes 16 bytes and at most 8 more in the index, so a broadcast stays within 72 MB.
+# The tables of `Evidence` then stay within 150 MB.
 MAX_BROADCAST_KEYS = 3_000_000
 
-_BLOCK_BYTES = 1 << 22
-_MIN_BLOCKS = 8
-_HELD_KEYS = 1 << 21
-_TASKS_PER_CORE = 3
-# Each step stores its result, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_COUNTED = "key bigint, count_0 bigint, count_1 bigint, odds_0 bigint, odds_1 bigint, odds bigint"
+_CASES_PER_SHARD = 1 << 18
+_LEVELS_PER_OCTAVE = 4
+
+
+class Predictions(NamedTuple):
+    """A block's `data`, and for each byte that counts: the `odds` by predictor, its gate and, for cases, its weight."""
+
+    data: np.ndarray
+    odds: list[np.ndarray]
+    gates: np.ndarray
+    weights: np.ndarray | None
 
 
 @dataclass(frozen=True)
 class ContextTable:
-    """The `count` and the packed log `odds` of every `key` in `n_bytes` of text."""
+    """One row of `TALLIES` for each of `n_shards`, with the number of its keys at each of the `levels` of count."""
 
     contexts: Contexts
-    rows: DataFrame
-    n_bytes: int
+    shards: DataFrame
+    n_shards: int
 
     @classmethod
-    def count(cls, texts: DataFrame, contexts: Contexts) -> tuple["ContextTable", "ContextTable"]:
-        """Count each `text`, whose `fold` is 0 or 1, into two tables.
+    def count(cls, cases: DataFrame, contexts: Contexts) -> "ContextTable":
+        """Add up the keys of stored `weighted_cases`."""
+        n_shards = math.ceil((cases.agg(F.sum("n_cases")).first()[0] or 1) / _CASES_PER_SHARD)
 
-        The first holds all counts under fold 0. The second gives each fold the counts of the other one.
-        """
-        n_bytes = text_bytes(texts)
-        n_shards = _n_blocks(n_bytes)
+        def counted(block: pa.RecordBatch) -> Tally:
+            data, weights = _contents(block)
+            return summed((keys, weights[weights > 0]) for keys in ByteKeys(contexts, data, weights).keys)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in _partial_counts(batches, contexts):
-                yield _packed("shard", _shards(keys, n_shards), keys=keys, counts=counts)
-
-        tasks = spread(texts).coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
-        partial = tasks.mapInArrow(count, "shard bigint, keys binary, counts binary")
-        with session_settings(texts.sparkSession, _FREE_SHUFFLES):
-            counted = materialize(partial.groupBy("shard").applyInArrow(_add_up, _COUNTED), "contexts")
-        whole = counted.selectExpr("key", "count_0 + count_1 AS count", "odds")
-        crossed = counted.selectExpr(f"stack(2, key, count_1, odds_1, key | {FOLD_BIT}, count_0, odds_0)")
-        return cls(contexts, whole, n_bytes), cls(contexts, crossed.toDF(*whole.columns).where("count > 0"), n_bytes)
-
-    def commonest(self, most: int = MAX_BROADCAST_KEYS) -> Evidence:
+            for keys, counts in partial_sums(map(counted, _single_rows(batches))):
+                yield pack_tally(keys, counts, by_shard(keys, n_shards))
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, counts = shard_total(batches)
+            row = pack_tally(keys, counts, {key[0].as_py(): slice(None)})
+            yield row.append_column("levels", pa.array([np.bincount(_levels(counts))]))
+
+        shards = cases.mapInArrow(count, TALLIES).groupBy("shard")
+        return cls(contexts, materialize(shards.applyInArrow(add_up, f"{TALLIES}, levels array<bigint>")), n_shards)
+
+    def keys_by_level(self) -> dict[int, int]:
+        """How many keys have a count at each level, from the highest down."""
+        sizes = self.shards.select(F.posexplode("levels")).groupBy("pos").sum("col")
+        return dict(sorted(sizes.collect(), reverse=True))
+
+    def commonest(self, most: int, left_out: int = 0) -> Evidence:
         """At most that many keys: all whose count reaches some level."""
-        level = F.floor(4 * F.log2("count"))
-        sizes = sorted(self.rows.groupBy(level).count().collect(), reverse=True)
-        fitting = [row[0] for row, total in zip(sizes, np.cumsum([row[1] for row in sizes])) if total <= most]
-        common = self.rows.where(level.isin(fitting)).select("key", "odds").toArrow()
-        return Evidence.of(common["key"].to_numpy().view(np.uint64), common["odds"].to_numpy())
+        sizes = self.keys_by_level() if most else {}
+        fitting = [level for level, total in zip(sizes, np.cumsum(list(sizes.values())), strict=True) if total <= most]
+        if not fitting:
+            return Evidence(np.empty(0, np.uint64), np.empty(0, np.uint64))
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, counts in (unpack_tally(shard, 0) for shard in _single_rows(batches)):
+                fields = {"keys": keys, "odds": odds_of(keys, counts, left_out), "levels": _levels(counts)}
+                is_common = fields["levels"] >= fitting[-1]
+                yield pa.record_batch({name: [pack(values[is_common])] for name, values in fields.items()})
+
+        chosen = self.shards.mapInArrow(choose, "keys binary, odds binary, levels binary").toArrow()
+        order = np.argsort(_joined(chosen["levels"], np.uint8), stable=True)[::-1]
+        return Evidence(_joined(chosen["keys"], np.uint64)[order], _joined(chosen["odds"], np.uint64)[order])
 
     def map_blocks(
         self,
-        texts: DataFrame,
-        n_bytes: int,
-        function: Callable[[pa.Table, Evidence], pa.Table],
+        blocks: DataFrame,
+        function: Callable[[pa.Table, Predictions], pa.Table],
         schema: str,
-        most_broadcast: int,
+        most_broadcast: int = MAX_BROADCAST_KEYS,
+        left_out: int = 0,
     ) -> DataFrame:
-        """Store what `function` makes of each block of `texts`, given the evidence for every byte in it.
+        """Store what `function` makes of each row of `blocks`, given the predictions for its bytes.
 
-        The texts have about `n_bytes`, and the columns `text`, `fold` and `row`, a fixed number that picks the block.
+        The stored `blocks` have a unique number `block`, packed `data` and, if they are cases, `weights`. A byte is
+        predicted as if `left_out` of its occurrences had not been counted.
         """
-        contexts, n_blocks, n_shards = self.contexts, _n_blocks(n_bytes), _n_blocks(max(n_bytes, self.n_bytes))
-        common = texts.sparkSession.sparkContext.broadcast(self.commonest(most_broadcast))
-
-        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stored = ((batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()) for batch in batches)
-            for keys, counts in _gathered(stored):
-                yield _packed("shard", _shards(keys, n_shards), keys=keys, counts=counts)
+        contexts, n_shards = self.contexts, self.n_shards
+        common = blocks.sparkSession.sparkContext.broadcast(self.commonest(most_broadcast, left_out))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, blocks in _gathered(_rare_keys(batches, contexts, common.value)):
-                yield _packed("shard", _shards(keys, n_shards), keys=keys, blocks=blocks)
+            for block in _single_rows(batches):
+                needed = enumerate(ByteKeys(contexts, *_contents(block)).keys)
+                rare, _ = tally(np.concatenate([own.compress(common.value.find(n, own) == 0) for n, own in needed]))
+                if shards := by_shard(rare, n_shards):
+                    keys = [pack_sorted(rare[own]) for own in shards.values()]
+                    asker = pa.repeat(block["block"][0], len(keys))
+                    yield pa.record_batch({"shard": list(shards), "block": asker, "keys": keys})
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-            rare = Evidence.of(_unpacked(answers["keys"], np.uint64), _unpacked(answers["odds"], np.int64))
-            result = function(block, common.value.backed_by(rare))
-            release_memory()
-            return result
-
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)))
-        offered = self.rows.select("key", "count").mapInArrow(offer, "shard bigint, keys binary, counts binary")
-        asked = blocks.mapInArrow(ask, "shard bigint, keys binary, blocks binary")
-        shards = offered.groupBy("shard").cogroup(asked.groupBy("shard"))
-        answers = shards.applyInArrow(_answer, "block bigint, keys binary, odds binary")
+            rare_odds = _joined(answers.sort_by("shard")["odds"], np.uint64)
+            return function(block, _predictions(block, contexts, common.value, rare_odds))
+
+        asked = blocks.mapInArrow(ask, "shard bigint, block bigint, keys binary")
+        met = self.shards.drop("levels").unionByName(asked, allowMissingColumns=True).repartition("shard")
+        answers = met.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(
+            lambda batches: _answers(batches, left_out), "shard bigint, block bigint, odds binary"
+        )
         # Both sides come from `blocks`, so one of them needs columns of its own.
-        met = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block"))
-        with session_settings(texts.sparkSession, _FREE_SHUFFLES):
-            results = materialize(met.applyInArrow(apply, schema), "blocks")
+        answered = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block"))
+        results = materialize(answered.applyInArrow(apply, schema), "blocks")
         common.destroy()
         return results
 
 
-def text_bytes(texts: DataFrame) -> int:
-    """The size of the column `text`, with the space and the end that follow each text."""
-    return texts.agg(F.sum(F.ifnull(F.octet_length("text"), F.lit(0)) + 2)).first()[0] or 0
-
-
-def _partial_counts(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Count a task's keys, handing on the counts of the rarer half whenever too many are held."""
-    held = []
-    for batch in sliced_batches(batches):
-        parts = contexts.keys_in_parts(Rows.of(batch["text"]), batch["fold"].to_numpy())
-        held.append(np.unique(np.concatenate([keys for keys, _ in parts]), return_counts=True))
-        if sum(len(keys) for keys, _ in held) > 2 * _HELD_KEYS:
-            keys, counts = _summed(held)
-            rare = counts <= (np.median(counts) if len(keys) > 1.5 * _HELD_KEYS else 0)
-            held = [(keys[~rare], counts[~rare])]
-            yield keys[rare], counts[rare]
-    if held:
-        yield _summed(held)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's keys with their counts and odds in each fold, and their odds in both together."""
-    held = []
-    for part in _gathered((_unpacked(b["keys"], np.uint64), _unpacked(b["counts"], np.int64)) for b in batches):
-        held = [_summed([*held, part])]
-    folded, counts = held[0]
-    folds = folded & FOLD_BIT
-    (keys, first), (_, second) = (_summed([(folded ^ folds, counts * (folds == fold))]) for fold in (0, FOLD_BIT))
-    odds = {"odds_0": odds_of(keys, first), "odds_1": odds_of(keys, second), "odds": odds_of(keys, first + second)}
-    yield pa.record_batch({"key": keys.view(np.int64), "count_0": first, "count_1": second, **odds})
-
-
-def _rare_keys(
-    batches: Iterator[pa.RecordBatch], contexts: Contexts, common: Evidence
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys that are not common, each with the block of its text."""
-    for batch in sliced_batches(batches):
-        blocks = batch["block"].to_numpy().astype(np.int32)
-        for keys, texts in contexts.keys_in_parts(Rows.of(batch["text"]), batch["fold"].to_numpy()):
-            _, missing = common.find(keys)
-            yield keys[missing], blocks[texts[missing]]
-
-
-def _answer(offered: pa.Table, asked: pa.Table) -> pa.Table:
-    """The odds of the keys that each block asked a shard for. Those of unknown contexts are 0, and are left out."""
-    wanted, which = np.unique(_unpacked(asked["keys"], np.uint64), return_inverse=True)
-    stored = _unpacked(offered["keys"], np.uint64), _unpacked(offered["counts"], np.int64)
-    keys, counts = _summed([stored, (wanted, np.zeros(len(wanted), np.int64))])
-    odds = odds_of(keys, counts)[np.searchsorted(keys, wanted)]
-    pairs = np.sort((_unpacked(asked["blocks"], np.int32).astype(np.int64) << 32 | which)[odds[which] != 0])
-    blocks, which = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-    return pa.table(_packed("block", blocks, keys=wanted[which], odds=odds[which]))
-
-
-def _n_blocks(n_bytes: int) -> int:
-    return max(math.ceil(n_bytes / _BLOCK_BYTES), _MIN_BLOCKS)
-
-
-def _shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are ranges of keys, so all bytes that follow a context lie in the same one."""
-    return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
-
-
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of several pairs of keys and counts, in order, and their totals."""
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, stable=True)
-    starts = run_starts(keys := keys[order])
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Join short runs of keys and their values into runs of about `_HELD_KEYS`."""
-    held, n_keys = [], 0
-    for part in parts:
-        held.append(part)
-        n_keys += len(part[0])
-        if n_keys >= _HELD_KEYS:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, n_keys = [], 0
-    if held:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
-def _packed(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per group, with the bytes of its values in each column."""
-    order = np.argsort(groups, stable=True)
-    starts = run_starts(groups := groups[order])
-    packs = {name: groups[starts].astype(np.int64)}
-    for label, values in columns.items():
-        offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
-        packs[label] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch(packs)
-
-
-def _unpacked(packs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return utf8_bytes(packs.combine_chunks() if isinstance(packs, pa.ChunkedArray) else packs)[0].view(dtype)
+class _Shard:
+    """The keys of one shard, ready to answer any number of blocks."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, left_out: int):
+        self._keys, self._counts = np.append(keys, ~np.uint64(0)), np.append(counts, 0)
+        self._odds = odds_of(self._keys, self._counts, left_out)
+
+    def odds(self, keys: np.ndarray) -> np.ndarray:
+        """The odds of any keys. Those of an unseen one follow from what else was seen after its context."""
+        places = np.searchsorted(self._keys, keys)
+        odds, is_unseen = self._odds[places], self._keys[places] != keys
+        if len(unseen := keys[is_unseen]):
+            contexts, _ = tally(unseen >> 8 << 8)
+            starts, stops = np.searchsorted(self._keys, contexts), np.searchsorted(self._keys, contexts | 255, "right")
+            owners, steps = places_in_runs(stops - starts)
+            seen = starts[owners] + steps
+            both, counts = summed([(self._keys[seen], self._counts[seen]), (unseen, np.zeros(len(unseen), np.int64))])
+            odds[is_unseen] = odds_of(both, counts)[np.searchsorted(both, unseen)]
+        return odds
+
+
+def _answers(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.RecordBatch]:
+    """Stream each shard's questions past its own row, which comes first. Without one, all its keys are unseen."""
+    shard = _Shard(np.empty(0, np.uint64), np.empty(0, np.int64), left_out)
+    for batch in batches:
+        numbers = batch["shard"].to_numpy()
+        for start, stop in pairwise([*run_starts(numbers), len(numbers)]):
+            rows = batch[start:stop]
+            if not rows["block"][0].is_valid:
+                shard, rows = _Shard(*unpack_tally(rows, 0), left_out), rows[1:]
+            if len(rows):
+                questions = list(map(unpack_sorted, rows["keys"]))
+                odds = np.split(shard.odds(np.concatenate(questions)), np.cumsum(list(map(len, questions)))[:-1])
+                yield rows.select(["shard", "block"]).append_column("odds", pa.array(list(map(pack, odds))))
+
+
+def _predictions(block: pa.Table, contexts: Contexts, common: Evidence, rare_odds: np.ndarray) -> Predictions:
+    """`rare_odds` are those of the keys that are not common, in the order of the keys."""
+    data, weights = _contents(block)
+    needed = ByteKeys(contexts, data, weights)
+    odds = [common.find(predictor, keys) for predictor, keys in enumerate(needed.keys)]
+    rare = [np.flatnonzero(found == 0) for found in odds]
+    _, answers = np.unique(np.concatenate(list(map(np.take, needed.keys, rare))), return_inverse=True)
+    for found, places, own in zip(odds, rare, np.split(answers, np.cumsum(list(map(len, rare)))), strict=False):
+        found[places] = rare_odds[own]
+    return Predictions(data, needed.per_byte(odds), needed.gates(), None if weights is None else weights[weights > 0])
+
+
+def _contents(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
+    weights = unpack(block["weights"][0], np.int64) if "weights" in block.schema.names else None
+    return unpack(block["data"][0], np.uint8), weights
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[row : row + 1] for row in range(len(batch)))
+    release_memory()
+
+
+def _joined(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(unpack(cell, dtype) for cell in cells)])
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return (_LEVELS_PER_OCTAVE * np.log2(counts)).astype(np.uint8)

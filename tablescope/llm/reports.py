@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.alignment import align_tokens, link_statistics
-from tablescope.llm.context_mixing import ContextMixingModel
+from tablescope.llm.context_mixing import ContextMixingModel, text_digest
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.language_id import LanguageModel
 from tablescope.llm.mixing import Mixture, Tempered, word_profile
 from tablescope.llm.neighbours import GraphIndex
 from tablescope.llm.packing import pack_documents
 from tablescope.llm.square_packing import pack_by_squares
-from tablescope.llm.unigrams import UnigramModel
+from tablescope.operators.skew import lookup
 from tablescope.runtime.sizing import spread
 from tablescope.runtime.storage import materialize
 from tablescope.sources.tables import load_table
@@ -67,10 +67,10 @@ def mixture_decisions(docs: DataFrame) -> DataFrame:
 def compression_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word frequencies, both learnt from nine tenths."""
     docs = load_table(spark, folder, "documents").select("doc_id", _in_fold(0, of=10).alias("held_out"), "text")
-    training = docs.where("NOT held_out")
-    unigrams = UnigramModel.fit(training)
-    scored = unigrams.score(ContextMixingModel.fit(training).transform(docs))
-    train_tokens = F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens")
+    model = ContextMixingModel.fit(docs.where("NOT held_out"))
+    scores = model.text_scores(docs)
+    scored = lookup(materialize(model.words.score(docs.withColumn("digest", text_digest("text")))), scores, "digest")
+    train_tokens = F.lit(model.words.n_tokens).cast("bigint").alias("train_tokens")
     counts = ("doc_id", "held_out", "n_tokens", "n_known", train_tokens)
     return scored.select(*counts, "base_score", "score", "bits_per_byte")
 

@@ -5,22 +5,56 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.llm.bit_predictors import Contexts, Evidence, Rows, odds_of
+from tablescope.llm.bit_predictors import ByteKeys, Contexts, lay_out, odds_of
 from tablescope.llm.context_mixing import ContextMixingModel
-from tablescope.llm.context_tables import ContextTable
+from tablescope.llm.context_tables import Predictions
+from tablescope.llm.packs import pack, unpack_tally
 from tablescope.llm.reports import UNIGRAM_SCORES_SQL, compression_scores
+from tablescope.llm.tallies import summed
 from tablescope.llm.unigrams import UnigramModel
 from tablescope.sources.tables import load_table
 from tests.llm.support import DOCS, ODD_TEXTS, made_up_words, words_of
 from tests.support import ask_duckdb, assert_rows, records, rows_of
 
+KNOTS = np.array([1, 3, 7, 16])
+FEW_TEXTS = ["the cat sat", "The cat sat", "the car set caf\xe9", None, "ab" * 200, "categorically the cat"]
+
+
+def bits_of(text: str | None) -> list[list[tuple]]:
+    """Per predictor, each bit of a text with all that the predictor knows before it."""
+    data, seen = b"".join(word + b" " for word in words_of(text)) + b"\n", {3: [], 6: [], 0: []}
+    for order, bits in seen.items():
+        for place, byte in enumerate(data):
+            context = data[:place][-order:] if order else data[:place].split(b" ")[-1]
+            bits += [((order, context, bit, byte >> 8 - bit), byte >> 7 - bit & 1) for bit in range(8)]
+    return list(seen.values())
+
+
+def plain_odds(text: str | None, training: list, left_out: int = 0) -> np.ndarray:
+    """Twelve times the log odds of each bit, by predictor."""
+    counts = Counter(seen for other in training for bits in bits_of(other) for seen in bits)
+    ratios = [
+        [(counts[at, bit] - left_out + 0.05) / (counts[at, 1 - bit] + 0.05) for at, bit in bits]
+        for bits in bits_of(text)
+    ]
+    return np.rint(12 * np.log(ratios)).clip(-127, 127)
+
+
+def gates_of(text: str | None) -> list[tuple[int, int]]:
+    """The gate and the place of each bit."""
+    return [(min(len(word), 7), bit) for (_, word, bit, _), _ in bits_of(text)[-1]]
+
+
+@pytest.fixture(scope="module")
+def small_model(spark):
+    return ContextMixingModel.fit(spark.createDataFrame(pa.table({"text": FEW_TEXTS})))
+
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
@@ -52,25 +86,23 @@ def test_common_and_joined_words_score_alike(table, no_broadcast, most_broadcast
 
 
 def test_texts_are_laid_out_as_their_words():
-    rows = Rows.of(pa.array(ODD_TEXTS))
-    for number, text in enumerate(ODD_TEXTS):
-        own = rows[rows.text == number]
-        assert own.data[:, 8:][own.filled].tobytes() == b"".join(word + b" " for word in words_of(text)) + b"\n"
+    expected = [b"".join(word + b" " for word in words_of(text)) + b"\n" for text in ODD_TEXTS]
+    assert lay_out(pa.array(ODD_TEXTS)).tobytes().split(b"\t" * 7) == [*expected, b""]
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, corpus):
-    rows = Rows.of(pa.array([records(corpus, "documents")[0]["text"]] * 257))
-    last_rows = np.flatnonzero(np.diff(rows.text, append=-1))
-    last = rows.filled[-1].sum() - 1
-    rows.data[last_rows[:256], 8 + last] = np.arange(256)
-    rows.filled[-1, last] = False
-    contexts, stored = model.table.contexts, model.table.rows.toArrow()
-    keys = np.concatenate([stored["key"].to_numpy().view(np.uint64), *contexts.keys(rows)])
-    keys, places = np.unique(keys, return_inverse=True)
-    counts = np.bincount(places[: len(stored)], stored["count"], len(keys)).astype(np.int64)
-    evidence = Evidence.of(keys, odds_of(keys, counts))
-    bits = model.mixer.code_lengths(rows, partial(contexts.predict, evidence=evidence), 257, 0.01)
-    assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, abs=1e-6)
+    data = lay_out(pa.array([b" ".join(words_of(records(corpus, "documents")[0]["text"]) * 99)[:511]] * 257))
+    needed = ByteKeys(model.table.contexts, data)
+    keys, gates = np.stack(needed.per_byte(needed.keys)), needed.gates()
+    last = np.flatnonzero(data == 10)
+    keys[:, last[:256]] = keys[:, last[:256]] >> 8 << 8 | np.arange(256, dtype=np.uint64)
+    stored = model.table.shards.toArrow()
+    unseen = keys.ravel(), np.zeros(keys.size, np.int64)
+    known, counts = summed([unseen, *(unpack_tally(stored, row) for row in range(len(stored)))])
+    odds = odds_of(known, counts)[np.searchsorted(known, keys)]
+    odds[:, last[256]] = 0
+    bits, _ = model.mixer.code_lengths(Predictions(data, odds, gates, None), 0.01)
+    assert np.exp2(bits[256] - 8 - bits[:256]).sum() == pytest.approx(1, abs=1e-6)
 
 
 def test_prose_costs_fewer_bits_than_noise_and_learning_online_helps(spark, table, model, corpus):
@@ -96,43 +128,62 @@ def test_unrelated_contexts_do_not_share_counts(table):
     few, many = (ContextMixingModel.fit(table("text string", [letters, other])) for other in (digits[:9], digits))
     docs = table("text string", [letters, letters[::-1]])
     assert_rows(replace(many, mixer=few.mixer).transform(docs), rows_of(few.transform(docs)))
-    assert many.table.rows.count() > 900_000
+    assert sum(many.table.keys_by_level().values()) > 900_000
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 40, 10_000])
-def test_broadcast_and_joined_contexts_give_the_odds_of_their_own_counts(table, no_broadcast, most_broadcast):
-    def bits_of(text):
-        data = b"".join(word + b" " for word in words_of(text)) + b"\n"
-        for order in (3, 6, 0):
-            for place, byte in enumerate(data):
-                context = data[:place][-order:] if order else data[:place].split(b" ")[-1]
-                yield from (((order, context, bit, byte >> 8 - bit), byte >> 7 - bit & 1) for bit in range(8))
-
-    def predicted(block, evidence):
-        rows = [Rows.of(pa.array([text], pa.string())) for text in block["text"].to_pylist()]
-        odds = [np.rint(12 * Contexts().predict(own, evidence)[:, own.filled.ravel()]).ravel() for own in rows]
-        return pa.table({"row": block["row"], "odds": [own.astype(np.int8).tobytes().hex() for own in odds]})
-
-    training = ["the cat sat", "The cat sat", "the car set caf\xe9", None, "ab" * 200]
-    texts = [*training, "the cab sits", "zzz", "ab" * 150 + "c"]
-    counts = Counter(seen for text in training for seen in bits_of(text))
-    ratios = [[(counts[at, bit] + 0.05) / (counts[at, 1 - bit] + 0.05) for at, bit in bits_of(text)] for text in texts]
-    expected = [np.rint(12 * np.log(own)).astype(np.int8).tobytes().hex() for own in ratios]
-    docs = table("row bigint, text string, fold int", [(row, text, 0) for row, text in enumerate(texts)])
-    folded = table("text string, fold int", [(text, row % 2) for row, text in enumerate(training)])
-    counted, _ = ContextTable.count(folded, Contexts())
-    found = counted.map_blocks(docs, 1_000, predicted, "row bigint, odds string", most_broadcast)
-    assert_rows(found, list(enumerate(expected)))
+def test_broadcast_and_joined_contexts_give_the_odds_of_their_own_counts(table, small_model, most_broadcast):
+    def predicted(block, text):
+        return pa.table({"block": block["block"], "odds": [np.stack(text.odds)[:, :-7].tobytes()]})
+
+    texts = [*FEW_TEXTS, "the cab sits", "zzz", "ab" * 150 + "c"]
+    blocks = table("block bigint, data binary", enumerate(pack(lay_out(pa.array([text], "string"))) for text in texts))
+    found = small_model.table.map_blocks(blocks, predicted, "block bigint, odds binary", most_broadcast)
+    assert_rows(found, list(enumerate(plain_odds(text, FEW_TEXTS).astype(np.int8).tobytes() for text in texts)))
+
+
+def test_scores_equal_a_plain_loop_in_which_weights_and_map_learn_from_the_first_bytes(table, small_model):
+    def plain_score(text: str | None, rate: float) -> float:
+        weights, gains = small_model.mixer.weights.astype(float), small_model.mixer.gains.astype(float)
+        weight_slopes, gain_slopes, score, start = 0 * weights, 0 * gains, 0.0, 0
+        for n_bits, (inputs, (gate, bit)) in enumerate(zip(plain_odds(text, FEW_TEXTS).T / 12, gates_of(text)), 1):
+            capped = np.clip(weights[:, gate, bit] @ inputs, -KNOTS, KNOTS)
+            probability = 1 / (1 + math.exp(-gains @ capped))
+            score += math.log10(probability)
+            weight_slopes[:, gate, bit] += (1 - probability) * inputs
+            gain_slopes += (1 - probability) * capped
+            if n_bits == 8 * (start + min(max(start, 8), 256)):
+                step = rate * max((1 + start / 256) ** -0.5, 0.25)
+                weights += np.clip(step * weight_slopes, -0.1, 0.1)
+                gains = np.clip(gains + np.clip(step / 64 * gain_slopes, -0.1, 0.1), -3, 3)
+                weight_slopes, gain_slopes, start = 0 * weights, 0 * gains, n_bits // 8
+        return score
+
+    texts = [None, "the cab sits in the car " * 4, "The cat sat, the car set. " * 40 + "ab" * 90]
+    scores = {rate: small_model.transform(table("text string", texts), rate) for rate in (0, 0.05)}
+    for rate, scored in scores.items():
+        assert_rows(scored.select("text", "score"), [(text, plain_score(text, rate)) for text in texts], 1e-4)
+    assert abs(plain_score(texts[1], 0) - plain_score(texts[1], 0.05)) > 0.01
+
+
+def test_the_starting_weights_are_the_best_for_all_training_bits(small_model):
+    weights = small_model.mixer.weights
+    slopes = -50 * (weights - 1 / 3)
+    for text in FEW_TEXTS:
+        for inputs, (gate, bit) in zip(plain_odds(text, FEW_TEXTS, left_out=1).T / 12, gates_of(text)):
+            slopes[:, gate, bit] += inputs / (1 + math.exp(weights[:, gate, bit] @ inputs))
+    assert np.abs(slopes).max() < 0.05 < np.abs(weights - 1 / 3).max()
 
 
 def test_the_mixer_learns_from_long_texts_however_they_are_partitioned(table):
     draw, words = random.Random(0), made_up_words(0, 500)
     docs = table("text string", [" ".join(draw.choices(words, k=20_000)) for _ in range(12)])
     mixer, again = (ContextMixingModel.fit(rows).mixer for rows in (docs, docs.orderBy(F.desc("text"))))
-    logits = np.linspace(-16, 16, len(mixer.costs))
+    logits = np.linspace(-16, 16, 513)
+    costs = np.log2(1 + np.exp(-logits[:, None].clip(-KNOTS, KNOTS) @ mixer.gains))
     assert np.abs(mixer.weights - 1 / 3).max() > 0.1
-    assert np.abs(mixer.costs - np.log2(1 + np.exp(-logits))).max() > 0.1
-    assert again.weights == pytest.approx(mixer.weights) and again.costs == pytest.approx(mixer.costs)
+    assert np.abs(costs - np.log2(1 + np.exp(-logits))).max() > 0.1
+    assert again.weights == pytest.approx(mixer.weights) and again.gains == pytest.approx(mixer.gains)
 
 
 def test_models_of_no_text(table):
