@@ -6,15 +6,17 @@ Only DataFrame functions are used; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import column, require_columns
-from tablescope.llm.stars import star_components
+from tablescope.functions.names import column, constant, require_columns
+from tablescope.llm.contraction import smallest_connected
 from tablescope.llm.urls import ascii_lower, canonical_url, resolve_url, url_host, url_path
 from tablescope.operators.skew import lookup
+from tablescope.runtime.sizing import collect_bounded
 from tablescope.runtime.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULES = "verdict string, host string, path string"
 
+_MAX_HOST_DEPTHS = 10_000
 _INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CANONICAL_TAG = r"""(?i)<link\b[^<>]*\srel\s*=\s*["']?canonical\b[^<>]*>"""
 _REFRESH_TAG = r"""(?i)<meta\b[^<>]*\shttp-equiv\s*=\s*["']?refresh\b[^<>]*>"""
@@ -52,8 +54,8 @@ def judge_urls(
     A page's own rule decides, so an explicit allow outranks any block among its aliases. Without a rule it is blocked
     if a rule blocks any URL of its group, the smallest of which is `blocked_via`. An allow does not spread, or a site
     could clear itself by naming a trusted one as canonical. A null or malformed URL has no rule and is allowed.
-    Aliases with a null end and rules with a null host are ignored, a null rule path is empty, and other columns are
-    ignored.
+    URLs of any length are judged whole, a repeated page is repeated, and no pages give no rows. Aliases with a null end
+    and rules with a null host are ignored, a null rule path is empty, and other columns are ignored.
     """
     require_columns(pages, [id_column, url_column])
     links = materialize(aliases.select("url", "target"), "aliases")
@@ -61,7 +63,7 @@ def judge_urls(
     listed = materialize(listed.withColumn("node", canonical_url("url")), "pages")
     urls = listed.select("url").union(links.select(F.explode(F.array("url", "target")))).distinct()
     ruled = materialize(_longest_rules(urls, rules), "ruled")
-    components = star_components(links.select(canonical_url("url").alias("a"), canonical_url("target").alias("b")))
+    components = smallest_connected(links.select(canonical_url("url").alias("a"), canonical_url("target").alias("b")))
 
     def with_group(rows: DataFrame) -> DataFrame:
         return lookup(rows, components, "node").withColumn("alias_group", F.coalesce("component", "node"))
@@ -91,13 +93,16 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select("verdict", ascii_lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path"))
     rules = materialize(rules.where("host != ''").distinct(), "rules")
     lengths = materialize(rules.select("host", F.length("path").alias("length")).distinct(), "lengths")
-    domains = urls.select("url", F.explode(_domains(url_host("url"))).alias("host"))
+    domains = urls.withColumn("host", url_host("url")).withColumn("host", F.explode(_domains(F.col("host"), rules)))
     prefixes = lookup(domains, lengths, "host", "inner").withColumn("path", F.left(url_path("url"), F.col("length")))
     fitting = lookup(prefixes, rules, ["host", "path"], "inner").withColumn("rule", F.concat("host", "path"))
     best = F.max(F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict"))
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
-def _domains(host: Column) -> Column:
-    """A host and each domain above it."""
-    return F.regexp_extract_all(host, F.lit(r"(?s)(?<![^.])(?=(.+))"), 1)
+def _domains(host: Column, rules: DataFrame) -> Column:
+    """Of a host and the domains above it, those that have as many labels as some rule's host."""
+    depths = rules.select(F.size(F.split("host", r"\."))).distinct()
+    depths = constant([row[0] for row in collect_bounded(depths, _MAX_HOST_DEPTHS, "depths of hosts")], "array<int>")
+    suffixes = F.transform(depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth))
+    return F.array_distinct(suffixes)

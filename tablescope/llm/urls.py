@@ -42,7 +42,7 @@ def resolve_url(base: ColumnOrName, reference: ColumnOrName) -> Column:
     """The URL that a link to `reference` means on the page at `base`; null if the reference is."""
     base, reference = column(base), F.trim(column(reference))
     origin = F.regexp_extract(base, _ORIGIN, 0)
-    folder = F.regexp_replace(F.concat(F.lit("/"), F.substring(url_path(base), 2, F.length(base))), "[^/]+$", "")
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.substring(url_path(base), 2, F.length(base))), "(?s)^.*/", 0)
     path, rest = (F.regexp_extract(reference, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
     from_root = _without_dots(F.concat(F.when(path.startswith("/"), "").otherwise(folder), path))
     return (
@@ -60,12 +60,28 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _without_dots(path: Column) -> Column:
-    """A path that starts with a slash and has its `.` and `..` segments applied."""
+    """A path that starts with a slash and has its `.` and `..` segments applied.
 
-    def walk(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+    A name enters a level and `..` leaves one. A name stays if it is the last step at its level, so one sort does what
+    would otherwise take a copy of the path per segment.
+    """
+
+    def at_level(level: Column, segment: Column) -> Column:
+        return F.struct(level.alias("level"), segment.alias("by"))
+
+    def by_level(segments: Column) -> Column:
+        names = F.filter(segments, lambda segment: segment.text != "..")
+        ups = F.filter(segments, lambda segment: segment.text == "..")
+        entering = F.transform(names, lambda name, n: at_level(2 * n - name.place + 1, name))
+        return F.sort_array(F.concat(entering, F.transform(ups, lambda up, n: at_level(up.place - 2 * n, up))))
+
+    def last_names(steps: Column) -> Column:
+        last = F.filter(steps, lambda step, n: ~step.level.eqNullSafe(F.get(steps, n + 1).level))
+        return F.array_remove(last["by"]["text"], "..")
 
-    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
-    walked = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+    texts = F.array_remove(F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/"), ".")
+    segments = F.transform(texts, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
+    # Passing a value through a one-element array computes it once, however often the function uses it.
+    kept = F.transform(F.transform(F.array(segments), by_level), last_names)[0]
+    walked = F.concat(F.lit("/"), F.array_join(kept, "/"))
     return F.when(path == "", "/").when(path.contains("/."), walked).otherwise(path)

@@ -5,9 +5,10 @@ from urllib.parse import urljoin
 
 import pytest
 
-from tablescope.llm.stars import star_components
+from tablescope.llm.contraction import contract, smallest_connected
 from tablescope.llm.url_filter import RULES, declared_aliases, judge_urls
 from tablescope.llm.urls import canonical_url, resolve_url, url_host, url_path
+from tablescope.runtime.storage import materialize
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows, rows_of
 
@@ -100,10 +101,31 @@ def test_empty_tables_and_an_unknown_verdict(table):
         judge_urls(table(PAGES, []), table(RULES, [("deny", "com", "/")]), table(ALIASES, []))
 
 
-def test_star_components_of_a_long_path_a_hub_and_scatter(table):
+def test_components_of_a_long_path_a_hub_and_scatter(table):
     draw = random.Random(0)
     edges = [(node, node + 1) for node in range(60)] + [(500, node) for node in range(300, 700)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(250)]
     labels = smallest_reachable({end for edge in edges for end in edge}, edges)
     expected = [(node, label) for node, label in labels.items() if node != label]
-    assert_rows(star_components(table("a int, b int", [*edges, (None, 1)])), expected)
+    assert_rows(smallest_connected(table("a int, b int", [*edges, (None, 1)])), expected)
+
+
+def test_each_round_leaves_less_than_half_of_the_links(table):
+    links = table("a bigint, b bigint", [(n, n + 1) for n in range(3000)] + [(-1, -n) for n in range(2, 1500)])
+    for seed in range(3):
+        before, links = links.count(), materialize(contract(links, seed)[1])
+        assert 0 < links.count() < before / 2
+
+
+def test_very_long_hosts_and_paths_are_judged_whole(table):
+    urls = ["http://" + "a." * 60_000 + "com/x", "http://bad.example" + "/b/./c/.." * 30_000]
+    judged = judge_urls(table(PAGES, list(enumerate(urls))), table(RULES, POLICY), table(ALIASES, []))
+    expected = [("com/", urls[0]), ("bad.example", "http://bad.example" + "/b" * 30_000 + "/")]
+    assert_rows(judged.select("rule", "alias_group"), expected)
+
+
+def test_dot_segments_are_applied_as_in_the_standard_library(table):
+    draw = random.Random(0)
+    paths = ["/" + "/".join(draw.choices(["a", "b", ".c", ".", ".."], k=draw.randint(1, 9))) for _ in range(300)]
+    found = table("url string", [f"http://a.example{path}" for path in paths]).select(canonical_url("url"))
+    assert rows_of(found) == [(urljoin("http://a.example", path),) for path in paths]
