@@ -26,7 +26,7 @@ FORMATTED = """formatted string, loss_spans array<struct<start: bigint, end: big
 DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_attachments bigint, n_tokens bigint"""
 
-_TURN_ORDER = ("unnumbered", "turn", "role", "opening", "content")
+_TURN_ORDER = ("unnumbered", "turn", "role", "wording", "content")
 _BYTES_PER_PART = 64
 _CHUNKS_AT_ONCE = 256
 
@@ -54,8 +54,8 @@ def format_chats(
     unless it exceeds `chunk_bytes`: then it is split between turns into ascending chunks, which different tasks
     format and whose strings add up to the whole.
 
-    Every row is a turn, repeated or not. Turns go by number, null last, then by role and text. A null role, text or
-    list of parts is empty, and null ids are one conversation. A part without a kind is text, one of an unknown kind
+    Every row is a turn, repeated or not. Turns go by number, null last, then by role and whole text. A null role, text
+    or list of parts is empty, and null ids are one conversation. A part without a kind is text, one of an unknown kind
     is a document, and a missing or impossible measure counts as one pixel, second or page. Other columns are ignored.
     """
     require_columns(messages, ["conv_id", "turn", "role", "parts"])
@@ -80,7 +80,12 @@ def format_chats(
         ranges = (slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
         return pa.concat_arrays([flatten(chunks[rows], attachments_before[rows]) for rows in ranges])
 
-    turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "parts")))
+    def keyed(turn: Column) -> Column:
+        """The wording is spelled out only now, so that no text is shuffled twice."""
+        keys = (F.array_join(turn.parts.text, "") if name == "wording" else turn[name] for name in _TURN_ORDER)
+        return F.struct(F.struct(*keys).alias("order"), turn.role.alias("role"), turn.parts.alias("parts"))
+
+    turns = F.sort_array(F.transform(F.collect_list(F.struct(*_TURN_ORDER, "parts").dropFields("wording")), keyed))
     chunks = _in_chunks(messages, chunk_bytes).groupBy("conv_id", "chunk", "is_split")
     chunks = chunks.agg(turns.alias("turns"), F.min("attachments_before").alias("attachments_before"))
     flattened = chunks.withColumn("result", flatten_all("turns", "attachments_before"))
@@ -118,7 +123,7 @@ def _in_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
         f"ifnull(array_compact(CAST(parts AS array<{PART}>)), array()) AS parts",
     ).selectExpr(
         "*",
-        "left(get(parts, 0).text, 64) AS opening",
+        "array_join(parts.text, '') AS wording",
         "xxhash64(parts) AS content",
         f"aggregate(parts, {_BYTES_PER_PART}L, (total, part) -> total + {part_bytes}) AS bytes",
     )

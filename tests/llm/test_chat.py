@@ -80,5 +80,13 @@ def test_the_chunks_of_a_long_conversation_add_up_to_the_whole(table):
     assert sum(chunk.n_tokens for chunk in chunks) == whole.n_tokens
 
 
+def test_tied_turns_go_by_their_whole_text_whether_or_not_they_are_split(table):
+    said = ["same start " * 30 + ending for ending in "abcdef"]
+    messages = table(MESSAGES, [(1, 0, "user", [text(words)]) for words in reversed(said)])
+    for chunk_bytes in (1000, 1 << 20):
+        chunks = format_chats(messages, chunk_bytes=chunk_bytes).orderBy("chunk").collect()
+        assert [words for chunk in chunks for _, words in read_turns(chunk.formatted)] == said
+
+
 def test_no_messages(table):
     assert read_back(format_chats(table(MESSAGES, []))).count() == 0
