@@ -1,6 +1,8 @@
 """Language identification by a byte convolutional network that reads every text in fixed-length windows."""
 
+import math
 from collections.abc import Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,9 @@ WINDOW_BYTES = 64
 _LETTER = r"\p{L}"
 _WINDOWS_PER_TRAINING_ROW = 8
 _WINDOWS_PER_STEP = 128
+_BYTES_PER_SHARD = 1 << 20
+# Copies that learn this gently stay close enough to each other for their mean to be as good as any of them.
+_LATE_RATE = 0.003
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from at most `max_training_rows` distinct rows, drawn by hash and evenly from all languages.
 
-        Each lends a few windows from anywhere in its text, and only those leave the executors. Rows with a null label
-        or without a letter are ignored; if none is left, the model knows no language.
+        The first `n_steps` use a few windows of each, which are all that leaves the executors. Tasks then go on from
+        there through every byte of those texts, and their networks are averaged. Rows with a null label or without a
+        letter are ignored; if none is left, the model knows no language.
         """
         require_columns(labelled, [text_column, label_column])
         rows = labelled.select(column(label_column).cast("string").alias("label"), column(text_column).alias("text"))
@@ -56,10 +62,10 @@ class LanguageModel:
         random = np.random.default_rng(seed)
         model = cls(sorted(sizes), ByteCnn(len(sizes), widths, filters_per_width, random))
         if sizes:
-            sample = _sample_windows(rows, sizes, max_training_rows // len(sizes), seed)
-            data, offsets = utf8_bytes(sample["window"].combine_chunks())
-            labels = pc.index_in(sample["label"], pa.array(model.languages)).to_numpy()
-            model.network.train(_batches(_windows(data, offsets[:-1], np.diff(offsets)), labels, random), n_steps)
+            drawn = rows.withColumn("draw", seeded_uniform(seed, "text"))
+            sample = _sample_windows(drawn, sizes, max_training_rows // len(sizes))
+            model.network.train(_batches(*model._examples(sample), random), n_steps)
+            model._learn_from_all(_all_windows(drawn, sample), seed)
         return model
 
     def transform(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -94,6 +100,30 @@ class LanguageModel:
 
         return spread(docs).where(accepted.asNondeterministic()(column(text_column)))
 
+    def _examples(self, excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each `window` as symbols and its `label` as a class, in an order that depends on nothing but these."""
+        excerpts = excerpts.sort_by([("label", "ascending"), ("window", "ascending")])
+        data, offsets = utf8_bytes(excerpts["window"].combine_chunks())
+        labels = pc.index_in(excerpts["label"], pa.array(self.languages)).to_numpy()
+        return _windows(data, offsets[:-1], np.diff(offsets)), labels
+
+    def _learn_from_all(self, excerpts: DataFrame, seed: int) -> None:
+        """Train a copy of the network on all windows of each `shard`, and take the mean of their weights."""
+
+        def train(shard: pa.Table) -> pa.Table:
+            (windows, labels), network = self._examples(shard), deepcopy(self.network)
+            random = np.random.default_rng([seed, shard["shard"][0].as_py()])
+            steps = np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / _WINDOWS_PER_STEP))
+            batches = (_with_short_ones(windows[own], labels[own], random) for own in steps)
+            network.train(batches, len(steps), _LATE_RATE)
+            weights = np.concatenate(network.weights, axis=None, dtype=np.float64)
+            return pa.table({"place": np.arange(len(weights)), "weight": weights})
+
+        trained = excerpts.groupBy("shard").applyInArrow(train, "place bigint, weight double")
+        means = trained.groupBy("place").avg("weight").toArrow().sort_by("place").column(1).to_numpy()
+        for weight in self.network.weights:
+            weight.flat, means = means[: weight.size], means[weight.size :]
+
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
@@ -115,17 +145,28 @@ class LanguageModel:
         return totals / lengths[:, None]
 
 
-def _sample_windows(rows: DataFrame, sizes: dict[str, int], rows_per_language: int, seed: int) -> pa.Table:
+def _sample_windows(rows: DataFrame, sizes: dict[str, int], rows_per_language: int) -> pa.Table:
     """Labelled excerpts, as bytes, of the rows with the lowest draws in each language."""
     chances = constant({label: (2 * rows_per_language + 20) / n for label, n in sizes.items()}, "map<string, double>")
-    drawn = rows.withColumn("draw", seeded_uniform(seed, "text")).where(F.col("draw") < chances[F.col("label")])
+    drawn = rows.where(F.col("draw") < chances[F.col("label")])
     room = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
     starts = [(seeded_uniform(number, "draw") * room).cast("int") + 1 for number in range(_WINDOWS_PER_TRAINING_ROW)]
     windows = F.array(*(F.substring(F.col("text").cast("binary"), start, WINDOW_BYTES) for start in starts))
-    excerpts = drawn.select("label", "draw", windows.alias("windows")).distinct()
+    excerpts = drawn.select("label", "draw", F.octet_length("text").alias("n_bytes"), windows.alias("windows")).distinct()
     chosen = head_per_group(excerpts, rows_per_language, "label", "draw")
-    sample = chosen.select("label", F.explode("windows").alias("window")).toArrow()
-    return sample.sort_by([("label", "ascending"), ("window", "ascending")])
+    return chosen.select("label", "draw", "n_bytes", F.explode("windows").alias("window")).toArrow()
+
+
+def _all_windows(rows: DataFrame, sample: pa.Table) -> DataFrame:
+    """The whole texts that the sample is from, cut into windows that are dealt out to shards of bounded size."""
+    last_draws = sample.group_by("label").aggregate([("draw", "max")]).to_pylist()
+    last_draw = constant({row["label"]: row["draw_max"] for row in last_draws}, "map<string, double>")[F.col("label")]
+    chosen = rows.where(F.col("draw") <= last_draw).select("label", "draw", F.col("text").cast("binary")).distinct()
+    n_shards = math.ceil(pc.sum(sample["n_bytes"]).as_py() / _WINDOWS_PER_TRAINING_ROW / _BYTES_PER_SHARD)
+    starts = chosen.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(WINDOW_BYTES))))
+    shard = F.pmod(F.xxhash64("draw", "start"), F.lit(n_shards)).cast("int").alias("shard")
+    windows = starts.select(shard, "label", F.substring("text", F.col("start"), WINDOW_BYTES).alias("window"))
+    return windows.repartitionById(n_shards, "shard")
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -142,5 +183,15 @@ def _batches(
     """Random batches without end. A third of the windows are cut short, to stand for short texts."""
     while len(windows):
         chosen = random.integers(len(windows), size=_WINDOWS_PER_STEP)
-        lengths = random.integers(2, 3 * WINDOW_BYTES, size=(_WINDOWS_PER_STEP, 1))
-        yield np.where(np.arange(WINDOW_BYTES) < lengths, windows[chosen], PADDING), labels[chosen]
+        yield _cut(windows[chosen], 3 * WINDOW_BYTES, random), labels[chosen]
+
+
+def _with_short_ones(
+    windows: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of whole windows, with a cut copy of every fourth."""
+    return np.vstack([windows, _cut(windows[::4], WINDOW_BYTES, random)]), np.append(labels, labels[::4])
+
+
+def _cut(windows: np.ndarray, longest: int, random: np.random.Generator) -> np.ndarray:
+    return np.where(np.arange(WINDOW_BYTES) < random.integers(2, longest, size=(len(windows), 1)), windows, PADDING)

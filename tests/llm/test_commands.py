@@ -18,6 +18,9 @@ LINES = {
     "score-texts {own}/docs.csv {own}/docs.csv": "bits_per_byte",
     "mix {data}/documents.parquet --targets lang:en=3 lang:fr=1 source=1 --tokens n_chars --keep-share .1": "fr",
     "pack {own}/docs.csv --capacity 16": "[1, 2]",
+    "pack-best-fit {own}/docs.csv --capacity 16": "[2, 1]",
+    "align-tokens {own}/docs.csv --pairs": "is_best",
+    "repair-chats {data}/conversations.parquet --summary": "KKKK",
     "format-chats {data}/conversations.parquet": "<|im_start|>",
     "find-neighbours {data}/embeddings.parquet {data}/embeddings.parquet --k 1": "query_id",
 }

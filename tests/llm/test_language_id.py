@@ -1,5 +1,7 @@
 """The byte network's gradients, and language identification on held-out text."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -73,3 +75,19 @@ def test_the_filter_keeps_prose_and_drops_what_it_cannot_identify(spark, model,
 def test_without_labels_every_text_is_undetermined(table):
     docs = table("text string, lang string", [("words", None), (None, "en"), ("123", "en")])
     assert_rows(LanguageModel.fit(docs).transform(docs).select("lang_pred", "score"), [("und", 0.0)] * 3)
+
+
+def test_training_reads_every_byte_of_the_chosen_texts_and_no_others(table, monkeypatch):
+    seen = []
+    monkeypatch.setattr(LanguageModel, "_learn_from_all", lambda _, windows, seed: seen.extend(rows_of(windows)))
+    texts = [f"{letter} " * 5_001 for letter in "abcdef"] * 2
+    LanguageModel.fit(table("text string, lang string", zip(texts, "xy" * 6)), max_training_rows=4, n_steps=1)
+    assert sorted(Counter(b"".join(window for *_, window in seen).split()).values()) == [5_001] * 4
+
+
+def test_the_network_equals_a_plain_forward_pass(model):
+    network, windows = model.network, np.random.default_rng(0).integers(257, size=(3, 64))
+    for window, found in zip(windows, network.probabilities(windows), strict=True):
+        responses = [network.embedding[window[start : start + 5]].ravel() @ network.filters for start in range(60)]
+        logits = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0) @ network.output + network.output_bias
+        assert found == pytest.approx(np.exp(logits - np.logaddexp.reduce(logits)), abs=1e-4)
