@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.clustering.hdbscan import DensitySettings
-from tablescope.finance.panel import Phases
+from tablescope.features.word_vectors import WordVectors
+from tablescope.finance.frontier import frontier_points
+from tablescope.finance.panel import Phases, ReturnPanel
 from tablescope.finance.prices import PriceStore
+from tablescope.finance.weights import basket_members
 from tablescope.functions.dates import DateRange
 from tablescope.jobs import clustering, file_summaries, regression, sentiment
 from tablescope.jobs.backtest import run_backtest
-from tablescope.jobs.flashcards import make_decks
+from tablescope.jobs.flashcards import make_decks, make_phrase_decks
 from tablescope.jobs.orders import take_in_orders
 from tablescope.jobs.price_sheets import import_price_sheets
 from tablescope.jobs.reconciliation import NameFile, reconcile_files
+from tablescope.jobs.sales import load_deal_batches
 from tablescope.jobs.statements import VIEWS, compare_peer_groups, make_sheets
-from tablescope.jobs.typed_import import Cast, import_records
+from tablescope.jobs.typed_import import Cast, import_json_dump, import_records
 from tablescope.operators.matching import DEFAULT_THRESHOLD
 from tablescope.plans.index import all_reports
 from tablescope.regression.breeding import SearchSettings
@@ -32,8 +36,10 @@ from tablescope.streaming.closes import DrawdownStream
 from tablescope.streaming.feeds import Feed, await_all
 from tablescope.streaming.orders import OrderMetricsStream
 from tablescope.streaming.reviews import ReviewSentimentStream, ReviewWordsStream
+from tablescope.text.calibrated import CalibratedModel
 from tablescope.text.documents import PageRange
 from tablescope.text.pages import Rule
+from tablescope.text.phrases import SIGNIFICANT, mine_phrases
 from tablescope.text.sentiment import ModelLoader
 from tablescope.text.word_model import WordModel
 
@@ -92,6 +98,16 @@ def import_prices(spark: SparkSession, folder: str, output: str, *, date_format:
     return import_price_sheets(spark, folder, date_format, output)
 
 
+def import_json(spark: SparkSession, dump: str, output: str, *, fields: str | None = None) -> DataFrame:
+    """Store a JSON array file of any size as a table. Fields such as 'id bigint, at timestamp_ntz' fix some types."""
+    return import_json_dump(spark, dump, output, fields)
+
+
+def load_deals(spark: SparkSession, personnel: str, database: str, batches: Sequence[str]) -> DataFrame:
+    """Load files of deals, in turn, into a stored table that keeps its keys, and set the faulty ones aside."""
+    return load_deal_batches([read_file(spark, batch) for batch in batches], read_file(spark, personnel), database)
+
+
 def reconcile(
     spark: SparkSession,
     source: str,
@@ -101,9 +117,11 @@ def reconcile(
     output: str,
     *,
     threshold: int = DEFAULT_THRESHOLD,
+    partial: bool = False,
 ) -> DataFrame:
-    """Match the names in one file to those in another."""
-    return reconcile_files(spark, NameFile(source, source_column), NameFile(target, target_column), output, threshold)
+    """Match the names in one file to those in another; if partial, also to a part or some of the words of one."""
+    files = NameFile(source, source_column), NameFile(target, target_column)
+    return reconcile_files(spark, *files, output, threshold, partial)
 
 
 def compare_statements(
@@ -153,6 +171,21 @@ def backtest(
     return run_backtest(read_file(spark, baskets), *market, output, phases)
 
 
+def frontier(
+    spark: SparkSession,
+    baskets: str,
+    tables: str,
+    *,
+    analysis_start: str = str(Phases.analysis.start),
+    analysis_end: str = str(Phases.analysis.end),
+    points: int = 11,
+) -> DataFrame:
+    """Trace the efficient frontier of each portfolio in a file of baskets."""
+    period = DateRange.of(analysis_start, analysis_end)
+    panel = ReturnPanel.build(load_table(spark, tables, "daily_closes"), Phases(period, period))
+    return frontier_points(basket_members(read_file(spark, baskets), panel), panel.analysis, points)
+
+
 def merge_prices(spark: SparkSession, downloads: str, store: str) -> DataFrame:
     """Merge a Parquet batch of downloaded closes into a stored price table."""
     prices = PriceStore(spark, store)
@@ -212,6 +245,38 @@ def score_pages(
     return sentiment.report_page_sentiment(read_file(spark, pages), rules, _model_loader(spark, model, rated), output)
 
 
+def train_sentiment(spark: SparkSession, reviews: str, key: str, text: str, rating: str, output: str) -> DataFrame:
+    """Train and store a calibrated sentiment model, report how it does on held-out reviews, and score all."""
+    return sentiment.train_sentiment(read_file(spark, reviews), key, text, rating, output)
+
+
+def apply_sentiment(spark: SparkSession, reviews: str, text: str, model: str) -> DataFrame:
+    """Score reviews, with probabilities, by the model that train-sentiment stored."""
+    return CalibratedModel.load(spark, model).transform(read_file(spark, reviews), text)
+
+
+def embed(spark: SparkSession, texts: str, text: str, encoder: str, *, learn: bool = False, size: int = 32) -> DataFrame:
+    """Give each text a vector by a stored encoder, which can first be learned from those texts."""
+    table = read_file(spark, texts)
+    if learn:
+        WordVectors.fit(table, text, size).save(encoder)
+    return WordVectors.load(spark, encoder).transform(table, text)[0]
+
+
+def key_phrases(
+    spark: SparkSession, texts: str, text: str, *, min_frequency: int = 5, min_score: float = SIGNIFICANT
+) -> DataFrame:
+    """List the phrases whose words occur together far more often than by chance, the strongest first."""
+    return mine_phrases(read_file(spark, texts), text, min_frequency, min_score).orderBy(F.desc("score"), "phrase")
+
+
+def phrase_cards(
+    spark: SparkSession, docs: str, output: str, *, deck_name: str = "Deck", separator: str = ".", mask_rate: float = 0.1
+) -> DataFrame:
+    """Make decks that blank out the key phrases of a file with columns doc_id and text."""
+    return make_phrase_decks(read_file(spark, docs), output, deck_name, separator, mask_rate)
+
+
 def flashcards(
     spark: SparkSession,
     pages: str,
@@ -243,6 +308,8 @@ def cluster(
     max_terms: int = 20_000,
     ngrams: Sequence[int] = (1, 2),
     encoder: str | None = None,
+    learn_encoder: bool = False,
+    mapped: Sequence[str] = (),
     method: str = "kmeans",
     k: int = 5,
     radius: float = 0.5,
@@ -254,16 +321,35 @@ def cluster(
     """Cluster the rows of CSV files.
 
     A size of 0 leaves that kind of column unreduced. N-grams are given by their shortest and longest length. An
-    encoder is a loader named as MODULE:FUNCTION.
+    encoder is a loader named as MODULE:FUNCTION. The kinds named as mapped, numeric or text, are reduced by a map that
+    keeps neighbours together instead of a linear projection.
     """
     choice = clustering.FeatureChoice(numeric, categorical, text, numeric_size, categorical_size, text_size)
     choice = replace(choice, unscaled=unscaled, max_terms=max_terms, ngrams=(min(ngrams), max(ngrams)))
     choice = replace(choice, load_encoder=pkgutil.resolve_name(encoder) if encoder else None)
+    choice = replace(choice, learned=learn_encoder, mapped=mapped)
     density = DensitySettings(min_cluster_size, min_samples, selection_epsilon, metric)
     settings = clustering.Method(method, k, radius, min_samples or clustering.Method.min_samples, density)
     return clustering.cluster_file(spark, folder, output, choice, settings)
 
 
+def map_rows(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    *,
+    numeric: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+    text: Sequence[str] = (),
+    size: int = 2,
+    metric: str = "cosine",
+    seed: int = 42,
+) -> DataFrame:
+    """Give the rows of CSV files a few coordinates that keep similar rows together."""
+    choice = clustering.FeatureChoice(numeric, categorical, text)
+    return clustering.map_file(spark, folder, output, choice, size, metric, seed)
+
+
 def find_formula(
     spark: SparkSession,
     folder: str,
@@ -377,17 +463,26 @@ COMMANDS = (
     summarize,
     import_typed,
     import_prices,
+    import_json,
+    load_deals,
     reconcile,
     compare_statements,
     statement_sheets,
     backtest,
+    frontier,
     merge_prices,
     intake_orders,
     score_file,
     score_database,
     score_pages,
+    train_sentiment,
+    apply_sentiment,
+    embed,
+    key_phrases,
+    phrase_cards,
     flashcards,
     cluster,
+    map_rows,
     rank_features,
     find_formula,
     validate_formula,

@@ -25,18 +25,17 @@ def load_batch(database: Database, name: str, batch: DataFrame, row: str) -> Non
     key, a null required value, a reference to no stored row, or the key of an earlier accepted row. A rejected row
     blocks no later one.
 
-    A row that either table already holds is skipped, so a batch may be loaded again, whole or after a failure. Only
-    the batch's distinct keys meet the stored tables, whose rows stay where they are if they are bucketed.
+    A row that either table already holds is skipped, so a batch may be loaded again, whole or after a failure. The
+    rows of bucketed tables stay where they are; only the batch is shuffled.
     """
     spec = database.spec(name)
     rejected = quarantine_of(spec, row).name
-    rows = database.typed(name, batch).join(database.table(rejected).select(column(row)), row, "anti")
-    checked = materialize(_with_own_errors(database, spec, rows), "checked")
+    rows = _with_own_errors(database, spec, database.typed(name, batch))
+    checked = materialize(database.meet(rejected, rows, row).where("_stored IS NULL").drop("_stored"), "checked")
 
     key = list(spec.primary_key)
     firsts = checked.where(F.col(ERROR).isNull()).groupBy(columns(key)).agg(F.min(column(row)).alias("_first"))
-    stored = database.table(name).select(*columns(key), column(row).alias("_stored"))
-    owners = materialize(firsts.join(stored, key, "left"), "owners")
+    owners = materialize(database.meet(name, firsts, row), "owners")
     news = lookup(checked, owners, key).where(~column(row).eqNullSafe(F.col("_stored")))
     error = F.coalesce(ERROR, F.when(column(row) != F.coalesce("_stored", "_first"), DUPLICATE_KEY))
     judged = materialize(news.withColumn(ERROR, error).drop("_first", "_stored"), "judged")
@@ -51,9 +50,8 @@ def _with_own_errors(database: Database, spec: TableSpec, rows: DataFrame) -> Da
     faults = [F.when(column(name).isNull(), MISSING_KEY) for name in spec.primary_key]
     faults += [F.when(column(name).isNull(), MISSING_VALUE) for name in spec.required]
     marked = rows
-    for number, (name, (target, target_key)) in enumerate(spec.foreign_keys.items()):
-        known = database.table(target).select(column(target_key).alias(name))
-        unknown = rows.select(column(name)).distinct().join(known, name, "anti")
+    for number, name in enumerate(spec.foreign_keys):
+        unknown = database.unknown_references(spec.name, rows, name)
         marked = lookup(marked, materialize(unknown.withColumn(f"_fault_{number}", F.lit(UNKNOWN_REFERENCE))), name)
         faults.append(F.col(f"_fault_{number}"))
     return marked.select(*columns(spec.columns), F.coalesce(*faults).alias(ERROR))

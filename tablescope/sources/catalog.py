@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tablescope.functions.names import column, columns, quoted
 from tablescope.operators.constraints import Constraint, ConstraintError, ForeignKey, Key, Required, enforce
 
-_NEW_ROWS = "new rows"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -77,21 +75,40 @@ class Database:
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows to a table, unless a constraint would break. Stored rows are not checked again."""
-        spec, new, tables = self._specs[name], self.typed(name, rows), self.tables()
-        tables |= {_NEW_ROWS: new, name: tables[name].union(new)}
-        enforce(tables, {label: replace(rule, table=_NEW_ROWS) for label, rule in spec.constraints().items()})
-        if n_taken := self.taken_keys(name, rows).count():
-            raise ConstraintError(f"{n_taken} rows would repeat a stored value of the {name} primary key")
+        spec, new = self._specs[name], self.typed(name, rows)
+        own_rules = {label: rule for label, rule in spec.constraints().items() if not isinstance(rule, ForeignKey)}
+        enforce({name: new}, own_rules)
+        faults = {f"{name}.{key} foreign key": self.unknown_references(name, rows, key) for key in spec.foreign_keys}
+        keys = self.meet(name, new.select(columns(spec.primary_key)).distinct(), spec.primary_key[0])
+        faults[f"{name} primary key"] = keys.where("_stored IS NOT NULL")
+        if broken := {label: n_values for label, values in faults.items() if (n_values := values.count())}:
+            raise ConstraintError(f"Offending values per rule: {broken}")
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows that the caller has checked."""
         self._write("INTO", name, rows)
 
-    def taken_keys(self, name: str, rows: DataFrame) -> DataFrame:
-        """The primary keys of `rows` that the table already holds."""
+    def meet(self, name: str, rows: DataFrame, stored_column: str) -> DataFrame:
+        """Add `_stored`: that column of the table's row with the same primary key, which no two of `rows` share.
+
+        The rows are dealt out to the table's buckets, or Spark might shuffle the table to suit them instead. It would
+        move a semi or anti join ahead of that step, so this is an outer one.
+        """
         key = list(self._specs[name].primary_key)
-        return self.typed(name, rows).select(columns(key)).distinct().join(self.table(name), key, "semi")
+        stored = self.table(name).select(*columns(key), column(stored_column).alias("_stored"))
+        return self._by_bucket(name, rows).join(stored, key, "left")
+
+    def unknown_references(self, name: str, rows: DataFrame, foreign_key: str) -> DataFrame:
+        """The distinct values of a foreign key that its target lacks. Rows may refer to each other."""
+        target, target_key = self._specs[name].foreign_keys[foreign_key]
+        new = self.typed(name, rows)
+        values = new.select(column(foreign_key).alias(target_key)).dropna().distinct()
+        if target == name:
+            values = values.join(new.select(column(target_key)).distinct(), target_key, "anti")
+        if [target_key] == list(self._specs[target].primary_key):
+            return self.meet(target, values, target_key).where("_stored IS NULL").drop("_stored").toDF(foreign_key)
+        return values.join(self.table(target), target_key, "anti").toDF(foreign_key)
 
     def typed(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with a table's columns and types; a column that they lack is null."""
@@ -111,10 +128,14 @@ class Database:
         }
         enforce({name: changed[name] if name in changed else self.table(name) for name in self._specs}, rules)
 
+    def _by_bucket(self, name: str, rows: DataFrame) -> DataFrame:
+        spec = self._specs[name]
+        key = [column(given).cast(spec.columns[given]) for given in spec.primary_key]
+        return rows.repartition(spec.buckets, *key) if spec.buckets else rows
+
     def _write(self, mode: str, name: str, rows: DataFrame) -> None:
-        if (spec := self._specs[name]).buckets:
-            # One task per bucket, or each task would write a file for every bucket.
-            rows = rows.repartition(spec.buckets, *(column(key).cast(spec.columns[key]) for key in spec.primary_key))
+        # Otherwise each task would write a file for every bucket.
+        rows = self._by_bucket(name, rows)
         listed = ", ".join(map(quoted, rows.columns))
         self._spark.sql(f"INSERT {mode} {self._qualified(name)} ({listed}) SELECT * FROM {{rows}}", rows=rows)
 

@@ -19,6 +19,14 @@ LINES = {
     "statement-sheets {data}/baskets.parquet {data} {out} --views common_size": "Common Size",
     "rank-features {csv} y {out}": "kind=a",
     "reconcile {csv} kind {csv} kind {out} --threshold 100": "similarity",
+    "import-json {dump} {out} --fields 'at date'": "2024-02-01",
+    "load-deals {data}/personnel.parquet {out} {data}/deals.parquet": "active",
+    "frontier {data}/baskets.parquet {data} --analysis-end 2021-03-31 --points 3": "volatility",
+    "train-sentiment {csv} x kind y {out}": "probabilities",
+    "embed {csv} kind {out} --learn --size 4": "embedding",
+    "key-phrases {data}/reviews.parquet review": "came from",
+    "phrase-cards {data}/documents.parquet {out} --deck-name Terms": "Terms ",
+    "map-rows {csv} {out} --numeric x --categorical kind --size 1 --metric euclidean": "Map_1",
     "compare-statements {data}/baskets.parquet {data} {out} --types 'Balance Sheet' --views original": "amount",
     "backtest {data}/baskets.parquet {data} {out} --analysis-end 2021-06-30 --backtest-start 2023-10-01": "is_best",
     "merge-prices {data}/daily_closes.parquet {out}": "close_price",
@@ -43,7 +51,8 @@ def test_command(spark, data_root, tmp_path, capsys, line):
     (tmp_path / "pages.csv").write_text("doc_id,page_no,text\n1,1,We fed the cat at noon.\n")
     (tmp_path / "prices.csv").write_text("day,ABC\n1.2.2024,3.5\n")
     paths = {name: tmp_path / f"{name}.csv" for name in ("pages", "prices")}
-    paths |= {"data": data_root / "sf0.001", "csv": tmp_path / "t.csv"}
+    paths |= {"data": data_root / "sf0.001", "csv": tmp_path / "t.csv", "dump": tmp_path / "dump.json"}
+    paths["dump"].write_text('[{"at": "2024-02-01"}]')
     arguments = cli.build_parser().parse_args(shlex.split(line.format(**paths, out=tmp_path / "out")))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         cli.run(spark, arguments)

@@ -59,7 +59,10 @@ def test_stored_rows_are_shuffled_neither_by_a_key_join_nor_by_a_key_check(datab
     assert_rows(joined, [("bo", None, 2024)])
 
     arriving = table("name string", ["bo", "cy"])
-    *_, stored_side = plan_of(database.taken_keys("owners", arriving)).partition("\n   +- ")
-    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    unknown = database.unknown_references("pets", arriving.toDF("owner"), "owner")
+    for check, found in [(database.meet("owners", arriving.distinct(), "semi"), "bo"), (unknown, "cy")]:
+        *_, stored_side = plan_of(check).rpartition("+- Sort ")
+        assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+        assert_rows(check, [(found,)])
     with pytest.raises(ConstraintError, match="primary key"):
         database.insert("owners", arriving)
