@@ -1,4 +1,4 @@
-"""Aligning two tokenizations of a corpus, and learning from it which ids of one vocabulary stand for which of the other.
+"""Aligning two tokenizations of a corpus, and learning which ids of one vocabulary stand for which of the other.
 
 The places where tokens of both end cut a text into groups. Each A token of a group is linked with each of its B tokens.
 """

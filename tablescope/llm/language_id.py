@@ -152,8 +152,8 @@ def _sample_windows(rows: DataFrame, sizes: dict[str, int], rows_per_language: i
     room = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
     starts = [(seeded_uniform(number, "draw") * room).cast("int") + 1 for number in range(_WINDOWS_PER_TRAINING_ROW)]
     windows = F.array(*(F.substring(F.col("text").cast("binary"), start, WINDOW_BYTES) for start in starts))
-    excerpts = drawn.select("label", "draw", F.octet_length("text").alias("n_bytes"), windows.alias("windows")).distinct()
-    chosen = head_per_group(excerpts, rows_per_language, "label", "draw")
+    excerpts = drawn.select("label", "draw", F.octet_length("text").alias("n_bytes"), windows.alias("windows"))
+    chosen = head_per_group(excerpts.distinct(), rows_per_language, "label", "draw")
     return chosen.select("label", "draw", "n_bytes", F.explode("windows").alias("window")).toArrow()
 
 

@@ -33,7 +33,7 @@ def test_the_auction_finds_the_first_of_the_cheapest_paths_and_keeps_its_prices_
             yield from ([arc, *rest] for arc in onward for rest in paths(arc.head, seen | {arc.head}))
 
     draw = random.Random(seed)
-    arcs = [[Arc(label, draw.randrange(8), draw.randint(1, 3)) for label in range(draw.randint(1, 4))] for _ in range(8)]
+    arcs = [[Arc(n, draw.randrange(8), draw.randint(1, 3)) for n in range(draw.randint(1, 4))] for _ in range(8)]
     auction = Auction(arcs, target=7)
     for origin in range(8):
         best = min(paths(origin, {origin}), key=lambda path: (sum(arc.cost for arc in path), path), default=None)
