@@ -255,7 +255,9 @@ def apply_sentiment(spark: SparkSession, reviews: str, text: str, model: str) ->
     return CalibratedModel.load(spark, model).transform(read_file(spark, reviews), text)
 
 
-def embed(spark: SparkSession, texts: str, text: str, encoder: str, *, learn: bool = False, size: int = 32) -> DataFrame:
+def embed(
+    spark: SparkSession, texts: str, text: str, encoder: str, *, learn: bool = False, size: int = 32
+) -> DataFrame:
     """Give each text a vector by a stored encoder, which can first be learned from those texts."""
     table = read_file(spark, texts)
     if learn:
@@ -271,7 +273,13 @@ def key_phrases(
 
 
 def phrase_cards(
-    spark: SparkSession, docs: str, output: str, *, deck_name: str = "Deck", separator: str = ".", mask_rate: float = 0.1
+    spark: SparkSession,
+    docs: str,
+    output: str,
+    *,
+    deck_name: str = "Deck",
+    separator: str = ".",
+    mask_rate: float = 0.1,
 ) -> DataFrame:
     """Make decks that blank out the key phrases of a file with columns doc_id and text."""
     return make_phrase_decks(read_file(spark, docs), output, deck_name, separator, mask_rate)

@@ -21,6 +21,7 @@ LENGTHS = (2, 3)
 # Words are runs of letters, and only a single space joins them into a phrase.
 _RUN_OF_WORDS = r"\p{L}++(?: \p{L}++)*+"
 _WORD_OR_GAP = r"\p{L}++|\P{L}++"
+_COUNTS = ("count", "head_total", "last_total", "total")
 
 
 def mine_phrases(
@@ -37,8 +38,9 @@ def mine_phrases(
     in repeated texts, and a null text has none.
     """
     require_columns(df, [text])
-    runs = F.explode(F.regexp_extract_all(column(text), F.lit(_RUN_OF_WORDS), 0)).alias("run")
-    runs = spread(df.select(column(text))).select(runs).select(evaluated_once(F.split(F.lower("run"), " ")).alias("run"))
+    texts = spread(df.select(column(text).alias("text")))
+    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN_OF_WORDS), 0)).alias("run"))
+    runs = runs.select(evaluated_once(F.split(F.lower("run"), " ")).alias("run"))
     starts = runs.select("run", F.explode(F.lit(list(LENGTHS))).alias("n_words")).where("size(run) >= n_words")
     sequences = starts.selectExpr("*", "explode(sequence(0, size(run) - n_words)) AS start").selectExpr(
         "n_words", "concat_ws(' ', run[start], if(n_words = 3, run[start + 1], NULL))", "run[start + n_words - 1]"
@@ -76,8 +78,8 @@ def tag_phrases(pieces: DataFrame, phrases: DataFrame) -> DataFrame:
         "lower(get(parts, space - 1) || ' ' || get(parts, space + 1)) AS pair",
         "if(get(parts, space + 2) = ' ', lower(get(parts, space + 3)), NULL) AS third",
     )
-    spelled = starts.selectExpr(*keys, "start", "stack(2, start + 3, pair, start + 5, pair || ' ' || third) AS (end, phrase)")
-    hits = lookup(spelled, phrases.select("phrase"), "phrase", "semi").groupBy(keys)
+    spelled = "stack(2, start + 3, pair, start + 5, pair || ' ' || third) AS (end, phrase)"
+    hits = lookup(starts.selectExpr(*keys, "start", spelled), phrases.select("phrase"), "phrase", "semi").groupBy(keys)
     hits = hits.agg(F.collect_list(F.array("start", "end")).alias("spans"))
     chosen = hits.select(*keys, F.arrow_udf(_longest_from_the_left, "array<int>")("spans").alias("edges"))
     cut = """transform(sequence(0, size(edges)), n -> array_join(transform(
@@ -90,13 +92,13 @@ def tag_phrases(pieces: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _excess() -> Column:
     """How far a sequence's count lies above the expected one. The products are exact, so its sign is."""
-    count, head, last, total = (F.col(name).cast("decimal(18)") for name in ("count", "head_total", "last_total", "total"))
+    count, head, last, total = (F.col(name).cast("decimal(18)") for name in _COUNTS)
     return (count * total - head * last).cast("double") / F.col("total")
 
 
 def _likelihood_ratio() -> Column:
     """All four cells are off by the same excess, which keeps the term of the huge fourth one accurate."""
-    count, head, last, total, excess = map(F.col, ("count", "head_total", "last_total", "total", "excess"))
+    count, head, last, total, excess = map(F.col, (*_COUNTS, "excess"))
     cells = [(count, excess), (head - count, -excess), (last - count, -excess), (total - head - last + count, excess)]
     return 2 * sum(F.when(seen > 0, -seen * F.log1p(-surplus / seen)).otherwise(0.0) for seen, surplus in cells)
 

@@ -104,7 +104,8 @@ def test_tiny_collections_give_unit_vectors_or_zeros(table, no_broadcast):
 
 def test_key_phrase_cards_equal_plain_python(spark, folder):
     phrases = {row[0] for row in ask_duckdb(folder, MINED_KEY_PHRASES_SQL)[1]}
-    decks = {doc["doc_id"]: brute_force.phrase_cards(doc["text"] or "", phrases) for doc in records(folder, "documents")}
+    docs = records(folder, "documents")
+    decks = {doc["doc_id"]: brute_force.phrase_cards(doc["text"] or "", phrases) for doc in docs}
     assert_rows(key_phrase_flashcards(spark, folder), [(key, *card) for key in decks for card in decks[key].items()])
 
 
