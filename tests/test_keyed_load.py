@@ -60,9 +60,10 @@ def test_stored_rows_are_shuffled_neither_by_a_key_join_nor_by_a_key_check(datab
 
     arriving = table("name string", ["bo", "cy"])
     unknown = database.unknown_references("pets", arriving.toDF("owner"), "owner")
-    for check, found in [(database.meet("owners", arriving.distinct(), "semi"), "bo"), (unknown, "cy")]:
+    met = database.meet("owners", arriving.distinct(), "name")
+    for check, found in [(met, [("bo", "bo"), ("cy", None)]), (unknown, [("cy",)])]:
         *_, stored_side = plan_of(check).rpartition("+- Sort ")
         assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
-        assert_rows(check, [(found,)])
+        assert_rows(check, found)
     with pytest.raises(ConstraintError, match="primary key"):
         database.insert("owners", arriving)
