@@ -15,7 +15,7 @@ from tablescope.runtime.sizing import estimated_bytes, small_table
 from tablescope.runtime.storage import OwnFolders
 from tablescope.sources.versions import Versions
 
-_FOLDERS_PER_FOLD = 5
+_FEWEST_FOLDERS, _MOST_FOLDERS = 5, 200
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -27,11 +27,11 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 class FoldedTable:
     """A table whose batches are brought to one row per key by `combine`, which must also accept its own results.
 
-    A merge stores only its own rows, and reading combines them with the others. Once a few folders of similar size
-    have piled up they are folded into one, so a row is rewritten only a logarithmic number of times. Files are sorted
+    A merge stores only its own rows, in a folder of their own, and reading aggregates all folders. Once the batches
+    have grown as large as the table before them, or very many, the whole is rewritten as one folder. Files are sorted
     by `layout`, so that a filtered read skips most of them.
 
-    A folded folder stays until the next fold, for readers that are still at work. It is then removed if this object
+    An old folder stays until the next rewrite, for readers that are still at work. It is then removed if this object
     wrote it; the few that an earlier run leaves behind are never touched.
     """
 
@@ -60,18 +60,13 @@ class FoldedTable:
     def merge(self, changes: DataFrame) -> None:
         """Add rows, to be combined with the stored ones of their keys."""
         sizes = (self._versions.current() or {}) | self._write(changes)
-        recent = []
-        for name in reversed(sizes):
-            if recent and sizes[name] > 2 * sum(map(sizes.get, recent)):
-                break
-            recent.append(name)
-        if len(recent) < _FOLDERS_PER_FOLD:
+        oldest, *batches = sizes.values()
+        if len(sizes) < (_FEWEST_FOLDERS if sum(batches) >= oldest else _MOST_FOLDERS):
             self._versions.publish(sizes)
             return
-        kept = {name: size for name, size in sizes.items() if name not in recent}
-        self._versions.publish(kept | self._write(self._scan(recent)))
+        self._versions.publish(self._write(self._scan(list(sizes))))
         self._data.remove(self._superseded)
-        self._superseded = recent
+        self._superseded = list(sizes)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Store rows in a new folder, and give its name and size."""
