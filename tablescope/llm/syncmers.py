@@ -5,6 +5,7 @@ on nothing outside the run, so a passage has the same anchors wherever it stands
 holds one. Anchors that two texts share at a constant shift mark a common passage.
 """
 
+from base64 import b64decode, b64encode
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -36,6 +37,20 @@ class Fingerprint(NamedTuple):
         """A short name that only equal fingerprints share."""
         return xxhash.xxh3_128_hexdigest(self.positions.tobytes() + self.hashes.tobytes())
 
+    def encode(self) -> str:
+        """The fingerprint as text to store: the steps between its anchors, and 32 bits of each hash."""
+        steps = np.diff(self.positions, prepend=0)
+        width = np.min_scalar_type(steps.max()).itemsize
+        return b64encode(b"".join([bytes([width]), steps.astype(f"<u{width}"), self.hashes.astype("<u4")])).decode()
+
+    @classmethod
+    def decode(cls, encoded: str) -> "Fingerprint":
+        """A stored fingerprint, which can be likened to any other stored one."""
+        data = b64decode(encoded)
+        n_anchors = (len(data) - 1) // (data[0] + 4)
+        steps = np.frombuffer(data, f"<u{data[0]}", n_anchors, offset=1)
+        return cls(np.cumsum(steps, dtype=np.int64), np.frombuffer(data[-4 * n_anchors :], "<u4"))
+
     def likeness(self, other: "Fingerprint") -> float:
         """The share of both texts' anchors that lie in common passages.
 
@@ -82,26 +97,29 @@ class Syncmers:
 
         return find_anchors(column(text))
 
-    def compare(self, text: ColumnOrName, *others: ColumnOrName) -> Column:
-        """Fingerprint several texts of a row and liken each to the first, without sending the anchors back.
+    def compare(self, text: ColumnOrName, *others: ColumnOrName, n_encoded: int = 0) -> Column:
+        """Fingerprint several texts of a row and liken each to the first, just as their stored forms would be.
 
-        The array has one struct of `digest`, `n_anchors` and `likeness` per text.
+        The array has one struct of `digest`, `n_anchors` and `likeness` per text. The first `n_encoded` also have the
+        whole fingerprint `encoded`, which is nearly as long as the text.
         """
+        fields = {"digest": pa.string(), "n_anchors": pa.int64(), "likeness": pa.float64(), "encoded": pa.string()}
 
-        def compare_row(prints: tuple[Fingerprint, ...]) -> list[dict]:
-            likenesses = [1.0, *map(prints[0].likeness, prints[1:])]
+        def compare_row(prints: tuple[Fingerprint, ...]) -> list[tuple]:
+            encoded = [found.encode() for found in prints]
+            first, *rest = map(Fingerprint.decode, encoded)
             return [
-                {"digest": found.digest(), "n_anchors": len(found.hashes), "likeness": likeness}
-                for found, likeness in zip(prints, likenesses, strict=True)
+                (found.digest(), len(found.hashes), likeness, encoded[place] if place < n_encoded else None)
+                for place, (found, likeness) in enumerate(zip(prints, [1.0, *map(first.likeness, rest)], strict=True))
             ]
 
-        @F.arrow_udf("array<struct<digest: string, n_anchors: bigint, likeness: double>>")
+        @F.arrow_udf("array<struct<digest: string, n_anchors: bigint, likeness: double, encoded: string>>")
         def compare_texts(*texts: pa.Array) -> pa.Array:
             compared = []
             for rows in text_slices(texts[0], _SLICE_BYTES):
-                compared += map(compare_row, zip(*(self.fingerprints(values[rows]) for values in texts), strict=True))
-            fields = {"digest": pa.string(), "n_anchors": pa.int64(), "likeness": pa.float64()}
-            return pa.array(compared, pa.list_(pa.struct(fields)))
+                prints = zip(*(self.fingerprints(values[rows]) for values in texts), strict=True)
+                compared.append(pa.array(list(map(compare_row, prints)), pa.list_(pa.struct(fields))))
+            return pa.concat_arrays(compared)
 
         return compare_texts(*columns([text, *others]))
 

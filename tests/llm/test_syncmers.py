@@ -1,9 +1,11 @@
 """Closed syncmers against their definition, and what matching them finds."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
-from tablescope.llm.syncmers import Syncmers, repeated_passages
+from tablescope.llm.syncmers import Fingerprint, Syncmers, repeated_passages
 from tests.llm.support import DOCS, ODD_TEXTS, made_up_words
 from tests.support import rows_of
 
@@ -50,3 +52,21 @@ def test_a_planted_passage_is_traced_to_its_first_document(table):
     assert (doc_id, first_doc_id, start - first_start) == (5, 3, len(before))
     assert len(passage) - 32 <= end - start <= len(passage)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_stored_fingerprints_alone_give_the_likeness_of_a_plain_count(table):
+    def places(encoded: str) -> dict:
+        seen, found = Counter(), {}
+        for position, key in zip(*Fingerprint.decode(encoded), strict=True):
+            seen[key] += 1
+            found[key, seen[key]] = position
+        return found
+
+    texts = [*ODD_TEXTS, prose(6) * 2]
+    pairs = table("a string, b string", [(text, f"{prose(7, 20)}{text}"[: len(text or "")]) for text in texts])
+    for text, (first, second) in rows_of(pairs.select("a", Syncmers().compare("a", "b", n_encoded=2))):
+        own, other = places(first["encoded"]), places(second["encoded"])
+        shifts = [None, *(other[anchor] - position for anchor, position in own.items() if anchor in other), None]
+        n_steady = sum(shifts[n] in (0, shifts[n - 1], shifts[n + 1]) for n in range(1, len(shifts) - 1))
+        assert second["likeness"] == 2 * n_steady / (len(own) + len(other))
+        assert list(own.values()) == anchors_by_definition(text, 24, 8)
