@@ -95,22 +95,27 @@ class ByteKeys:
         return np.frombuffer(words.buffers()[2], values.dtype, words.total_values_length // values.itemsize)
 
 
+@dataclass(frozen=True)
 class Evidence:
     """The packed log odds of distinct keys, in hash tables of one entry per slot, apart for each predictor.
 
     A key that finds its slot taken goes to the next, smaller table. Earlier keys win, so give the commonest first.
     """
 
-    def __init__(self, keys: np.ndarray, odds: np.ndarray):
+    tables: list[list[np.ndarray]]
+
+    @classmethod
+    def of(cls, keys: np.ndarray, odds: np.ndarray) -> "Evidence":
+        """Fill the tables, which are plain arrays that a broadcast can carry."""
         predictors = (keys >> 8).astype(np.uint8) & HISTORY
         chosen = (np.flatnonzero((predictors == number) & (odds != 0)) for number in range(HISTORY + 1))
-        self._tables = [self._filled(keys[own], odds[own]) for own in chosen]
+        return cls([cls._filled(keys[own], odds[own]) for own in chosen])
 
     def find(self, predictor: int, keys: np.ndarray, level: int = 0) -> np.ndarray:
         """The odds of each of a predictor's keys; 0 for one that is not here."""
-        if level == len(self._tables[predictor]) or not len(keys):
+        if level == len(self.tables[predictor]) or not len(keys):
             return np.zeros(len(keys), np.uint64)
-        table, odds, others = self._tables[predictor][level], np.empty(len(keys), np.uint64), []
+        table, odds, others = self.tables[predictor][level], np.empty(len(keys), np.uint64), []
         for start in range(0, len(keys), _KEYS_AT_ONCE):
             run = slice(start, start + _KEYS_AT_ONCE)
             stored, odds[run] = table.take(self._slots(keys[run], table, level), axis=0).T
@@ -120,11 +125,12 @@ class Evidence:
         odds[others] = self.find(predictor, keys[others], level + 1)
         return odds
 
-    def _filled(self, keys: np.ndarray, odds: np.ndarray) -> list[np.ndarray]:
+    @classmethod
+    def _filled(cls, keys: np.ndarray, odds: np.ndarray) -> list[np.ndarray]:
         tables = []
         while len(keys):
             table = np.zeros((1 << len(keys).bit_length(), 2), np.uint64)
-            slots = self._slots(keys, table, len(tables))
+            slots = cls._slots(keys, table, len(tables))
             table[slots[::-1], 0] = keys[::-1]
             is_placed = table[slots, 0] == keys
             table[slots[is_placed], 1] = odds[is_placed]

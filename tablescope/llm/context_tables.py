@@ -78,7 +78,7 @@ class ContextTable:
         sizes = self.keys_by_level() if most else {}
         fitting = [level for level, total in zip(sizes, np.cumsum(list(sizes.values())), strict=True) if total <= most]
         if not fitting:
-            return Evidence(np.empty(0, np.uint64), np.empty(0, np.uint64))
+            return Evidence.of(np.empty(0, np.uint64), np.empty(0, np.uint64))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in (unpack_tally(shard, 0) for shard in _single_rows(batches)):
@@ -88,7 +88,7 @@ class ContextTable:
 
         chosen = self.shards.mapInArrow(choose, "keys binary, odds binary, levels binary").toArrow()
         order = np.argsort(_joined(chosen["levels"], np.uint8), stable=True)[::-1]
-        return Evidence(_joined(chosen["keys"], np.uint64)[order], _joined(chosen["odds"], np.uint64)[order])
+        return Evidence.of(_joined(chosen["keys"], np.uint64)[order], _joined(chosen["odds"], np.uint64)[order])
 
     def map_blocks(
         self,
@@ -104,12 +104,13 @@ class ContextTable:
         predicted as if `left_out` of its occurrences had not been counted.
         """
         contexts, n_shards = self.contexts, self.n_shards
-        common = blocks.sparkSession.sparkContext.broadcast(self.commonest(most_broadcast, left_out))
+        common = blocks.sparkSession.sparkContext.broadcast(self.commonest(most_broadcast, left_out).tables)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            evidence = Evidence(common.value)
             for block in _single_rows(batches):
                 needed = enumerate(ByteKeys(contexts, *_contents(block)).keys)
-                rare, _ = tally(np.concatenate([own.compress(common.value.find(n, own) == 0) for n, own in needed]))
+                rare, _ = tally(np.concatenate([own.compress(evidence.find(n, own) == 0) for n, own in needed]))
                 if shards := by_shard(rare, n_shards):
                     keys = [pack_sorted(rare[own]) for own in shards.values()]
                     asker = pa.repeat(block["block"][0], len(keys))
@@ -117,7 +118,7 @@ class ContextTable:
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
             rare_odds = _joined(answers.sort_by("shard")["odds"], np.uint64)
-            return function(block, _predictions(block, contexts, common.value, rare_odds))
+            return function(block, _predictions(block, contexts, Evidence(common.value), rare_odds))
 
         asked = blocks.mapInArrow(ask, "shard bigint, block bigint, keys binary")
         met = self.shards.drop("levels").unionByName(asked, allowMissingColumns=True).repartition("shard")
