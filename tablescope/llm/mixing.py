@@ -8,17 +8,17 @@ import warnings
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import mul
+from itertools import groupby
+from operator import itemgetter, mul
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.names import ColumnOrName, column, require_columns
+from tablescope.functions.names import column, require_columns
 from tablescope.functions.numeric import seeded_uniform
-from tablescope.llm.texts import Words, by_slices, offsets_of
+from tablescope.llm.texts import offsets_of
 from tablescope.runtime.batches import CachedRows, columns_of
 from tablescope.runtime.sizing import collect_bounded, small_table
 from tablescope.runtime.storage import materialize
@@ -27,14 +27,18 @@ MAX_LEVELS = 1_000_000
 MAX_COLLECTED_CELLS = 200_000
 
 _LARGEST_FACTOR = 1e12
-_SHORTEST_KEYWORD = 5
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Shares in proportion to a power of each level's tokens: 1 keeps the mix as it is, and 0 makes it even."""
+    """Shares in proportion to a power of each level's tokens: 1 keeps the mix as it is, and 0 makes it even.
+
+    `within` names an earlier dimension. What each of its levels is to get is then divided apart, so the two targets
+    agree even if one dimension follows from the other, as a topic's language does from the topic.
+    """
 
     exponent: float
+    within: str | None = None
 
 
 Target = Mapping[str | None, float] | Tempered
@@ -79,6 +83,9 @@ class Mixture:
         """
         if not 0 < keep_share <= 1 or not targets:
             raise ValueError("A mixture needs a target, and a share above 0 and at most 1")
+        outer = [target.within if isinstance(target, Tempered) else None for target in targets.values()]
+        if any(name not in [None, *targets][: axis + 1] for axis, name in enumerate(outer)):
+            raise ValueError("A target can only be tempered within an earlier dimension")
         require_columns(docs, [tokens_column, *targets])
         tokens = column(tokens_column).cast("double")
         levels = [column(name).cast("string").alias(f"level_{axis}") for axis, name in enumerate(targets)]
@@ -88,8 +95,12 @@ class Mixture:
         shares = [_shares(margin, targets[margin.dimension]) for margin in margins]
         reachable = [margin.available[share > 0].sum() for margin, share in zip(margins, shares, strict=True)]
         budget = min(keep_share * margins[0].available.sum(), *reachable)
-        for margin, share in zip(margins, shares, strict=True):
-            margin.wanted = _allocate(budget, share, margin.available)
+        for axis, (margin, target) in enumerate(zip(margins, targets.values(), strict=True)):
+            if outer[axis] is None:
+                margin.wanted = _allocate(budget, shares[axis], margin.available)
+            else:
+                outer_axis = list(targets).index(target.within)
+                margin.wanted = _allocate_within(cells, margins, outer_axis, axis, target.exponent)
 
         mixture = cls(margins)
         keyed = cells.select(*(F.xxhash64(name) for name in cells.columns[:-1]), "tokens")
@@ -108,24 +119,33 @@ class Mixture:
         worst = max(np.abs(margin.expected - margin.wanted).max(initial=0) for margin in self.margins)
         return worst / max(self.margins[0].wanted.sum(), 1)
 
-    def transform(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+    def transform(
+        self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0, with_shares: bool = False
+    ) -> DataFrame:
         """Add or replace each row's `probability`, and whether it is `selected`.
 
         The draw depends only on the seed and the id, so a rerun agrees and rows that share an id, null included,
-        share a draw. A level that the fit never saw has probability 0. Only the factors are broadcast.
+        share a draw. A level that the fit never saw has probability 0. Only the levels are broadcast.
+        `with_shares` adds `<dimension>_wanted` and `<dimension>_expected`: the share of the sample that the row's level
+        should have, and the one that the probabilities give it.
         """
         require_columns(docs, [id_column, *(margin.dimension for margin in self.margins)])
-        rows, factors = docs.select(F.struct("*").alias("row")), []
+        rows, factors, shares = docs.select(F.struct("*").alias("row")), [], {}
         for axis, margin in enumerate(self.margins):
-            pairs = zip(margin.keys.tolist(), margin.factors.tolist(), strict=True)
-            table = small_table(docs.sparkSession, pairs, f"key_{axis} bigint, factor_{axis} double")
+            wanted, expected = (tokens / (tokens.sum() or 1) for tokens in (margin.wanted, margin.expected))
+            levels = zip(*(values.tolist() for values in (margin.keys, margin.factors, wanted, expected)), strict=True)
+            schema = f"key_{axis} bigint, factor_{axis} double, wanted_{axis} double, expected_{axis} double"
+            table = small_table(docs.sparkSession, levels, schema)
+            if with_shares:
+                shares |= {f"{margin.dimension}_{kind}": F.col(f"{kind}_{axis}") for kind in ("wanted", "expected")}
             key = F.xxhash64(F.col("row")[margin.dimension].cast("string"))
             rows = rows.join(F.broadcast(table), key == F.col(f"key_{axis}"), "left")
             factors.append(F.coalesce(f"factor_{axis}", F.lit(0.0)))
         probability = F.least(reduce(mul, factors), F.lit(1.0))
         added = {"probability": probability, "selected": seeded_uniform(seed, F.col("row")[id_column]) < probability}
-        kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-        return rows.select([value.alias(name) for name, value in (kept | added).items()])
+        replaced = {name.lower() for name in added | shares}
+        kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in replaced}
+        return rows.select([value.alias(name) for name, value in (kept | added | shares).items()])
 
     def _rake(self, measure: Callable[[], np.ndarray], tolerance: float, max_sweeps: int) -> None:
         """Scale one dimension's factors after another until all margins are met."""
@@ -140,29 +160,6 @@ class Mixture:
         warnings.warn(f"The targets cannot all be met: one is missed by {self.gap:.3%} of the sample", stacklevel=3)
 
 
-def word_profile(text: ColumnOrName, n_topics: int = 8) -> Column:
-    """A struct of `n_tokens`, the number of words, and `topic`, for a corpus that has neither.
-
-    The topic is one of `n_topics` buckets of the text's keyword: its most frequent word of five bytes or more, ties
-    going by hash. It is null without such a word.
-    """
-
-    def profile(texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts)
-        is_long = (pc.binary_length(words.distinct).to_numpy() >= _SHORTEST_KEYWORD)[words.codes]
-        uses, counts = np.unique((words.rows() << 24 | (words.hashes() >> 40).view("q"))[is_long], return_counts=True)
-        keywords = np.zeros(len(texts), np.int64)
-        np.maximum.at(keywords, uses >> 24, counts << 24 | uses & 0xFFFFFF)
-        topics = pa.array((keywords & 0xFFFFFF) % n_topics, pa.int32(), mask=keywords == 0)
-        return pa.StructArray.from_arrays([pa.array(words.counts), topics], ["n_tokens", "topic"])
-
-    @F.arrow_udf("n_tokens bigint, topic int")
-    def profile_all(texts: pa.Array) -> pa.Array:
-        return by_slices(profile, texts)
-
-    return profile_all(column(text))
-
-
 def _margin(cells: DataFrame, level: str, dimension: str) -> Margin:
     totals = cells.groupBy(F.xxhash64(level), level).agg(F.sum("tokens"))
     rows = sorted(collect_bounded(totals, MAX_LEVELS, f"levels of {dimension}"))
@@ -189,6 +186,18 @@ def _allocate(budget: float, shares: np.ndarray, available: np.ndarray) -> np.nd
     return np.where(whole, available, 0.0)
 
 
+def _allocate_within(cells: DataFrame, margins: list[Margin], outer: int, inner: int, exponent: float) -> np.ndarray:
+    """Divide what each level of one axis is to get among the levels of another, and add up what those receive."""
+    totals = cells.groupBy(F.xxhash64(f"level_{outer}"), F.xxhash64(f"level_{inner}")).agg(F.sum("tokens").alias("n"))
+    pairs = sorted(collect_bounded(totals.where("n > 0"), MAX_LEVELS, f"levels of {margins[inner].dimension}"))
+    wanted = np.zeros(len(margins[inner].keys))
+    for key, group in groupby(pairs, itemgetter(0)):
+        _, keys, available = map(np.array, zip(*group, strict=True))
+        budget = margins[outer].wanted[margins[outer].keys.searchsorted(key)]
+        wanted[margins[inner].keys.searchsorted(keys)] += _allocate(budget, available**exponent, available)
+    return wanted
+
+
 def _expected_tokens(margins: list[Margin], cells: pa.RecordBatch | pa.Table) -> np.ndarray:
     """What some cells add to every level's expected tokens, one dimension after another."""
     *keys, tokens = columns_of(cells)

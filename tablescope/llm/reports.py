@@ -7,17 +7,18 @@ from tablescope.llm.alignment import align_tokens, link_statistics
 from tablescope.llm.context_mixing import ContextMixingModel, text_digest
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.language_id import LanguageModel
-from tablescope.llm.mixing import Mixture, Tempered, word_profile
+from tablescope.llm.mixing import Mixture, Tempered
 from tablescope.llm.neighbours import GraphIndex
 from tablescope.llm.packing import pack_documents
 from tablescope.llm.square_packing import pack_by_squares
+from tablescope.llm.topics import TopicModel, word_bag
 from tablescope.operators.skew import lookup
 from tablescope.runtime.sizing import spread
-from tablescope.runtime.storage import materialize
+from tablescope.runtime.storage import materialize, supersede
 from tablescope.sources.tables import load_table
 
 # Large sources, languages and topics are damped, so that none crowds out the others.
-MIXTURE_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7)}
+MIXTURE_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7, within="lang")}
 
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
@@ -58,10 +59,16 @@ def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_decisions(docs: DataFrame) -> DataFrame:
-    """Profile documents, rake half of their words to `MIXTURE_TARGETS` and draw the sample."""
-    profiles = spread(docs).select("doc_id", "source", "lang", word_profile("text").alias("profile"))
-    profiles = materialize(profiles.select("doc_id", "source", "lang", "profile.topic", "profile.n_tokens"), "profiles")
-    return Mixture.fit(profiles, MIXTURE_TARGETS).transform(profiles)
+    """Learn the documents' topics, rake half of their words to `MIXTURE_TARGETS` and draw the sample.
+
+    Each row also tells the wanted and expected share of its source, language and topic. Texts count whole, however
+    long; a null or blank one has no words and a null topic. A repeated row counts again, and no rows give no rows.
+    """
+    bags = spread(docs).select("doc_id", "source", "lang", word_bag("text").alias("words"))
+    bags = materialize(bags.select("doc_id", "source", "lang", "words.*"), "bags")
+    topic = TopicModel.fit(bags).topic("bag").alias("topic")
+    profiles = supersede(bags, bags.select("doc_id", "source", "lang", topic, "n_tokens"), "profiles")
+    return Mixture.fit(profiles, MIXTURE_TARGETS).transform(profiles, with_shares=True)
 
 
 def compression_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Raked sampling probabilities meet all marginals at once."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.llm.mixing import Mixture, Tempered, word_profile
+from tablescope.llm.mixing import Mixture, Tempered
 from tablescope.llm.reports import raked_mixture
 from tests.llm.support import words_of
 from tests.support import NAN, assert_rows, records, rows_of
@@ -62,12 +63,28 @@ def test_contradictory_targets_are_reported(table):
     assert mixture.gap > 0.1
 
 
-def test_texts_with_the_same_keyword_share_a_topic(table):
-    texts = table("text string", ["Rivers and rivers of stone", "a a a glass RIVERS rivers", "no long one", None])
-    found = [row[0] for row in rows_of(texts.select(word_profile("text", n_topics=1000)))]
-    assert [profile["n_tokens"] for profile in found] == [5, 6, 3, 0]
-    first, *others = (profile["topic"] for profile in found)
-    assert first is not None and others == [first, None, None]
+def test_every_cell_matches_plain_proportional_fitting(table):
+    tokens = np.random.default_rng(0).uniform(10, 100, (4, 3, 5))
+    names, fitted = ["source", "lang", "topic"], tokens.copy()
+    for axis in [0, 1, 2] * 200:
+        others = tuple({0, 1, 2} - {axis})
+        shares = tokens.sum(others, keepdims=True) ** 0.3
+        fitted *= 0.2 * tokens.sum() * shares / shares.sum() / fitted.sum(others, keepdims=True)
+    rows = [(key, *cell, float(tokens[cell])) for key, cell in enumerate(np.ndindex(tokens.shape))]
+    docs = table("doc_id bigint, source int, lang int, topic int, n_tokens double", rows)
+    mixed = Mixture.fit(docs, dict.fromkeys(names, Tempered(0.3)), 0.2, tolerance=1e-13).transform(docs)
+    assert_rows(mixed.select("doc_id", "probability"), list(enumerate((fitted / tokens).ravel().tolist())))
+
+
+def test_topics_of_one_language_each_are_tempered_within_it(table):
+    rows = [(1, "x", "a", 900.0), (2, "x", "b", 100.0), (3, "y", "c", 1000.0), (4, "y", None, 0.0)]
+    docs = table("doc_id bigint, lang string, topic string, n_tokens double", rows)
+    targets = {"lang": {"x": 0.8, "y": 0.2}, "topic": Tempered(0.5, within="lang")}
+    mixed = Mixture.fit(docs, targets, keep_share=0.1).transform(docs, with_shares=True)
+    shares = [(1, 0.8, 0.6, 0.6), (2, 0.8, 0.2, 0.2), (3, 0.2, 0.2, 0.2), (4, 0.2, 0.0, 0.0)]
+    assert_rows(mixed.select("doc_id", "lang_expected", "topic_wanted", "topic_expected"), shares)
+    with pytest.raises(ValueError, match="earlier dimension"):
+        Mixture.fit(docs, dict(reversed(targets.items())))
 
 
 def test_the_corpus_mixture_keeps_half_of_the_words(spark, corpus):
@@ -75,3 +92,6 @@ def test_the_corpus_mixture_keeps_half_of_the_words(spark, corpus):
     n_words = sum(len(words_of(doc["text"])) for doc in records(corpus, "documents"))
     assert (mixed.probability * mixed.n_tokens).sum() == pytest.approx(n_words / 2, rel=1e-3)
     assert mixed.probability[mixed.lang == "en"].mean() < mixed.probability[mixed.lang == "es"].mean()
+    for dimension in ("source", "lang", "topic"):
+        kept = (mixed.probability * mixed.n_tokens).groupby(mixed[dimension], dropna=False).transform("sum")
+        assert list(kept / (n_words / 2)) == pytest.approx(list(mixed[f"{dimension}_expected"]), abs=1e-3)
