@@ -4,21 +4,23 @@ The documents form one stream of tokens. A sequence may end between documents fo
 penalty, or inside a sentence for a larger one. The cuts minimise padding plus penalties.
 """
 
-import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
-from tablescope.llm.texts import sliced_batches
+from tablescope.functions.numeric import seeded_uniform
+from tablescope.llm.texts import release_memory
 from tablescope.llm.tokens import Encoder
 from tablescope.operators.blocks import BLOCK, Blocks, block_count
 from tablescope.operators.row_order import RowOrder
+from tablescope.runtime.storage import materialize, release
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -62,24 +64,29 @@ def pack_documents(
     sequence ids have gaps. Every row is packed: a null or empty text is just the end token, a long one spans many
     sequences, a null id comes first and a repeated row is packed again. Other columns are ignored.
 
-    The texts are shuffled once, into even ranges of ids that are packed side by side.
+    The texts are shuffled once, into ranges of ids that are packed side by side. The sequences follow from the rows
+    alone; only the gaps in their ids depend on the cluster.
     """
     require_columns(docs, [id_column, text_column])
     texts = docs.select(column(id_column).cast("bigint").alias("doc_id"), column(text_column).alias("text"))
     run_bytes = min(rules.capacity * _RUN_BYTES_PER_TOKEN_OF_CAPACITY, _MAX_RUN_BYTES)
-    n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_runs, n_cores = math.ceil((n_bytes or 1) / run_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    # An id closes a run with a chance in proportion to its text, and blocks end only where runs do.
+    closes_run = seeded_uniform(0, F.col("doc_id")) * run_bytes < F.ifnull(F.octet_length("text"), F.lit(0)) + 1
+    texts = texts.withColumn("closes_run", closes_run)
+    last_ids = materialize(texts.where("closes_run").select("doc_id"), "runs")
+    n_runs, n_cores = last_ids.count() + 1, docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = min(n_runs, max(n_runs // _RUNS_PER_BLOCK, n_cores), block_count(texts))
     encoder = Encoder(docs.sparkSession, tokenizer_path)
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
-        for run in sliced_batches(batches, run_bytes):
+        for run in _runs(batches, run_bytes):
             pieces, used = _pack_run(run, encoder, rules, (run[BLOCK][0].as_py() << 32) + n_sequences)
             n_sequences += used
             yield pieces
 
-    blocks = Blocks(texts, RowOrder("doc_id"), n_rows, count=n_blocks)
+    blocks = Blocks(last_ids, RowOrder("doc_id"), n_runs - 1, count=n_blocks)
+    release(last_ids)
     in_blocks = blocks.assign(texts.withColumn("text", F.make_valid_utf8("text"))).repartitionById(blocks.count, BLOCK)
     return in_blocks.sortWithinPartitions("doc_id", "text").mapInArrow(pack_block, PIECES)
 
@@ -117,6 +124,23 @@ def cheapest_cuts(places: list[int], penalties: list[int], capacity: int) -> lis
     return [places[index] for index in reversed(chosen)]
 
 
+def _runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted rows, however they were batched, into runs that end when full or after an id that closes one."""
+    held, n_bytes, is_closing, last_id = [], 0, False, None
+    for batch in filter(len, batches):
+        sizes, start = pc.binary_length(batch["text"]).fill_null(0), 0
+        rows = zip(batch["doc_id"].to_pylist(), sizes.to_pylist(), batch["closes_run"].to_pylist(), strict=True)
+        for row, (doc_id, size, closes_run) in enumerate(rows):
+            if n_bytes >= run_bytes or (is_closing and doc_id != last_id):
+                yield pa.concat_batches([*held, batch[start:row]])
+                held, n_bytes, is_closing, start = [], 0, False, row
+            n_bytes, is_closing, last_id = n_bytes + size + 1, is_closing or closes_run, doc_id
+        held.append(batch[start:])
+        release_memory()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _pack_run(
     docs: pa.RecordBatch, encoder: Encoder, rules: PackingRules, first_sequence: int
 ) -> tuple[pa.RecordBatch, int]:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tablescope.llm.packing import PackingRules, cheapest_cuts, pack_documents, padded_sequences
 from tablescope.llm.reports import packed_pieces
 from tablescope.llm.tokens import DEFAULT_VOCABULARY, Encoder
+from tablescope.runtime.session import session_settings
 from tests.llm.support import DOCS, ODD_TEXTS
 from tests.support import records, rows_of
 
@@ -72,6 +73,20 @@ def test_the_corpus_is_packed_whole_in_order_and_tightly(spark, corpus):
     assert sum(map(len, ids.values())) > 0.985 * 1024 * len(sequences)
 
 
+def test_sequences_depend_on_neither_cores_nor_batches(spark, table, monkeypatch):
+    docs = table(DOCS, [(key // 2 or None, f"Line {key} of a made-up text. " * (key % 9)) for key in range(3000)])
+    packings, n_blocks = [], []
+    for n_cores, batch_rows in ((2, "10000"), (8, "37")):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            pieces = pack_documents(docs.repartition(n_cores), PackingRules(capacity=16)).collect()
+        pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+        packings.append([(piece.doc_id, piece.start, piece.offset, piece.ids) for piece in pieces])
+        n_blocks.append(len({piece.sequence_id >> 32 for piece in pieces}))
+    assert n_blocks[0] < n_blocks[1]
+    assert packings[0] == packings[1]
+
+
 def test_cuts_prefer_documents_then_sentences(table):
     docs = table(DOCS, [(1, "One two three."), (2, "Four five six. Seven eight nine ten. The end.")])
     pieces = pack_documents(docs, PackingRules(capacity=8, inner_step=1)).orderBy("sequence_id", "offset")
