@@ -4,8 +4,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablescope.llm.jaccard import JaccardJoin
-from tablescope.runtime.session import session_settings
-from tablescope.runtime.storage import materialize
 from tablescope.sources.tables import load_table
 from tests.support import assert_rows, rows_of
 
@@ -14,9 +12,10 @@ def test_every_decision_takes_effect(spark, corpus):
     docs = load_table(spark, corpus, "documents").withColumns({"score": F.lit("a"), "selected": F.lit("b")})
     repeated = docs.where("doc_id < 5")
     tables = [docs.union(repeated).union(repeated.withColumn("doc_id", F.lit(None)))]
-    with session_settings(spark, corpus_pipeline.BATCH_SETTINGS):
-        for _, stage in corpus_pipeline.STAGES:
-            tables.append(materialize(stage(spark, tables[-1], corpus)))
+    settings = spark.conf.getAll
+    for _, stage in corpus_pipeline.STAGES:
+        tables.append(stage(spark, tables[-1], corpus))
+        assert spark.conf.getAll == settings
     _, identified, distinct, mixed, pieces = tables
     for before, after in zip(tables, tables[1:-1], strict=False):
         assert after.columns == docs.columns
