@@ -1,7 +1,9 @@
 """Counting the links of every set without listing them.
 
-The sets of a component are dealt into tiles. Two tiles meet in one task, with just those of their sets that share a
-prefix n-gram with the other tile, and a matrix product gives all their overlaps at once.
+Most links of a large family are counted from its core, and only the sets that this leaves open go on, as their
+differences from it. Those, and the sets of small families, are dealt into tiles. Two tiles meet in one task, with just
+those of their sets that share a prefix n-gram with an undecided partner in the other tile. A matrix product per
+fragment of the n-gram order gives their partial overlaps, which are summed per pair.
 """
 
 import numpy as np
@@ -9,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.llm.family_cores import against_cores, credit_of, excess_of
+from tablescope.llm.selection import keep_ids
 from tablescope.operators.skew import balanced_join, lookup
 from tablescope.runtime.storage import materialize
 
@@ -22,22 +26,50 @@ def near_link_counts(placed: DataFrame, sets: DataFrame, prefixes: DataFrame, pa
     `placed` has each set's `id`, `size`, `component` and `copies`, `sets` its `segments`, and `prefixes` a `shingle`
     in common for every similar pair.
     """
+    members = materialize(_with_families(placed), "families")
+    sets = sets.select("id", F.flatten("segments").alias("shingles"))
+    # A family that fits in one tile moves each set once anyway, so its core is left empty.
+    excess = excess_of(F.col("size"), 0, 0, parts, whole).alias("excess")
+    tiled = members.where("n_tiles = 1").select("id", "component", "copies", excess, F.lit(0).alias("tile"))
+    crowds = members.where("n_tiles > 1")
+    if crowds.isEmpty():
+        return _count_in_tiles(tiled, sets, prefixes, credit_of(parts, whole))
+
+    described = against_cores(keep_ids(sets, crowds.select("id")).join(crowds, "id"), parts, whole)
+    still_open = described.where("is_open").withColumn("size", F.size("differences"))
+    dealt = _with_families(still_open.drop("differences")).withColumn("tile", F.expr("pmod(xxhash64(id), n_tiles)"))
+    contents = keep_ids(sets, tiled.select("id")).union(still_open.select("id", "differences"))
+    tiled = materialize(tiled.union(dealt.select(tiled.columns)), "tiled")
+    return _count_in_tiles(tiled, contents, prefixes, credit_of(parts, whole)).union(described.select("id", "n_sure"))
+
+
+def _with_families(sets: DataFrame) -> DataFrame:
+    """The sets that are not alone in their component, with its `n_sets` and the `n_tiles` that those fill."""
     n_tiles = F.ceil(F.greatest(F.count("*") / _SETS_PER_TILE, F.sum("size") / _SHINGLES_PER_TILE)).alias("n_tiles")
-    families = placed.groupBy("component").agg(n_tiles, F.count("*").alias("n_sets")).where("n_sets > 1")
-    tiled = lookup(placed, materialize(families, "families"), "component", "inner")
-    tiled = materialize(tiled.selectExpr("id", "component", "copies", "pmod(xxhash64(id), n_tiles) AS tile"), "tiled")
+    families = sets.groupBy("component").agg(n_tiles, F.count("*").alias("n_sets")).where("n_sets > 1")
+    return lookup(sets, materialize(families, "families"), "component", "inner")
+
+
+def _visits(tiled: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each set once for every `other_tile` in which it may have a link that the excesses alone do not prove."""
     postings = lookup(prefixes.select("shingle", "id"), tiled, "id", "inner")
-    held = materialize(postings.selectExpr("shingle", "component", "tile AS other_tile").distinct(), "held")
-    visits = balanced_join(postings, held, ["shingle", "component"]).drop("shingle").distinct()
-    met = visits.join(sets.select("id", F.flatten("segments").alias("shingles")), "id")
+    held = postings.groupBy("shingle", "component", F.col("tile").alias("other_tile"))
+    held = materialize(held.agg(F.max("excess").alias("other_excess")), "held")
+    visits = balanced_join(postings, held, ["shingle", "component"]).where("excess + other_excess > 0")
+    return visits.drop("shingle", "other_excess").distinct()
+
+
+def _count_in_tiles(tiled: DataFrame, contents: DataFrame, prefixes: DataFrame, credit: int) -> DataFrame:
+    """Count the links that rest on shared differences, which `contents` has for each `id` as its `shingles`."""
+    met = _visits(tiled, prefixes).join(contents, "id")
     met = met.withColumns({"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")})
 
     def count(meeting: pa.Table) -> pa.Table:
-        shingles, tiles = meeting["shingles"].combine_chunks(), meeting["tile"].to_numpy()
-        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-        overlaps = _overlaps(shingles.flatten().to_numpy(), sizes)
-        linked = whole * overlaps >= parts * (sizes[:, None] + sizes - overlaps)
-        linked &= meeting["other_tile"].to_numpy()[:, None] == tiles
+        shingles, excess = meeting["shingles"].combine_chunks(), meeting["excess"].to_numpy()
+        overlaps = _overlaps(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
+        needed = excess[:, None] + excess
+        linked = (needed > 0) & (needed <= credit * overlaps)
+        linked &= meeting["other_tile"].to_numpy()[:, None] == meeting["tile"].to_numpy()
         np.fill_diagonal(linked, False)
         return pa.table({"id": meeting["id"], "count": linked @ meeting["copies"].to_numpy()})
 

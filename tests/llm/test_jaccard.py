@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tablescope.llm import link_tiles
 from tablescope.llm.jaccard import JaccardJoin
 from tablescope.llm.reports import near_duplicate_groups
 from tablescope.llm.selection import keep_ids
@@ -57,6 +58,40 @@ def test_links_are_counted_across_the_tiles_of_a_large_family(table):
     assert_rows(JaccardJoin(table(DOCS, rows)).components_with_link_counts(), expected)
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many sets each count of links sends to meetings of tiles."""
+    counts, visits = [], link_tiles._visits
+
+    def counting(*tables):
+        found = visits(*tables)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(link_tiles, "_visits", counting)
+    return counts
+
+
+def crowd(size, n_words=120):
+    """Made-up near copies of one text, each with one word of its own."""
+    words = made_up_words(4, n_words)
+    return [(key, " ".join([*words[: key % n_words], f"own{key}", *words[key % n_words + 1 :]])) for key in range(size)]
+
+
+def test_the_links_of_a_close_crowd_are_counted_without_any_meeting(table, shipped):
+    rows = [*crowd(4000), *((-1 - key, text) for key, text in crowd(10))]
+    assert_rows(JaccardJoin(table(DOCS, rows)).link_counts(), [(key, 4009) for key, _ in rows])
+    assert shipped == [0]
+
+
+def test_a_crowd_meets_only_the_sets_at_its_edge(table, no_broadcast, shipped):
+    rows = [*crowd(1200), (-1, " ".join(made_up_words(4, 120)[:95]))]
+    expected = counted_components_of(*brute_force(rows))
+    assert 0 < min(row[3] for row in expected) < 600
+    assert_rows(JaccardJoin(table(DOCS, rows)).components_with_link_counts(), expected)
+    assert 0 < shipped[0] < 1.1 * len(rows)
+
+
 @pytest.mark.parametrize(("percent", "n"), [(75, 5), (90, 2)])
 def test_links_near_the_threshold_match_brute_force(table, no_broadcast, percent, n):
     rows = edited_copies(150, 5)
