@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by Euclidean distance, from one pruned graph per shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. Blocks of queries visit
-every shard, and the few nearest from each are merged. Each build and each visit has a task of its own.
+Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. A search moves each shard
+once, to a task that holds a few of them and streams all queries past in small blocks. The few nearest from each shard
+are merged, first within that task.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
 from tablescope.llm.pruned_graph import NO_NODE, GraphSettings, PrunedGraph
-from tablescope.llm.texts import offsets_of
+from tablescope.llm.texts import offsets_of, run_starts
 from tablescope.operators.ordering import head_per_group
 from tablescope.runtime.batches import to_matrix, to_vectors
 from tablescope.runtime.storage import materialize
 
-_QUERIES_PER_BLOCK = 8_192
-_QUERIES_AT_ONCE = 256
+_QUERIES_PER_BLOCK = 256
+# The components, edges and ids of the shards that one task holds: about 64 MB, or a single shard if that is larger.
+_NUMBERS_PER_TASK = 1 << 23
 
 # From a shard's nodes and their points to a function that gives each of some queries a row of promising nodes.
 Propose = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
@@ -116,28 +120,54 @@ class GraphIndex:
     def _nearest(self, queries: DataFrame, k: int, skip_own_id: bool, propose: Propose) -> DataFrame:
         if k < 1:
             raise ValueError(f"Cannot find {k} neighbours")
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-        def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-            found = [schema.empty_table()]
-            if len(nodes):
-                nodes = nodes.sort_by("node")
-                points = to_matrix(nodes["vector"])
-                ids, proposals = pc.list_slice(nodes["ids"].combine_chunks(), 0, k + 1), propose(nodes, points)
-                for asked in filter(len, block.to_batches(_QUERIES_AT_ONCE)):
-                    found.append(_measure(asked, proposals(to_matrix(asked["vector"])), points, ids, k, skip_own_id))
-            return pa.concat_tables(found)
-
-        n_blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
-        nodes = self.nodes.withColumn("block", _each_of(n_blocks))
-        blocks = queries.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(self.n_shards))
-        sides = (side.withColumn("visit", F.col("shard") * n_blocks + F.col("block")) for side in (nodes, blocks))
-        n_visits = self.n_shards * n_blocks
-        nodes, blocks = (side.repartitionById(n_visits, "visit").groupBy("visit", "size") for side in sides)
-        found = nodes.cogroup(blocks).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+        search = partial(_search_shards, k=k, skip_own_id=skip_own_id, propose=propose)
+        found = self._meetings(queries).mapInArrow(search, "query_id bigint, vec_id bigint, score double")
         nearest = head_per_group(found, k, "query_id", ["score", "vec_id"], "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def _meetings(self, queries: DataFrame) -> DataFrame:
+        """Partitions that each begin with the nodes of some shards and go on with every block of queries.
+
+        A block is one row without a `node`, which has the queries' `ids` and their vectors end to end.
+        """
+        n_blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
+        blocks = queries.groupBy("size", _dealt(n_blocks)).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+        blocks = blocks.selectExpr("size", "asked.id AS ids", "flatten(asked.vector) AS vector")
+        n_numbers = self.nodes.agg(F.sum(F.col("size") + F.size("edges") + F.size("ids"))).first()[0] or 0
+        n_cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(max(math.ceil(n_numbers / _NUMBERS_PER_TASK), n_cores), self.n_shards)
+        nodes = self.nodes.withColumn("task", F.col("shard") % n_tasks)
+        met = nodes.unionByName(blocks.withColumn("task", _each_of(n_tasks)), allowMissingColumns=True)
+        return met.repartitionById(n_tasks, "task").sortWithinPartitions(F.asc_nulls_last("shard"), "size", "node")
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool, propose: Propose
+) -> Iterator[pa.RecordBatch]:
+    """Load the shards at the head of a partition, and answer each block that follows from all of them."""
+    nodes, shards = [], []
+    for batch in batches:
+        n_nodes = len(batch) - batch["node"].null_count
+        if n_nodes:
+            nodes.append(batch[:n_nodes])
+        if nodes and n_nodes < len(batch):
+            nodes, shards = [], list(_loaded(pa.Table.from_batches(nodes), k, propose))
+        for row in range(n_nodes, len(batch)):
+            query_ids = batch["ids"][row].values.to_numpy()
+            asked = to_matrix(batch["vector"][row : row + 1]).reshape(len(query_ids), -1)
+            for points, ids, proposals in shards:
+                if points.shape[1] == asked.shape[1]:
+                    yield _measure(query_ids, asked, proposals(asked), points, ids, k, skip_own_id)
+
+
+def _loaded(nodes: pa.Table, k: int, propose: Propose) -> Iterator[tuple[np.ndarray, pa.ListArray, Callable]]:
+    """For each graph among sorted nodes: its points, the ids that each can add to a result, and its search."""
+    graphs = nodes["shard"].to_numpy().astype(np.int64) << 32 | nodes["size"].to_numpy()
+    for start, stop in pairwise([*run_starts(graphs), len(nodes)]):
+        own = nodes[start:stop]
+        points = to_matrix(own["vector"])
+        yield points, pc.list_slice(own["ids"].combine_chunks(), 0, k + 1), propose(own, points)
+
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     require_columns(vectors, [id_column, vector_column])
@@ -156,16 +186,22 @@ def _each_of(n_groups: int) -> Column:
 
 
 def _measure(
-    queries: pa.RecordBatch, proposed: np.ndarray, points: np.ndarray, ids: pa.ListArray, k: int, skip_own_id: bool
-) -> pa.Table:
+    askers: np.ndarray,
+    asked: np.ndarray,
+    proposed: np.ndarray,
+    points: np.ndarray,
+    ids: pa.ListArray,
+    k: int,
+    skip_own_id: bool,
+) -> pa.RecordBatch:
     """Each query's `k` nearest among the rows of its proposed nodes, by their exact distances."""
     rows, nodes = np.nonzero(proposed != NO_NODE)[0], proposed[proposed != NO_NODE]
-    distances = np.sqrt(np.square(points[nodes] - to_matrix(queries["vector"])[rows]).sum(axis=1))
+    distances = np.sqrt(np.square(points[nodes] - asked[rows]).sum(axis=1))
     members = ids.take(nodes)
     pairs = pc.list_parent_indices(members).to_numpy()
-    query_ids, vec_ids, scores = queries["id"].to_numpy()[rows[pairs]], members.flatten().to_numpy(), distances[pairs]
+    query_ids, vec_ids, scores = askers[rows[pairs]], members.flatten().to_numpy(), distances[pairs]
     order = np.lexsort([vec_ids, scores, query_ids])
     if skip_own_id:
         order = order[(query_ids != vec_ids)[order]]
     order = order[np.arange(len(order)) - query_ids[order].searchsorted(query_ids[order]) < k]
-    return pa.table({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
+    return pa.record_batch({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tablescope.llm.neighbours import GraphIndex
 from tablescope.llm.pruned_graph import NO_NODE, GraphSettings, PrunedGraph
 from tablescope.llm.reports import nearest_embeddings
+from tablescope.runtime.session import session_settings
 from tests.support import INF, NAN, assert_rows, grouped, records, rows_of
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -48,6 +49,20 @@ def test_recall_in_large_shards_with_crowds_and_copies(table):
     assert index.recall(queries, beam=11) < recall
 
 
+def test_many_blocks_of_queries_move_each_node_once(spark, table, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(1500, 12))
+    vectors = table("vec_id bigint, embedding array<double>", list(enumerate(points.tolist())))
+    index, moved, meetings = GraphIndex.build(vectors, shard_rows=300, min_shards=1), [], GraphIndex._meetings
+    monkeypatch.setattr(GraphIndex, "_meetings", lambda *given: moved.append(meetings(*given)) or moved[-1])
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = index.search(vectors)
+        assert found.count() == 15_000
+        assert recall_of(found, np.arange(1500), points) >= 0.99
+    n_blocks, n_tasks = 6, 2
+    assert_rows(moved[0].groupBy(F.isnull("node")).count(), [(False, 1500), (True, n_blocks * n_tasks)])
+
+
 def test_pruning_drops_what_a_nearer_neighbour_leads_to():
     line = np.array([[0.0], [1.0], [2.0], [-3.0], [40.0]])
     for alpha, expected in ((1.0, [1, 3, NO_NODE]), (1.2, [1, 3, 4])):
