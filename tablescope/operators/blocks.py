@@ -5,8 +5,10 @@ instead, and the window runs inside each block. Only a block's last group can go
 all that crosses a boundary is one summary row, or that group's last few rows.
 """
 
+import json
 import math
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
 _MAX_EXTRA_SAMPLES = 250_000
-_LONGEST_BOUNDARY = 256
+_FIRST_PREFIX, _PREFIX_GROWTH = 256, 4
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -46,23 +48,16 @@ class Blocks:
     ):
         self._order = order
         keys = df.select(columns(dict.fromkeys(key.name for key in order.keys)))
-        if not wanted_rows:
-            # Then a boundary need not be an actual row, and long texts are not carried into the plan.
-            shortened = set(text_columns(keys)) - set(order.partition_by)
-            keys = keys.withColumns({name: F.left(column(name), F.lit(_LONGEST_BOUNDARY)) for name in shortened})
+        # Without `wanted_rows` a boundary need not be an actual row, so long texts are not carried into the plan.
+        shortened = set() if wanted_rows else set(text_columns(keys)) - set(order.partition_by)
         count = count or block_count(df)
         sample_size = max(count * _SAMPLES_PER_BLOCK, min(count * wanted_rows, _MAX_EXTRA_SAMPLES))
         n_rows = keys.count() if n_rows is None else n_rows
-        sample = (
-            keys.sample(min(sample_size / max(n_rows, 1), 1.0), seed=0)
-            .orderBy(sort_columns(order.keys))
-            .limit(2 * sample_size)
-            .select(F.to_json(F.struct("*"), _EXACT_TIMES))
-            .collect()
-        )
+        drawn = keys.sample(min(sample_size / max(n_rows, 1), 1.0), seed=0)
+        sample = _sorted_sample(drawn, order, 2 * sample_size, shortened)
         # With `wanted_rows`, every block but the last holds at least this many rows: the sampled ones.
         self.least_rows = max(math.ceil(len(sample) / count), 1)
-        self._last_rows = list(dict.fromkeys(row[0] for row in sample[self.least_rows - 1 : -1 : self.least_rows]))
+        self._last_rows = list(dict.fromkeys(sample[self.least_rows - 1 : -1 : self.least_rows]))
         self._key_types = keys.schema
         self.count = len(self._last_rows) + 1
 
@@ -165,5 +160,29 @@ def trailing(df: DataFrame, order: RowOrder, name: str, look_back: int, compute:
     return blocks.window(rows, last_rows, F.col(BLOCK) + reach, compute)
 
 
+def _sorted_sample(drawn: DataFrame, order: RowOrder, most: int, shortened: Collection[str]) -> list[str]:
+    """Drawn keys in order, as JSON, with only as much of the `shortened` texts as it takes to tell blocks apart.
+
+    Texts whose prefix more than a block's share of the sample has in common are drawn again at a greater length.
+    """
+    lengths, longest = dict.fromkeys(shortened, F.lit(_FIRST_PREFIX)), _FIRST_PREFIX
+    while True:
+        keys = drawn.withColumns({name: F.left(column(name), length) for name, length in lengths.items()})
+        keys = keys.orderBy(sort_columns(order.keys)).limit(most).select(F.to_json(F.struct("*"), _EXACT_TIMES))
+        sample = [row[0] for row in keys.collect()]
+        crowded = {name: prefixes for name in shortened if (prefixes := _crowded_prefixes(sample, name, longest))}
+        if not crowded:
+            return sample
+        for name, prefixes in crowded.items():
+            is_crowded = F.left(column(name), F.lit(longest)).isin(prefixes)
+            lengths[name] = F.when(is_crowded, longest * _PREFIX_GROWTH).otherwise(lengths[name])
+        longest *= _PREFIX_GROWTH
+
+
+def _crowded_prefixes(sample: list[str], name: str, length: int) -> list[str]:
+    counts = Counter(json.loads(row).get(name) or "" for row in sample)
+    return [text for text, count in counts.items() if len(text) == length and count > _SAMPLES_PER_BLOCK]
+
+
 def _constant_rows(rows: list[str], types: StructType) -> Column:
     return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(types), _EXACT_TIMES)

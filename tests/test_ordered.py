@@ -68,6 +68,23 @@ def test_long_texts_are_ordered_by_their_whole_length(table):
     assert numbered.where("position = 1 - n").count() == 1500
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "repeat('é', 3000) || string(id * 7919 % 6000)",
+        "repeat('a', 256)",
+        "CASE id % 3 WHEN 0 THEN repeat('a', 700) WHEN 1 THEN repeat('b', 300) || string(id) END",
+    ],
+    ids=["one long prefix", "copies", "copies, a prefix and nulls"],
+)
+def test_texts_that_begin_alike_are_cut_into_even_blocks(spark, text):
+    rows, order = spark.range(6000).withColumn("text", F.expr(text)), RowOrder([descending("text"), "id"])
+    assigned = Blocks(rows, order, count=24).assign(rows).orderBy(F.desc("text"), "id")
+    numbers = [row[BLOCK] for row in assigned.select(BLOCK).collect()]
+    assert numbers == sorted(numbers)
+    assert np.bincount(numbers).max() < 6000 / 10
+
+
 def test_a_short_price_series(table):
     prices = table("day int, close bigint, note string", [(1, 100, "a"), (2, 95, "b"), (3, None, "c"), (4, 120, "d")])
     order = RowOrder("day")
