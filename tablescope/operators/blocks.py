@@ -53,7 +53,8 @@ class Blocks:
         count = count or block_count(df)
         sample_size = max(count * _SAMPLES_PER_BLOCK, min(count * wanted_rows, _MAX_EXTRA_SAMPLES))
         n_rows = keys.count() if n_rows is None else n_rows
-        drawn = keys.sample(min(sample_size / max(n_rows, 1), 1.0), seed=0)
+        # PySpark ignores a named seed unless the fraction is named too.
+        drawn = keys.sample(fraction=min(sample_size / max(n_rows, 1), 1.0), seed=0)
         sample = _sorted_sample(drawn, order, 2 * sample_size, shortened)
         # With `wanted_rows`, every block but the last holds at least this many rows: the sampled ones.
         self.least_rows = max(math.ceil(len(sample) / count), 1)

@@ -53,6 +53,12 @@ def test_a_hot_group_is_cut_into_even_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
+def test_the_same_table_is_always_cut_into_the_same_blocks(spark):
+    rows = spark.range(60_000)
+    first, second = (Blocks(rows, RowOrder("id")).assign(rows).groupBy(BLOCK).count() for _ in range(2))
+    assert_rows(first, rows_of(second))
+
+
 def test_tens_of_thousands_of_blocks_as_on_a_large_cluster(spark, monkeypatch):
     monkeypatch.setattr("tablescope.operators.blocks.task_count", lambda df: 5000)
     rows, order = spark.range(100_000), RowOrder(descending("id"))
