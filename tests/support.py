@@ -2,12 +2,14 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 NAN, INF = math.nan, math.inf
 
@@ -36,6 +38,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    before = files()
+    action()
+    return sum(size for path, size in files().items() if path not in before)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A table's rows as plain tuples, in its own order."""
     table = df.toArrow()
