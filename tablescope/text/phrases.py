@@ -1,16 +1,28 @@
 """The key phrases of a collection: words that occur together far more often than by chance (Dunning 1993)."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, constant, evaluated_once, require_columns
 from tablescope.operators.skew import lookup
-from tablescope.runtime.session import run_together
-from tablescope.runtime.sizing import spread
+from tablescope.runtime.batches import to_vectors
+from tablescope.runtime.sizing import spread, task_count
 from tablescope.runtime.storage import materialize
+from tablescope.text.sequences import (
+    in_portions,
+    packed,
+    sequences_of,
+    shard_count,
+    spaced_words,
+    summed_tallies,
+    unpacked,
+)
 
 # Pronouns and question words, which make a phrase useless as a term.
 PRONOUNS = frozenset("he her him his how i it she them they this who you".split())
@@ -18,10 +30,10 @@ PRONOUNS = frozenset("he her him his how i it she them they this who you".split(
 SIGNIFICANT = 10.83
 LENGTHS = (2, 3)
 
-# Words are runs of letters, and only a single space joins them into a phrase.
-_RUN_OF_WORDS = r"\p{L}++(?: \p{L}++)*+"
 _WORD_OR_GAP = r"\p{L}++|\P{L}++"
 _COUNTS = ("count", "head_total", "last_total", "total")
+_PACKS = "shard bigint, pack string"
+_SHARDS_PER_TASK, _MOST_TASKS = 8, 4_096
 
 
 def mine_phrases(
@@ -39,24 +51,27 @@ def mine_phrases(
     """
     require_columns(df, [text])
     texts = spread(df.select(column(text).alias("text")))
-    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN_OF_WORDS), 0)).alias("run"))
-    runs = runs.select(evaluated_once(F.split(F.lower("run"), " ")).alias("run"))
-    starts = runs.select("run", F.explode(F.lit(list(LENGTHS))).alias("n_words")).where("size(run) >= n_words")
-    sequences = starts.selectExpr("*", "explode(sequence(0, size(run) - n_words)) AS start").selectExpr(
-        "n_words", "concat_ws(' ', run[start], if(n_words = 3, run[start + 1], NULL))", "run[start + n_words - 1]"
+    tally = partial(_tallied, shard_count(df))
+    packs = texts.dropna().select(spaced_words("text").alias("words"))
+    packs = packs.mapInArrow(tally, f"{_PACKS}, tallies binary, n_words int")
+    counts = _grouped(packs, df, "shard", "n_words").applyInArrow(
+        lambda shard: _frequent(shard, min_frequency), "n_words int, phrase string, tallies array<bigint>"
     )
-    counts = materialize(sequences.toDF("n_words", "head", "last").groupBy("n_words", "head", "last").count(), "counts")
-
-    def totals(side: str) -> DataFrame:
-        summed = counts.groupBy("n_words", side).agg(F.sum("count").alias(f"{side}_total"))
-        return materialize(summed.where(F.col(f"{side}_total") >= min_frequency), "totals")
-
-    heads, lasts, sizes = run_together(
-        df.sparkSession, lambda: totals("head"), lambda: totals("last"), counts.groupBy("n_words").sum("count").collect
+    counts = materialize(counts, "counts")
+    sizes = counts.where("phrase IS NULL").groupBy("n_words").agg(F.expr("sum(tallies[0])")).collect()
+
+    heads = counts.where("n_words < 3").selectExpr("phrase AS head", "tallies[1] AS head_total")
+    lasts = counts.where("n_words = 1").selectExpr("phrase AS last", "tallies AS endings")
+    frequent = counts.where("n_words > 1 AND phrase IS NOT NULL").selectExpr(
+        "phrase",
+        "n_words",
+        "tallies[0] AS count",
+        "substring_index(phrase, ' ', n_words - 1) AS head",
+        "substring_index(phrase, ' ', -1) AS last",
     )
-    frequent = counts.where(F.col("count") >= min_frequency).withColumn("phrase", F.concat_ws(" ", "head", "last"))
     allowed = frequent.where(~F.arrays_overlap(F.split("phrase", " "), constant(sorted(excluded), "array<string>")))
-    tables = lookup(lookup(allowed, heads, ["n_words", "head"]), lasts, ["n_words", "last"])
+    tables = lookup(lookup(allowed, materialize(lasts, "totals"), "last"), heads, "head")
+    tables = tables.withColumn("last_total", F.expr("endings[n_words]"))
     total = constant(dict(sizes), "map<string, bigint>")[F.col("n_words").cast("string")]
     scored = tables.withColumn("total", total).withColumn("excess", evaluated_once(_excess())).where("excess > 0")
     phrases = scored.select("phrase", "n_words", F.col("count").alias("frequency"), _likelihood_ratio().alias("score"))
@@ -67,29 +82,107 @@ def tag_phrases(pieces: DataFrame, phrases: DataFrame) -> DataFrame:
     """The `pieces` (`doc_id`, `piece_no`, `text`) that hold any of the stored `phrases`, cut around them.
 
     `found` has the `phrases` as they are written and the `gaps` around them. Occurrences are taken from left to right
-    without overlap, the longest where several start together. Phrases are joined, so there may be any number of them.
+    without overlap, the longest where several start together. There may be any number of phrases: each block of pieces
+    asks the shards which of its distinct sequences are among them, and is then cut with those answers alone.
     """
-    keys = ["doc_id", "piece_no"]
-    parted = pieces.select(*keys, evaluated_once(F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)).alias("parts"))
-    starts = parted.selectExpr("*", "posexplode(parts) AS (space, part)").where("part = ' '")
-    starts = starts.where("space > 0 AND space + 1 < size(parts)").selectExpr(
-        *keys,
-        "space - 1 AS start",
-        "lower(get(parts, space - 1) || ' ' || get(parts, space + 1)) AS pair",
-        "if(get(parts, space + 2) = ' ', lower(get(parts, space + 3)), NULL) AS third",
-    )
-    spelled = "stack(2, start + 3, pair, start + 5, pair || ' ' || third) AS (end, phrase)"
-    hits = lookup(starts.selectExpr(*keys, "start", spelled), phrases.select("phrase"), "phrase", "semi").groupBy(keys)
-    hits = hits.agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    chosen = hits.select(*keys, F.arrow_udf(_longest_from_the_left, "array<int>")("spans").alias("edges"))
-    cut = """transform(sequence(0, size(edges)), n -> array_join(transform(
-        array_repeat(0, ifnull(get(edges, n), size(parts)) - ifnull(get(edges, n - 1), 0)),
-        (_, step) -> parts[ifnull(get(edges, n - 1), 0) + step]), ''))"""
-    cuts = parted.join(chosen, keys).select(*keys, evaluated_once(F.expr(cut)).alias("cuts"))
+    keys, n_shards = ["doc_id", "piece_no"], shard_count(pieces)
+    blocks = pieces.select(*keys, "text").dropna().withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_shards)))
+    # Texts are taken apart only after they have been moved and sorted, as their parts are several times as large.
+    blocks = blocks.repartition(_task_count(pieces), "block").sortWithinPartitions("block")
+    blocks = blocks.withColumn("words", spaced_words("text"))
+
+    by_block = blocks.drop("text").groupBy("block")
+    asked = by_block.applyInArrow(lambda block: _asked(block, n_shards), f"{_PACKS}, block bigint")
+    listed = phrases.select("phrase").dropna()
+    listed = listed.mapInArrow(lambda batches: (packed(batch["phrase"], n_shards) for batch in batches), _PACKS)
+    known = _grouped(asked, pieces, "shard").cogroup(_grouped(listed, pieces, "shard"))
+    known = known.applyInArrow(_answered, "block bigint, pack string")
+
+    parts = F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)
+    parted = blocks.withColumns({"parts": parts, "gap_first": F.col("text").rlike(r"\A\P{L}")}).drop("text")
+    cuts = parted.groupBy("block").cogroup(_grouped(known, pieces, "block"))
+    cuts = cuts.applyInArrow(_cut_block, f"{pieces.select(keys).schema.toNullable().toDDL()}, cuts array<string>")
     found = "struct(filter(cuts, (_, n) -> n % 2 = 1) AS phrases, filter(cuts, (_, n) -> n % 2 = 0) AS gaps) AS found"
     return cuts.selectExpr(*keys, found)
 
 
+def _task_count(texts: DataFrame) -> int:
+    return max(task_count(texts), min(shard_count(texts) // _SHARDS_PER_TASK, _MOST_TASKS))
+
+
+def _grouped(rows: DataFrame, texts: DataFrame, *keys: str) -> GroupedData:
+    return rows.repartition(_task_count(texts), *keys).groupBy(*keys)
+
+
+def _tallied(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs of sequences with their tallies.
+
+    These say how often it occurs, how often a word follows it, and for one word how often it ends two and three.
+    """
+    for portion in (portion for batch in batches for portion in in_portions(batch)):
+        words, pairs, triples = sequences_of(portion["words"], max(LENGTHS))
+        one, two, three = (np.flatnonzero(found.at >= 0) for found in (words, pairs, triples))
+        for found, places in ((words, [one, two, two + 1, three + 2]), (pairs, [two, three]), (triples, [three])):
+            tallies = np.column_stack([np.bincount(found.at[own], minlength=len(found.texts)) for own in places])
+            packs = packed(found.texts, n_shards, tallies)
+            yield packs.append_column("n_words", pa.array(np.full(len(packs), found.n_words, np.int32)))
+
+
+def _frequent(packs: pa.Table, min_frequency: int) -> pa.Table:
+    """One shard's frequent sequences with their tallies, and a row without a phrase for the sum of all of them."""
+    texts, tallies = summed_tallies(packs)
+    kept = np.flatnonzero(tallies[:, 0] >= min_frequency)
+    phrases = pa.concat_arrays([texts.take(kept).cast(pa.string()), pa.nulls(1, pa.string())])
+    sums = to_vectors(np.vstack([tallies[kept], tallies.sum(axis=0)]))
+    return pa.table({"n_words": pa.repeat(packs["n_words"][0], len(sums)), "phrase": phrases, "tallies": sums})
+
+
+def _asked(block: pa.Table, n_shards: int) -> pa.Table:
+    """Packs of the sequences in a block that could be phrases."""
+    packs = []
+    for portion in in_portions(block):
+        _, *longer = sequences_of(portion["words"], max(LENGTHS))
+        packs.append(packed(pa.concat_arrays([found.texts for found in longer]), n_shards))
+    packs = pa.Table.from_batches(packs)
+    return packs.append_column("block", pa.repeat(block["block"][0], len(packs)))
+
+
+def _answered(asked: pa.Table, listed: pa.Table) -> pa.Table:
+    """The packs that came to one shard, with only their phrases left in them."""
+    sequences = unpacked(asked)
+    texts = sequences.flatten()
+    kept = np.flatnonzero(pc.is_in(texts, unpacked(listed).flatten()))
+    edges = np.searchsorted(kept, sequences.offsets)
+    packs = pc.binary_join(pa.ListArray.from_arrays(edges, texts.take(kept).cast(pa.string())), "\n")
+    return pa.table({"block": asked["block"], "pack": packs}).filter(pa.array(np.diff(edges) > 0))
+
+
+def _cut_block(block: pa.Table, known: pa.Table) -> pa.Table:
+    phrases = unpacked(known).flatten().cast(pa.string())
+    return pa.Table.from_batches([_cut_pieces(portion, phrases) for portion in in_portions(block)])
+
+
+def _cut_pieces(pieces: pa.RecordBatch, phrases: pa.Array) -> pa.RecordBatch:
+    """The pieces that hold any of the phrases, as `cuts` that are gaps and phrases by turns."""
+    words, *longer = sequences_of(pieces["words"], max(LENGTHS))
+    lengths = np.zeros(len(words.at), np.int64)
+    for found in longer:
+        lengths[np.append(pc.is_in(found.texts, phrases), False)[found.at]] = found.n_words
+    lengths = lengths[words.at >= 0]
+    taken = np.fromiter(_from_the_left(lengths), np.int64)
+
+    # Within a piece, words and gaps take turns.
+    sizes = pc.list_value_length(pieces["parts"]).to_numpy()
+    firsts = np.append(0, sizes.cumsum())
+    first_words = firsts[:-1] + pieces["gap_first"].to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero((np.arange(firsts[-1]) ^ first_words.repeat(sizes)) & 1 == 0)[taken]
+    edges = np.sort(np.concatenate([firsts, starts, starts + 2 * lengths[taken] - 1]))
+    texts = pc.binary_join(pa.ListArray.from_arrays(edges, pieces["parts"].flatten()), "")
+    n_before = np.searchsorted(starts, firsts)
+    cuts = pa.ListArray.from_arrays(2 * n_before + np.arange(len(firsts)), texts)
+    return pieces.select(["doc_id", "piece_no"]).append_column("cuts", cuts).filter(np.diff(n_before) > 0)
+
+
 def _excess() -> Column:
     """How far a sequence's count lies above the expected one. The products are exact, so its sign is."""
     count, head, last, total = (F.col(name).cast("decimal(18)") for name in _COUNTS)
@@ -103,12 +196,10 @@ def _likelihood_ratio() -> Column:
     return 2 * sum(F.when(seen > 0, -seen * F.log1p(-surplus / seen)).otherwise(0.0) for seen, surplus in cells)
 
 
-def _longest_from_the_left(spans: pa.Array) -> pa.Array:
-    """For each piece, the starts and ends of the spans that are taken."""
-    chosen = []
-    for own in spans.to_pylist():
-        chosen.append(edges := [])
-        for start, end in sorted(own, key=lambda span: (span[0], -span[1])):
-            if not edges or start >= edges[-1]:
-                edges += [start, end]
-    return pa.array(chosen, pa.list_(pa.int32()))
+def _from_the_left(lengths: np.ndarray) -> Iterator[int]:
+    """The words at which a phrase is taken, given the length of the longest one that starts at each."""
+    starts, free = np.flatnonzero(lengths), 0
+    for start, length in zip(starts.tolist(), lengths[starts].tolist(), strict=True):
+        if start >= free:
+            free = start + length
+            yield start
