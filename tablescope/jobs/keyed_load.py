@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, columns
-from tablescope.operators.skew import lookup
+from tablescope.operators.skew import sparse_lookup
 from tablescope.runtime.storage import materialize, release
 from tablescope.sources.catalog import Database, TableSpec
 
@@ -26,23 +26,27 @@ def load_batch(database: Database, name: str, batch: DataFrame, row: str) -> Non
     blocks no later one.
 
     A row that either table already holds is skipped, so a batch may be loaded again, whole or after a failure. The
-    rows of bucketed tables stay where they are; only the batch is shuffled.
+    rows of bucketed tables stay where they are. Keys are checked without the other columns, so most rows of the batch
+    are shuffled just once, into their buckets.
     """
     spec = database.spec(name)
-    rejected = quarantine_of(spec, row).name
-    rows = _with_own_errors(database, spec, database.typed(name, batch))
-    checked = materialize(database.meet(rejected, rows, row).where("_stored IS NULL").drop("_stored"), "checked")
+    rejected, typed = quarantine_of(spec, row).name, database.typed(name, batch)
+    seen = database.meet(rejected, typed.select(column(row)), row).where("_stored IS NOT NULL")
+    seen = materialize(seen.drop("_stored"), "seen")
+    checked = materialize(sparse_lookup(_with_own_errors(database, spec, typed), seen, row, "anti"), "checked")
 
     key = list(spec.primary_key)
-    firsts = checked.where(F.col(ERROR).isNull()).groupBy(columns(key)).agg(F.min(column(row)).alias("_first"))
-    owners = materialize(database.meet(name, firsts, row), "owners")
-    news = lookup(checked, owners, key).where(~column(row).eqNullSafe(F.col("_stored")))
+    claims = checked.where(F.col(ERROR).isNull()).groupBy(columns(key))
+    claims = claims.agg(F.min(column(row)).alias("_first"), (F.count("*") > 1).alias("_repeats"))
+    contested = database.meet(name, claims, row).where("_repeats OR _stored IS NOT NULL")
+    owners = materialize(contested.drop("_repeats"), "owners")
+    news = sparse_lookup(checked, owners, key).where(~column(row).eqNullSafe(F.col("_stored")))
     error = F.coalesce(ERROR, F.when(column(row) != F.coalesce("_stored", "_first"), DUPLICATE_KEY))
-    judged = materialize(news.withColumn(ERROR, error).drop("_first", "_stored"), "judged")
+    judged = news.withColumn(ERROR, error).drop("_first", "_stored")
 
     database.append(name, judged.where(F.col(ERROR).isNull()).drop(ERROR))
     database.append(rejected, judged.where(F.col(ERROR).isNotNull()))
-    release(checked, owners, judged)
+    release(seen, checked, owners)
 
 
 def _with_own_errors(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -52,6 +56,7 @@ def _with_own_errors(database: Database, spec: TableSpec, rows: DataFrame) -> Da
     marked = rows
     for number, name in enumerate(spec.foreign_keys):
         unknown = database.unknown_references(spec.name, rows, name)
-        marked = lookup(marked, materialize(unknown.withColumn(f"_fault_{number}", F.lit(UNKNOWN_REFERENCE))), name)
+        unknown = materialize(unknown.withColumn(f"_fault_{number}", F.lit(UNKNOWN_REFERENCE)))
+        marked = sparse_lookup(marked, unknown, name)
         faults.append(F.col(f"_fault_{number}"))
     return marked.select(*columns(spec.columns), F.coalesce(*faults).alias(ERROR))

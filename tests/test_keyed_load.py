@@ -5,7 +5,7 @@ import pytest
 from tablescope.jobs.keyed_load import load_batch, quarantine_of
 from tablescope.operators.constraints import ConstraintError
 from tablescope.sources.catalog import Database, TableSpec
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, shuffled_bytes
 
 OWNERS = TableSpec("owners", {"name": "string", "town": "string"}, ["name"], buckets=3)
 LICENCES = TableSpec("licences", {"name": "string", "year": "int"}, ["name"], buckets=3)
@@ -67,3 +67,11 @@ def test_stored_rows_are_shuffled_neither_by_a_key_join_nor_by_a_key_check(datab
         assert_rows(check, found)
     with pytest.raises(ConstraintError, match="primary key"):
         database.insert("owners", arriving)
+
+
+def test_whole_rows_are_shuffled_once(spark, database, no_broadcast):
+    batch = spark.range(5_000).selectExpr(
+        "id AS row", "id % 4990 AS tag", "concat_ws('', transform(sequence(1, 30), n -> md5(id || ' ' || n))) AS kind"
+    )
+    assert shuffled_bytes(spark, lambda: load_batch(database, "pets", batch, "row")) < 1.6 * 5_000 * 30 * 32
+    assert (database.table("pets").count(), database.table("pets_rejected").count()) == (4_990, 10)
