@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from tablescope.functions.numeric import divide_above
 from tablescope.operators.row_order import RowOrder
 from tablescope.operators.series import cumulative
 from tablescope.operators.skew import lookup
+from tablescope.runtime.batches import to_matrix
 from tablescope.runtime.sizing import task_count
 
 MEASURES = ("total_return", "annual_return", "volatility", "sharpe", "sortino", "max_drawdown", "calmar")
@@ -76,24 +78,33 @@ def performance(portfolios: Returns, rates: np.ndarray) -> DataFrame:
     Deviations are sample ones, and a ratio whose divisor is negligible is null.
     """
     n_days, yearly = len(portfolios.dates), math.sqrt(DAYS_PER_YEAR)
-    returns, excess, drawdown = F.col("returns"), F.col("excess"), F.col("max_drawdown")
+    returns, drawdown = F.col("returns"), F.col("max_drawdown")
+
+    @F.arrow_udf("struct<gain: double, of_returns: double, of_excess: double, of_losses: double>")
+    def moments(series: pa.Array) -> pa.Array:
+        daily = np.ascontiguousarray(to_matrix(series).T)
+        excess, every_day = daily - rates[:, None], np.ones(daily.shape, bool)
+        deviations = _deviations(daily, every_day), _deviations(excess, every_day), _deviations(excess, excess < 0)
+        gain = sum(excess, np.zeros(len(series)))
+        return pa.StructArray.from_arrays([gain, *deviations], ["gain", "of_returns", "of_excess", "of_losses"])
+
     series = portfolios.table.withColumns(
         {
-            "excess": F.zip_with(returns, constant(rates.tolist(), "array<double>"), lambda daily, rate: daily - rate),
+            "moments": moments(returns),
             "total_return": compound_return(returns),
             "max_drawdown": max_drawdown(returns),
         }
     )
     annual_return = F.pow(1 + F.col("total_return"), F.try_divide(F.lit(DAYS_PER_YEAR), F.lit(n_days))) - 1
-    reward, losses = _mean(excess) * yearly, F.filter(excess, lambda daily: daily < 0)
+    reward = F.try_divide("moments.gain", F.lit(n_days)) * yearly
     return series.select(
         *portfolios.keys,
         F.lit(n_days).alias("n_days"),
         "total_return",
         annual_return.alias("annual_return"),
-        (_deviation(returns) * yearly).alias("volatility"),
-        divide_above(reward, _deviation(excess), NEGLIGIBLE).alias("sharpe"),
-        divide_above(reward, _deviation(losses), NEGLIGIBLE).alias("sortino"),
+        (F.col("moments.of_returns") * yearly).alias("volatility"),
+        divide_above(reward, F.col("moments.of_excess"), NEGLIGIBLE).alias("sharpe"),
+        divide_above(reward, F.col("moments.of_losses"), NEGLIGIBLE).alias("sortino"),
         drawdown,
         divide_above(annual_return, F.abs(drawdown), NEGLIGIBLE).alias("calmar"),
     )
@@ -121,19 +132,11 @@ def stress_results(portfolios: Returns, scenarios: Mapping[str, Scenario] = SCEN
     return portfolios.table.select(*portfolios.keys, F.inline(F.array(*outcomes)))
 
 
-def _mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-
-
-def _deviation(values: Column) -> Column:
-    """The sample standard deviation of an array by Welford's method; null for fewer than two values."""
-
-    def step(so_far: Column, value: Column) -> Column:
-        n, gap = so_far["n"] + 1, value - so_far["mean"]
-        squares = so_far["squares"] + gap * gap * so_far["n"] / n
-        return F.struct(n.alias("n"), (so_far["mean"] + gap / n).alias("mean"), squares.alias("squares"))
-
-    def finish(total: Column) -> Column:
-        return F.when(total["n"] > 1, F.sqrt(total["squares"] / (total["n"] - 1)))
-
-    return F.aggregate(values, F.expr("struct(0D AS n, 0D AS mean, 0D AS squares)"), step, finish)
+def _deviations(values: np.ndarray, is_counted: np.ndarray) -> pa.Array:
+    """The sample standard deviation of each column's counted values by Welford's method; null for fewer than two."""
+    n, mean, squares = np.zeros((3, values.shape[1]))
+    with np.errstate(all="ignore"):
+        for row, counts in zip(values, is_counted, strict=True):
+            gap = np.where(counts, row - mean, 0)
+            n, mean, squares = n + counts, mean + gap / (n + 1), squares + gap * gap * n / (n + 1)
+        return pa.array(np.sqrt(squares / (n - 1)), mask=n < 2)

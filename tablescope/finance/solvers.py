@@ -87,7 +87,7 @@ def equal_risk(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
     if sizes.min() < NEGLIGIBLE:
         return even_weights(returns), None
     unit = spread / sizes[:, None]
-    if np.linalg.norm(_shortest_mix(unit) @ unit) < np.sqrt(NEGLIGIBLE):
+    if _can_cancel(unit):
         return even_weights(returns), None
     held = np.full(len(unit), np.sqrt(len(unit)) / np.linalg.norm(unit.sum(axis=0)))
     for _ in range(_NEWTON_STEPS):
@@ -110,6 +110,13 @@ def _deviations(returns: np.ndarray) -> np.ndarray:
     return (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(returns.shape[1] - 1)
 
 
+def _can_cancel(unit: np.ndarray) -> bool:
+    """Whether some convex combination of unit rows has no length. Clearly independent rows need no search for one."""
+    if len(unit) <= unit.shape[1] and np.linalg.eigvalsh(unit @ unit.T)[0] > 2 * len(unit) * NEGLIGIBLE:
+        return False
+    return np.linalg.norm(_shortest_mix(unit) @ unit) < np.sqrt(NEGLIGIBLE)
+
+
 def _topped_up(weights: np.ndarray, best: np.ndarray, surplus: np.ndarray) -> np.ndarray:
     """The weights, mixed with just enough of `best` to leave no negative surplus."""
     lack = max(-(weights @ surplus), 0)
