@@ -18,7 +18,9 @@ from tablescope.runtime.sizing import input_bytes, task_count
 
 # Words are runs of letters, and only a single space joins them into a sequence.
 _RUN_OF_WORDS = r"\p{L}++(?: \p{L}++)*+"
-_STORED_BYTES_PER_SHARD, _MOST_SHARDS = 2 << 20, 1 << 20
+_STORED_BYTES_PER_SHARD = 2 << 20
+# What the planner says of a table whose size it does not know.
+_UNKNOWN_SIZE = (1 << 63) - 1
 _TEXT_BYTES_AT_ONCE = 6 << 20
 
 
@@ -63,7 +65,8 @@ def in_portions(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
 
 def shard_count(df: DataFrame) -> int:
     """Into how many shards to deal the texts of `df`, or their sequences, for each to fit in a task."""
-    return max(min(input_bytes(df) // _STORED_BYTES_PER_SHARD, _MOST_SHARDS), task_count(df))
+    size = input_bytes(df)
+    return max(size // _STORED_BYTES_PER_SHARD if size < _UNKNOWN_SIZE else 0, task_count(df))
 
 
 def packed(texts: pa.Array, n_shards: int, tallies: np.ndarray | None = None) -> pa.RecordBatch:
