@@ -116,7 +116,8 @@ def _code_stretch(
     weights += (rate / LOGIT_STEPS * (is_gate @ inputs)).clip(-MAX_STEP, MAX_STEP)
     gains += (rate * MAP_RATE * (capped @ errors[..., None])[..., 0]).clip(-MAX_STEP, MAX_STEP)
     gains.clip(-MAX_GAIN, MAX_GAIN, out=gains)
-    return np.log2(total, out=total).sum(axis=1, dtype=np.float64)
+    # Logarithms are dear, so eight bits share one. Within the limits of the gains their product cannot overflow.
+    return np.log2(total.reshape(n_texts, 8, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
 
 
 def _capped(mixed: np.ndarray) -> np.ndarray:

@@ -58,6 +58,11 @@ class Contexts:
         """How many predictions each bit gets."""
         return len(self.orders) + 1
 
+    @property
+    def longest(self) -> int:
+        """The number of the predictor of the highest order."""
+        return self.orders.index(max(self.orders))
+
 
 class ByteKeys:
     """Each predictor's `keys` for all or the `wanted` bytes of whole words, and each byte's gate.
@@ -70,7 +75,7 @@ class ByteKeys:
         chosen = slice(None) if wanted is None else np.flatnonzero(wanted)
         windows = windows_of(data)[chosen]
         edges = np.flatnonzero(np.concatenate([[True], is_in(data[:-1], BREAKS), [True]]))
-        self.keys = [_order_keys(number, order, windows) for number, order in enumerate(contexts.orders)]
+        self.keys = _order_keys(contexts.orders, windows)
         self._codes = None
         if wanted is None:
             words = binary_runs(data, edges).dictionary_encode()
@@ -164,13 +169,15 @@ def steps_of(odds: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(odds)[..., None].view(np.int8).astype(np.float32)
 
 
-def _order_keys(predictor: int, order: int, windows: np.ndarray) -> np.ndarray:
-    keys = np.empty(len(windows), np.uint64)
-    for start in range(0, len(keys), _KEYS_AT_ONCE):
+def _order_keys(orders: tuple[int, ...], windows: np.ndarray) -> list[np.ndarray]:
+    keys = [np.empty(len(windows), np.uint64) for _ in orders]
+    for start in range(0, len(windows), _KEYS_AT_ONCE):
         recent = np.ascontiguousarray(windows[start : start + _KEYS_AT_ONCE])
-        contexts = recent << 8 >> 64 - 8 * order
-        contexts = scrambled(contexts) if order > 6 else contexts
-        keys[start : start + _KEYS_AT_ONCE] = _keys(predictor, contexts, recent >> 56)
+        before, following = recent << 8, recent >> 56
+        for predictor, order in enumerate(orders):
+            contexts = before >> 64 - 8 * order
+            contexts = scrambled(contexts) if order > 6 else contexts
+            keys[predictor][start : start + _KEYS_AT_ONCE] = _keys(predictor, contexts, following)
     return keys
 
 

@@ -109,8 +109,7 @@ class ContextTable:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             evidence = Evidence(common.value)
             for block in _single_rows(batches):
-                needed = enumerate(ByteKeys(contexts, *_contents(block)).keys)
-                rare, _ = tally(np.concatenate([own.compress(evidence.find(n, own) == 0) for n, own in needed]))
+                rare, _ = tally(_rare_keys(ByteKeys(contexts, *_contents(block)).keys, contexts, evidence))
                 if shards := by_shard(rare, n_shards):
                     keys = [pack_sorted(rare[own]) for own in shards.values()]
                     asker = pa.repeat(block["block"][0], len(keys))
@@ -168,12 +167,20 @@ def _answers(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.Re
                 yield rows.select(["shard", "block"]).append_column("odds", pa.array(list(map(pack, odds))))
 
 
+def _rare_keys(keys: list[np.ndarray], contexts: Contexts, common: Evidence) -> np.ndarray:
+    """The keys to ask for. Where the longest context is common the shorter ones are too, and need no look."""
+    places = np.flatnonzero(common.find(contexts.longest, keys[contexts.longest]) == 0)
+    doubtful = enumerate([*(own[places] for own in keys[:-1]), keys[-1]])
+    return np.concatenate([own if n == contexts.longest else own[common.find(n, own) == 0] for n, own in doubtful])
+
+
 def _predictions(block: pa.Table, contexts: Contexts, common: Evidence, rare_odds: np.ndarray) -> Predictions:
     """`rare_odds` are those of the keys that are not common, in the order of the keys."""
     data, weights = _contents(block)
     needed = ByteKeys(contexts, data, weights)
     odds = [common.find(predictor, keys) for predictor, keys in enumerate(needed.keys)]
-    rare = [np.flatnonzero(found == 0) for found in odds]
+    doubtful = np.flatnonzero(odds[contexts.longest] == 0)
+    rare = [*(doubtful[found[doubtful] == 0] for found in odds[:-1]), np.flatnonzero(odds[-1] == 0)]
     _, answers = np.unique(np.concatenate(list(map(np.take, needed.keys, rare))), return_inverse=True)
     for found, places, own in zip(odds, rare, np.split(answers, np.cumsum(list(map(len, rare)))), strict=False):
         found[places] = rare_odds[own]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
-from tablescope.llm.texts import Words, by_slices, offsets_of, sliced_batches
+from tablescope.llm.texts import Words, by_slices, offsets_of, sliced_batches, text_slices
 from tablescope.operators.skew import lookup
 from tablescope.runtime.sizing import spread
 from tablescope.runtime.storage import materialize
@@ -23,6 +23,8 @@ _END = "\n"
 _LONGEST_BROADCAST_WORD = 32
 _HELD_COUNTS = 1_500_000
 _SLICE_BYTES = 1 << 23
+# Every lookup hashes all the common words anew, so several slices share one.
+_BYTES_PER_LOOKUP = 4 * _SLICE_BYTES
 _SCORES = ("n_tokens", "n_known", "base_score")
 
 
@@ -59,7 +61,7 @@ class UnigramModel:
 
         @F.arrow_udf("n_tokens bigint, n_common bigint, log_sum double, rare array<string>")
         def look_up(texts: pa.Array) -> pa.Array:
-            return by_slices(lambda part: _look_up(part, common.value, smoothing), texts, _SLICE_BYTES)
+            return by_slices(lambda part: _look_up(part, common.value, smoothing), texts, _BYTES_PER_LOOKUP)
 
         others = [name for name in docs.columns if name != text_column and name.lower() not in _SCORES]
         kept = [column(name).alias(f"kept_{place}") for place, name in enumerate(others)]
@@ -110,11 +112,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_up(texts: pa.Array, common: pa.Table, smoothing: float) -> pa.StructArray:
     """Per text: its tokens, how many are common, the sum of their smoothed log counts, and the other tokens."""
-    words = Words.of(texts)
-    spellings = pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)])
+    slices = [Words.of(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+    spellings = [pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)]) for words in slices]
+    counts = common["count"].take(pc.index_in(pa.chunked_array(spellings), common["word"])).fill_null(0).to_numpy()
+    counts = np.split(counts, offsets_of(list(map(len, spellings)))[1:-1])
+    return pa.concat_arrays([_per_text(*own, smoothing) for own in zip(slices, spellings, counts, strict=True)])
+
+
+def _per_text(words: Words, spellings: pa.Array, counts: np.ndarray, smoothing: float) -> pa.StructArray:
     codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
     starts = offsets_of(words.counts + 1)[:-1]
-    counts = common["count"].take(pc.index_in(spellings, common["word"])).fill_null(0).to_numpy()
     is_rare = (counts == 0)[codes]
     n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
     fields = {
