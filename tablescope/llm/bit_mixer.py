@@ -25,7 +25,9 @@ MAX_STEP, MAX_GAIN = 0.1, 3
 # All bits move the same few gains, so those learn more slowly than the weights.
 MAP_RATE = 1 / 64
 
-_BYTES_AT_ONCE = 1 << 13
+_BYTES_AT_ONCE, _EXAMPLES_AT_ONCE = 1 << 14, 1 << 13
+_FACTORS_PER_LOG = 32
+_CAPS = np.array(KNOTS, np.float32)[:, None, None]
 # How many bits' worth of evidence holds each fitted number at its default.
 _PRIOR_STRENGTH = 50
 _SETTLED, _MAX_PASSES = 0.01, 200
@@ -72,19 +74,15 @@ class Mixer:
         ends = np.flatnonzero(texts.data == END) + 1
         lengths = np.diff(ends, prepend=-HISTORY) - HISTORY
         order = np.argsort(-lengths, stable=True)
-        starts, stops = (ends - lengths)[order, None], ends[order, None]
+        starts, stops = (ends - lengths)[order], ends[order]
         weights, gains = self.weights[:, None].repeat(len(ends), axis=1), np.tile(self.gains, (len(ends), 1))
         bits = 8.0 * lengths[order]
         for start, size, share in stretches():
             if not (n_active := np.count_nonzero(lengths > start)):
                 return bits[np.argsort(order)], lengths
-            for first in range(0, n_active, _BYTES_AT_ONCE // size):
-                part = slice(first, min(first + _BYTES_AT_ONCE // size, n_active))
-                places = starts[part] + np.arange(start, start + size)
-                odds = np.stack([own.take(places, mode="clip") for own in texts.odds])
-                # Beyond its text's end a stretch has log odds of 0, which teach nothing and cost one bit each.
-                odds *= places < stops[part]
-                inputs, gates = steps_of(odds), texts.gates.take(places, mode="clip")
+            n_parts = max(n_active * size // _BYTES_AT_ONCE, 1)
+            for part in (slice(n * n_active // n_parts, (n + 1) * n_active // n_parts) for n in range(n_parts)):
+                inputs, gates = _stretch_inputs(texts, starts[part] + start, stops[part], size)
                 bits[part] += _code_stretch(inputs, gates, weights[:, part], gains[part], rate * share) - 8 * size
 
 
@@ -95,7 +93,32 @@ def examples_of(_: pa.Table, cases: Predictions) -> pa.Table:
     totals = alike.aggregate([("n", "sum")])
     gated = [totals.filter(totals["gate"].to_numpy() == gate) for gate in range(N_GATES)]
     odds = [pack(np.concatenate([own[name] for name in inputs]).view(np.uint8)) for own in gated]
-    return pa.table({"gate": range(N_GATES), "odds": odds, "weights": [pack(own["n_sum"].to_numpy()) for own in gated]})
+    weights = [pack(own["n_sum"].to_numpy().astype(np.float32)) for own in gated]
+    return pa.table({"gate": range(N_GATES), "odds": odds, "weights": weights})
+
+
+def _stretch_inputs(
+    texts: Predictions, starts: np.ndarray, stops: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The steps and the gates of `size` bytes from each start.
+
+    From its stop on, a stretch has log odds of 0, which teach nothing and cost one bit each.
+    """
+    odds = np.empty((len(texts.odds), len(starts), size), np.uint64)
+    for predictor, own in enumerate(texts.odds):
+        odds[predictor] = _runs_at(own, starts, size)
+    for text in np.flatnonzero(starts + size > stops).tolist():
+        odds[:, text, stops[text] - starts[text] :] = 0
+    return steps_of(odds), _runs_at(texts.gates, starts, size)
+
+
+def _runs_at(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A row of `size` values from each start, copied whole if it can be. The last value repeats beyond the end."""
+    runs = np.ndarray(max(len(values) - size + 1, 0), f"V{size * values.itemsize}", values, strides=values.strides)
+    try:
+        return runs[starts].view(values.dtype).reshape(-1, size)
+    except IndexError:
+        return values.take(starts[:, None] + np.arange(size), mode="clip")
 
 
 def _code_stretch(
@@ -104,28 +127,40 @@ def _code_stretch(
     """The bits of one stretch of several texts. Their weights and gains then learn from it, in place."""
     n_predictors, n_texts = weights.shape[:2]
     rows = np.arange(n_texts)[:, None] * N_GATES + gates
-    chosen = (weights / LOGIT_STEPS).reshape(n_predictors, -1, 8).take(rows, axis=1)
+    chosen = (weights / LOGIT_STEPS).reshape(n_predictors, -1, 8).take(rows, axis=1, mode="clip")
     mixed = np.einsum("pn,pn->n", chosen.reshape(n_predictors, -1), inputs.reshape(n_predictors, -1))
-    capped = _capped(mixed.reshape(n_texts, -1))
-    against = np.exp(-gains[:, None] @ capped)[:, 0]
+    # Arrays are freed or overwritten as early as they can be, so that the rest stay in the processor's cache.
+    del chosen
+    capped = _capped(mixed := mixed.reshape(n_texts, -1))
+    against = np.exp(np.matmul(-gains[:, None], capped, out=mixed[:, None])[:, 0], out=mixed)
     total = against + 1
-    errors = np.divide(against, total, out=against)
+    errors, bits = np.divide(against, total, out=against), _log2_sums(total)
+    gains += (rate * MAP_RATE * (capped @ errors[..., None])[..., 0]).clip(-MAX_STEP, MAX_STEP)
+    gains.clip(-MAX_GAIN, MAX_GAIN, out=gains)
+    del capped, total
 
     inputs *= errors.reshape(inputs.shape[1:])
-    is_gate = (gates[:, None, :] == np.arange(N_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    is_gate = (gates == np.arange(N_GATES, dtype=np.uint8)[:, None, None]).astype(np.float32).swapaxes(0, 1)
     weights += (rate / LOGIT_STEPS * (is_gate @ inputs)).clip(-MAX_STEP, MAX_STEP)
-    gains += (rate * MAP_RATE * (capped @ errors[..., None])[..., 0]).clip(-MAX_STEP, MAX_STEP)
-    gains.clip(-MAX_GAIN, MAX_GAIN, out=gains)
-    # Logarithms are dear, so eight bits share one. Within the limits of the gains their product cannot overflow.
-    return np.log2(total.reshape(n_texts, 8, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
+    return bits
+
+
+def _log2_sums(factors: np.ndarray) -> np.ndarray:
+    """The sum of the logarithms of each row of factors of 1 or more.
+
+    Logarithms are dear, so several factors share one, except in a row where such a product overflows.
+    """
+    with np.errstate(over="ignore"):
+        products = factors.reshape(len(factors), _FACTORS_PER_LOG, -1).prod(axis=1)
+    sums = np.log2(products, dtype=np.float64).sum(axis=1)
+    if (overflows := np.isinf(sums)).any():
+        sums[overflows] = np.log2(factors[overflows], dtype=np.float64).sum(axis=1)
+    return sums
 
 
 def _capped(mixed: np.ndarray) -> np.ndarray:
     """Rows of log odds within the reach of each knot, along a new middle axis."""
-    capped = np.empty((len(KNOTS), *mixed.shape), np.float32)
-    for knot, own in zip(KNOTS, capped, strict=True):
-        mixed.clip(-knot, knot, out=own)
-    return capped.swapaxes(0, 1)
+    return mixed.clip(-_CAPS, _CAPS).swapaxes(0, 1)
 
 
 def _minimise(rows: CachedRows, sums: Callable[..., np.ndarray], default: np.ndarray) -> np.ndarray:
@@ -146,32 +181,33 @@ def _minimise(rows: CachedRows, sums: Callable[..., np.ndarray], default: np.nda
     raise RuntimeError(f"The mixer had not settled after {_MAX_PASSES} passes")
 
 
-def _summed(sums: Callable[..., np.ndarray], trial: np.ndarray, examples: pa.RecordBatch) -> np.ndarray | int:
-    total = 0
-    for gate, odds, counts in zip(*examples.columns, strict=True):
-        counts = unpack(counts, np.int64).astype(np.float32)
-        odds = unpack(odds, np.uint8).view(np.uint64).reshape(-1, len(counts) or 1)
-        for start in range(0, len(counts), _BYTES_AT_ONCE):
-            inputs = np.ascontiguousarray(steps_of(odds[:, start : start + _BYTES_AT_ONCE]).transpose(2, 0, 1))
+def _summed(sums: Callable[..., np.ndarray], trial: np.ndarray, examples: pa.RecordBatch) -> np.ndarray:
+    """What `sums` gives for each gate and bit, added up over all that belong to one row of `trial`."""
+    n_models, size = trial.shape
+    totals, trial = np.zeros((N_GATES, 8, 1 + size + size * size)), trial.astype(np.float32)
+    for gate, odds, counts in zip(examples["gate"].to_pylist(), examples["odds"], examples["weights"], strict=True):
+        counts = unpack(counts, np.float32)
+        steps = unpack(odds, np.int8).reshape(-1, len(counts) or 1, 8).transpose(2, 0, 1)
+        for run in (slice(start, start + _EXAMPLES_AT_ONCE) for start in range(0, len(counts), _EXAMPLES_AT_ONCE)):
+            inputs = steps[..., run].astype(np.float32, "C")
             inputs /= LOGIT_STEPS
-            total += sums(trial.astype(np.float32), gate.as_py(), inputs, counts[start : start + _BYTES_AT_ONCE])
-    return total
+            totals[gate] += sums(trial, gate, inputs, counts[run])
+    return totals.reshape(n_models, -1, totals.shape[-1]).sum(axis=1)
 
 
 def _weight_sums(trial: np.ndarray, gate: int, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    sums = _logistic_sums(trial[8 * gate : 8 * gate + 8], inputs, counts)
-    return np.pad(sums, [(8 * gate, 8 * (N_GATES - 1 - gate)), (0, 0)])
+    return _logistic_sums(trial[8 * gate : 8 * gate + 8], inputs, counts)
 
 
 def _gain_sums(weights: np.ndarray, trial: np.ndarray, gate: int, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    capped = _capped((weights[:, gate].T[:, None] @ inputs)[:, 0])
-    return _logistic_sums(trial, capped, counts).sum(axis=0, keepdims=True)
+    return _logistic_sums(trial, _capped((weights[:, gate].T[:, None] @ inputs)[:, 0]), counts)
 
 
 def _logistic_sums(trial: np.ndarray, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For `inputs` by bit, input and example: each bit's loss, how fast each factor lowers it, and its curvature."""
-    against = np.exp((-trial[:, None] @ inputs).clip(max=MAX_GAIN * sum(KNOTS)))
+    against = -trial[:, None] @ inputs
+    np.exp(against.clip(-np.inf, MAX_GAIN * sum(KNOTS), out=against), out=against)
     total, across = against + 1, inputs.swapaxes(1, 2)
-    errors = counts * (against / total)
+    errors = np.multiply(np.divide(against, total, out=against), counts, out=against)
     sums = np.log(total) @ counts, (errors @ across)[:, 0], (inputs * (errors / total) @ across).reshape(8, -1)
-    return np.hstack(sums, dtype=np.float64)
+    return np.concatenate(sums, axis=1)

@@ -10,32 +10,35 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tablescope.llm.texts import binary_runs, eight_bytes_at, is_in, offsets_of, scrambled, utf8_bytes
+from tablescope.llm.texts import binary_runs, eight_bytes_at, offsets_of, scrambled, utf8_bytes
 
 N_GATES = 8
 HISTORY = 7
 LOGIT_STEPS = 12
 # No word holds white space, so these can follow each word, end a text and fill the room between texts.
-SPACE, END, PADDING = BREAKS = b" \n\t"
+SPACE, END, PADDING = b" \n\t"
 
 # Lower-cases A-Z and turns all ASCII white space into spaces.
 _FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A random number for each byte at each of the first 32 places in a word; their sum hashes the word so far.
 _LETTER_HASHES = scrambled(np.arange(1, 32 * 256 + 1, dtype=np.uint64))
+# Words are compared by so many bytes, and each row of the masks keeps as many of them as its number.
+_COMPARED_BYTES = 16
+_WORD_MASKS = (np.tri(_COMPARED_BYTES + 1, _COMPARED_BYTES, -1, np.uint8) * 255).view(np.uint64)
 _PRIOR_COUNT = 0.05
 # Runs this long stay in the processor's cache.
 _WORDS_AT_ONCE, _KEYS_AT_ONCE = 1 << 12, 1 << 14
 
 
-def lay_out(texts: pa.Array) -> np.ndarray:
-    """Texts as the model sees them: lower-cased words, each with one space, then an end and `HISTORY` of padding."""
+def lay_out(texts: pa.Array, padding: int = HISTORY) -> np.ndarray:
+    """Texts as the model sees them: lower-cased words, each with one space, then an end and some `padding`."""
     data, offsets = utf8_bytes(texts)
-    closing = np.array([SPACE, END, *[PADDING] * HISTORY], np.uint8)
+    closing = np.array([SPACE, END, *[PADDING] * padding], np.uint8)
     folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
     data = np.insert(folded, np.repeat(offsets[1:], len(closing)), np.tile(closing, len(texts)))
     is_space = data == SPACE
-    return data[~(is_space & np.roll(is_space | (data == PADDING), 1))]
+    return data[~(is_space & np.roll(is_space | (data == closing[-1]), 1))]
 
 
 def windows_of(data: np.ndarray) -> np.ndarray:
@@ -43,6 +46,43 @@ def windows_of(data: np.ndarray) -> np.ndarray:
     return eight_bytes_at(np.concatenate([np.full(HISTORY, PADDING, np.uint8), data]))
 
 
+def is_break(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a word. An end or a byte of padding is a word of its own."""
+    return (data == SPACE) | (data == END) | (data == PADDING)
+
+
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """Where each word of laid-out texts starts, and where the last one ends."""
+    return np.flatnonzero(np.concatenate([[True], is_break(data[:-1]), [True]]))
+
+
+def shared_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of some words that stand for all, and for every word the place of an equal one among them.
+
+    A word is compared only with the one that took its slot of a hash table, which is far cheaper than a full search.
+    If they differ or are too long to compare, it stands for itself, so a few spellings are chosen more than once.
+    """
+    lengths, numbers = np.diff(edges), np.arange(len(edges) - 1)
+    openings = np.ndarray(len(data), f"V{_COMPARED_BYTES}", np.pad(data, (0, _COMPARED_BYTES)), strides=1)
+    spellings, slots = np.empty((len(numbers), 2), np.uint64), np.empty(len(numbers), np.int64)
+    n_bits = len(numbers).bit_length()
+    runs = [slice(start, start + _KEYS_AT_ONCE) for start in range(0, len(numbers), _KEYS_AT_ONCE)]
+    for run in runs:
+        masks = _WORD_MASKS.take(lengths[run], axis=0, mode="clip")
+        head, tail = np.bitwise_and(openings[edges[:-1][run]].view(np.uint64).reshape(-1, 2), masks, spellings[run]).T
+        slots[run] = (head ^ head >> 29) * _MULTIPLIER + tail * _LETTER_HASHES[0] >> 64 - n_bits
+    owners = np.empty(1 << n_bits, np.min_scalar_type(len(numbers)))
+    owners[slots] = numbers.astype(owners.dtype)
+    equals = owners.take(slots).astype(np.int64)
+    for run in runs:
+        differs = (spellings.take(equals[run], axis=0) != spellings[run]).view(np.uint16).ravel() != 0
+        np.copyto(equals[run], numbers[run], where=differs | (lengths[run] > _COMPARED_BYTES))
+    chosen = np.flatnonzero(equals == numbers)
+    places = np.empty(len(numbers), owners.dtype)
+    places[chosen] = numbers[: len(chosen)]
+    return chosen, places.take(equals)
+
+
 @dataclass(frozen=True)
 class Contexts:
     """One predictor for the last `n` bytes for each `n` of `orders`, and one for the word so far."""
@@ -64,26 +104,51 @@ class Contexts:
         return self.orders.index(max(self.orders))
 
 
+@dataclass(frozen=True)
+class OrderKeys:
+    """The keys of a predictor of fixed order, worked out from the bytes' `windows` only when they are indexed."""
+
+    predictor: int
+    order: int
+    windows: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.windows)
+
+    def __getitem__(self, places: slice | np.ndarray) -> np.ndarray:
+        recent = np.ascontiguousarray(self.windows[places])
+        contexts = recent << 8 >> 64 - 8 * self.order
+        return _keys(self.predictor, scrambled(contexts) if self.order > 6 else contexts, recent >> 56)
+
+
+Keys = OrderKeys | np.ndarray
+
+
 class ByteKeys:
     """Each predictor's `keys` for all or the `wanted` bytes of whole words, and each byte's gate.
 
     The gate tells how far into its word the byte is. Running text repeats its words, so there the last predictor has
-    keys for the distinct ones only; `per_byte` puts what is found for them in place.
+    keys for the `shared_words` only; `per_byte` puts what is found for them in place. The `edges` cut its keys into
+    runs in which none is rarer than the last. `lazy_keys` are the same keys, for callers that need few at a time.
     """
 
     def __init__(self, contexts: Contexts, data: np.ndarray, wanted: np.ndarray | None = None):
         chosen = slice(None) if wanted is None else np.flatnonzero(wanted)
         windows = windows_of(data)[chosen]
-        edges = np.flatnonzero(np.concatenate([[True], is_in(data[:-1], BREAKS), [True]]))
-        self.keys = _order_keys(contexts.orders, windows)
-        self._codes = None
+        edges = word_edges(data)
+        self.lazy_keys: list[Keys] = [OrderKeys(*own, windows) for own in enumerate(contexts.orders)]
+        self._data, self._chosen, self._codes = data, chosen, None
         if wanted is None:
-            words = binary_runs(data, edges).dictionary_encode()
-            self._codes, (data, edges) = words.indices, utf8_bytes(words.dictionary)
+            words, self._codes = shared_words(data, edges)
+            data, edges = utf8_bytes(binary_runs(data, edges).take(words))
         runs = (edges[first : first + _WORDS_AT_ONCE + 1] for first in range(0, len(edges) - 1, _WORDS_AT_ONCE))
-        keys, gates = zip(*(_word_keys(len(self.keys), data, run) for run in runs), strict=True)
-        self.keys.append(np.concatenate(keys)[chosen])
-        self._edges, self._gates = edges, np.concatenate(gates)[chosen]
+        self.lazy_keys.append(np.concatenate([_word_keys(len(contexts.orders), data, run) for run in runs])[chosen])
+        self.edges = edges if wanted is None else np.arange(len(windows) + 1)
+
+    @property
+    def keys(self) -> list[np.ndarray]:
+        """All keys of each predictor."""
+        return [own[:] for own in self.lazy_keys]
 
     def per_byte(self, values: list[np.ndarray]) -> list[np.ndarray]:
         """For each predictor, the value of every byte, given those of its `keys`."""
@@ -91,12 +156,16 @@ class ByteKeys:
 
     def gates(self) -> np.ndarray:
         """The gate of every byte."""
-        return self._spelled_out(self._gates)
+        gates, in_word = np.zeros(len(self._data), np.uint8), ~is_break(self._data[:-1])
+        for depth in range(1, N_GATES):
+            gates[depth:] += in_word.view(np.uint8)
+            in_word = in_word[1:] & in_word[:-1]
+        return gates[self._chosen]
 
     def _spelled_out(self, values: np.ndarray) -> np.ndarray:
         if self._codes is None:
             return values
-        words = binary_runs(values, self._edges).take(self._codes)
+        words = binary_runs(values, self.edges).take(self._codes)
         return np.frombuffer(words.buffers()[2], values.dtype, words.total_values_length // values.itemsize)
 
 
@@ -116,18 +185,30 @@ class Evidence:
         chosen = (np.flatnonzero((predictors == number) & (odds != 0)) for number in range(HISTORY + 1))
         return cls([cls._filled(keys[own], odds[own]) for own in chosen])
 
-    def find(self, predictor: int, keys: np.ndarray, level: int = 0) -> np.ndarray:
+    @classmethod
+    def received(cls, tables: list[list[np.ndarray]]) -> "Evidence":
+        """Use broadcast `tables`, after replacing each by a copy once per worker.
+
+        Unpickled arrays lie in small pages of memory. Numpy's own get large ones, where scattered reads are faster.
+        """
+        for levels in tables:
+            for level, table in enumerate(levels):
+                levels[level] = np.require(table, requirements="O")
+        return cls(tables)
+
+    def find(self, predictor: int, keys: Keys, level: int = 0) -> np.ndarray:
         """The odds of each of a predictor's keys; 0 for one that is not here."""
         if level == len(self.tables[predictor]) or not len(keys):
             return np.zeros(len(keys), np.uint64)
-        table, odds, others = self.tables[predictor][level], np.empty(len(keys), np.uint64), []
+        table, odds, places, others = self.tables[predictor][level], np.empty(len(keys), np.uint64), [], []
         for start in range(0, len(keys), _KEYS_AT_ONCE):
-            run = slice(start, start + _KEYS_AT_ONCE)
-            stored, odds[run] = table.take(self._slots(keys[run], table, level), axis=0).T
-            others.append(start + np.flatnonzero(stored != keys[run]))
-        others = np.concatenate(others)
-        others = others[odds[others] != 0]
-        odds[others] = self.find(predictor, keys[others], level + 1)
+            wanted = keys[run := slice(start, start + _KEYS_AT_ONCE)]
+            stored, odds[run] = table.take(self._slots(wanted, table, level), axis=0, mode="clip").T
+            (missed,) = (stored.copy() != wanted).nonzero()
+            missed = missed.compress(odds[run].take(missed) != 0)
+            places.append(start + missed)
+            others.append(wanted.take(missed))
+        odds[np.concatenate(places)] = self.find(predictor, np.concatenate(others), level + 1)
         return odds
 
     @classmethod
@@ -145,7 +226,9 @@ class Evidence:
 
     @staticmethod
     def _slots(keys: np.ndarray, table: np.ndarray, level: int) -> np.ndarray:
-        return (keys * (_LETTER_HASHES[level] | 1) >> 65 - len(table).bit_length()).view(np.int64)
+        slots = keys * (_LETTER_HASHES[level] | 1)
+        slots >>= 65 - len(table).bit_length()
+        return slots.view(np.int64)
 
 
 def odds_of(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -169,29 +252,20 @@ def steps_of(odds: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(odds)[..., None].view(np.int8).astype(np.float32)
 
 
-def _order_keys(orders: tuple[int, ...], windows: np.ndarray) -> list[np.ndarray]:
-    keys = [np.empty(len(windows), np.uint64) for _ in orders]
-    for start in range(0, len(windows), _KEYS_AT_ONCE):
-        recent = np.ascontiguousarray(windows[start : start + _KEYS_AT_ONCE])
-        before, following = recent << 8, recent >> 56
-        for predictor, order in enumerate(orders):
-            contexts = before >> 64 - 8 * order
-            contexts = scrambled(contexts) if order > 6 else contexts
-            keys[predictor][start : start + _KEYS_AT_ONCE] = _keys(predictor, contexts, following)
-    return keys
-
-
-def _word_keys(predictor: int, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and gates of the bytes of the words between some `edges`."""
+def _word_keys(predictor: int, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The keys of the bytes of the words between some `edges`."""
     data, starts = data[edges[0] : edges[-1]], np.repeat(edges[:-1] - edges[0], np.diff(edges))
     depths = np.arange(len(data)) - starts
     letters = _LETTER_HASHES.take((depths & 31) << 8 | data)
     if len(deep := np.flatnonzero(depths > 31)):
         letters[deep] = scrambled(letters[deep] + depths[deep].astype(np.uint64))
     before = np.cumsum(letters) - letters
-    return _keys(predictor, before - before.take(starts), data), np.minimum(depths, N_GATES - 1).astype(np.uint8)
+    return _keys(predictor, before - before.take(starts), data)
 
 
 def _keys(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The product is one-to-one on 53 bits, so contexts of up to six bytes never share a key."""
-    return contexts * (_MULTIPLIER << 11) | np.uint64(predictor << 8) | following
+    keys = contexts * (_MULTIPLIER << 11)
+    keys |= np.uint64(predictor << 8)
+    keys |= following
+    return keys

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.bit_predictors import BREAKS, HISTORY, PADDING, SPACE, Contexts, lay_out, windows_of
+from tablescope.llm.bit_predictors import HISTORY, PADDING, SPACE, Contexts, is_break, lay_out, windows_of
 from tablescope.llm.packs import TALLIES, by_shard, pack, pack_tally, unpack_tally
 from tablescope.llm.tallies import Tally, partial_sums, summed, tally
-from tablescope.llm.texts import SLICE_BYTES, is_in, places_in_runs, scrambled, sliced_batches, utf8_bytes
+from tablescope.llm.texts import SLICE_BYTES, places_in_runs, scrambled, sliced_batches, utf8_bytes
 from tablescope.runtime.sizing import spread
 
 # The packed bytes of a block, how often each stands for one of the corpus, and how many stand for any.
@@ -49,7 +49,7 @@ def _count_windows(reach: int, n_shards: int, batches: Iterator[pa.RecordBatch])
 
     def counted(texts: pa.Array) -> Tally:
         windows, counts = tally(windows_of(lay_out(texts)) & ~np.uint64(0) << 8 * (HISTORY - reach))
-        is_near_start = is_in(windows.view(np.uint8), BREAKS).view(np.uint64) << 8 != 0
+        is_near_start = is_break(windows.view(np.uint8)).view(np.uint64) << 8 != 0
         kept = is_near_start & (windows >> 56 != PADDING)
         return windows[kept], counts[kept]
 
@@ -68,7 +68,7 @@ def _word_cases(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for words in sliced_batches(batches, SLICE_BYTES // 2):
         data, offsets = utf8_bytes(words["text"])
         rows, depths = places_in_runs(np.diff(offsets) + 1)
-        is_deep = (depths >= reach) & ~is_in(data[offsets[:-1]], BREAKS)[rows]
+        is_deep = (depths >= reach) & ~is_break(data[offsets[:-1]])[rows]
         yield _block(np.insert(data, offsets[1:], SPACE), words["count"].to_numpy()[rows] * is_deep)
 
 

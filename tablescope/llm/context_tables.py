@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import getitem
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.bit_predictors import ByteKeys, Contexts, Evidence, odds_of
+from tablescope.llm.bit_predictors import END, HISTORY, ByteKeys, Contexts, Evidence, Keys, odds_of
 from tablescope.llm.byte_cases import shard_total
 from tablescope.llm.packs import TALLIES, by_shard, pack, pack_sorted, pack_tally, unpack, unpack_sorted, unpack_tally
 from tablescope.llm.tallies import Tally, partial_sums, summed, tally
-from tablescope.llm.texts import places_in_runs, release_memory, run_starts
+from tablescope.llm.texts import binary_runs, places_in_runs, release_memory, run_starts, utf8_bytes
 from tablescope.runtime.storage import materialize
 
 # The tables of `Evidence` then stay within 150 MB.
@@ -100,16 +101,17 @@ class ContextTable:
     ) -> DataFrame:
         """Store what `function` makes of each row of `blocks`, given the predictions for its bytes.
 
-        The stored `blocks` have a unique number `block`, packed `data` and, if they are cases, `weights`. A byte is
-        predicted as if `left_out` of its occurrences had not been counted.
+        The stored `blocks` have a unique number `block`, packed `data` and, if they are cases, `weights`. Those of
+        texts may list the places of some to be `skipped`. A byte is predicted as if `left_out` of its occurrences had
+        not been counted.
         """
         contexts, n_shards = self.contexts, self.n_shards
         common = blocks.sparkSession.sparkContext.broadcast(self.commonest(most_broadcast, left_out).tables)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            evidence = Evidence(common.value)
+            evidence = Evidence.received(common.value)
             for block in _single_rows(batches):
-                rare, _ = tally(_rare_keys(ByteKeys(contexts, *_contents(block)).keys, contexts, evidence))
+                rare = _questions(ByteKeys(contexts, *_contents(block)), contexts, evidence)
                 if shards := by_shard(rare, n_shards):
                     keys = [pack_sorted(rare[own]) for own in shards.values()]
                     asker = pa.repeat(block["block"][0], len(keys))
@@ -117,7 +119,7 @@ class ContextTable:
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
             rare_odds = _joined(answers.sort_by("shard")["odds"], np.uint64)
-            return function(block, _predictions(block, contexts, Evidence(common.value), rare_odds))
+            return function(block, _predictions(block, contexts, Evidence.received(common.value), rare_odds))
 
         asked = blocks.mapInArrow(ask, "shard bigint, block bigint, keys binary")
         met = self.shards.drop("levels").unionByName(asked, allowMissingColumns=True).repartition("shard")
@@ -131,6 +133,11 @@ class ContextTable:
         return results
 
 
+def without(values: pa.Array, skipped: pa.Array) -> pa.Array:
+    """The values at all places but those `skipped`."""
+    return values.take(np.delete(np.arange(len(values)), skipped.to_numpy()))
+
+
 class _Shard:
     """The keys of one shard, ready to answer any number of blocks."""
 
@@ -167,7 +174,21 @@ def _answers(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.Re
                 yield rows.select(["shard", "block"]).append_column("odds", pa.array(list(map(pack, odds))))
 
 
-def _rare_keys(keys: list[np.ndarray], contexts: Contexts, common: Evidence) -> np.ndarray:
+def _questions(needed: ByteKeys, contexts: Contexts, common: Evidence) -> np.ndarray:
+    """A block's distinct rare keys, in order."""
+    *fixed, of_words = needed.lazy_keys
+    doubtful = _in_rare_words(needed.edges, common.find(len(fixed), of_words[needed.edges[1:] - 1]))
+    return tally(_rare_keys([*fixed, of_words[doubtful]], contexts, common))[0]
+
+
+def _in_rare_words(edges: np.ndarray, last_odds: np.ndarray) -> np.ndarray:
+    """The places of the keys of the words whose last key is not common. A common word begins with common keys."""
+    rare = np.flatnonzero(last_odds == 0)
+    owners, steps = places_in_runs(np.diff(edges)[rare])
+    return edges[rare][owners] + steps
+
+
+def _rare_keys(keys: list[Keys], contexts: Contexts, common: Evidence) -> np.ndarray:
     """The keys to ask for. Where the longest context is common the shorter ones are too, and need no look."""
     places = np.flatnonzero(common.find(contexts.longest, keys[contexts.longest]) == 0)
     doubtful = enumerate([*(own[places] for own in keys[:-1]), keys[-1]])
@@ -178,10 +199,11 @@ def _predictions(block: pa.Table, contexts: Contexts, common: Evidence, rare_odd
     """`rare_odds` are those of the keys that are not common, in the order of the keys."""
     data, weights = _contents(block)
     needed = ByteKeys(contexts, data, weights)
-    odds = [common.find(predictor, keys) for predictor, keys in enumerate(needed.keys)]
+    odds = [common.find(predictor, keys) for predictor, keys in enumerate(needed.lazy_keys)]
     doubtful = np.flatnonzero(odds[contexts.longest] == 0)
-    rare = [*(doubtful[found[doubtful] == 0] for found in odds[:-1]), np.flatnonzero(odds[-1] == 0)]
-    _, answers = np.unique(np.concatenate(list(map(np.take, needed.keys, rare))), return_inverse=True)
+    doubtful = [*[doubtful] * len(contexts.orders), _in_rare_words(needed.edges, odds[-1][needed.edges[1:] - 1])]
+    rare = [places[found[places] == 0] for found, places in zip(odds, doubtful, strict=True)]
+    _, answers = np.unique(np.concatenate(list(map(getitem, needed.lazy_keys, rare))), return_inverse=True)
     for found, places, own in zip(odds, rare, np.split(answers, np.cumsum(list(map(len, rare)))), strict=False):
         found[places] = rare_odds[own]
     return Predictions(data, needed.per_byte(odds), needed.gates(), None if weights is None else weights[weights > 0])
@@ -189,7 +211,11 @@ def _predictions(block: pa.Table, contexts: Contexts, common: Evidence, rare_odd
 
 def _contents(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
     weights = unpack(block["weights"][0], np.int64) if "weights" in block.schema.names else None
-    return unpack(block["data"][0], np.uint8), weights
+    data = unpack(block["data"][0], np.uint8)
+    if "skipped" in block.schema.names and len(skipped := block["skipped"][0].values):
+        texts = binary_runs(data, np.r_[0, np.flatnonzero(data == END) + 1 + HISTORY])
+        data, _ = utf8_bytes(without(texts, skipped))
+    return data, weights
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.names import column, require_columns
-from tablescope.llm.texts import Words, by_slices, offsets_of, sliced_batches, text_slices
+from tablescope.llm.bit_predictors import END, lay_out, shared_words, word_edges
+from tablescope.llm.texts import binary_runs, by_slices, offsets_of, sliced_batches, text_slices
 from tablescope.operators.skew import lookup
-from tablescope.runtime.sizing import spread
+from tablescope.runtime.sizing import estimated_bytes, fits_broadcast, spread
 from tablescope.runtime.storage import materialize
 
 MAX_BROADCAST_WORDS = 500_000
 
-# No word holds white space, so this can stand for the end of a text.
-_END = "\n"
 _LONGEST_BROADCAST_WORD = 32
 _HELD_COUNTS = 1_500_000
+_STORED_BYTES_PER_HASH_TABLE = 1 << 22
 _SLICE_BYTES = 1 << 23
 # Every lookup hashes all the common words anew, so several slices share one.
 _BYTES_PER_LOOKUP = 4 * _SLICE_BYTES
@@ -45,7 +45,8 @@ class UnigramModel:
         """Count the tokens of all rows. A null text is empty, and a repeated row counts again."""
         require_columns(docs, [text_column])
         partial = spread(docs.select(column(text_column).alias("text"))).mapInArrow(_count, "word string, n bigint")
-        counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("count")), "words")
+        # A task has added up its own words already, so Spark need not try to before the shuffle.
+        counts = materialize(partial.repartition("word").groupBy("word").agg(F.sum("n").alias("count")), "words")
         n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, n_tokens or 0, n_distinct, smoothing)
 
@@ -67,7 +68,7 @@ class UnigramModel:
         kept = [column(name).alias(f"kept_{place}") for place, name in enumerate(others)]
         rows = spread(docs).select(*kept, look_up(column(text_column)).alias("found"))
         rows = materialize(rows.select("*", "found.*", F.monotonically_increasing_id().alias("row")).drop("found"))
-        rare = lookup(rows.select("row", F.explode("rare").alias("word")), self.counts, "word", "inner")
+        rare = lookup(rows.select("row", F.explode("rare").alias("word")), self._for_join(), "word", "inner")
         known = rare.groupBy("row").agg(
             F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + smoothing)).alias("rare_log_sum")
         )
@@ -82,6 +83,12 @@ class UnigramModel:
             (log_sum - F.col("n_tokens") * log_total).alias("base_score"),
         )
 
+    def _for_join(self) -> DataFrame:
+        """The counts. Where a task's share of them fits a hash table, neither side of a join needs sorting."""
+        share = estimated_bytes(self.counts) / int(self.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hashed = share <= _STORED_BYTES_PER_HASH_TABLE and not fits_broadcast(self.counts)
+        return self.counts.hint("shuffle_hash") if is_hashed else self.counts
+
     def _commonest(self, most: int) -> pa.Table:
         """At most that many short words: all whose count reaches some power of two."""
         short = self.counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
@@ -91,6 +98,23 @@ class UnigramModel:
         return short.where(octave.isin(fitting)).toArrow().combine_chunks()
 
 
+@dataclass(frozen=True)
+class _Tokens:
+    """The place of each token among `spellings`, of which a few repeat, and the `offsets` of the texts' tokens."""
+
+    spellings: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Tokens":
+        """Split a column of text. The end of a text is spelled as a line break, which no word holds."""
+        edges = word_edges(data := lay_out(texts, padding=0))
+        chosen, codes = shared_words(data, edges)
+        words = binary_runs(data, edges).take(chosen).cast(pa.binary()).view(pa.string())
+        return cls(pc.ascii_rtrim(words, " "), codes, np.searchsorted(edges, np.r_[0, np.flatnonzero(data == END) + 1]))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's words, handing the counts on whenever too many are held."""
 
@@ -100,9 +124,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held = []
     for batch in sliced_batches(batches, _SLICE_BYTES):
-        words = Words.of(batch["text"])
-        held.append(pa.table({"word": words.distinct, "n": np.bincount(words.codes)}))
-        held.append(pa.table({"word": pa.array([_END], words.distinct.type), "n": [len(batch)]}))
+        tokens = _Tokens.of(batch["text"])
+        held.append(pa.table({"word": tokens.spellings, "n": np.bincount(tokens.codes)}))
         if sum(map(len, held)) > _HELD_COUNTS:
             yield from merged(held)
             held = []
@@ -112,22 +135,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_up(texts: pa.Array, common: pa.Table, smoothing: float) -> pa.StructArray:
     """Per text: its tokens, how many are common, the sum of their smoothed log counts, and the other tokens."""
-    slices = [Words.of(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
-    spellings = [pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)]) for words in slices]
+    slices = [_Tokens.of(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+    spellings = [tokens.spellings for tokens in slices]
     counts = common["count"].take(pc.index_in(pa.chunked_array(spellings), common["word"])).fill_null(0).to_numpy()
     counts = np.split(counts, offsets_of(list(map(len, spellings)))[1:-1])
-    return pa.concat_arrays([_per_text(*own, smoothing) for own in zip(slices, spellings, counts, strict=True)])
+    return pa.concat_arrays([_per_text(*own, smoothing) for own in zip(slices, counts, strict=True)])
 
 
-def _per_text(words: Words, spellings: pa.Array, counts: np.ndarray, smoothing: float) -> pa.StructArray:
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    starts = offsets_of(words.counts + 1)[:-1]
-    is_rare = (counts == 0)[codes]
-    n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
+def _per_text(tokens: _Tokens, counts: np.ndarray, smoothing: float) -> pa.StructArray:
+    codes, offsets = tokens.codes, tokens.offsets
+    rare = np.flatnonzero((counts == 0).take(codes))
+    rare_offsets = np.searchsorted(rare, offsets)
     fields = {
-        "n_tokens": words.counts + 1,
-        "n_common": words.counts + 1 - n_rare,
-        "log_sum": np.add.reduceat(np.where(counts > 0, np.log10(counts + smoothing), 0)[codes], starts),
-        "rare": pa.ListArray.from_arrays(offsets_of(n_rare), spellings.take(codes[is_rare])),
+        "n_tokens": np.diff(offsets),
+        "n_common": np.diff(offsets - rare_offsets),
+        "log_sum": np.add.reduceat(np.where(counts > 0, np.log10(counts + smoothing), 0).take(codes), offsets[:-1]),
+        "rare": pa.ListArray.from_arrays(rare_offsets, tokens.spellings.take(codes[rare])),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,13 +1,19 @@
 """The context-mixing model reaches its results without needless lookups."""
 
 import random
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tablescope.llm.bit_predictors import ByteKeys, Contexts, Evidence, lay_out, odds_of
-from tablescope.llm.context_tables import _rare_keys
-from tests.llm.support import made_up_words
+from tablescope.llm.bit_mixer import Mixer, _log2_sums
+from tablescope.llm.bit_predictors import ByteKeys, Contexts, Evidence, lay_out, odds_of, shared_words, word_edges
+from tablescope.llm.context_mixing import ContextMixingModel
+from tablescope.llm.context_tables import _questions, _rare_keys
+from tests.llm.support import ODD_TEXTS, made_up_words
+from tests.support import assert_rows, rows_of
 
 
 def made_up_texts() -> list[str]:
@@ -27,3 +33,47 @@ def test_short_contexts_are_looked_up_only_where_the_longest_is_rare(monkeypatch
     monkeypatch.setattr(Evidence, "find", counting)
     assert np.array_equal(np.unique(_rare_keys(keys, Contexts(), common)), known[counts == 1])
     assert looked_up[0] < len(keys[0]) / 2
+
+
+def test_the_letters_of_a_word_are_looked_up_only_if_the_word_is_rare(monkeypatch):
+    needed = ByteKeys(Contexts(), lay_out(pa.array([*made_up_texts(), "unheard-of " * 3])))
+    known = np.unique(np.concatenate(ByteKeys(Contexts(), lay_out(pa.array(made_up_texts()))).keys))
+    common, find, looked_up = Evidence.of(known, np.ones_like(known)), Evidence.find, [0, 0, 0]
+
+    def counting(evidence, predictor, own, level=0):
+        looked_up[predictor] += len(own) * (level == 0)
+        return find(evidence, predictor, own, level)
+
+    monkeypatch.setattr(Evidence, "find", counting)
+    assert np.array_equal(_questions(needed, Contexts(), common), np.setdiff1d(np.concatenate(needed.keys), known))
+    assert looked_up[-1] < len(needed.keys[-1]) / 2
+
+
+def test_every_word_is_stood_for_by_an_equal_one():
+    alike = [" ".join("x" * n + last for n in range(40) for last in ("a", "b", "\0", "\0\0"))] * 2
+    edges = word_edges(data := lay_out(pa.array([*made_up_texts(), *alike, *ODD_TEXTS])))
+    words, (chosen, places) = [data[start:stop].tobytes() for start, stop in pairwise(edges)], shared_words(data, edges)
+    assert [words[number] for number in chosen[places]] == words
+    assert len(chosen) < 1.5 * len(set(words))
+
+
+def test_very_unlikely_bits_do_not_overflow_a_shared_logarithm():
+    assert _log2_sums(np.float32([[2**100] * 64, [2] * 64])) == pytest.approx([6400, 64])
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcast"])
+def test_copies_of_a_text_are_coded_once(spark, table, request, joins):
+    request.getfixturevalue(joins)
+    n_coded, texts = spark.sparkContext.accumulator(0), ["the cat sat", "the car", "a cab " * 99, None]
+
+    class CountingMixer(Mixer):
+        def code_lengths(self, texts, rate):
+            bits, n_bytes = super().code_lengths(texts, rate)
+            n_coded.add(len(bits))
+            return bits, n_bytes
+
+    model = ContextMixingModel.fit(table("text string", texts))
+    counting = replace(model, mixer=CountingMixer(model.mixer.weights, model.mixer.gains))
+    scores = counting.text_scores(table("text string", texts[:2] * 50 + texts * 50))
+    assert_rows(scores, rows_of(model.text_scores(table("text string", texts))))
+    assert n_coded.value == len(texts)
